@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD, FeatureSpec
-from orderlake.functions.arithmetic import ratio, tally, total
+from orderlake.functions.arithmetic import ratio, total
 from orderlake.functions.dates import in_window, window_start
 from orderlake.operators.joins import lookup, stack
 from orderlake.sources.silver import Silver
@@ -68,23 +68,28 @@ def features_by_window(
 def features_with_outcomes(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Customers who were active one window ago: their features then, and their buying since."""
     totals = period_totals(silver, [Period(spec.months, 1), Period(spec.months)], spec)
-    was_active = (F.col("steps_back") == 1) & (F.col("orders") > 0)
-    since = F.col("steps_back") == 0
-    then = F.struct(F.col("anchor").alias("cutoff_date"), *feature_columns(spec))
     return (
-        totals.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max(F.when(was_active, then)).alias("then"),
-            tally(F.when(since, F.col("orders"))).alias("next_orders"),
-            total(F.when(since, F.col("sales"))).alias("next_sales"),
+        with_outcomes(totals)
+        .where(F.col("steps_back") == 1)
+        .select(
+            "customer_id",
+            F.col("anchor").alias("cutoff_date"),
+            *feature_columns(spec),
+            "next_orders",
+            "next_sales",
+            (F.col("next_orders") == 0).alias("churned"),
         )
-        .where(F.col("then").isNotNull())
-        .select("customer_id", "then.*", "next_orders", "next_sales")
-        .withColumn("churned", F.col("next_orders") == 0)
     )
 
 
+def with_outcomes(totals: DataFrame) -> DataFrame:
+    """The period totals of known, active customers, with the next period's orders and sales."""
+    following = Window.partitionBy("customer_id").orderBy("steps_back").rangeBetween(-1, -1)
+    outcomes = {f"next_{name}": F.max(name).over(following) for name in ("orders", "sales")}
+    known = totals.where(F.col("customer_id").isNotNull())
+    return known.withColumns(outcomes).where(F.col("orders") > 0)
+
+
 def active(features: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The feature rows of known customers with an order in the window."""
     ordered = F.col(f"frecuencia_pedidos{spec.suffix}") > 0

@@ -43,18 +43,17 @@ def previous_order_date(orders: DataFrame, spec: FeatureSpec = STANDARD) -> Data
     )
 
 
-def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Each channel order with the customer's buying in the window before, but not on, its day."""
-    history = spec.dated_history(silver.orders).dropna(subset=["order_id", "customer_id"])
+def buying_days(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The channel's ``orders``, ``sales`` and ``promo_orders`` per known customer and day."""
     amounts = (
-        silver.sales("order_id", *_CUSTOMER_DAY, spec.amount, where=spec.in_channel())
+        silver.sales("order_id", *_CUSTOMER_DAY, spec.amount, where=spec.in_dated_history())
         .groupBy("order_id", *_CUSTOMER_DAY)
         .agg(F.max(spec.amount).alias("amount"))
         .drop("order_id")
     )
-    days = (
-        stack([history.select("order_id", *_CUSTOMER_DAY, "flag_promo_pedido"), amounts])
-        .dropna(subset=_CUSTOMER_DAY)
+    return (
+        stack([counted_orders(silver.orders, spec), amounts])
+        .dropna(subset=["customer_id"])
         .groupBy(_CUSTOMER_DAY)
         .agg(
             F.count("order_id").alias("orders"),
@@ -63,9 +62,17 @@ def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame
         )
     )
 
+
+def counted_orders(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The channel's orders that can make a customer active: they have id, customer and date."""
+    return spec.dated_history(orders).dropna(subset=["order_id", "customer_id"])
+
+
+def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Each channel order with the customer's buying in the window before, but not on, its day."""
     by_day = Window.partitionBy("customer_id").orderBy(padded_day_number("order_date"))
     prior = by_day.rangeBetween(1 - LONGEST_MONTH * spec.months, -1)
-    features = days.select(
+    features = buying_days(silver, spec).select(
         *_CUSTOMER_DAY,
         *(
             F.zeroifnull(F.sum(name).over(prior)).alias(f"prior_{name}")
@@ -73,4 +80,5 @@ def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame
         ),
         F.datediff("order_date", F.lag("order_date").over(by_day)).alias("days_since_previous"),
     )
-    return lookup(history.select("order_id", *_CUSTOMER_DAY), features, _CUSTOMER_DAY)
+    orders = counted_orders(silver.orders, spec).select("order_id", *_CUSTOMER_DAY)
+    return lookup(orders, features, _CUSTOMER_DAY)

@@ -52,10 +52,13 @@ class FeatureSpec:
         """Whether an order belongs to the channel and lies in the window."""
         return self.in_channel() & in_window(F.col("order_date"), self.anchor(orders), self.months)
 
+    def in_dated_history(self) -> Column:
+        """Whether an order belongs to the channel and is dated, at the latest on the anchor."""
+        day = F.col("order_date")
+        return self.in_channel() & (day.isNotNull() if self.as_of is None else day <= self.as_of)
+
     def dated_history(self, orders: DataFrame) -> DataFrame:
-        """The channel's dated orders up to the anchor."""
-        dated = orders.where(self.in_channel() & F.col("order_date").isNotNull())
-        return dated if self.as_of is None else dated.where(F.col("order_date") <= self.as_of)
+        return orders.where(self.in_dated_history())
 
 
 STANDARD = FeatureSpec()

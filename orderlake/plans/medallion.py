@@ -22,6 +22,7 @@ from orderlake.quality.values import require_readable
 from orderlake.sources.csv_files import listing_digest, read_csv, read_lines, with_lineage
 from orderlake.sources.lake import LAYER_OF, Lake
 from orderlake.sources.landing import require_matching_headers
+from orderlake.sources.silver import Deliveries
 from orderlake.workspace import run_together
 
 
@@ -76,6 +77,13 @@ def load_bronze(
         run_together(spark, writes)
 
 
+def restore_bronze(archive: Deliveries, lake: Lake) -> None:
+    """Store archived deliveries as Bronze, for when their CSV files are no longer there."""
+    loaded = {e.name: archive.records(e).withColumn(LOAD_TIME, F.now()) for e in ENTITIES}
+    with lake.rebuilding("bronze"):
+        run_together(lake.spark, [partial(lake.replace, *table) for table in loaded.items()])
+
+
 def build_silver(lake: Lake, *, strict: bool = False) -> DataFrame:
     """Store the fact table and its three dimensions, and return the stored fact.
 

@@ -1,15 +1,36 @@
-"""Ready-made table builds over a folder of extracts."""
+"""Ready-made table builds over a folder of extracts.
+
+Each writes to ``output``, by default a new folder in the shared one, and returns a stored table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.entities import LOAD_TIME
+from orderlake.plans import medallion
 from orderlake.plans.dimensions import customer_history
+from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import new_folder, store
 
 
+def silver_layer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Restore Bronze from the extracts and build Silver from it; returns the fact table."""
+    lake = Lake(spark, output or new_folder(spark, "lake"))
+    medallion.restore_bronze(Deliveries.from_extracts(spark, folder), lake)
+    return medallion.build_silver(lake).drop(LOAD_TIME)
+
+
+def gold_layer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the extracts' fact table and build Gold from it; returns ``dim_features``."""
+    lake = Lake(spark, output or new_folder(spark, "lake"))
+    with lake.rebuilding("silver"):
+        lake.replace("fact_order_line", Deliveries.from_extracts(spark, folder).fact)
+    return medallion.build_gold(lake)
+
+
 def dim_customer_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store each customer's channel and zone with validity dates at ``output``, and return it."""
+    """Each customer's channel and zone, with the dates between which they were valid."""
     history = customer_history(Deliveries.from_extracts(spark, folder))
     return store(history, output or new_folder(spark, "customer-history"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import history_totals, mean_gap
+from orderlake.features.orders import counted_orders
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import total
 from orderlake.functions.dates import in_window, month_number, month_of, window_exit, window_start
@@ -29,7 +30,7 @@ def daily_active_customers(orders: DataFrame, spec: FeatureSpec = STANDARD) -> D
     day = F.col("order_date")
     next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
     spans = (
-        _counted_orders(orders, spec)
+        counted_orders(orders, spec)
         .select("customer_id", day)
         .distinct()
         .select(day.alias("start"), F.least(next_day, window_exit(day, spec.months)).alias("end"))
@@ -66,7 +67,7 @@ def customer_lifecycle(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataF
     month = F.add_months("bought_in", later)
     first_month = F.min("bought_in").over(Window.partitionBy("customer_id"))
     states = (
-        _counted_orders(orders, spec)
+        counted_orders(orders, spec)
         .groupBy("customer_id", month_of("order_date").alias("bought_in"))
         .agg(F.max("order_date").alias("last_day"))
         .withColumn("first_month", first_month)
@@ -191,10 +192,5 @@ def _known_history(orders: DataFrame, spec: FeatureSpec) -> DataFrame:
     return spec.dated_history(orders).dropna(subset=["customer_id"])
 
 
-def _counted_orders(orders: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The orders that make a customer active; as in the features, they need an id."""
-    return _known_history(orders, spec).dropna(subset=["order_id"])
-
-
 def _months_from(start: Column | str, end: Column | str) -> Column:
     return month_number(end) - month_number(start)

@@ -59,7 +59,7 @@ class Lake:
         return self._note(layer) == origin
 
     def origin(self, layer: str) -> str:
-        """The input that ``layer`` was built from; ``unknown`` if another program wrote it.
+        """The input that ``layer`` was built from; ``unknown`` if no CSV load recorded it.
 
         Raises:
             UnfinishedLayerError: if the last run stopped inside this layer.
@@ -75,7 +75,7 @@ class Lake:
         return len(notes) == 1 and notes.isdisjoint({_UNFINISHED, _UNKNOWN})
 
     @contextmanager
-    def rebuilding(self, layer: str, origin: str) -> Iterator[None]:
+    def rebuilding(self, layer: str, origin: str = _UNKNOWN) -> Iterator[None]:
         """Mark ``layer`` unfinished until the block has run to its end."""
         write_note(self.spark, self._note_path(layer), _UNFINISHED)
         yield

@@ -12,6 +12,8 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _NEEDS = re.compile(r"^-- needs: (.*)$", re.MULTILINE)
 
+STATEMENT_NAMES = frozenset(_FILES)
+
 
 def statement(name: str) -> str:
     """The statement ``name`` as one runnable query."""

@@ -37,10 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlake-{label}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return the stored table."""
+def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows`` and return the stored table.
+
+    Args:
+        reader: the session to read it back in. A stream's batches come in a session of their
+            own, in which adaptive execution may be switched off.
+    """
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,11 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "step"))
 
 
+def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, set up to give aggregate ``metrics`` as a by-product of their first action."""
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return rows.observe(observation, *named), observation
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and take aggregate ``metrics`` of them in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed, observation = measured(rows, **metrics)
+    return materialize(observed), observation.get
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -20,6 +20,7 @@ SQL_TYPES = {
     "date": "DATE",
     "boolean": "BOOLEAN",
     "array<string>": "VARCHAR[]",
+    "array<date>": "DATE[]",
 }
 
 
