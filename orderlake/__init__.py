@@ -1 +1,19 @@
-"""Customer features from raw order deliveries, on Spark."""
+"""Customer features from raw order deliveries, through Bronze, Silver and Gold layers on Spark."""
+
+from orderlake.features.customers import customer_features
+from orderlake.features.spec import FeatureSpec
+from orderlake.plans.medallion import build_gold, build_silver, load_bronze, refresh
+from orderlake.sources.lake import Lake
+from orderlake.sources.silver import Deliveries, Silver
+
+__all__ = [
+    "Deliveries",
+    "FeatureSpec",
+    "Lake",
+    "Silver",
+    "build_gold",
+    "build_silver",
+    "customer_features",
+    "load_bronze",
+    "refresh",
+]

@@ -145,6 +145,7 @@ def period_totals(
         "product_category",
         spec.amount,
         where=in_scope & (day > earliest) & (day <= anchor),
+        few=True,
     )
     lines = line_measures(_for_each_period(sales, periods, anchor, spec).where(recent), group, spec)
     return stack([orders, lines]).groupBy(group).agg(F.max("anchor").alias("anchor"), *add_up())

@@ -82,12 +82,13 @@ def frequent_purchases(silver: Silver, share: float = 0.0005) -> DataFrame:
         )
     )
     ids = F.from_json("item", "array<string>")
+    # Under a constant key no input gives no group; merging zero sketches would fail.
     return (
-        partial.agg(
+        partial.groupBy(F.lit("all"))
+        .agg(
             F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
             F.sum("total_lines").alias("total_lines"),
         )
-        .where(F.col("total_lines") > 0)
         .select("total_lines", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")))
         .where(F.col("count") >= 0.75 * share * F.col("total_lines"))
         .select(

@@ -72,7 +72,7 @@ def _cycles(silver: Silver, spec: FeatureSpec) -> DataFrame:
     day = ["customer_id", "order_date"]
     orders = spec.dated_history(silver.orders).select(*day, "order_net_amount", "flag_promo_pedido")
     promoted = spec.in_channel() & (F.col("flag_promo_pedido") > 0)
-    discounts = silver.sales(*day, "discount_amount", where=promoted)
+    discounts = silver.sales(*day, "discount_amount", where=promoted, few=True)
     customer = Window.partitionBy("customer_id")
     next_day = F.lead("order_date").over(customer.orderBy("order_date"))
     days = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from orderlake.entities import SOURCE_FILE, Entity
 from orderlake.functions.parsing import read_text
 
 
+@cache
 def typed_value(entity: Entity, name: str) -> Column:
     """The raw column ``name`` read as the entity declares it."""
     return entity.readers.get(name, read_text)(F.col(name))
@@ -27,6 +29,7 @@ def typed(raw: DataFrame, entity: Entity) -> DataFrame:
     return raw.withColumns({name: typed_value(entity, name) for name in present})
 
 
+@cache
 def is_valid(entity: Entity) -> Column:
     """Whether a typed row may enter Silver. Never null."""
     if entity.measure is None:

@@ -29,10 +29,10 @@ def lookup(
         null_matches: treat null as a key like any other. By default it matches nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not null_matches:
+    if not null_matches and how in ("inner", "semi"):
+        rows = rows.dropna(subset=keys)
+    elif not null_matches:
         table = table.dropna(subset=keys)
-        if how in ("inner", "semi"):
-            rows = rows.dropna(subset=keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

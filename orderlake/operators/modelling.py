@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.entities import LOAD_TIME, SOURCE_FILE
+from orderlake.entities import LINES, LOAD_TIME, SOURCE_FILE
 from orderlake.functions.arithmetic import tally
+from orderlake.operators.cleaning import latest_copy
 from orderlake.operators.joins import lookup, stack
 
 FACT_KEY = ("order_id", "line_id")
 
 
-def build_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pair each clean order with each of its clean lines, or with nulls if it has none.
+def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
+    """Pair each clean order with the latest copy of each of its valid lines, or else with nulls.
 
     Lines without an order are dropped, and lineage is the order's. This is a left join, written
     as its matched and unmatched halves because Spark can split a hot key only on the preserved
@@ -22,13 +23,21 @@ def build_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Raises:
         ValueError: if orders and lines share a column other than the key and lineage.
     """
-    lines = lines.drop(SOURCE_FILE, LOAD_TIME)
+    lines = latest_copy(line_copies.drop(LOAD_TIME), LINES).drop(SOURCE_FILE)
     order_columns = {name.lower() for name in orders.columns} - {"order_id"}
     shared = [name for name in lines.columns if name.lower() in order_columns]
     if shared:
         raise ValueError(f"Orders and lines both have the column(s): {', '.join(shared)}")
-    without_lines = lookup(orders, lines.select("order_id").distinct(), "order_id", "anti")
-    return stack([without_lines, lookup(lines, orders, "order_id")])
+    with_lines = line_copies.select("order_id").distinct().hint("merge")
+    return stack([lookup(orders, with_lines, "order_id", "anti"), lines_with_orders(lines, orders)])
+
+
+def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line that has an order, with that order's columns.
+
+    Both sides grow with the business, so neither is broadcast, whatever its estimated size.
+    """
+    return lookup(lines, orders.hint("merge"), "order_id")
 
 
 def collapse_to_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -80,20 +80,20 @@ def holds_quantile(numerator: int, denominator: int) -> Column:
     )
 
 
-def mark_greatest(rows: DataFrame, key: Sequence[str], order: Column, name: str) -> DataFrame:
+def mark_greatest(
+    rows: DataFrame, key: Sequence[str], order: Column, heat: str, name: str
+) -> DataFrame:
     """Keep all rows, and flag in column ``name`` exactly one greatest row of each key.
 
-    The rows of a key first compete within the partition they came from. Only those winners
-    meet, so a key with countless equal rows is never sorted in one place.
+    The rows of a key first compete within each value of ``heat``, such as the input split they
+    came from. Only those winners meet, so a key with countless equal rows is never sorted in
+    one place.
     """
 
-    def wins_among(*rivals: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key, *rivals).orderBy(order.desc())) == 1
+    def wins_among(rivals: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*key, rivals).orderBy(order.desc())) == 1
 
-    stays_behind = F.when(~F.col("_finalist"), F.col("_heat"))
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_finalist", wins_among("_heat"))
-        .withColumn(name, F.col("_finalist") & wins_among(stays_behind))
-        .drop("_heat", "_finalist")
+    stays_behind = F.when(~F.col(name), F.col(heat))
+    return rows.withColumn(name, wins_among(heat)).withColumn(
+        name, F.col(name) & wins_among(stays_behind)
     )

@@ -72,9 +72,10 @@ def _rejected(deliveries: Deliveries, entity: Entity, keys: DataFrame) -> DataFr
         "reason", F.when(measure.isNull(), "no_measure").otherwise("not_positive")
     )
     suspects = keys.where((F.col("copies") > 1) | F.col("is_orphan")).drop("copies")
-    copies = lookup(rows.where(is_valid(entity)), suspects, entity.key, null_matches=True)
+    valid = rows.where(is_valid(entity)).withColumn("split", F.spark_partition_id())
+    copies = lookup(valid, suspects, entity.key, null_matches=True)
     displaced = (
-        mark_greatest(copies, entity.key, precedence(entity, rows.columns), "is_kept")
+        mark_greatest(copies, entity.key, precedence(entity, rows.columns), "split", "is_kept")
         .where(~F.col("is_kept") | F.col("is_orphan"))
         .withColumn("reason", F.when(F.col("is_kept"), "orphan").otherwise("duplicate"))
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.entities import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from orderlake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import amounts_differ, tally
 from orderlake.functions.csv_text import ascii_lower
-from orderlake.operators.cleaning import latest_copy, typed, valid_copies
+from orderlake.operators.cleaning import typed, valid_copies
 from orderlake.operators.joins import stack
 from orderlake.sources.silver import Deliveries, Silver
 
@@ -41,7 +41,7 @@ def duplicate_conflicts(deliveries: Deliveries) -> DataFrame:
 def missing_references(deliveries: Deliveries) -> DataFrame:
     """The ids that point nowhere after cleaning, per ``check_name``. A null id always does."""
     orders = deliveries.orders
-    lines = latest_copy(deliveries.line_copies("product_id"), LINES)
+    lines = deliveries.line_values("product_id")
     customers, products = (typed(deliveries.raw(entity), entity) for entity in (CUSTOMERS, PRODUCTS))
     checks = {
         "order_without_lines": (orders, lines, "order_id"),

@@ -48,7 +48,7 @@ def category_mix(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     group = ("customer_id", "product_category")
     recent = spec.is_recent(silver.orders)
     mix = (
-        silver.sales(*group, "order_id", "qty_units", "line_net_amount", where=recent)
+        silver.sales(*group, "order_id", "qty_units", "line_net_amount", where=recent, few=True)
         .groupBy(*group)
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -65,7 +65,7 @@ def top_products(silver: Silver, count: int = 10, spec: FeatureSpec = STANDARD)
     group = ("product_category", "product_id")
     recent = spec.is_recent(silver.orders)
     sold = (
-        silver.sales(*group, "customer_id", "qty_units", "line_net_amount", where=recent)
+        silver.sales(*group, "customer_id", "qty_units", "line_net_amount", where=recent, few=True)
         .dropna(subset=["product_id"])
         .groupBy(*group)
         .agg(

@@ -25,7 +25,7 @@ from orderlake.entities import (
 )
 from orderlake.operators.cleaning import clean, deciding_columns, latest_copy, valid_copies
 from orderlake.operators.joins import lookup
-from orderlake.operators.modelling import build_fact
+from orderlake.operators.modelling import build_fact, lines_with_orders
 
 
 class Silver(ABC):
@@ -44,8 +44,12 @@ class Silver(ABC):
     products: DataFrame
 
     @abstractmethod
-    def sales(self, *columns: str, where: Column | None = None) -> DataFrame:
-        """``columns`` of the fact rows that have a line, for the orders that meet ``where``."""
+    def sales(self, *columns: str, where: Column | None = None, few: bool = False) -> DataFrame:
+        """``columns`` of the fact rows that have a line, for the orders that meet ``where``.
+
+        Args:
+            few: says that ``where`` keeps a small share of the orders. It changes only the plan.
+        """
 
 
 class Deliveries(Silver):
@@ -84,9 +88,15 @@ class Deliveries(Silver):
     def clean(self, entity: Entity) -> DataFrame:
         return clean(self.records(entity), entity)
 
-    def line_copies(self, *columns: str) -> DataFrame:
-        """The valid lines, repeats included, with just enough to find their latest ``columns``."""
-        return valid_copies(self.records(LINES), LINES).select(deciding_columns(LINES, columns))
+    def line_values(self, *columns: str, of: DataFrame | None = None) -> DataFrame:
+        """The key and ``columns`` of the clean lines, or of those ``of`` some orders.
+
+        Other columns and the lines of other orders are dropped before the work of cleaning.
+        """
+        raw = self.records(LINES)
+        if of is not None:
+            raw = lookup(raw, of.select("order_id"), "order_id", "semi")
+        return latest_copy(valid_copies(raw, LINES).select(deciding_columns(LINES, columns)), LINES)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -99,7 +109,7 @@ class Deliveries(Silver):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return build_fact(self.orders, self.lines)
+        return build_fact(self.orders, valid_copies(self.records(LINES), LINES))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -109,13 +119,11 @@ class Deliveries(Silver):
     def products(self) -> DataFrame:
         return self.clean(PRODUCTS)
 
-    def sales(self, *columns: str, where: Column | None = None) -> DataFrame:
-        # Joining before deduplicating spares the lines of unwanted orders a sort and a shuffle.
-        of_line = [name for name in columns if name in LINES.columns]
-        of_order = [name for name in columns if name not in LINES.columns]
+    def sales(self, *columns: str, where: Column | None = None, few: bool = False) -> DataFrame:
         orders = self.orders if where is None else self.orders.where(where)
-        wanted = lookup(self.line_copies(*of_line), orders.select("order_id", *of_order), "order_id")
-        return latest_copy(wanted, LINES).select(*columns)
+        of_line = (name for name in columns if name in LINES.columns)
+        lines = self.line_values(*of_line, of=orders if few else None)
+        return lines_with_orders(lines, orders).select(*columns)
 
 
 class StoredSilver(Silver):
@@ -131,7 +139,7 @@ class StoredSilver(Silver):
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.fact.select(*ORDERS.columns).distinct()
+        return self.fact.select([c for c in ORDERS.columns if c in self.fact.columns]).distinct()
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -141,7 +149,7 @@ class StoredSilver(Silver):
     def products(self) -> DataFrame:
         return self._dimension("dim_product")
 
-    def sales(self, *columns: str, where: Column | None = None) -> DataFrame:
+    def sales(self, *columns: str, where: Column | None = None, few: bool = False) -> DataFrame:
         rows = self.fact if where is None else self.fact.where(where)
         return rows.where(F.col(LINES.measure).isNotNull()).select(*columns)
 
