@@ -81,4 +81,4 @@ def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame
         F.datediff("order_date", F.lag("order_date").over(by_day)).alias("days_since_previous"),
     )
     orders = counted_orders(silver.orders, spec).select("order_id", *_CUSTOMER_DAY)
-    return lookup(orders, features, _CUSTOMER_DAY)
+    return lookup(orders, features, _CUSTOMER_DAY, "left")

@@ -1,7 +1,8 @@
 -- needs: features_with_outcomes, active_features
 WITH long AS (
     UNPIVOT (
-        SELECT 'baseline' AS side, round(COLUMNS('_3m$|dias')::DOUBLE, 6) FROM features_with_outcomes
+        SELECT 'baseline' AS side, round(COLUMNS('_3m$|dias')::DOUBLE, 6)
+        FROM features_with_outcomes
         UNION ALL
         SELECT 'current', round(COLUMNS('_3m$|dias')::DOUBLE, 6) FROM active_features
     )
@@ -29,6 +30,8 @@ shares AS (
     FROM (SELECT *, unnest(range(len(cuts) + 1)) AS bin FROM sides)
     WHERE baseline IS NOT NULL AND latest IS NOT NULL
 )
-SELECT feature, baseline_count, current_count, bin_count, sum((after - before) * ln(after / before)) AS psi
+SELECT
+    feature, baseline_count, current_count, bin_count,
+    sum((after - before) * ln(after / before)) AS psi
 FROM shares
 GROUP BY ALL

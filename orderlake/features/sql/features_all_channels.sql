@@ -5,7 +5,8 @@ WITH history AS (
         *,
         (FROM anchor_date) AS anchor,
         order_date > (FROM anchor_date) - INTERVAL 3 MONTH AS recent,
-        order_date - lag(order_date) OVER (PARTITION BY canal, customer_id ORDER BY order_date) AS gap
+        order_date - lag(order_date) OVER (PARTITION BY canal, customer_id ORDER BY order_date)
+            AS gap
     FROM collapse_to_orders
 ),
 variety AS (

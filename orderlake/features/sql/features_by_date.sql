@@ -9,7 +9,8 @@ history AS (
     SELECT
         *,
         order_date > as_of - INTERVAL 3 MONTH AS recent,
-        order_date - lag(order_date) OVER (PARTITION BY as_of, customer_id ORDER BY order_date) AS gap
+        order_date - lag(order_date) OVER (PARTITION BY as_of, customer_id ORDER BY order_date)
+            AS gap
     FROM collapse_to_orders
     JOIN days ON order_date <= as_of
     WHERE canal = 'tradicional'

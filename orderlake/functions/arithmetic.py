@@ -1,4 +1,4 @@
-"""Sums and ratios that give zero where they would be undefined, and comparison of money."""
+"""Arithmetic that gives zero where it would be undefined, and the comparison of money."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def log_scale(value: Column | str) -> Column:
+    """ln(1 + value), with undefined and negative values as 0."""
+    return F.log1p(F.greatest(value, F.lit(0.0)))
+
+
 def amounts_differ(left: Column, right: Column) -> Column:
     """Whether two amounts of money are more than half a cent apart; null if either is null."""
     return F.abs(left - right) > 0.005

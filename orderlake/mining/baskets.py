@@ -105,7 +105,7 @@ def product_pairs(
     pairs = baskets.meetings(frequent)
     for side in ("a", "b"):
         columns = (f"product_{side}", f"baskets_{side}", f"giants_{side}")
-        pairs = lookup(pairs, frequent.toDF(*columns), f"product_{side}")
+        pairs = lookup(pairs, frequent.toDF(*columns), f"product_{side}", "left")
 
     together = F.col("meetings") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     return pairs.where(together >= min_baskets).select(
@@ -133,11 +133,11 @@ def frequent_category_sets(
     basket_count = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_share * basket_count))
     if basket_count < needed:
-        sets = items.limit(0).select(F.array("product_category").alias("items"), F.lit(0).alias("freq"))
+        sets = items.limit(0).selectExpr("array(product_category) AS items", "0 AS freq")
     else:
         common = items.groupBy("product_category").agg((F.count("*") >= needed).alias("common"))
         baskets = (
-            lookup(items, common, "product_category")
+            lookup(items, common, "product_category", "left")
             .groupBy("order_id")
             .agg(F.collect_list(F.when(F.col("common"), F.col("product_category"))).alias("items"))
         )

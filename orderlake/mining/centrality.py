@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from orderlake.workspace import materialize, materialize_measured
 
 _MOST_GIANTS = 4
 _STEPS_PER_PASS = 4
-_NODE = ("product_id", "neighbour_count", "strength", "giants")
+_NODE_COLUMNS = ("neighbour_count", "strength", "giants")
 
 
 def product_centrality(
@@ -21,47 +23,55 @@ def product_centrality(
     """Each product's number of neighbours and PageRank ``score``; an edge weighs its orders.
 
     Power iteration runs until no score moves by more than ``tolerance`` of itself. A giant
-    basket never becomes edges: its members all receive the sum of what they all send, less their
-    own part, and that sum is measured while the scores are written.
+    basket never becomes edges. Its members each receive the pool of what they all send, less
+    their own part, and that pool is measured while the scores are written.
     """
     baskets = Baskets.of(silver.sales("order_id", "product_id"), _MOST_GIANTS, tile)
     links = _links(baskets)
-    nodes, size = materialize_measured(
-        _nodes(baskets, links), count=F.count("*"), strength=F.sum("strength")
+    nodes, graph = materialize_measured(
+        _nodes(baskets, links), size=F.count("*"), strength=F.sum("strength")
     )
-    if not size["count"]:
+    if not graph["size"]:
         return nodes.select("product_id", "neighbour_count", F.lit(0.0).alias("score"))
 
-    # The loop on each product takes its own part back out, and carries its old score along.
-    loops = nodes.select("product_id", F.col("product_id").alias("source"), _own_weight())
-    edges = materialize(lookup(stack([links, loops]), nodes, "product_id"))
-    jump = (1 - damping) / size["count"]
+    # A loop on each product takes its own part out of the pools, and carries its columns along.
+    loop = {"source": F.col("product_id"), "weight": -F.bit_count("giants").cast("long")}
+    edges = stack([links, nodes.withColumns(loop)])
+    jump = (1 - damping) / graph["size"]
     sent = F.col("score") / F.col("strength")
-    members = {f"giant_{bit}": F.getbit("giants", F.lit(bit)) for bit in range(len(baskets.giants))}
-    pooled = {name: F.sum(member * sent) for name, member in members.items()}
+    giants = range(len(baskets.giants))
+    pools = {f"pool_{bit}": F.sum(_is_in(bit) * sent) for bit in giants}
 
-    def step(scores: DataFrame, pools: dict) -> DataFrame:
+    def step(scores: DataFrame, pooled: Mapping[str, float]) -> DataFrame:
         senders = scores.select(F.col("product_id").alias("source"), "score", sent.alias("sent"))
         received = F.sum(F.col("weight") * F.col("sent"))
-        received += sum(member * pools[name] for name, member in members.items())
-        own = F.when(F.col("source") == F.col("product_id"), F.col("score"))
+        received += sum(F.max(_is_in(bit)) * pooled[f"pool_{bit}"] for bit in giants)
         return (
-            lookup(edges, senders, "source")
-            .groupBy(*_NODE)
-            .agg((jump + damping * received).alias("score"), F.max(own).alias("previous"))
+            lookup(edges, senders, "source", "left")
+            .groupBy("product_id")
+            .agg(
+                (jump + damping * received).alias("score"),
+                F.max(F.when(F.col("strength").isNotNull(), F.col("score"))).alias("previous"),
+                *(F.max(name).alias(name) for name in _NODE_COLUMNS),
+            )
         )
 
-    scores = nodes.withColumn("score", jump + damping * F.col("strength") / size["strength"])
-    measured = scores.agg(*(v.alias(n) for n, v in pooled.items())).first() if pooled else {}
+    scores = nodes.withColumn("score", jump + damping * F.col("strength") / graph["strength"])
+    pooled = scores.agg(*(v.alias(n) for n, v in pools.items())).first().asDict() if pools else {}
+    moved = F.max(F.abs(F.col("previous") / F.col("score") - 1))
     while True:
-        for _ in range(1 if pooled else _STEPS_PER_PASS):
-            scores = step(scores, measured)
-        moved = F.max(F.abs(F.col("previous") / F.col("score") - 1))
-        scores, measured = materialize_measured(scores, moved=moved, **pooled)
-        if measured["moved"] <= tolerance:
+        for _ in range(1 if pools else _STEPS_PER_PASS):
+            scores = step(scores, pooled)
+        scores, pooled = materialize_measured(scores, moved=moved, **pools)
+        if pooled["moved"] <= tolerance:
             return scores.select("product_id", "neighbour_count", "score")
 
 
+def _is_in(giant: int) -> Column:
+    """1 for the products of that giant basket, else 0."""
+    return F.getbit("giants", F.lit(giant)).cast("long")
+
+
 def _links(baskets: Baskets) -> DataFrame:
     """Both directions of each pair that meets in an ordinary basket."""
     ends = [("product_a", "product_b"), ("product_b", "product_a")]
@@ -73,30 +83,28 @@ def _links(baskets: Baskets) -> DataFrame:
 
 def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
     """The products that have a neighbour, with their number and total weight, or ``strength``."""
-    products = baskets.products().select("product_id", "giants")
-    # There is one mask for each subset of the giants, so these are very few.
-    masks = dict(products.groupBy("giants").count().collect()) if baskets.giants else {}
-    in_giants = F.lit(0)
+    if not baskets.giants:
+        return links.groupBy("product_id", F.lit(0).alias("giants")).agg(
+            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
+        )
+
+    products = materialize(baskets.products().select("product_id", "giants"))
+    # There is at most one mask for each subset of the giants.
+    masks = dict(products.groupBy("giants").count().collect())
+    met_in_giants = F.lit(0)
     for mask in filter(None, masks):
         others = sum(size for other, size in masks.items() if mask & other) - 1
-        in_giants = F.when(F.col("giants") == mask, others).otherwise(in_giants)
-    giant_strength = sum(
-        F.getbit("giants", F.lit(bit)).cast("long") * (length - 1)
-        for bit, (_, length) in enumerate(baskets.giants)
-    )
+        met_in_giants = F.when(F.col("giants") == mask, others).otherwise(met_in_giants)
+    giant_weight = sum(_is_in(bit) * (size - 1) for bit, (_, size) in enumerate(baskets.giants))
 
-    with_masks = lookup(links, products.toDF("source", "source_giants"), "source")
-    shares_no_giant = F.col("giants").bitwiseAND(F.col("source_giants")) == 0
+    masked = lookup(links, products.toDF("source", "source_giants"), "source", "left")
+    met_only_elsewhere = F.col("giants").bitwiseAND(F.col("source_giants")) == 0
     return (
-        stack([lookup(with_masks, products, "product_id"), products])
+        stack([lookup(masked, products, "product_id", "left"), products])
         .groupBy("product_id", "giants")
         .agg(
-            (F.count_if(shares_no_giant) + in_giants).alias("neighbour_count"),
-            (F.zeroifnull(F.sum("weight")) + giant_strength).alias("strength"),
+            (F.count_if(met_only_elsewhere) + met_in_giants).alias("neighbour_count"),
+            (F.zeroifnull(F.sum("weight")) + giant_weight).alias("strength"),
         )
         .where(F.col("strength") > 0)
     )
-
-
-def _own_weight() -> Column:
-    return (-F.bit_count("giants")).cast("long").alias("weight")

@@ -2,92 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import NUMERIC_FEATURES
+from orderlake.functions.arithmetic import log_scale
 from orderlake.workspace import materialize_measured
 
 _ATTEMPTS = 6
+# K-means stops when no centre moves further than this, in standard deviations.
+_SETTLED = 0.003
+_SCALING = ("mean", "deviation")
 
 
 def fit_clusters(features: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
-    """One row per ``cluster`` with its ``centre``, and the ``mean`` and ``deviation`` to scale by.
+    """One row per ``cluster``, with all that :func:`assign_clusters` needs for new customers.
 
-    A customer's point is ln(1 + feature) for each numeric feature, standardised. The result is
-    all that :func:`assign_clusters` needs, so it can be stored and applied to new customers.
+    A customer's point is ln(1 + feature) for each numeric feature, standardised by ``mean`` and
+    ``deviation``. Points belong to the nearest ``centre``. ``centroid`` is the mean of the
+    cluster's points, which the centre has all but reached when k-means stops.
     """
-    logs = [_logged(name) for name in NUMERIC_FEATURES]
+    logs = [log_scale(name) for name in NUMERIC_FEATURES]
     deviations = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)
     scaling = features.agg(
         F.array(*map(F.avg, logs)).alias("mean"), F.array(*deviations).alias("deviation")
     )
-    scaled = features.withColumns(
-        {name: scaling.select(name).scalar() for name in ("mean", "deviation")}
-    )
+    scaled = features.withColumns({name: scaling.select(name).scalar() for name in _SCALING})
     points, size = materialize_measured(
-        scaled.groupBy("mean", "deviation", _point().alias("point")).agg(F.count("*").alias("weight")),
-        distinct=F.count("*"),
+        scaled.groupBy(*_SCALING, _point().alias("point")).count(), distinct=F.count("*")
     )
-    points = points.withColumn("features", array_to_vector("point"))
     if size["distinct"] < 2:
-        labelled = points.withColumn("cluster", F.lit(0))
+        centres = F.array("point")
     else:
-        labelled = _k_means(points, min(count, size["distinct"]), seed).transform(points)
+        centres = F.lit(_k_means(points, min(count, size["distinct"]), seed))
 
-    weight = F.col("weight")
-    centre = (F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(logs)))
-    return labelled.groupBy("cluster", "mean", "deviation").agg(F.array(*centre).alias("centre"))
+    weight = F.col("count")
+    centroid = (F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(logs)))
+    return (
+        points.withColumn("cluster", _nearest(centres))
+        .groupBy("cluster", *_SCALING, F.get(centres, "cluster").alias("centre"))
+        .agg(F.array(*centroid).alias("centroid"))
+    )
 
 
 def assign_clusters(features: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each customer's nearest ``cluster`` and the Euclidean ``distance`` to its centre."""
+    """Each customer's ``cluster``, and the Euclidean ``distance`` to that cluster's centroid."""
     # There is one row per cluster, so they fit in a single value.
-    model = clusters.agg(F.collect_list(F.struct("cluster", "centre", "mean", "deviation")))
-
-    def measure(cluster: Column) -> Column:
-        squares = F.zip_with("point", cluster["centre"], lambda x, y: (x - y) * (x - y))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, x: so_far + x))
-        return F.struct(distance.alias("distance"), cluster["cluster"].alias("cluster"))
-
+    model = clusters.agg(F.sort_array(F.collect_list(F.struct(*clusters.columns))))
+    own = F.get("model", _nearest(F.col("model.centre")))
     return (
         features.withColumn("model", model.scalar())
-        .withColumns({name: F.get("model", 0)[name] for name in ("mean", "deviation")})
+        .withColumns({name: F.get("model", 0)[name] for name in _SCALING})
         .withColumn("point", _point())
-        .withColumn("nearest", F.array_min(F.transform("model", measure)))
-        .select("customer_id", "nearest.cluster", "nearest.distance")
+        .withColumn("own", own)
+        .select("customer_id", "own.cluster", _distance(F.col("own.centroid")).alias("distance"))
     )
 
 
-def _logged(name: str) -> Column:
-    return F.log1p(F.greatest(F.col(name), F.lit(0.0)))
-
-
 def _point() -> Column:
     """The standardised point; an axis on which nobody differed is 0."""
-    mean, deviation = F.col("mean"), F.col("deviation")
+    mean, deviation = map(F.col, _SCALING)
     return F.array(
         *(
-            F.zeroifnull(F.try_divide(_logged(name) - mean[axis], deviation[axis]))
+            F.zeroifnull(F.try_divide(log_scale(name) - mean[axis], deviation[axis]))
             for axis, name in enumerate(NUMERIC_FEATURES)
         )
     )
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> KMeansModel:
-    """Iterate until no point moves; start again, more thoroughly, if a cluster ends up empty."""
+def _distance(other: Column) -> Column:
+    squares = F.zip_with("point", other, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+
+def _nearest(centres: Column) -> Column:
+    """The index of the centre that is nearest to the point."""
+    ranked = F.transform(centres, lambda c, index: F.struct(_distance(c), index.alias("index")))
+    return F.array_min(ranked)["index"]
+
+
+def _k_means(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres. If a cluster ends up empty, start again with a more thorough seeding."""
+    vectors = points.select(array_to_vector("point").alias("features"), "count")
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=count,
             seed=seed + attempt,
             initSteps=2 + 4 * attempt,
             maxIter=300,
-            tol=0.0,
-            weightCol="weight",
-            predictionCol="cluster",
-        ).fit(points)
+            tol=_SETTLED,
+            weightCol="count",
+        ).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             break
-    return model
+    return [centre.tolist() for centre in model.clusterCenters()]

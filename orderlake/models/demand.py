@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD
-from orderlake.functions.arithmetic import ratio
+from orderlake.functions.arithmetic import ratio, total
 from orderlake.functions.dates import week_of
 from orderlake.sources.silver import Silver
 
 _WEEKS_PER_YEAR = 365.25 / 7
 # The level of a forecast is that of the last quarter.
 _LEVEL_WEEKS = 13
+# The wave never falls below this share of the mean, so the level can be divided by it.
+_DEEPEST_TROUGH = 0.1
 
 
 def category_demand_backtest(silver: Silver, weeks: int = 8) -> DataFrame:
@@ -40,58 +42,47 @@ def forecast_weeks(weekly: DataFrame, first_week: Column, weeks: int) -> DataFra
     of its last whole years, damped by the share of it that noise alone would explain, so sparse
     categories and those with less than a year of history get a flat forecast.
     """
-    time = F.col("time")
+    time, units, span, recent = map(F.col, ("time", "units", "span", "recent"))
+    age = -F.min(time).over(Window.partitionBy("product_category"))
     series = (
         weekly.withColumn("first_week", first_week)
-        .withColumn("time", F.datediff("week", "first_week") / 7)
-        .groupBy("product_category", "first_week")
-        .agg(F.collect_list(F.struct("time", "units")).alias("weeks"), (-F.min(time)).alias("age"))
-        .where(F.col("age") > 0)
+        .withColumn("time", (F.datediff("week", "first_week") / 7).cast("int"))
+        .withColumn("span", F.round(F.floor(age / _WEEKS_PER_YEAR) * _WEEKS_PER_YEAR))
+        .withColumn("recent", F.least(age, F.lit(_LEVEL_WEEKS)))
+        .where(recent > 0)
     )
 
-    # Over whole years the sine and cosine are orthogonal, so projections give the fit. Weeks
-    # without sales are absent, which is right for sums.
-    span = F.round(F.floor(F.col("age") / _WEEKS_PER_YEAR) * _WEEKS_PER_YEAR)
-
-    def summed(since: Column, until: Column | int, value) -> Column:
-        def add(so_far: Column, week: Column) -> Column:
-            inside = (week["time"] >= since) & (week["time"] < until)
-            return so_far + F.when(inside, value(week)).otherwise(0.0)
-
-        return F.aggregate("weeks", F.lit(0.0), add)
-
-    def seasonal_mean(value) -> Column:
-        return ratio(summed(-span, 0, value), span)
-
-    recent_weeks = F.least("age", F.lit(_LEVEL_WEEKS))
-    fitted = series.withColumns(
-        {
-            "mean": seasonal_mean(lambda week: week["units"]),
-            "square": seasonal_mean(lambda week: week["units"] * week["units"]),
-            "cos": 2 * seasonal_mean(lambda week: week["units"] * F.cos(_angle(week["time"]))),
-            "sin": 2 * seasonal_mean(lambda week: week["units"] * F.sin(_angle(week["time"]))),
-            "level": summed(-recent_weeks, 0, lambda week: week["units"]) / recent_weeks,
-        }
+    def mean_over(length: Column, value: Column) -> Column:
+        """Weeks without sales have no row, and count as zero."""
+        return ratio(F.sum(F.when(time.between(-length, -1), value)), length)
+
+    # Over whole years the sine and cosine are orthogonal, so projections give the fit.
+    fitted = series.groupBy("product_category", "first_week", span, recent).agg(
+        mean_over(recent, units).alias("level"),
+        mean_over(span, units).alias("mean"),
+        mean_over(span, units * units).alias("square"),
+        mean_over(span, 2 * units * F.cos(_angle(time))).alias("cos"),
+        mean_over(span, 2 * units * F.sin(_angle(time))).alias("sin"),
+        F.array(*(total(F.when(time == week, units)) for week in range(weeks))).alias("actuals"),
     )
     power = F.col("cos") ** 2 + F.col("sin") ** 2
     noise = 4 * ratio(F.col("square") - F.col("mean") ** 2 - power / 2, span)
-    trust = F.greatest(F.lit(0.0), 1 - ratio(noise, power))
 
     def wave(at: Column) -> Column:
         swing = F.col("cos") * F.cos(_angle(at)) + F.col("sin") * F.sin(_angle(at))
-        return F.greatest(F.lit(0.1), 1 + F.col("trust") * ratio(swing, "mean"))
+        return F.greatest(F.lit(_DEEPEST_TROUGH), 1 + F.col("trust") * ratio(swing, "mean"))
 
-    recent_times = F.sequence(-recent_weeks.cast("int"), F.lit(-1))
+    recent_times = F.sequence(-recent, F.lit(-1))
     recent_wave = F.aggregate(recent_times, F.lit(0.0), lambda so_far, at: so_far + wave(at))
     return (
-        fitted.withColumn("trust", trust)
-        .withColumn("recent_wave", recent_wave / recent_weeks)
-        .withColumn("time", F.explode(F.lit(list(range(weeks)))))
+        fitted.withColumn("trust", F.greatest(F.lit(0.0), 1 - ratio(noise, power)))
+        .withColumn("adjusted_level", F.col("level") * recent / recent_wave)
+        .select("*", F.posexplode("actuals").alias("time", "actual_units"))
         .select(
             "product_category",
             F.date_add("first_week", 7 * time).alias("week_start"),
-            (F.col("level") * wave(time) / F.col("recent_wave")).alias("forecast_units"),
-            summed(time, time + 1, lambda week: week["units"]).alias("actual_units"),
+            (F.col("adjusted_level") * wave(time)).alias("forecast_units"),
+            "actual_units",
         )
     )
 

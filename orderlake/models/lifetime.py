@@ -83,7 +83,8 @@ def lifetime_values(
     ``expected_buying_days`` covers the next ``horizon_days``. ``lifetime_value`` is all future
     sales, discounted. ``expected_ticket`` leans one day's weight towards the mean customer's.
     """
-    alive, shape, exposure = model.chance_alive(), model.posterior_shape(), model.days + F.col("age")
+    alive, shape = model.chance_alive(), model.posterior_shape()
+    exposure = model.days + F.col("age")
     stays_through = (exposure / (exposure + model.leaving * horizon_days)) ** shape
     rate = shape / exposure
     discounted_days = rate / (math.log1p(yearly_discount) / 365.25 + model.leaving * rate)

@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import Period, mean_gap, period_totals, with_outcomes
 from orderlake.features.spec import STANDARD, FeatureSpec
+from orderlake.functions.arithmetic import log_scale
 from orderlake.operators.joins import stack
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize
@@ -52,7 +53,8 @@ def examples(silver: Silver, steps_back: Sequence[int], spec: FeatureSpec = STAN
         .select(
             "customer_id",
             "steps_back",
-            *(_logged(value).alias(name) for name, value in zip(INPUTS, inputs)),
+            *(log_scale(value).alias(name) for name, value in zip(INPUTS, inputs)),
+            "sales",
             "next_orders",
             "next_sales",
         )
@@ -65,6 +67,20 @@ def backtest_split(silver: Silver, spec: FeatureSpec = STANDARD) -> tuple[DataFr
     return both.where(F.col("steps_back") == 2), both.where(F.col("steps_back") == 1)
 
 
+def watchlist(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Today's active customers, scored by a model of the latest complete window.
+
+    ``sales_at_risk`` is their sales in the current window times their ``churn_probability``.
+    """
+    both = materialize(examples(silver, (1, 0), spec))
+    model = fit_churn(both.where(F.col("steps_back") == 1))
+    return score_churn(model, both.where(F.col("steps_back") == 0)).select(
+        "customer_id",
+        "churn_probability",
+        (F.greatest("sales", F.lit(0.0)) * F.col("churn_probability")).alias("sales_at_risk"),
+    )
+
+
 def fit_churn(training: DataFrame) -> PipelineModel:
     """A logistic regression for placing no order in the next window."""
     return _fit(training, [_churn_regression()])
@@ -97,11 +113,6 @@ def score_spend(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return model.transform(inputs).select(*inputs.columns, sales.alias("predicted_sales"))
 
 
-def _logged(value: Column) -> Column:
-    """ln(1 + value), with undefined and negative values as 0."""
-    return F.log1p(F.greatest(value, F.lit(0.0)))
-
-
 def _churn_regression() -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(
         family="binomial",
@@ -117,7 +128,7 @@ def _fit(training: DataFrame, regressions: list[GeneralizedLinearRegression]) ->
     labelled = training.select(
         *INPUTS,
         (F.col("next_orders") == 0).cast("double").alias("churned"),
-        _logged(F.col("next_sales")).alias("log_sales"),
+        log_scale(F.col("next_sales")).alias("log_sales"),
         F.lit(1.0).alias("weight"),
         (F.col("next_orders") > 0).cast("double").alias("buyer_weight"),
     )

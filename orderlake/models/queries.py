@@ -19,20 +19,25 @@ def customer_clusters(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def churn_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The churn predicted for the latest quarter, and who did churn; the model goes to ``output``."""
+    """Predicted and actual churn in the latest quarter; the model goes to ``output``."""
     training, test = next_quarter.backtest_split(Deliveries.from_extracts(spark, folder))
     model = next_quarter.fit_churn(training)
-    model.write().overwrite().save(output or new_folder(spark, "churn-model"))
+    model.save(output or new_folder(spark, "churn-model"))
     return next_quarter.score_churn(model, test).select(
         "customer_id", "churn_probability", (F.col("next_orders") == 0).alias("churned")
     )
 
 
+def churn_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's active customers with their chance of not ordering next quarter, and the stake."""
+    return next_quarter.watchlist(Deliveries.from_extracts(spark, folder))
+
+
 def spend_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predicted and actual sales of the latest quarter; the model goes to ``output``."""
     training, test = next_quarter.backtest_split(Deliveries.from_extracts(spark, folder))
     model = next_quarter.fit_spend(training)
-    model.write().overwrite().save(output or new_folder(spark, "spend-model"))
+    model.save(output or new_folder(spark, "spend-model"))
     return next_quarter.score_spend(model, test).select(
         "customer_id", "predicted_sales", F.col("next_sales").alias("actual_sales")
     )

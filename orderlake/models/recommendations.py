@@ -42,20 +42,17 @@ def recommend_products(
         .agg(F.min("product_category").alias("category"))
     )
     members = _taste_segments(bought, segments, seed)
-    owned = lookup(bought, members, "customer_id")
+    owned = lookup(bought, members, "customer_id", "left")
     ranking = materialize(_rankings(owned, members, segments))
 
     # The first free places lie within the number of taken ones plus ``count``.
     places = F.sequence(F.lit(1), F.size("taken") + count)
+    first_free = F.slice(F.array_except(places, "taken"), 1, count)
     free = (
-        lookup(owned, ranking, ["segment", "product_id"])
+        lookup(owned, ranking, ["segment", "product_id"], "left")
         .groupBy("customer_id", "segment")
         .agg(F.collect_list("place").alias("taken"))
-        .select(
-            "customer_id",
-            "segment",
-            F.posexplode(F.slice(F.array_except(places, "taken"), 1, count)).alias("index", "place"),
-        )
+        .select("customer_id", "segment", F.posexplode(first_free).alias("index", "place"))
     )
     return lookup(free, ranking, ["segment", "place"]).select(
         "customer_id", (F.col("index") + 1).alias("rec_rank"), "product_id", "score"
@@ -71,7 +68,8 @@ def _taste_segments(bought: DataFrame, segments: int, seed: int) -> DataFrame:
     if min(size["customers"], segments) < 2:
         return tastes.select("customer_id", F.lit(0).alias("segment"))
     counter = HashingTF(inputCol="categories", outputCol="counts", numFeatures=_TASTE_AXES)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(tastes))
+    normalizer = Normalizer(inputCol="counts", outputCol="features")
+    points = normalizer.transform(counter.transform(tastes))
     model = KMeans(k=segments, seed=seed, maxIter=12, predictionCol="segment").fit(points)
     return materialize(model.transform(points).select("customer_id", "segment"))
 

@@ -28,7 +28,7 @@ def promo_uplift(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     ``worth_targeting`` says that the gain, less one standard error, exceeds the discount given.
     """
     zones = silver.customers.select("customer_id", "sales_zone")
-    xx, xy, yy = F.col("xx"), F.col("xy"), F.col("yy")
+    xx, xy, yy, usual = map(F.col, ("xx", "xy", "yy", "usual_sales"))
     informative = (F.col("promoted_days") > 0) & (F.col("promoted_days") < F.col("buying_days"))
     customers, sums = materialize_measured(
         lookup(_evidence(_cycles(silver, spec)), zones, "customer_id", "left"),
@@ -38,7 +38,7 @@ def promo_uplift(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
         yy=total(yy),
         explained=total(F.when(informative, ratio(xy * xy, xx))),
         freedom=total(F.col("buying_days") - 1.0 - informative.cast("int")),
-        discount_share=ratio(F.sum("discount"), F.sum(F.col("promoted_days") * F.col("usual_sales"))),
+        discount_share=ratio(F.sum("discount"), F.sum(F.col("promoted_days") * usual)),
     )
     overall, noise, between = _variance_components(sums)
 
@@ -47,11 +47,10 @@ def promo_uplift(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     by_zone = customers.groupBy("sales_zone").agg(
         ((F.sum(xy) + prior * overall) / (F.sum(xx) + prior)).alias("zone_uplift")
     )
-    usual = F.col("usual_sales")
     uplift = (xy + prior * F.col("zone_uplift")) / (xx + prior)
     error = usual * F.sqrt(noise / (xx + prior))
     discount = F.coalesce(F.try_divide("discount", "promoted_days"), usual * sums["discount_share"])
-    return lookup(customers, by_zone, "sales_zone", null_matches=True).select(
+    return lookup(customers, by_zone, "sales_zone", "left", null_matches=True).select(
         "customer_id",
         "sales_zone",
         "buying_days",
@@ -105,7 +104,7 @@ def _evidence(cycles: DataFrame) -> DataFrame:
     )
     x, y = F.col("exposure") - F.col("week_exposure"), F.col("gain") - F.col("week_gain")
     return (
-        lookup(cycles, weeks, "week")
+        lookup(cycles, weeks, "week", "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("buying_days"),

@@ -83,7 +83,7 @@ def latest_copy(
 
 
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Type, validate and deduplicate, in that order: an invalid copy never displaces a valid one."""
+    """Type, validate and only then deduplicate: an invalid copy never displaces a valid one."""
     return latest_copy(valid_copies(raw, entity), entity)
 
 

@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT
         * EXCLUDE (order_net_amount, order_gross_amount),
-        CASE WHEN regexp_full_match(COLUMNS('_amount$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        CASE WHEN regexp_full_match(
+                      COLUMNS('_amount$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
               AND isfinite(try_cast(trim(COLUMNS('_amount$')) AS DOUBLE))
              THEN try_cast(trim(COLUMNS('_amount$')) AS DOUBLE) END
     FROM orders_header

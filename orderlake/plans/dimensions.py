@@ -1,4 +1,4 @@
-"""Dimensions that are maintained in place, and the customer history that they overwrite."""
+"""Dimensions that are maintained in place, and the history that they overwrite."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.entities import CUSTOMERS, DELIVERED_AT, Entity
+from orderlake.entities import CUSTOMERS, DELIVERED_AT, PRODUCTS, Entity
 from orderlake.operators.cleaning import deciding_columns, latest_copy, precedence, typed
 from orderlake.operators.joins import lookup
 from orderlake.sources.partitioned import PartitionedTable
@@ -45,31 +45,38 @@ class DimensionStore:
         self.table.upsert(materialize(winners), key)
 
 
-def customer_history(
-    deliveries: Deliveries, tracked: Sequence[str] = ("canal", "sales_zone")
-) -> DataFrame:
-    """A version of each customer for every change of the ``tracked`` columns.
+def attribute_history(deliveries: Deliveries, entity: Entity, tracked: Sequence[str]) -> DataFrame:
+    """A version of each known key for every change of the ``tracked`` columns.
 
-    Each delivery day is represented by its latest copy, which bounds a customer's rows by the
+    Each delivery day is represented by its latest copy, which bounds a key's rows by the
     calendar. A version runs from ``valid_from`` up to, but not including, ``valid_to``.
     """
-    columns = deciding_columns(CUSTOMERS, tracked)
-    copies = typed(deliveries.raw(CUSTOMERS), CUSTOMERS).select(
-        *columns, F.col(DELIVERED_AT).cast("date").alias("valid_from")
+    copies = typed(deliveries.raw(entity), entity).select(
+        *deciding_columns(entity, tracked), F.col(DELIVERED_AT).cast("date").alias("valid_from")
     )
-    daily = latest_copy(copies.dropna(subset=["customer_id"]), CUSTOMERS, per=["valid_from"])
+    daily = latest_copy(copies.dropna(subset=list(entity.key)), entity, per=["valid_from"])
 
-    by_day = Window.partitionBy("customer_id").orderBy("valid_from")
+    by_day = Window.partitionBy(*entity.key).orderBy("valid_from")
     values = F.struct(*tracked)
     return (
         daily.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(by_day)))
         .where("changed")
         .withColumn("valid_to", F.lead("valid_from").over(by_day))
         .select(
-            "customer_id",
+            *entity.key,
             "valid_from",
             "valid_to",
             *tracked,
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
+
+
+def customer_history(deliveries: Deliveries) -> DataFrame:
+    """Each customer's channel and zone through time."""
+    return attribute_history(deliveries, CUSTOMERS, ["canal", "sales_zone"])
+
+
+def price_history(deliveries: Deliveries) -> DataFrame:
+    """Each product's list price through time, as the text that was delivered."""
+    return attribute_history(deliveries, PRODUCTS, ["list_price"])

@@ -19,7 +19,7 @@ from orderlake.functions.arithmetic import tally
 from orderlake.operators.joins import stack
 from orderlake.operators.modelling import calendar
 from orderlake.quality.values import require_readable
-from orderlake.sources.csv_files import listing_digest, read_csv, read_lines, with_lineage
+from orderlake.sources.csv_files import listing_digest, read_csv, read_openings, with_lineage
 from orderlake.sources.lake import LAYER_OF, Lake
 from orderlake.sources.landing import require_matching_headers
 from orderlake.sources.silver import Deliveries
@@ -68,7 +68,7 @@ def load_bronze(
     opening = [partial(read_csv, spark, raw, entity) for entity in ENTITIES]
     *records, origin = run_together(spark, [*opening, partial(listing_digest, spark, raw)])
     if strict:
-        require_matching_headers(read_lines(spark, raw))
+        require_matching_headers(read_openings(spark, raw))
     writes = [
         partial(lake.replace, entity.name, with_lineage(rows, load_time))
         for entity, rows in zip(ENTITIES, records)

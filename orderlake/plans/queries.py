@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.entities import LOAD_TIME
 from orderlake.plans import medallion
-from orderlake.plans.dimensions import customer_history
+from orderlake.plans.dimensions import customer_history, price_history
 from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import new_folder, store
@@ -34,3 +34,9 @@ def dim_customer_history(spark: SparkSession, folder: str, output: str | None =
     """Each customer's channel and zone, with the dates between which they were valid."""
     history = customer_history(Deliveries.from_extracts(spark, folder))
     return store(history, output or new_folder(spark, "customer-history"))
+
+
+def dim_price_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each product's list price, with the dates between which it was valid."""
+    history = price_history(Deliveries.from_extracts(spark, folder))
+    return store(history, output or new_folder(spark, "price-history"))

@@ -9,8 +9,9 @@ from orderlake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import amounts_differ, tally
 from orderlake.functions.csv_text import ascii_lower
+from orderlake.functions.dates import in_window
 from orderlake.operators.cleaning import typed, valid_copies
-from orderlake.operators.joins import stack
+from orderlake.operators.joins import lookup, stack
 from orderlake.sources.silver import Deliveries, Silver
 
 
@@ -42,7 +43,9 @@ def missing_references(deliveries: Deliveries) -> DataFrame:
     """The ids that point nowhere after cleaning, per ``check_name``. A null id always does."""
     orders = deliveries.orders
     lines = deliveries.line_values("product_id")
-    customers, products = (typed(deliveries.raw(entity), entity) for entity in (CUSTOMERS, PRODUCTS))
+    # Every delivered key is in its dimension, so those need no deduplication.
+    customers = typed(deliveries.raw(CUSTOMERS), CUSTOMERS)
+    products = typed(deliveries.raw(PRODUCTS), PRODUCTS)
     checks = {
         "order_without_lines": (orders, lines, "order_id"),
         "line_without_order": (lines, orders, "order_id"),
@@ -95,3 +98,44 @@ def channel_spellings(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFr
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("order_net_amount").alias("net_amount"),
     )
+
+
+def channel_mismatches(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The window's orders by their own channel and that of the customer's account.
+
+    The features go by the order's channel, so the rows where the two differ show whom a rule
+    based on the account would add or drop. An unknown account has a null channel.
+    """
+    orders = silver.orders
+    per_customer = (
+        orders.where(in_window(F.col("order_date"), spec.anchor(orders), spec.months))
+        .groupBy("customer_id", F.col("canal").alias("order_canal"))
+        .agg(F.count("*").alias("orders"), F.sum("order_net_amount").alias("amount"))
+    )
+    accounts = silver.customers.select("customer_id", F.col("canal").alias("account_canal"))
+    return (
+        lookup(per_customer, accounts, "customer_id", "left")
+        .groupBy("order_canal", "account_canal")
+        .agg(
+            F.count("customer_id").alias("customer_count"),
+            tally("orders").alias("order_count"),
+            F.sum("amount").alias("net_amount"),
+        )
+        .withColumn("differs", ~F.col("order_canal").eqNullSafe(F.col("account_canal")))
+    )
+
+
+def double_bookings(orders: DataFrame) -> DataFrame:
+    """Orders that repeat another's customer, day, channel and amount under a different id.
+
+    Deduplication goes by id, so a purchase that was keyed in twice counts twice. Each order is
+    listed with the least id of its kind, ``original_id``, and not with every other one.
+    """
+    alike = ["customer_id", "order_date", "canal", "order_net_amount"]
+    known = orders.select("order_id", *alike).dropna()
+    repeated = (
+        known.groupBy(alike)
+        .agg(F.min("order_id").alias("original_id"), F.count("*").alias("booking_count"))
+        .where(F.col("booking_count") > 1)
+    )
+    return lookup(known, repeated, alike).where(F.col("order_id") != F.col("original_id"))

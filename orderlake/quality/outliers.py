@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.entities import DELIVERED_AT, ORDERS
+from orderlake.entities import DELIVERED_AT, ORDERS, SOURCE_FILE
 from orderlake.functions.arithmetic import tally, total
 from orderlake.functions.dates import month_of
 from orderlake.operators.joins import lookup
-from orderlake.operators.modelling import calendar
+from orderlake.operators.modelling import calendar, latest_order_date
 from orderlake.operators.ranking import holds_quantile, value_ranks
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import materialize
@@ -45,6 +45,31 @@ def late_arrivals(deliveries: Deliveries, grace_days: int = 7) -> DataFrame:
     )
 
 
+def postdated_orders(deliveries: Deliveries) -> DataFrame:
+    """The clean orders dated after the day on which their kept copy was delivered.
+
+    The anchor is the latest order date, so a single such order can move everyone's window;
+    ``sets_anchor`` marks those that do.
+    """
+    orders = deliveries.orders
+    landings = (
+        deliveries.raw(ORDERS)
+        .groupBy(SOURCE_FILE)
+        .agg(F.max(DELIVERED_AT).cast("date").alias("delivered_on"))
+    )
+    return (
+        lookup(orders, landings, SOURCE_FILE)
+        .where(F.col("order_date") > F.col("delivered_on"))
+        .select(
+            "order_id",
+            "order_date",
+            SOURCE_FILE,
+            "delivered_on",
+            (F.col("order_date") == latest_order_date(orders)).alias("sets_anchor"),
+        )
+    )
+
+
 def daily_volume_anomalies(orders: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
     """Each day's order count against the median of the same weekday over the ``weeks`` before.
 
@@ -78,11 +103,8 @@ def unusual_orders(orders: DataFrame, factor: float = 8.0, min_orders: int = 5)
         orders.select("order_id", "customer_id", amount).where(F.col("customer_id").isNotNull())
     )
     # No median is below the minimum, which rules out most customers before anything is sorted.
-    suspects = (
-        known.groupBy("customer_id")
-        .agg(((F.count("*") >= min_orders) & (F.max(amount) > factor * F.min(amount))).alias("wide"))
-        .where("wide")
-    )
+    could_have_one = (F.count("*") >= min_orders) & (F.max(amount) > factor * F.min(amount))
+    suspects = known.groupBy("customer_id").agg(could_have_one.alias("suspect")).where("suspect")
     judged = lookup(known, suspects, "customer_id", "semi")
     medians = (
         value_ranks(judged, "order_net_amount", ["customer_id"])

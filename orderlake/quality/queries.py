@@ -53,6 +53,21 @@ def channel_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.channel_spellings(Deliveries.from_extracts(spark, folder).orders)
 
 
+def channel_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent orders by their own channel and their account's."""
+    return consistency.channel_mismatches(Deliveries.from_extracts(spark, folder))
+
+
+def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that look like another one keyed in again under a new id."""
+    return consistency.double_bookings(Deliveries.from_extracts(spark, folder).orders)
+
+
+def postdated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated after their own delivery, which can drag the anchor into the future."""
+    return outliers.postdated_orders(Deliveries.from_extracts(spark, folder))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery delays per order month, which tell when a month's figures can be trusted."""
     return outliers.late_arrivals(Deliveries.from_extracts(spark, folder))

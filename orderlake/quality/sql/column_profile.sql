@@ -33,7 +33,9 @@ most_frequent AS (
     FROM cells
     WHERE value IS NOT NULL
     GROUP BY table_name, column_name, value
-    QUALIFY row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, value) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, column_name ORDER BY count(*) DESC, value
+    ) = 1
 )
 SELECT
     table_name,

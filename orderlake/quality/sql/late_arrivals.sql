@@ -3,7 +3,9 @@ WITH delays AS (
     SELECT order_date, order_net_amount, first_seen - order_date AS delay
     FROM clean_orders
     JOIN (
-        SELECT order_id, CAST(min(delivered_at) AS DATE) AS first_seen FROM orders_header GROUP BY ALL
+        SELECT order_id, CAST(min(delivered_at) AS DATE) AS first_seen
+        FROM orders_header
+        GROUP BY ALL
     ) USING (order_id)
     WHERE order_date IS NOT NULL
 )

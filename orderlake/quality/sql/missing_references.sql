@@ -6,7 +6,8 @@ FROM (
     UNION ALL
     SELECT 'line_without_order', order_id FROM clean_lines ANTI JOIN clean_orders USING (order_id)
     UNION ALL
-    SELECT 'unknown_customer', customer_id FROM clean_orders ANTI JOIN dim_customer USING (customer_id)
+    SELECT 'unknown_customer', customer_id
+    FROM clean_orders ANTI JOIN dim_customer USING (customer_id)
     UNION ALL
     SELECT 'unknown_product', product_id FROM clean_lines ANTI JOIN dim_product USING (product_id)
 )

@@ -5,7 +5,8 @@ WITH usual AS (
     GROUP BY customer_id
     HAVING count(*) >= 5
 )
-SELECT order_id, customer_id, order_net_amount, usual_amount, order_net_amount / usual_amount AS ratio
+SELECT
+    order_id, customer_id, order_net_amount, usual_amount, order_net_amount / usual_amount AS ratio
 FROM clean_orders
 JOIN usual USING (customer_id)
 WHERE order_net_amount > 8 * usual_amount

@@ -16,6 +16,7 @@ from orderlake.functions.arithmetic import total
 from orderlake.functions.dates import in_window, month_number, month_of, window_exit, window_start
 from orderlake.operators.joins import stack
 from orderlake.operators.modelling import calendar
+from orderlake.sources.silver import Silver
 
 STATES = ("inactive", "occasional", "regular")
 
@@ -140,6 +141,32 @@ def overdue_customers(
     )
 
 
+def replenishment_due(
+    silver: Silver, lead_days: int = 7, min_days: int = 3, spec: FeatureSpec = STANDARD
+) -> DataFrame:
+    """A suggested order: the products that each customer should need again within ``lead_days``.
+
+    It takes products bought on at least ``min_days`` days, last of all within the window, and
+    expects the mean gap and the mean quantity of those days.
+    """
+    pair = ["customer_id", "product_id"]
+    anchor = spec.anchor(silver.orders)
+    due = F.date_add("last_date", F.ceil(mean_gap()).cast("int"))
+    return (
+        silver.sales(*pair, "order_date", "qty_units", where=spec.in_dated_history())
+        .dropna()
+        .groupBy(*pair, "order_date")
+        .agg(F.sum("qty_units").alias("units"))
+        .groupBy(pair)
+        .agg(*history_totals("order_date"), F.avg("units").alias("usual_units"))
+        .where(F.col("dated_orders") >= min_days)
+        .where(in_window(F.col("last_date"), anchor, spec.months))
+        .where(due <= F.date_add(anchor, lead_days))
+        .select(*pair, "last_date", due.alias("due_date"), "usual_units")
+        .withColumnRenamed("last_date", "last_bought")
+    )
+
+
 def activity_projection(
     orders: DataFrame, quarters: int = 8, spec: FeatureSpec = STANDARD
 ) -> DataFrame:

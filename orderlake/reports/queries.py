@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.features.customers import customer_features
-from orderlake.reports import activity, sales, segments
+from orderlake.plans.dimensions import price_history
+from orderlake.reports import activity, pricing, sales, segments
 from orderlake.sources.silver import Deliveries
 
 
@@ -34,6 +35,12 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_rollup(Deliveries.from_extracts(spark, folder))
 
 
+def list_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines priced away from the list price of their day, per product and month."""
+    deliveries = Deliveries.from_extracts(spark, folder)
+    return pricing.list_price_gaps(deliveries, price_history(deliveries))
+
+
 def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of active customers on every day."""
     return activity.daily_active_customers(Deliveries.from_extracts(spark, folder).orders)
@@ -54,6 +61,11 @@ def overdue_customers(spark: SparkSession, folder: str) -> DataFrame:
     return activity.overdue_customers(Deliveries.from_extracts(spark, folder).orders)
 
 
+def replenishment_due(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that each customer is due to buy again within a week."""
+    return activity.replenishment_due(Deliveries.from_extracts(spark, folder))
+
+
 def activity_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Inactive, occasional and regular customers in each of the next eight quarters."""
     return activity.activity_projection(Deliveries.from_extracts(spark, folder).orders)

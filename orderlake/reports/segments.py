@@ -32,7 +32,7 @@ def rfm_segments(features: DataFrame) -> DataFrame:
         "feature", "value", quintile.alias("score")
     )
     return (
-        lookup(values, scores, ["feature", "value"])
+        lookup(values, scores, ["feature", "value"], "left")
         .groupBy("customer_id")
         .agg(*(F.max(F.when(F.col("feature") == n, F.col("score"))).alias(n) for n in merits))
         .withColumn("segment", F.concat_ws("", *(F.col(name).cast("string") for name in merits)))
@@ -67,7 +67,7 @@ def customer_abc(features: DataFrame, a_percent: int = 80, b_percent: int = 95)
 
 
 def zone_coverage(features: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per sales zone, the channel's accounts that are active, have lapsed or never ordered in it."""
+    """Per sales zone, the channel's accounts that are active, have lapsed or never ordered."""
     accounts = customers.where(STANDARD.in_channel()).dropna(subset=["customer_id"])
     orders = F.col("frecuencia_pedidos_3m")
     return (

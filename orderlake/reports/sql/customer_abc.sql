@@ -6,7 +6,8 @@ WITH ranked AS (
         sum(money) OVER best_first AS through,
         sum(money) OVER () AS whole
     FROM (
-        SELECT customer_id, round(ventas_total_3m, 2) AS sales, CAST(sales AS DECIMAL(28, 2)) AS money
+        SELECT
+            customer_id, round(ventas_total_3m, 2) AS sales, CAST(sales AS DECIMAL(28, 2)) AS money
         FROM dim_features
         WHERE customer_id IS NOT NULL AND sales > 0
     )

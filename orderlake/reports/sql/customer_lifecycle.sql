@@ -1,5 +1,7 @@
 -- needs: known_history, dim_date
-WITH months AS (SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS order_month FROM dim_date),
+WITH months AS (
+    SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS order_month FROM dim_date
+),
 states AS (
     SELECT
         order_month,

@@ -11,5 +11,6 @@ WITH days AS (
 SELECT
     *,
     avg(net_sales) OVER (ORDER BY calendar_date ROWS 27 PRECEDING) AS avg_28d,
-    sum(net_sales) OVER (PARTITION BY last_day(calendar_date) ORDER BY calendar_date) AS month_to_date
+    sum(net_sales) OVER (PARTITION BY last_day(calendar_date) ORDER BY calendar_date)
+        AS month_to_date
 FROM days

@@ -6,7 +6,8 @@ SELECT
     avg(gap) AS dias_promedio_entre_pedidos,
     max(order_date) + CAST(ceil(avg(gap)) AS INTEGER) AS expected_date
 FROM (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT
+        *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM known_history
 )
 GROUP BY customer_id

@@ -1,7 +1,7 @@
 -- needs: fact_order_line, dim_customer, dim_product
 WITH lines AS (
-    SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, sales_zone, brand,
-           line_net_amount
+    SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+           sales_zone, brand, line_net_amount
     FROM fact_order_line
     LEFT JOIN dim_customer USING (customer_id)
     LEFT JOIN dim_product USING (product_id)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE, Entity
+from orderlake.operators.joins import lookup
 from orderlake.workspace import materialize
 
 # Commas between fields, doubled quotes inside quoted fields, and spaces that count as text.
@@ -79,7 +80,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("split", (lines_before - F.col("lines") - F.col("first")).alias("shift"))
     line_no = F.col("position") + F.col("shift") + 1
-    return lines.join(shifts, "split").select("file_name", line_no.alias("line_no"), "line_text")
+    numbered = lookup(lines, shifts, "split", "left")
+    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def read_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_lines`, but only each file's first split, which is enough for its header.
+
+    Here ``line_no`` rises within a file without starting from 1.
+    """
+    text = spark.read.text(folder, pathGlobFilter=_ANY_ENTITY_FILE)
+    return text.where(F.col("_metadata.file_block_start") == 0).select(
+        _file_name().alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def listing_digest(spark: SparkSession, folder: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.entities import ENTITIES
 from orderlake.sources.files import read_note, write_note
 from orderlake.sources.silver import Deliveries, StoredSilver
-from orderlake.workspace import store
+from orderlake.workspace import replace_table
 
 LAYERS = {
     "bronze": tuple(entity.name for entity in ENTITIES),
@@ -47,7 +47,7 @@ class Lake:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, and return what was stored."""
-        return store(rows, self.path(table))
+        return replace_table(self.spark, f"{self.root}/{LAYER_OF[table]}", table, rows)
 
     def bronze(self) -> Deliveries:
         return Deliveries(lambda entity: self.read(entity.name))

@@ -7,6 +7,8 @@ header. Headers are found by aggregation and joined back, so no file is gathered
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def read_by_name(lines: DataFrame, entity: Entity) -> DataFrame:
     positions = F.array(*(F.array_position(names, name).cast("int") for name in entity.columns))
     records = (
         _records(lines.where(_belongs_to(entity)), positions=positions)
-        .where(without_byte_order_mark(F.col("line_text")) != F.col("header"))
+        .where(F.col("line_text") != F.col("header"))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     # An absent name has position 0, and there is no field before the first.
@@ -105,28 +107,24 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     header, line = F.col("header"), F.col("line_text")
     header_width = F.when(is_well_quoted(header), F.size(split_fields(header)))
     records = _records(lines.where(_by_entity(lambda _: F.lit(True))), header_width=header_width)
-    surplus = F.size(split_fields(line)) - F.col("header_width")
-    miscounted = F.get(F.lit(["too_few_fields", None, "too_many_fields"]), _sign(surplus) + 1)
+    width = F.size(split_fields(line))
     reason = (
         F.when(line == header, "repeated_header")
         .when(~is_well_quoted(line), "bad_quotes")
-        .otherwise(miscounted)
+        .when(width < F.col("header_width"), "too_few_fields")
+        .when(width > F.col("header_width"), "too_many_fields")
     )
     return records.select("file_name", "line_no", reason.alias("reason"), "line_text").where(
         F.col("reason").isNotNull()
     )
 
 
-def _sign(number: Column) -> Column:
-    return F.signum(number).cast("int")
-
-
 def _belongs_to(entity: Entity) -> Column:
     name = F.col("file_name")
     return name.startswith(entity.name) & name.endswith(".csv")
 
 
-def _by_entity(value) -> Column:
+def _by_entity(value: Callable[[Entity], Column]) -> Column:
     """``value`` of the entity that the file belongs to, or null."""
     return F.coalesce(*(F.when(_belongs_to(entity), value(entity)) for entity in ENTITIES))
 

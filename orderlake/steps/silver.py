@@ -13,7 +13,7 @@ from orderlake.functions.dates import month_of
 from orderlake.operators import cleaning, modelling
 from orderlake.operators.joins import stack
 from orderlake.sources.silver import Deliveries
-from orderlake.workspace import new_folder, store
+from orderlake.workspace import new_folder, replace_table
 
 
 def delivered_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +89,9 @@ def calendar_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exported_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The clean orders, stored at ``output`` in place of any earlier export."""
+    """The clean orders as the table ``clean_orders`` under ``output``, replacing an earlier one."""
     orders = Deliveries.from_extracts(spark, folder).orders
-    return store(orders, output or new_folder(spark, "orders"))
+    return replace_table(spark, output or new_folder(spark, "export"), "clean_orders", orders)
 
 
 def _readings(deliveries: Deliveries, reader: Callable[[Column], Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderlake.entities import SOURCE_FILE, Entity
 from orderlake.sources.files import read_note, write_note
 from orderlake.sources.silver import extract_schema
-from orderlake.workspace import store
+from orderlake.workspace import replace_table
 
 # By default the file source skips a file that is a week older than the newest it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -61,7 +61,7 @@ class LiveTable(ABC):
 
     def staged(self, batch: DataFrame) -> DataFrame:
         """``batch`` computed once, so that reading it twice does not update the state twice."""
-        return store(batch, f"{self.root}/batch", self.spark)
+        return replace_table(self.spark, self.root, "batch", batch)
 
 
 class RollingTable:
@@ -80,7 +80,7 @@ class RollingTable:
         return [self._read(batch_id - 1)] if batch_id else []
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        stored = store(rows, self._folder(batch_id), self.spark)
+        stored = replace_table(self.spark, self.path, self._folder(batch_id), rows)
         write_note(self.spark, f"{self.path}/_batch", str(batch_id))
         return stored
 
@@ -94,7 +94,7 @@ class RollingTable:
         return self._read(self.latest_batch())
 
     def _read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(batch_id))
+        return self.spark.read.parquet(f"{self.path}/{self._folder(batch_id)}")
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+        return "odd" if batch_id % 2 else "even"

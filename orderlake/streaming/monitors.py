@@ -15,6 +15,7 @@ from orderlake.functions.dates import week_of
 from orderlake.operators.cleaning import is_unreadable, is_valid, typed
 from orderlake.operators.joins import lookup, stack
 from orderlake.streaming.base import LiveTable, RollingTable
+from orderlake.workspace import replace_table
 
 
 class MissingLineAlerts(LiveTable):
@@ -71,11 +72,12 @@ class MissingLineAlerts(LiveTable):
         return F.col("header_at") + F.lit(self.grace)
 
     def _alerts(self) -> DataFrame:
-        return self.spark.read.schema("order_id string, header_day date, batch long").parquet(self.path)
+        schema = "order_id string, header_day date, batch long"
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _raise(self, due: DataFrame, batch_id: int) -> None:
         alerts = due.select("order_id", F.col("header_at").cast("date").alias("header_day"))
-        alerts.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        replace_table(self.spark, self.path, f"batch={batch_id}", alerts)
 
 
 class LineQualityMonitor(LiveTable):
@@ -89,7 +91,8 @@ class LineQualityMonitor(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame):
         super().__init__(spark, root)
-        self.known = typed(products.select("product_id"), PRODUCTS).distinct()
+        ids = typed(products.select("product_id"), PRODUCTS).distinct()
+        self.known = ids.withColumn("known", F.lit(True))
         self.weeks = RollingTable(spark, f"{root}/weeks")
 
     def changes(self, lines: DataFrame) -> DataFrame:
@@ -108,10 +111,11 @@ class LineQualityMonitor(LiveTable):
             F.count_if(~F.col("valid")).alias("invalid_rows"),
             F.count_if("unreadable").alias("unreadable_rows"),
         )
-        checked = lookup(counted, self.known.withColumn("known", F.lit(True)), "product_id", "left")
-        unknown = F.when(F.col("known").isNull(), F.col("row_count"))
+        checked = lookup(counted, self.known, "product_id", "left").withColumn(
+            "unknown_product_rows", F.when(F.col("known").isNull(), F.col("row_count"))
+        )
         weeks = (
-            stack([checked.withColumn("unknown_product_rows", unknown), *self.weeks.before(batch_id)])
+            stack([checked, *self.weeks.before(batch_id)])
             .groupBy("week_start")
             .agg(*(tally(name).alias(name) for name in self._COUNTS))
         )

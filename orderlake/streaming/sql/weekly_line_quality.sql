@@ -13,7 +13,8 @@ SELECT
 FROM (
     SELECT
         *,
-        [qty_units, unit_price, discount_amount, line_net_amount, order_net_amount_replicated] AS texts,
+        [qty_units, unit_price, discount_amount, line_net_amount, order_net_amount_replicated]
+            AS texts,
         [
             CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                   AND isfinite(try_cast(trim(text) AS DOUBLE))

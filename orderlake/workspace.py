@@ -38,16 +38,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return the stored table.
+    """Write ``rows`` as a new Parquet table and return it. Fails if ``path`` is already taken.
 
     Args:
         reader: the session to read it back in. A stream's batches come in a session of their
             own, in which adaptive execution may be switched off.
     """
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def replace_table(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of the table ``name`` under ``root``, and return that table."""
+    rows.write.parquet(f"{root}/{name}", mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 

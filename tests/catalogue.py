@@ -9,12 +9,12 @@ from collections.abc import Callable
 _PACKAGES = ("operators", "sources", "plans", "features", "quality", "reports", "mining", "models")
 
 
-def _public_functions(*modules: str) -> dict[str, Callable]:
+def _public_functions(*names: str) -> dict[str, Callable]:
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-        if function.__module__ == module and not name.startswith("_")
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -116,7 +116,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     def day():
         plain = str(date(2024, 1, 1) + timedelta(rng.randint(0, 510)))
         chosen = rng.choice([plain] * 4 + [rng.choice(month_ends)])
-        return dirty(rng.choice(["{}", "{}", " {} ", "{}T23:59", "{} noon"]).format(chosen), bad_dates)
+        spelling = rng.choice(["{}", "{}", " {} ", "{}T23:59", "{} noon"])
+        return dirty(spelling.format(chosen), bad_dates)
 
     def order_id():
         return dirty(f"O{rng.randint(0, 400)}", ["O1 ", "o1"])
@@ -135,6 +136,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         for _ in range(900)
     ]
     headers += [header("O900", day="2025-05-31", canal="moderno", on=weeks[-1])]
+    headers += [header(order, day="2024-06-03") for order in ("O901", "O902", "O903")]
     lines = [
         line(
             order_id(),

@@ -46,8 +46,8 @@ def test_a_snapshot_equals_the_features_as_of_its_date(spark, awkward, months):
 
 
 def test_snapshots_are_stored_in_one_folder_per_date(spark, extracts, tmp_path):
-    folder = extracts(orders_header=[header("O1", day="2024-01-10"), header("O2", day="2024-03-30")])
-    queries.feature_snapshots(spark, folder, str(tmp_path / "out"))
+    headers = [header("O1", day="2024-01-10"), header("O2", day="2024-03-30")]
+    queries.feature_snapshots(spark, extracts(orders_header=headers), str(tmp_path / "out"))
     stored = {path.name for path in Path(tmp_path, "out").iterdir() if path.is_dir()}
     assert stored == {"snapshot_date=2024-01-31", "snapshot_date=2024-02-29"}
 

@@ -175,7 +175,8 @@ def test_reordered_headers_are_refused_and_never_swap_values(spark, lake, story)
 
 def test_a_strict_run_writes_no_silver_from_unreadable_values(lake, tmp_path):
     # The date is corrupted on purpose for the test.
-    medallion.load_bronze(write_csv(tmp_path / "raw", orders_header=[header("O1", day="31/01")]), lake)
+    raw = write_csv(tmp_path / "raw", orders_header=[header("O1", day="31/01")])
+    medallion.load_bronze(raw, lake)
     with pytest.raises(UnreadableValuesError, match="'31/01' in column order_date"):
         medallion.build_silver(lake, strict=True)
     assert not Path(lake.root, "silver").exists()

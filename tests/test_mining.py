@@ -81,7 +81,9 @@ def test_quantiles_are_amounts_within_one_percent_in_rank(spark, request, data):
         assert 100 * bisect_right(ordered, row.amount) >= (row.percentile - 1) * len(ordered)
 
 
-@pytest.mark.parametrize(("data", "share"), [("large", 0.0005), ("medium", 0.004), ("awkward", 0.01)])
+@pytest.mark.parametrize(
+    ("data", "share"), [("large", 0.0005), ("medium", 0.004), ("awkward", 0.01)]
+)
 def test_frequent_purchases_keep_their_error_bounds(spark, request, data, share):
     folder = request.getfixturevalue(data)
     counted = sql_rows(
@@ -93,8 +95,8 @@ def test_frequent_purchases_keep_their_error_bounds(spark, request, data, share)
     exact = {row[:2]: row[2] for row in counted}
     lines = sum(exact.values())
     rows = sketches.frequent_purchases(Deliveries.from_extracts(spark, folder), share).collect()
-    assert {pair for pair, count in exact.items() if count >= share * lines} <= {r[:2] for r in rows}
-    assert rows
+    frequent = {pair for pair, count in exact.items() if count >= share * lines}
+    assert frequent and frequent <= {row[:2] for row in rows}
     for row in rows:
         assert row.total_lines == lines and exact[row[:2]] >= share * lines / 2
         assert abs(row.approx_lines - exact[row[:2]]) <= share * lines / 2
@@ -151,8 +153,8 @@ def test_lookalikes_come_close_to_comparing_every_pair(spark, request, data, blo
     np.fill_diagonal(jaccard, 0)
 
     found = defaultdict(dict)
-    deliveries = Deliveries.from_extracts(spark, folder)
-    for account, other, similarity in lookalikes.similar_customers(deliveries, block=block).collect():
+    matches = lookalikes.similar_customers(Deliveries.from_extracts(spark, folder), block=block)
+    for account, other, similarity in matches.collect():
         assert other not in found[account] and len(found[account]) < 5
         assert 0 < similarity == pytest.approx(jaccard[place[account], place[other]])
         found[account][other] = similarity
@@ -162,7 +164,8 @@ def test_lookalikes_come_close_to_comparing_every_pair(spark, request, data, blo
 
 def test_accounts_link_through_chains_but_not_across_kinds(spark, extracts):
     accounts = [
-        samples.customer(f"C{n:03}", tax_id=f"T{n // 2}", phone=f"F{(n + 1) // 2}") for n in range(99)
+        samples.customer(f"C{n:03}", tax_id=f"T{n // 2}", phone=f"F{(n + 1) // 2}")
+        for n in range(99)
     ]
     accounts += [samples.customer("apart", phone="T0"), samples.customer(None, tax_id="T0")]
     groups = queries.linked_accounts(spark, extracts(customers=accounts))

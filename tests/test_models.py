@@ -36,7 +36,8 @@ def test_clusters_are_a_converged_k_means_of_the_scaled_features(spark, request,
     means = np.array([points[found.cluster == cluster].mean(axis=0) for cluster in range(5)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.99
-    assert distances[np.arange(len(rows)), found.cluster] == pytest.approx(found.distance.to_numpy())
+    to_own_mean = distances[np.arange(len(rows)), found.cluster]
+    assert found.distance.to_numpy() == pytest.approx(to_own_mean)
     assert (found.distance**2).sum() <= 0.55 * (points**2).sum()
     assert spark.read.parquet(str(tmp_path / "model")).count() == 5
 
@@ -64,6 +65,14 @@ def test_churn_scores_rank_and_are_calibrated_on_the_held_out_quarter(spark, med
     assert later.where(F.col("churn_probability").between(0, 1)).count() == today.count() > 0
 
 
+def test_the_watchlist_covers_the_active_customers_and_fears_the_silent(spark, medium):
+    query = "-- needs: active_features\nSELECT customer_id, recencia_dias FROM active_features"
+    recency = pd.Series(dict(sql_rows(medium, query)))
+    risk = queries.churn_watchlist(spark, medium).toPandas().set_index("customer_id")
+    assert sorted(risk.index) == sorted(recency.index)
+    assert risk.churn_probability.corr(recency) > 0.5
+
+
 def test_spend_forecast_beats_a_constant_on_the_held_out_quarter(spark, medium):
     forecast = queries.spend_forecast(spark, medium)
     assert_rows(forecast.drop("predicted_sales"), [row[::2] for row in sql_rows(medium, OUTCOMES)])
@@ -76,7 +85,8 @@ def test_orders_after_the_cutoff_reach_neither_training_nor_inputs(spark, awkwar
     thinned = Deliveries.from_extracts(spark, awkward)
     day = F.col("order_date")
     thinned.orders = deliveries.orders.where((day <= "2025-02-28") | (day == "2025-05-31"))
-    (training, test), (same_training, same_test) = map(next_quarter.backtest_split, (deliveries, thinned))
+    training, test = next_quarter.backtest_split(deliveries)
+    same_training, same_test = next_quarter.backtest_split(thinned)
     assert training.count() > 0
     assert_rows(same_training, training.collect())
     inputs = ("customer_id", *next_quarter.INPUTS)
@@ -158,7 +168,8 @@ def test_demand_forecast_continues_a_yearly_wave_without_seeing_ahead(spark):
     rows = [("tea", monday + timedelta(weeks=n), wave(n) if n < 0 else 1e6) for n in range(-110, 4)]
     weekly = spark.createDataFrame(rows, "product_category string, week date, units double")
     forecast = demand.forecast_weeks(weekly, F.lit(monday), 4).orderBy("week_start").collect()
-    assert [row.forecast_units for row in forecast] == pytest.approx([*map(wave, range(4))], rel=0.02)
+    expected = [wave(week) for week in range(4)]
+    assert [row.forecast_units for row in forecast] == pytest.approx(expected, rel=0.02)
 
 
 def test_the_buying_model_recovers_simulated_customers(spark):
@@ -210,7 +221,9 @@ def test_uplift_finds_the_true_effect_behind_size_season_and_stocking_up(deliver
     assert targeted["responsive"] > 0.9 and targeted[["indifferent", "hoarding"]].max() < 0.1
 
 
-@pytest.mark.parametrize("query", [queries.customer_lifetime_value, queries.promo_uplift])
+@pytest.mark.parametrize(
+    "query", [queries.churn_watchlist, queries.customer_lifetime_value, queries.promo_uplift]
+)
 def test_awkward_rows_give_one_finite_estimate_per_customer(spark, awkward, query):
     found = query(spark, awkward).toPandas()
     assert len(found) > 20 and found.customer_id.is_unique and found.customer_id.notna().all()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -135,7 +134,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
     labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert Counter(frozenset(row[1]) for row in found) == Counter(set(map(frozenset, groups.values())))
+    expected = {frozenset(group) for group in groups.values()}
+    assert sorted(sorted(row[1]) for row in found) == sorted(map(sorted, expected))
 
 
 def test_changes_treat_null_as_a_value_and_ignore_the_file(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -67,8 +68,10 @@ class Feed:
         )
         size = len(merged) // 3 + 1
         for number, deliver in enumerate((self.deliver, self.deliver_with_a_crash, self.deliver)):
-            batch = merged[number * size : (number + 1) * size]
-            deliver(**{e.name: [row for name, row in batch if name == e.name] for e in self.entities})
+            batch = defaultdict(list)
+            for name, row in merged[number * size : (number + 1) * size]:
+                batch[name].append(row)
+            deliver(**batch)
 
 
 @pytest.fixture(autouse=True)
@@ -91,7 +94,7 @@ def root(tmp_path) -> str:
         (LiveFeatures, [ORDERS, LINES], "dim_features"),
     ],
 )
-def test_rows_in_random_order_end_as_the_batch_result(spark, awkward, root, kind, entities, expected):
+def test_rows_in_any_order_end_as_the_batch_result(spark, awkward, root, kind, entities, expected):
     job, rng = kind(spark, root), random.Random(5)
     Feed(job, *entities).deliver_awkward_rows(lambda _: rng.random())
     assert_matches_sql(job.read(), awkward, statement(expected))
@@ -158,7 +161,8 @@ def test_bronze_takes_each_file_once_across_restarts(spark, tmp_path):
     second = [header("O2", on="2023-01-01")]
     for rows in (first, second, []):
         write_csv(raw, orders_header=rows, orders_detail=[line("O1")])
-        start_bronze_ingest(spark, str(raw), ORDERS, table, f"{tmp_path}/progress").awaitTermination()
+        query = start_bronze_ingest(spark, str(raw), ORDERS, table, str(tmp_path / "progress"))
+        query.awaitTermination()
 
     names = (*ORDERS.columns, "file_name")
     expected = [tuple(row.get(name) or None for name in names) for row in first + second]
