@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD, FeatureSpec
+from orderlake.operators.joins import lookup
+from orderlake.operators.ranking import running_totals
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize_measured
 
 _SIGNATURE_LENGTH = 4
+_MATCH = "customer_id string, similar_customer_id string, jaccard double"
 
 
 def similar_customers(
@@ -26,8 +29,8 @@ def similar_customers(
 ) -> DataFrame:
     """For each customer, up to ``neighbours`` others with their exact ``jaccard`` similarity.
 
-    Customers are sorted by a MinHash signature of their products, which puts similar ones close
-    together, and are compared within consecutive blocks of ``block``. This is repeated with
+    Customers are lined up by a MinHash signature of their products, which puts similar ones
+    close together, and are compared within consecutive blocks of ``block``. This is repeated with
     independent signatures, log2(customers) times, and the best matches are kept. Blocks have a
     fixed size even where a best seller gives most customers the same signature.
     """
@@ -39,25 +42,17 @@ def similar_customers(
         .where(F.size("products") >= min_products),
         customers=F.count("*"),
     )
-    orderings = math.ceil(math.log2(size["customers"])) if size["customers"] > block else 1
-
-    def min_hash(position: int):
-        seed = F.col("ordering") * _SIGNATURE_LENGTH + position
-        return F.array_min(F.transform("products", lambda product: F.xxhash64(product, seed)))
-
-    signature = [min_hash(position) for position in range(_SIGNATURE_LENGTH)]
-    line = ["ordering", "signature", "tie_break"]
+    lineups = math.ceil(math.log2(size["customers"])) if size["customers"] > block else 1
+    signed = sets.withColumn("lineup", F.explode(F.lit(list(range(lineups))))).select(
+        "lineup", _signature().alias("signature"), "customer_id", F.lit(1).alias("place")
+    )
+    blocks = running_totals(signed, ["place"], ["signature", "customer_id"], ["lineup"]).select(
+        "customer_id", "lineup", F.expr(f"(place_through - 1) div {block}").alias("block")
+    )
     matches = (
-        sets.withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
-        .withColumn("signature", F.array(*signature))
-        .withColumn("tie_break", F.xxhash64("customer_id", "ordering"))
-        .repartitionByRange(*line)
-        .sortWithinPartitions(*line)
-        .select("ordering", "customer_id", "products")
-        .mapInPandas(
-            _block_matcher(block, neighbours),
-            "customer_id string, similar_customer_id string, jaccard double",
-        )
+        lookup(blocks, sets, "customer_id", "left")
+        .groupBy("lineup", "block")
+        .applyInPandas(_block_matcher(neighbours), _MATCH)
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("jaccard"), "similar_customer_id")
     return (
@@ -68,25 +63,36 @@ def similar_customers(
     )
 
 
-def _block_matcher(block: int, neighbours: int):
+def _signature() -> Column:
+    """The least hash of the ``products`` under each of a few seeds that belong to the lineup."""
+
+    def min_hash(position: int) -> Column:
+        seed = F.col("lineup") * _SIGNATURE_LENGTH + position
+        return F.array_min(F.transform("products", lambda product: F.xxhash64(product, seed)))
+
+    return F.array(*map(min_hash, range(_SIGNATURE_LENGTH)))
+
+
+def _block_matcher(neighbours: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A task function that is complete in itself, so executors need not install this package."""
 
-    def best_in(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["products"].map(len).to_numpy()
+    def best_matches(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("customer_id")
+        ids, products = block["customer_id"].to_numpy(), block["products"].to_numpy()
+        sizes = np.array([len(own) for own in products])
         _, column, buyers = np.unique(
-            np.concatenate(rows["products"].to_numpy()), return_inverse=True, return_counts=True
+            np.concatenate(products), return_inverse=True, return_counts=True
         )
-        # Only products with two buyers in the block can be shared.
+        # Only a product with two buyers in the block can be shared, so only those get a column.
         shareable = buyers > 1
-        owner, kept = np.repeat(np.arange(len(rows)), sizes), shareable[column]
-        bought = np.zeros((len(rows), shareable.sum()), np.float32)
+        owner, kept = np.repeat(np.arange(len(ids)), sizes), shareable[column]
+        bought = np.zeros((len(ids), shareable.sum()), np.float32)
         bought[owner[kept], np.cumsum(shareable)[column[kept]] - 1] = 1
         shared = (bought @ bought.T).astype(np.float64)
         np.fill_diagonal(shared, 0)
         jaccard = shared / (sizes[:, None] + sizes - shared)
 
         best = np.argsort(-jaccard, axis=1, kind="stable")[:, :neighbours]
-        ids = rows["customer_id"].to_numpy()
         matches = pd.DataFrame(
             {
                 "customer_id": np.repeat(ids, best.shape[1]),
@@ -96,14 +102,4 @@ def _block_matcher(block: int, neighbours: int):
         )
         return matches[matches["jaccard"] > 0]
 
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [
-                best_in(rows.iloc[start : start + block])
-                for _, rows in batch.groupby("ordering")
-                for start in range(0, len(rows), block)
-            ]
-            if found:
-                yield pd.concat(found)
-
-    return match
+    return best_matches

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import NUMERIC_FEATURES
 from orderlake.functions.arithmetic import log_scale
+from orderlake.models.kmeans import fit_k_means
 from orderlake.workspace import materialize_measured
 
 _ATTEMPTS = 6
@@ -31,12 +31,15 @@ def fit_clusters(features: DataFrame, count: int = 5, seed: int = 0) -> DataFram
     )
     scaled = features.withColumns({name: scaling.select(name).scalar() for name in _SCALING})
     points, size = materialize_measured(
-        scaled.groupBy(*_SCALING, _point().alias("point")).count(), distinct=F.count("*")
+        scaled.groupBy(*_SCALING, _point().alias("point")).agg(
+            F.count("*").alias("count"), F.min("customer_id").alias("customer_id")
+        ),
+        distinct=F.count("*"),
     )
     if size["distinct"] < 2:
         centres = F.array("point")
     else:
-        centres = F.lit(_k_means(points, min(count, size["distinct"]), seed))
+        centres = F.lit(_centres(points, size["distinct"], min(count, size["distinct"]), seed))
 
     weight = F.col("count")
     centroid = (F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(logs)))
@@ -83,18 +86,20 @@ def _nearest(centres: Column) -> Column:
     return F.array_min(ranked)["index"]
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """The centres. If a cluster ends up empty, start again with a more thorough seeding."""
-    vectors = points.select(array_to_vector("point").alias("features"), "count")
+def _centres(points: DataFrame, size: int, count: int, seed: int) -> list[list[float]]:
+    """If a cluster ends up empty, k-means starts again with a more thorough seeding."""
+    vectors = points.select("customer_id", array_to_vector("point").alias("features"), "count")
     for attempt in range(_ATTEMPTS):
-        model = KMeans(
+        model = fit_k_means(
+            vectors,
+            size,
             k=count,
             seed=seed + attempt,
             initSteps=2 + 4 * attempt,
             maxIter=300,
             tol=_SETTLED,
             weightCol="count",
-        ).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+        )
+        if sum(members > 0 for members in model.summary.clusterSizes) == count:
             break
     return [centre.tolist() for centre in model.clusterCenters()]

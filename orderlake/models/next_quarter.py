@@ -28,7 +28,6 @@ INPUTS = ("recency", "frequency", "spend", "gap", "tenure", "pace")
 
 # Added to the tenure, so that a first order placed yesterday is not read as one order a day.
 _SETTLING_DAYS = 30
-_RIDGE = 1e-3
 
 
 def examples(silver: Silver, steps_back: Sequence[int], spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -97,7 +96,7 @@ def fit_spend(training: DataFrame) -> PipelineModel:
     Fitting the amount without the zeros keeps it from being stretched for the largest accounts.
     """
     amount = GeneralizedLinearRegression(
-        regParam=_RIDGE, labelCol="log_sales", weightCol="buyer_weight", predictionCol="if_buying"
+        labelCol="log_sales", weightCol="buyer_weight", predictionCol="if_buying"
     )
     return _fit(training, [_churn_regression(), amount])
 
@@ -116,7 +115,6 @@ def score_spend(model: PipelineModel, inputs: DataFrame) -> DataFrame:
 def _churn_regression() -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(
         family="binomial",
-        regParam=_RIDGE,
         tol=1e-3,
         labelCol="churned",
         weightCol="weight",
@@ -139,5 +137,8 @@ def _fit(training: DataFrame, regressions: list[GeneralizedLinearRegression]) ->
         (1.0 - F.col("id")).alias("churned"),
         *(F.lit(1e-3).alias(name) for name in ("weight", "buyer_weight")),
     )
+    # A penalty worth one example restrains a small sample and fades in a large one.
+    penalty = 1 / max(training.count(), 1)
     assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
-    return Pipeline(stages=[assembler, *regressions]).fit(stack([labelled, prior]))
+    stages = [assembler, *(regression.setRegParam(penalty) for regression in regressions)]
+    return Pipeline(stages=stages).fit(stack([labelled, prior]))

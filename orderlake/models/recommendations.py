@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.dates import window_start
+from orderlake.models.kmeans import fit_k_means
 from orderlake.operators.joins import lookup
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize, materialize_measured
@@ -70,7 +70,9 @@ def _taste_segments(bought: DataFrame, segments: int, seed: int) -> DataFrame:
     counter = HashingTF(inputCol="categories", outputCol="counts", numFeatures=_TASTE_AXES)
     normalizer = Normalizer(inputCol="counts", outputCol="features")
     points = normalizer.transform(counter.transform(tastes))
-    model = KMeans(k=segments, seed=seed, maxIter=12, predictionCol="segment").fit(points)
+    model = fit_k_means(
+        points, size["customers"], k=segments, seed=seed, maxIter=12, predictionCol="segment"
+    )
     return materialize(model.transform(points).select("customer_id", "segment"))
 
 

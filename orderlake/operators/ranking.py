@@ -50,7 +50,7 @@ def running_totals(
         totals[f"{name}_through"] = F.sum(name).over(so_far) + F.zeroifnull(f"_{name}_before")
         totals[f"{name}_total"] = F.sum(name).over(piece) + F.zeroifnull(f"_{name}_elsewhere")
     return (
-        lookup(ranges, crossing, ["_group", "_range"], "left", null_matches=True)
+        lookup(ranges, F.broadcast(crossing), ["_group", "_range"], "left", null_matches=True)
         .withColumns(totals)
         .drop("_group", "_range", *offsets)
     )

@@ -75,6 +75,16 @@ def test_a_merge_that_died_between_two_months_is_mended_by_its_replay(
     assert_rows(fact.read().select("order_date", "line_id"), [(date(2024, 3, 3), "1")])
 
 
+def test_a_lost_month_comes_back_from_the_journals(spark, deliver, tmp_path):
+    fact = FactStore(spark, str(tmp_path / "fact"))
+    fact.merge(deliver(orders_header=[header("O1")]))
+    fact.merge(deliver(orders_detail=[line("O1")]))
+    fact.table.replace([date(2024, 5, 1)], fact.read().limit(0))
+    assert fact.read().count() == 0
+    fact.rebuild()
+    assert_rows(fact.read().select("order_id", "line_id"), [("O1", "1")])
+
+
 def test_a_store_may_start_from_nothing(spark, deliver, tmp_path):
     fact = FactStore(spark, str(tmp_path / "fact"))
     fact.merge(deliver())

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.__main__ import main
 from orderlake.entities import ENTITIES, LOAD_TIME, ORDERS
 from orderlake.features.spec import FeatureSpec
 from orderlake.plans import medallion
@@ -206,6 +207,12 @@ def test_channel_window_and_day_are_parameters(lake, story):
     assert_rows(features, [("C1", 0.0, 1, 0.0, 0.0, date(2024, 5, 31), 29, None, 0)])
 
 
+def test_the_command_line_runs_the_refresh(lake, story, capsys):
+    main([story, lake.root, "--as-of", "2024-05-31", "--strict"])
+    assert_rows(lake.read("dim_features"), STORY_FEATURES[:3])
+    assert capsys.readouterr().out.splitlines()[-1] == "gold is in place"
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
     files = {f"products_{size}.csv": ["", *(f"line {n}" for n in range(size))] for size in (2, 300)}

@@ -13,7 +13,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import NUMERIC_FEATURES
-from orderlake.models import clusters, demand, lifetime, next_quarter, queries, uplift
+from orderlake.features.spec import FeatureSpec
+from orderlake.models import (
+    clusters,
+    demand,
+    lifetime,
+    next_quarter,
+    queries,
+    recommendations,
+    uplift,
+)
 from orderlake.sources.silver import Deliveries
 from tests.comparing import assert_rows, sql_rows
 from tests.samples import customer, header, line
@@ -65,12 +74,12 @@ def test_churn_scores_rank_and_are_calibrated_on_the_held_out_quarter(spark, med
     assert later.where(F.col("churn_probability").between(0, 1)).count() == today.count() > 0
 
 
-def test_the_watchlist_covers_the_active_customers_and_fears_the_silent(spark, medium):
-    query = "-- needs: active_features\nSELECT customer_id, recencia_dias FROM active_features"
-    recency = pd.Series(dict(sql_rows(medium, query)))
-    risk = queries.churn_watchlist(spark, medium).toPandas().set_index("customer_id")
-    assert sorted(risk.index) == sorted(recency.index)
-    assert risk.churn_probability.corr(recency) > 0.5
+def test_the_watchlist_of_a_quarter_ago_is_the_backtested_prediction(spark, medium):
+    cutoffs = "-- needs: features_with_outcomes\nSELECT cutoff_date FROM features_with_outcomes"
+    spec = FeatureSpec(as_of=sql_rows(medium, cutoffs)[0][0])
+    then = next_quarter.watchlist(Deliveries.from_extracts(spark, medium), spec)
+    backtest = queries.churn_scores(spark, medium).drop("churned")
+    assert_rows(then.drop("sales_at_risk"), backtest.collect())
 
 
 def test_spend_forecast_beats_a_constant_on_the_held_out_quarter(spark, medium):
@@ -101,7 +110,9 @@ def test_scores_exist_even_without_history_to_learn_from(spark, extracts):
     assert 0 <= spend.predicted_sales < math.inf
 
 
-@pytest.mark.parametrize(("data", "least_gain"), [("medium", 1.1), ("awkward", 0)])
+@pytest.mark.parametrize(
+    ("data", "least_gain"), [("large", 1.25), ("medium", 1.1), ("awkward", 0)]
+)
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, request, data, least_gain):
     folder = request.getfixturevalue(data)
     owned, later = defaultdict(set), set()
@@ -132,6 +143,13 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, request, data,
     assert hits >= least_gain * baseline_hits
 
 
+def test_recommendations_do_not_depend_on_how_the_purchases_are_laid_out(spark, settings, small):
+    purchases = recommendations.purchases_until_cutoff(Deliveries.from_extracts(spark, small))
+    expected = recommendations.recommend_products(purchases).collect()
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_rows(recommendations.recommend_products(purchases.repartition(5)), expected)
+
+
 @pytest.mark.parametrize(("data", "most_error"), [("large", 0.8), ("medium", 1.1), ("awkward", 2)])
 def test_demand_forecast_against_the_recent_mean(spark, request, data, most_error):
     folder = request.getfixturevalue(data)
@@ -222,9 +240,17 @@ def test_uplift_finds_the_true_effect_behind_size_season_and_stocking_up(deliver
 
 
 @pytest.mark.parametrize(
-    "query", [queries.churn_watchlist, queries.customer_lifetime_value, queries.promo_uplift]
+    ("query", "qualifies"),
+    [
+        (queries.churn_watchlist, "count(order_id) FILTER (order_date > DATE '2025-02-28') > 0"),
+        (queries.customer_lifetime_value, "count(order_id) > 0"),
+        (queries.promo_uplift, "count(DISTINCT order_date) > 1"),
+    ],
 )
-def test_awkward_rows_give_one_finite_estimate_per_customer(spark, awkward, query):
-    found = query(spark, awkward).toPandas()
-    assert len(found) > 20 and found.customer_id.is_unique and found.customer_id.notna().all()
-    assert np.isfinite(found.select_dtypes("number").to_numpy(float)).all()
+def test_awkward_rows_give_one_finite_estimate_per_customer(spark, awkward, query, qualifies):
+    customers = "-- needs: known_history\nSELECT customer_id FROM known_history GROUP BY ALL"
+    expected = sql_rows(awkward, f"{customers} HAVING {qualifies}")
+    estimates = query(spark, awkward)
+    assert_rows(estimates.select("customer_id"), expected)
+    numbers = estimates.toPandas().select_dtypes("number").to_numpy(float)
+    assert numbers.size and np.isfinite(numbers).all()

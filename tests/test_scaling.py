@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +113,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_one_off_output_never_replaces_what_is_there(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        workspace.store(spark.range(3), str(tmp_path))
+    assert (tmp_path / "precious.txt").exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
