@@ -99,7 +99,7 @@ def active(features: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
 def active_customers(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Who ordered in the channel within the window, with the name and channel on their account."""
     buyers = (
-        silver.orders.where(spec.is_recent(silver.orders))
+        silver.orders.where(spec.is_recent(silver))
         .dropna(subset=["order_id", "customer_id"])
         .groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), F.max("order_date").alias("last_order_date"))
@@ -110,7 +110,7 @@ def active_customers(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
         F.col("canal").alias("customer_canal"),
         "order_count",
         "last_order_date",
-        spec.anchor(silver.orders).alias("anchor_date"),
+        spec.anchor(silver).alias("anchor_date"),
     )
 
 
@@ -124,7 +124,7 @@ def period_totals(
     by = ["canal", "customer_id"] if every_channel else ["customer_id"]
     group = [*by, "window_months", "steps_back"]
     in_scope = F.lit(True) if every_channel else spec.in_channel()
-    anchor = spec.anchor(silver.orders)
+    anchor = spec.anchor(silver)
     day = F.col("order_date")
     recent = in_window(day, F.col("anchor"), F.col("window_months"))
 

@@ -37,7 +37,7 @@ def month_end_snapshots(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFra
     monthly = stack([orders, line_measures(sales, group, spec)]).groupBy(group).agg(*add_up())
 
     # The first day after the anchor lies in the first month that is not complete.
-    open_month = month_number(F.date_add(spec.anchor(silver.orders), 1))
+    open_month = month_number(F.date_add(spec.anchor(silver), 1))
     so_far = Window.partitionBy("customer_id").orderBy("snapshot_date")
     month = month_number("snapshot_date")
     carried = (

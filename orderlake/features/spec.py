@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import in_window
-from orderlake.operators.modelling import latest_order_date
+from orderlake.sources.silver import Silver
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,16 @@ class FeatureSpec:
         """The ending of the names of windowed features."""
         return f"_{self.months}m"
 
-    def anchor(self, orders: DataFrame) -> Column:
-        """The last day of the window, given the orders of all channels."""
-        return latest_order_date(orders) if self.as_of is None else F.lit(self.as_of)
+    def anchor(self, silver: Silver) -> Column:
+        """The last day of the window."""
+        return silver.latest_date if self.as_of is None else F.lit(self.as_of)
 
     def in_channel(self) -> Column:
         return F.col("canal") == self.channel
 
-    def is_recent(self, orders: DataFrame) -> Column:
+    def is_recent(self, silver: Silver) -> Column:
         """Whether an order belongs to the channel and lies in the window."""
-        return self.in_channel() & in_window(F.col("order_date"), self.anchor(orders), self.months)
+        return self.in_channel() & in_window(F.col("order_date"), self.anchor(silver), self.months)
 
     def in_dated_history(self) -> Column:
         """Whether an order belongs to the channel and is dated, at the latest on the anchor."""

@@ -16,6 +16,8 @@ from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize
 
 TILE = 256
+# The giants of a product are the bits of a positive 32-bit number.
+_MASK_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def product_pairs(
     the giants only add to pairs that were found without them.
     """
     sales = silver.sales("order_id", "product_id", where=spec.in_channel())
-    baskets = Baskets.of(sales, min(min_baskets - 1, 30), tile)
+    baskets = Baskets.of(sales, min(min_baskets - 1, _MASK_BITS), tile)
     frequent = baskets.products().where(F.col("baskets") >= min_baskets)
     pairs = baskets.meetings(frequent)
     for side in ("a", "b"):

@@ -17,7 +17,7 @@ def approx_category_reach(spark: SparkSession, folder: str, output: str | None =
     deliveries = Deliveries.from_extracts(spark, folder)
     monthly = sketches.monthly_buyer_sketches(deliveries)
     stored = store(monthly, output or new_folder(spark, "buyer-sketches"))
-    return sketches.trailing_reach(stored, deliveries.orders)
+    return sketches.trailing_reach(stored, deliveries.latest_date)
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:

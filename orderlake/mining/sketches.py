@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD, FeatureSpec
@@ -30,15 +30,15 @@ def monthly_buyer_sketches(silver: Silver, spec: FeatureSpec = STANDARD) -> Data
     )
 
 
-def trailing_reach(sketches: DataFrame, orders: DataFrame, months: int = 3) -> DataFrame:
+def trailing_reach(sketches: DataFrame, until: Column, months: int = 3) -> DataFrame:
     """Distinct buyers of each category in each month and those just before it.
 
-    Only the monthly sketches are merged; ``orders`` just tells where the calendar ends.
+    Only the monthly sketches are read. The last month is that of the day ``until``.
     """
     return (
         sketches.withColumn("offset", F.explode(F.lit(list(range(months)))))
         .withColumn("order_month", F.add_months("order_month", F.col("offset")))
-        .where(F.col("order_month") <= STANDARD.anchor(orders))
+        .where(F.col("order_month") <= until)
         .groupBy("order_month", "product_category")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
     )

@@ -21,7 +21,7 @@ _DEEPEST_TROUGH = 0.1
 
 def category_demand_backtest(silver: Silver, weeks: int = 8) -> DataFrame:
     """Each category's forecast for the last ``weeks`` complete weeks, beside the actual units."""
-    day_after = F.date_add(STANDARD.anchor(silver.orders), 1)
+    day_after = F.date_add(STANDARD.anchor(silver), 1)
     return forecast_weeks(weekly_units(silver), F.date_sub(week_of(day_after), 7 * weeks), weeks)
 
 

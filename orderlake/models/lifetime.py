@@ -47,7 +47,7 @@ def buying_records(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     first = F.min("order_date")
     return (
         buying_days(silver, spec)
-        .withColumn("anchor", spec.anchor(silver.orders))
+        .withColumn("anchor", spec.anchor(silver))
         .groupBy("customer_id")
         .agg(
             (F.count("*") - 1).alias("repeats"),

@@ -21,7 +21,7 @@ _PRIOR_MEMBERS = 10.0
 
 def purchases_until_cutoff(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The channel's lines up to one window before the anchor; later ones are left for testing."""
-    cutoff = window_start(spec.anchor(silver.orders), spec.months)
+    cutoff = window_start(spec.anchor(silver), spec.months)
     known = spec.in_channel() & (F.col("order_date") <= cutoff)
     return silver.sales("customer_id", "product_id", "product_category", where=known)
 

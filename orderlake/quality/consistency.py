@@ -106,9 +106,8 @@ def channel_mismatches(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFram
     The features go by the order's channel, so the rows where the two differ show whom a rule
     based on the account would add or drop. An unknown account has a null channel.
     """
-    orders = silver.orders
     per_customer = (
-        orders.where(in_window(F.col("order_date"), spec.anchor(orders), spec.months))
+        silver.orders.where(in_window(F.col("order_date"), spec.anchor(silver), spec.months))
         .groupBy("customer_id", F.col("canal").alias("order_canal"))
         .agg(F.count("*").alias("orders"), F.sum("order_net_amount").alias("amount"))
     )

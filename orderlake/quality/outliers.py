@@ -9,7 +9,7 @@ from orderlake.entities import DELIVERED_AT, ORDERS, SOURCE_FILE
 from orderlake.functions.arithmetic import tally, total
 from orderlake.functions.dates import month_of
 from orderlake.operators.joins import lookup
-from orderlake.operators.modelling import calendar, latest_order_date
+from orderlake.operators.modelling import calendar
 from orderlake.operators.ranking import holds_quantile, value_ranks
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import materialize
@@ -51,21 +51,20 @@ def postdated_orders(deliveries: Deliveries) -> DataFrame:
     The anchor is the latest order date, so a single such order can move everyone's window;
     ``sets_anchor`` marks those that do.
     """
-    orders = deliveries.orders
     landings = (
         deliveries.raw(ORDERS)
         .groupBy(SOURCE_FILE)
         .agg(F.max(DELIVERED_AT).cast("date").alias("delivered_on"))
     )
     return (
-        lookup(orders, landings, SOURCE_FILE)
+        lookup(deliveries.orders, landings, SOURCE_FILE)
         .where(F.col("order_date") > F.col("delivered_on"))
         .select(
             "order_id",
             "order_date",
             SOURCE_FILE,
             "delivered_on",
-            (F.col("order_date") == latest_order_date(orders)).alias("sets_anchor"),
+            (F.col("order_date") == deliveries.latest_date).alias("sets_anchor"),
         )
     )
 

@@ -21,7 +21,7 @@ from orderlake.sources.silver import Silver
 STATES = ("inactive", "occasional", "regular")
 
 
-def daily_active_customers(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+def daily_active_customers(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The exact number of active customers, and of buyers, on every calendar day.
 
     A buying day keeps its customer active until the window passes it or they buy again. These
@@ -31,7 +31,7 @@ def daily_active_customers(orders: DataFrame, spec: FeatureSpec = STANDARD) -> D
     day = F.col("order_date")
     next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
     spans = (
-        counted_orders(orders, spec)
+        counted_orders(silver.orders, spec)
         .select("customer_id", day)
         .distinct()
         .select(day.alias("start"), F.least(next_day, window_exit(day, spec.months)).alias("end"))
@@ -53,7 +53,7 @@ def daily_active_customers(orders: DataFrame, spec: FeatureSpec = STANDARD) -> D
     )
     year_so_far = Window.partitionBy(F.year("calendar_date")).orderBy("calendar_date")
     return (
-        calendar(orders, "calendar_date")
+        calendar(silver.orders, "calendar_date")
         .join(per_day, "calendar_date", "left")
         .fillna(0)
         .select(
@@ -62,13 +62,13 @@ def daily_active_customers(orders: DataFrame, spec: FeatureSpec = STANDARD) -> D
     )
 
 
-def customer_lifecycle(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+def customer_lifecycle(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Each month's active customers split into new, retained and reactivated, and those lapsed."""
     later, day = F.col("months_later"), F.col("last_day")
     month = F.add_months("bought_in", later)
     first_month = F.min("bought_in").over(Window.partitionBy("customer_id"))
     states = (
-        counted_orders(orders, spec)
+        counted_orders(silver.orders, spec)
         .groupBy("customer_id", month_of("order_date").alias("bought_in"))
         .agg(F.max("order_date").alias("last_day"))
         .withColumn("first_month", first_month)
@@ -89,15 +89,15 @@ def customer_lifecycle(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataF
         F.count_if(is_active & ~was_active & ~is_new).alias("reactivated_count"),
         F.count_if(was_active & ~is_active).alias("lapsed_count"),
     )
-    months = calendar(orders).select(month_of("date").alias("order_month")).distinct()
+    months = calendar(silver.orders).select(month_of("date").alias("order_month")).distinct()
     return months.join(counts, "order_month", "left").fillna(0)
 
 
-def cohort_retention(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+def cohort_retention(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Customers grouped by the month of their first order, and their buying in each month since."""
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     buying = (
-        _known_history(orders, spec)
+        _known_history(silver, spec)
         .groupBy("customer_id", month_of("order_date").alias("order_month"))
         .agg(F.sum("order_net_amount").alias("net_sales"))
         .withColumn("cohort_month", cohort)
@@ -106,7 +106,7 @@ def cohort_retention(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFra
     )
     grid = (
         buying.where(F.col("months_since") == 0)
-        .withColumn("age", _months_from("cohort_month", spec.anchor(orders)))
+        .withColumn("age", _months_from("cohort_month", spec.anchor(silver)))
         .select(
             "cohort_month",
             F.explode(F.sequence(F.lit(0), "age")).alias("months_since"),
@@ -121,19 +121,17 @@ def cohort_retention(orders: DataFrame, spec: FeatureSpec = STANDARD) -> DataFra
     )
 
 
-def overdue_customers(
-    orders: DataFrame, factor: float = 2.0, spec: FeatureSpec = STANDARD
-) -> DataFrame:
+def overdue_customers(silver: Silver, factor: float = 2, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Customers who have been silent for more than ``factor`` times their mean gap."""
     gap = F.col("dias_promedio_entre_pedidos")
     return (
-        _known_history(orders, spec)
+        _known_history(silver, spec)
         .groupBy("customer_id")
         .agg(*history_totals("order_date"))
         .select(
             "customer_id",
             F.col("last_date").alias("last_order_date"),
-            F.datediff(spec.anchor(orders), "last_date").alias("recencia_dias"),
+            F.datediff(spec.anchor(silver), "last_date").alias("recencia_dias"),
             mean_gap().alias("dias_promedio_entre_pedidos"),
         )
         .where((gap > 0) & (F.col("recencia_dias") > factor * gap))
@@ -150,7 +148,7 @@ def replenishment_due(
     expects the mean gap and the mean quantity of those days.
     """
     pair = ["customer_id", "product_id"]
-    anchor = spec.anchor(silver.orders)
+    anchor = spec.anchor(silver)
     due = F.date_add("last_date", F.ceil(mean_gap()).cast("int"))
     return (
         silver.sales(*pair, "order_date", "qty_units", where=spec.in_dated_history())
@@ -168,7 +166,7 @@ def replenishment_due(
 
 
 def activity_projection(
-    orders: DataFrame, quarters: int = 8, spec: FeatureSpec = STANDARD
+    silver: Silver, quarters: int = 8, spec: FeatureSpec = STANDARD
 ) -> DataFrame:
     """Today's customers by state in each coming quarter, if they move as in the last one.
 
@@ -183,8 +181,8 @@ def activity_projection(
         return F.when(recent == 0, 0).when(recent <= 2, 1).otherwise(2)
 
     customers = (
-        _known_history(orders, spec)
-        .withColumn("anchor", spec.anchor(orders))
+        _known_history(silver, spec)
+        .withColumn("anchor", spec.anchor(silver))
         .groupBy("customer_id")
         .agg(
             F.when(F.bool_or(day <= cutoff), state_on(cutoff)).alias("then"),
@@ -215,8 +213,8 @@ def activity_projection(
     )
 
 
-def _known_history(orders: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return spec.dated_history(orders).dropna(subset=["customer_id"])
+def _known_history(silver: Silver, spec: FeatureSpec) -> DataFrame:
+    return spec.dated_history(silver.orders).dropna(subset=["customer_id"])
 
 
 def _months_from(start: Column | str, end: Column | str) -> Column:

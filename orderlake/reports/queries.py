@@ -43,22 +43,22 @@ def list_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of active customers on every day."""
-    return activity.daily_active_customers(Deliveries.from_extracts(spark, folder).orders)
+    return activity.daily_active_customers(Deliveries.from_extracts(spark, folder))
 
 
 def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's change in active customers, explained."""
-    return activity.customer_lifecycle(Deliveries.from_extracts(spark, folder).orders)
+    return activity.customer_lifecycle(Deliveries.from_extracts(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each starting month buy in each later month."""
-    return activity.cohort_retention(Deliveries.from_extracts(spark, folder).orders)
+    return activity.cohort_retention(Deliveries.from_extracts(spark, folder))
 
 
 def overdue_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers silent for more than twice their usual gap, for sales to follow up."""
-    return activity.overdue_customers(Deliveries.from_extracts(spark, folder).orders)
+    return activity.overdue_customers(Deliveries.from_extracts(spark, folder))
 
 
 def replenishment_due(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def replenishment_due(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Inactive, occasional and regular customers in each of the next eight quarters."""
-    return activity.activity_projection(Deliveries.from_extracts(spark, folder).orders)
+    return activity.activity_projection(Deliveries.from_extracts(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def daily_sales_calendar(orders: DataFrame, spec: FeatureSpec = STANDARD) -> Dat
 def category_mix(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Each customer's recent purchases by category, with the category's share of their spend."""
     group = ("customer_id", "product_category")
-    recent = spec.is_recent(silver.orders)
+    recent = spec.is_recent(silver)
     mix = (
         silver.sales(*group, "order_id", "qty_units", "line_net_amount", where=recent, few=True)
         .groupBy(*group)
@@ -63,7 +63,7 @@ def category_mix(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
 def top_products(silver: Silver, count: int = 10, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The ``count`` best-selling products of each category in the window; ties go by id."""
     group = ("product_category", "product_id")
-    recent = spec.is_recent(silver.orders)
+    recent = spec.is_recent(silver)
     sold = (
         silver.sales(*group, "customer_id", "qty_units", "line_net_amount", where=recent, few=True)
         .dropna(subset=["product_id"])

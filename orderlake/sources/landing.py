@@ -51,7 +51,7 @@ def read_by_name(lines: DataFrame, entity: Entity) -> DataFrame:
     positions = F.array(*(F.array_position(names, name).cast("int") for name in entity.columns))
     records = (
         _records(lines.where(_belongs_to(entity)), positions=positions)
-        .where(F.col("line_text") != F.col("header"))
+        .where(~F.col("line_text").eqNullSafe(F.col("header")))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     # An absent name has position 0, and there is no field before the first.
@@ -150,6 +150,6 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _records(lines: DataFrame, **from_header: Column) -> DataFrame:
     """The lines after each file's ``header``, with columns worked out from it once per file."""
     headers = _headers(lines).withColumns(from_header)
-    return lookup(lines.where(_has_text()), headers, "file_name").where(
-        F.col("line_no") > F.col("header_no")
-    )
+    # Null-safe comparisons keep this an outer join, in which the lines cannot be broadcast.
+    with_header = lookup(lines.where(_has_text()), headers, "file_name", "left")
+    return with_header.where(~F.col("line_no").eqNullSafe(F.col("header_no")))

@@ -25,7 +25,7 @@ from orderlake.entities import (
 )
 from orderlake.operators.cleaning import clean, deciding_columns, latest_copy, valid_copies
 from orderlake.operators.joins import lookup
-from orderlake.operators.modelling import build_fact, lines_with_orders
+from orderlake.operators.modelling import build_fact, date_bounds, lines_with_orders
 
 
 class Silver(ABC):
@@ -43,6 +43,11 @@ class Silver(ABC):
     customers: DataFrame
     products: DataFrame
 
+    @cached_property
+    def latest_date(self) -> Column:
+        """The latest order date in any channel, as a scalar subquery: building it starts no job."""
+        return date_bounds(self.orders).select("last_date").scalar()
+
     @abstractmethod
     def sales(self, *columns: str, where: Column | None = None, few: bool = False) -> DataFrame:
         """``columns`` of the fact rows that have a line, for the orders that meet ``where``.
@@ -79,7 +84,11 @@ class Deliveries(Silver):
 
     def before(self, day: date) -> Deliveries:
         """What had been delivered when ``day`` began."""
-        return self.where(F.col(DELIVERED_AT) < F.lit(day).cast(TimestampNTZType()))
+        return self.where(F.col(DELIVERED_AT) < _midnight(day))
+
+    def since(self, day: date) -> Deliveries:
+        """What was delivered on ``day`` or later."""
+        return self.where(F.col(DELIVERED_AT) >= _midnight(day))
 
     def records(self, entity: Entity) -> DataFrame:
         """The raw rows with their lineage, which does not include the delivery time."""
@@ -141,6 +150,11 @@ class StoredSilver(Silver):
     def orders(self) -> DataFrame:
         return self.fact.select([c for c in ORDERS.columns if c in self.fact.columns]).distinct()
 
+    @cached_property
+    def latest_date(self) -> Column:
+        """Looked up at once, since only a constant lets a window's filter skip stored rows."""
+        return F.lit(date_bounds(self.fact).select("last_date").first()[0]).cast("date")
+
     @cached_property
     def customers(self) -> DataFrame:
         return self._dimension("dim_customer")
@@ -162,3 +176,7 @@ class StoredSilver(Silver):
 def extract_schema(entity: Entity) -> StructType:
     """An extract holds the CSV fields as text, the file's name and the time it landed (UTC)."""
     return entity.text_schema.add("file_name", StringType()).add(DELIVERED_AT, TimestampNTZType())
+
+
+def _midnight(day: date) -> Column:
+    return F.lit(day).cast(TimestampNTZType())

@@ -49,27 +49,27 @@ def channel_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The traditional channel's orders in the window."""
-    orders = _orders(spark, folder)
-    return orders.where(STANDARD.is_recent(orders))
+    silver = Deliveries.from_extracts(spark, folder)
+    return silver.orders.where(STANDARD.is_recent(silver))
 
 
 def order_ages(spark: SparkSession, folder: str) -> DataFrame:
     """The days from each order to the anchor."""
-    orders = _orders(spark, folder)
-    age = F.datediff(STANDARD.anchor(orders), "order_date")
-    return orders.select("order_id", "order_date", age.alias("age_days"))
+    silver = Deliveries.from_extracts(spark, folder)
+    age = F.datediff(STANDARD.anchor(silver), "order_date")
+    return silver.orders.select("order_id", "order_date", age.alias("age_days"))
 
 
 def order_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The part that each order plays in the features."""
-    orders = _orders(spark, folder)
+    silver = Deliveries.from_extracts(spark, folder)
     role = (
-        F.when(STANDARD.is_recent(orders), "window")
+        F.when(STANDARD.is_recent(silver), "window")
         .when(STANDARD.in_dated_history(), "history")
         .when(STANDARD.in_channel(), "undated")
         .otherwise("other_channel")
     )
-    return orders.select("order_id", "customer_id", role.alias("role"))
+    return silver.orders.select("order_id", "customer_id", role.alias("role"))
 
 
 def lifetime_net_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +101,16 @@ def averaged_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What orders and lines add up to for each customer, before any ratio or default."""
-    totals = period_totals(Deliveries.from_extracts(spark, folder), [Period(3)], STANDARD)
+    silver = Deliveries.from_extracts(spark, folder)
+    totals = period_totals(silver, [Period(STANDARD.months)], STANDARD)
     return totals.drop("window_months", "steps_back", "anchor")
 
 
 def header_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The window's mean order by header amounts, to hold against that by repeated totals."""
-    orders = _orders(spark, folder)
-    history = orders.withColumn("recent", STANDARD.is_recent(orders)).where(STANDARD.in_channel())
+    silver = Deliveries.from_extracts(spark, folder)
+    channel = silver.orders.where(STANDARD.in_channel())
+    history = channel.withColumn("recent", STANDARD.is_recent(silver))
     ticket = ratio(total(F.when(F.col("recent"), F.col("order_net_amount"))), F.count_if("recent"))
     return history.groupBy("customer_id").agg(ticket.alias("header_ticket"))
 

@@ -92,7 +92,7 @@ def test_gold_reads_only_what_it_needs_of_the_fact(spark, settings, small, tmp_p
     medallion.restore_bronze(Deliveries.from_extracts(spark, small), lake)
     medallion.build_silver(lake)
     plan = plan_of(customer_features(lake.silver()))
-    assert "EqualTo(canal,tradicional)" in plan
+    assert "EqualTo(canal,tradicional)" in plan and "GreaterThan(order_date," in plan
     assert not re.search("Join|Window|unit_price|product_id", plan)
 
 
@@ -108,6 +108,11 @@ def test_no_window_gathers_all_rows_and_no_join_is_a_product(spark, small, name)
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["dim_features", "fact_order_line", "csv_read_by_name"])
+def test_lines_are_never_broadcast_however_few_they_seem(spark, small, name):
+    assert "BuildLeft" not in final_plan_of(QUERIES[name](spark, small))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file
