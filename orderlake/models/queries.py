@@ -66,5 +66,5 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
-    """The extra sales that a promotion brings from each repeat customer."""
+    """The extra units and net sales that promoting a line brings from each customer."""
     return uplift.promo_uplift(Deliveries.from_extracts(spark, folder))

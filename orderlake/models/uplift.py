@@ -1,132 +1,134 @@
-"""How much extra each customer buys because of a promotion.
+"""How much more each customer buys of a product because it is promoted.
 
-Promotions were not assigned at random, so the estimate removes what would mislead a plain
-comparison. Each customer is compared only with themselves, since large accounts get more
-promotions. Each week's common swing is taken out, since promotions follow the season. And a
-longer wait until the next order is charged against the gain, since stocking up is not extra
-buying. Causes that vary within a customer and a week remain: only an experiment removes them.
+The unit is the order line. An order counts as promoted if any of its lines is, so long orders
+are flagged more often, and comparing orders would credit promotions with their length.
+
+Promotions were not assigned at random either. Quantities are therefore compared after taking out
+each customer's level, since large accounts get more promotions, and each product's level in each
+month, since promotions follow best sellers and seasons. Causes that vary within those remain, and
+so does buying ahead: only an experiment would remove them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import ratio, total
-from orderlake.functions.dates import week_of
-from orderlake.operators.joins import lookup, stack
+from orderlake.functions.dates import month_of
+from orderlake.operators.joins import lookup
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize, materialize_measured
 
+_TINY = 1e-9
+
+
+class _Population(NamedTuple):
+    """The common effect, the variance of a line's noise, and that of effects between customers."""
 
-def promo_uplift(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """For each repeat customer, the net ``extra_sales`` of one promoted buying day.
+    effect: float
+    noise: float
+    between: float
 
-    A customer's own evidence is weighed against their sales zone's by empirical Bayes, so those
-    with few or no promotions get nearly the zone's ``uplift``, a share of their usual day.
-    ``worth_targeting`` says that the gain, less one standard error, exceeds the discount given.
+
+def promo_uplift(silver: Silver) -> DataFrame:
+    """For each known customer, what promoting one of their lines brings.
+
+    ``unit_uplift`` is the relative gain in quantity. A customer's own evidence is weighed against
+    that of their account's channel by empirical Bayes, so those with few promoted lines get nearly
+    the channel's figure. ``extra_sales_per_line`` is net of the usual ``discount_depth``, and
+    ``worth_targeting`` says that it stays positive one ``standard_error`` lower.
     """
-    zones = silver.customers.select("customer_id", "sales_zone")
-    xx, xy, yy, usual = map(F.col, ("xx", "xy", "yy", "usual_sales"))
-    informative = (F.col("promoted_days") > 0) & (F.col("promoted_days") < F.col("buying_days"))
+    accounts = silver.customers.select("customer_id", "canal")
+    xx, xy = F.col("xx"), F.col("xy")
+    informative = F.col("promoted_lines").between(1, F.col("line_count") - 1)
     customers, sums = materialize_measured(
-        lookup(_evidence(_cycles(silver, spec)), zones, "customer_id", "left"),
-        customers=F.count_if(informative),
+        lookup(_evidence(silver), accounts, "customer_id", "left"),
+        informative=F.count_if(informative),
         xx=total(xx),
         xy=total(xy),
-        yy=total(yy),
+        yy=total("yy"),
         explained=total(F.when(informative, ratio(xy * xy, xx))),
-        freedom=total(F.col("buying_days") - 1.0 - informative.cast("int")),
-        discount_share=ratio(F.sum("discount"), F.sum(F.col("promoted_days") * usual)),
+        freedom=total(F.col("line_count") - 1.0 - informative.cast("int")),
+        depth=ratio(F.sum("discount"), F.sum("promoted_gross")),
     )
-    overall, noise, between = _variance_components(sums)
+    population = _population(sums)
 
-    # The weight of the prior, in the unit of xx: the noisier the days, the more it counts.
-    prior = noise / between
-    by_zone = customers.groupBy("sales_zone").agg(
-        ((F.sum(xy) + prior * overall) / (F.sum(xx) + prior)).alias("zone_uplift")
+    # The weight of the prior, in the unit of xx: the noisier the lines, the more it counts.
+    prior = population.noise / population.between
+    by_channel = customers.groupBy("canal").agg(
+        ((F.sum(xy) + prior * population.effect) / (F.sum(xx) + prior)).alias("channel_effect")
     )
-    uplift = (xy + prior * F.col("zone_uplift")) / (xx + prior)
-    error = usual * F.sqrt(noise / (xx + prior))
-    discount = F.coalesce(F.try_divide("discount", "promoted_days"), usual * sums["discount_share"])
-    return lookup(customers, by_zone, "sales_zone", "left", null_matches=True).select(
+    effect = (xy + prior * F.col("channel_effect")) / (xx + prior)
+    error = F.sqrt(population.noise / (xx + prior))
+    depth = F.coalesce(F.try_divide("discount", "promoted_gross"), F.lit(sums["depth"]))
+
+    def net_gain(log_uplift: Column) -> Column:
+        return F.exp(log_uplift) * (1 - depth) - 1
+
+    return lookup(customers, by_channel, "canal", "left", null_matches=True).select(
         "customer_id",
-        "sales_zone",
-        "buying_days",
-        "promoted_days",
-        uplift.alias("uplift"),
-        (usual * uplift).alias("extra_sales"),
-        error.alias("standard_error"),
-        discount.alias("discount_per_promotion"),
-        (usual * uplift - error > discount).alias("worth_targeting"),
+        "canal",
+        "line_count",
+        "promoted_lines",
+        F.expm1(effect).alias("unit_uplift"),
+        (F.exp(effect) * error).alias("standard_error"),
+        depth.alias("discount_depth"),
+        (F.col("regular_gross") * net_gain(effect)).alias("extra_sales_per_line"),
+        (net_gain(effect - error) > 0).alias("worth_targeting"),
     )
 
 
-def _cycles(silver: Silver, spec: FeatureSpec) -> DataFrame:
-    """Each buying day that another follows, with its ``gain`` and ``exposure`` to promotion.
-
-    Both are deviations from the customer's own mean; the gain is in units of their usual day.
-    """
-    day = ["customer_id", "order_date"]
-    orders = spec.dated_history(silver.orders).select(*day, "order_net_amount", "flag_promo_pedido")
-    promoted = spec.in_channel() & (F.col("flag_promo_pedido") > 0)
-    discounts = silver.sales(*day, "discount_amount", where=promoted, few=True)
-    customer = Window.partitionBy("customer_id")
-    next_day = F.lead("order_date").over(customer.orderBy("order_date"))
-    days = (
-        stack([orders, discounts])
-        .dropna(subset=day)
-        .groupBy(day)
-        .agg(
-            F.sum("order_net_amount").alias("sales"),
-            (F.count_if(F.col("flag_promo_pedido") > 0) > 0).cast("int").alias("promoted"),
-            total("discount_amount").alias("discount"),
+def _evidence(silver: Silver) -> DataFrame:
+    """Per customer, the centred squares and products of promotion (x) and log quantity (y)."""
+    known = ["customer_id", "product_id", "order_date"]
+    promoted = F.zeroifnull("promo_flag") > 0
+    lines = materialize(
+        silver.sales(*known, "qty_units", "discount_amount", "promo_flag", "line_net_amount")
+        .dropna(subset=known)
+        .select(
+            "customer_id",
+            "product_id",
+            month_of("order_date").alias("month"),
+            promoted.alias("promoted"),
+            promoted.cast("double").alias("x"),
+            F.log("qty_units").alias("y"),
+            "discount_amount",
+            (F.col("line_net_amount") + F.col("discount_amount")).alias("gross"),
         )
-        .withColumn("wait", F.datediff(next_day, "order_date"))
-        .dropna(subset=["sales", "wait"])
     )
-    usual_sales, usual_wait = F.avg("sales").over(customer), F.avg("wait").over(customer)
-    return materialize(
-        days.select(
-            "*",
-            week_of("order_date").alias("week"),
-            (F.col("sales") / usual_sales - F.col("wait") / usual_wait).alias("gain"),
-            (F.col("promoted") - F.avg("promoted").over(customer)).alias("exposure"),
-        )
+    residuals = _less_means(_less_means(lines, ["customer_id"]), ["product_id", "month"])
+
+    promoted, gross, count = F.col("promoted"), F.col("gross"), F.count("*")
+    priced = promoted & (gross > 0) & F.col("discount_amount").between(0, gross)
+    regular = F.coalesce(F.avg(F.when(~promoted, gross)), F.avg(gross), F.lit(0.0))
+    return residuals.groupBy("customer_id").agg(
+        count.alias("line_count"),
+        F.count_if(promoted).alias("promoted_lines"),
+        regular.alias("regular_gross"),
+        total(F.when(priced, F.col("discount_amount"))).alias("discount"),
+        total(F.when(priced, gross)).alias("promoted_gross"),
+        (count * F.var_pop("x")).alias("xx"),
+        (count * F.covar_pop("x", "y")).alias("xy"),
+        (count * F.var_pop("y")).alias("yy"),
     )
 
 
-def _evidence(cycles: DataFrame) -> DataFrame:
-    """Per customer, the sums of squares and products of exposure (x) and gain (y)."""
-    weeks = cycles.groupBy("week").agg(
-        F.avg("gain").alias("week_gain"), F.avg("exposure").alias("week_exposure")
-    )
-    x, y = F.col("exposure") - F.col("week_exposure"), F.col("gain") - F.col("week_gain")
-    return (
-        lookup(cycles, weeks, "week", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("buying_days"),
-            F.sum("promoted").alias("promoted_days"),
-            F.avg("sales").alias("usual_sales"),
-            total("discount").alias("discount"),
-            F.sum(x * x).alias("xx"),
-            F.sum(x * y).alias("xy"),
-            F.sum(y * y).alias("yy"),
-        )
-    )
-
+def _less_means(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    means = lines.groupBy(*group).agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
+    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in ("x", "y")}
+    return lookup(lines, means, group, "left").withColumns(centred).drop("mean_x", "mean_y")
 
-def _variance_components(sums: dict) -> tuple[float, float, float]:
-    """The overall uplift, the variance of a day's noise, and that of uplift between customers.
 
-    The last is what the customers' own slopes explain beyond noise (DerSimonian and Laird, 1986).
-    """
-    tiny = 1e-9
-    exposure = max(sums["xx"], tiny)
-    overall = sums["xy"] / exposure
-    noise = max((sums["yy"] - sums["explained"]) / max(sums["freedom"], 1), tiny)
-    surplus = sums["explained"] - overall * sums["xy"] - (sums["customers"] - 1) * noise
-    # Never below the uncertainty of the overall figure, which every customer inherits.
-    return overall, noise, max(surplus, noise) / exposure
+def _population(sums: dict) -> _Population:
+    """Customers differ by what their own slopes explain beyond noise (DerSimonian-Laird, 1986)."""
+    exposure = max(sums["xx"], _TINY)
+    effect = sums["xy"] / exposure
+    noise = max((sums["yy"] - sums["explained"]) / max(sums["freedom"], 1), _TINY)
+    surplus = sums["explained"] - effect * sums["xy"] - (sums["informative"] - 1) * noise
+    # Never below the uncertainty of the common effect, which every customer inherits. Nor
+    # above 1, where there is next to no evidence: no promotion moves log quantities that far.
+    return _Population(effect, noise, min(max(surplus, noise) / exposure, 1.0))

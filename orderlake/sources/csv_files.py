@@ -108,4 +108,6 @@ def listing_digest(spark: SparkSession, folder: str) -> str:
 
 def _file_name() -> Column:
     """Spark reports the name percent-encoded, with plus signs left as they are."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

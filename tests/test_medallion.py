@@ -99,7 +99,8 @@ def test_bronze_keeps_every_field_as_it_was_delivered(lake, tmp_path, extracts):
     rows = _without_line_breaks()
     rows["products"].append(product("P9") | {"file_name": "products 100%+ñ.csv"})
     raw = write_csv(tmp_path / "raw", **rows)
-    for name in ("old_products.csv", "products.csv.tmp", "PRODUCTS.CSV"):
+    Path(raw, "archive").mkdir()
+    for name in ("old_products.csv", "products.csv.tmp", "PRODUCTS.CSV", "archive/products.csv"):
         Path(raw, name).write_text("other,columns\n1,2\n")
     loaded_at = datetime(2025, 7, 1, tzinfo=timezone.utc)
 

@@ -27,6 +27,7 @@ from orderlake.sources.silver import Deliveries
 from tests.comparing import assert_rows, sql_rows
 from tests.samples import customer, header, line
 
+IN_CHANNEL = "canal = 'tradicional'"
 OUTCOMES = """-- needs: features_with_outcomes
 SELECT customer_id, churned, next_sales FROM features_with_outcomes"""
 
@@ -212,44 +213,65 @@ def test_the_buying_model_recovers_simulated_customers(spark):
     assert values.expected_buying_days.sum() == pytest.approx(values.coming.sum(), rel=0.1)
 
 
-def test_uplift_finds_the_true_effect_behind_size_season_and_stocking_up(deliver):
+def test_expected_buying_days_come_true_in_the_held_out_quarter(spark, medium):
+    spec = FeatureSpec(as_of=date(2025, 2, 28))
+    records = lifetime.buying_records(Deliveries.from_extracts(spark, medium), spec)
+    values = lifetime.lifetime_values(records, lifetime.fit_buying_model(records), 92)
+    expected = values.toPandas().set_index("customer_id").expected_buying_days
+    later = sql_rows(
+        medium,
+        """-- needs: known_history
+        SELECT customer_id, count(DISTINCT order_date) FROM known_history
+        WHERE order_date > DATE '2025-02-28' GROUP BY ALL""",
+    )
+    actual = pd.Series(dict(later)).reindex(expected.index, fill_value=0)
+    assert expected.sum() == pytest.approx(actual.sum(), rel=0.1)
+    assert expected.corr(actual) > 0.85
+
+
+def test_uplift_finds_the_true_effect_behind_account_size_product_and_season(deliver):
     rng = np.random.default_rng(8)
-    # In the hoarding zone a promotion doubles both the order and the wait for the next one.
-    effects = {"responsive": 0.5, "indifferent": 0.0, "hoarding": 1.0}
+    uplifts = {"responsive": 0.5, "lukewarm": 0.1, "indifferent": 0.0}
     rows = defaultdict(list)
-    for number in range(240):
-        zone, size = list(effects)[number % 3], 10 * (1 + number % 7)
-        rows["customers"].append(customer(f"C{number}", sales_zone=zone))
-        day = date(2023, 1, 1) + timedelta(int(rng.integers(14)))
-        while day < date(2025, 1, 1):
-            busy = day.month in (6, 7, 8, 9)
-            promoted = int(rng.random() < 0.1 + 0.2 * busy + size / 400)
-            amount = size * (1 + 0.4 * busy + effects[zone] * promoted + rng.normal(0, 0.1))
-            order = f"C{number} {day}"
-            rows["orders_header"].append(
-                header(order, f"C{number}", day, round(amount, 2), flag_promo_pedido=promoted)
-            )
-            rows["orders_detail"].append(line(order, discount_amount=0.15 * size * promoted))
-            day += timedelta(14 * (1 + promoted * (zone == "hoarding")))
-
-    found = uplift.promo_uplift(deliver(**rows)).toPandas().groupby("sales_zone")
-    lifts, targeted = found.uplift.mean(), found.worth_targeting.mean()
-    assert lifts["responsive"] == pytest.approx(0.4, abs=0.08)
-    assert abs(lifts["indifferent"]) < 0.05 and abs(lifts["hoarding"]) < 0.15
-    assert targeted["responsive"] > 0.9 and targeted[["indifferent", "hoarding"]].max() < 0.1
+    for number in range(150):
+        channel, size = list(uplifts)[number % 3], 1 + number % 7
+        rows["customers"].append(customer(f"C{number}", canal=channel))
+        for month in range(1, 13):
+            order, busy = f"C{number} {month}", month > 8
+            rows["orders_header"].append(header(order, f"C{number}", date(2024, month, 9)))
+            for place, article in enumerate(rng.integers(5, size=8)):
+                promoted = int(rng.random() < 0.04 * (size + article) + 0.2 * busy)
+                usual = size * (1 + article) * (1 + busy) * rng.lognormal(0, 0.2)
+                units = usual * (1 + uplifts[channel] * promoted)
+                discount = 0.2 * units * promoted
+                amounts = {"discount_amount": discount, "line_net_amount": units - discount}
+                rows["orders_detail"].append(
+                    line(order, place, article, qty_units=units, promo_flag=promoted, **amounts)
+                )
+
+    found = uplift.promo_uplift(deliver(**rows)).toPandas()
+    by_channel = found.groupby("canal")
+    assert by_channel.unit_uplift.mean().to_dict() == pytest.approx(uplifts, abs=0.04)
+    assert found.discount_depth.to_numpy() == pytest.approx(0.2)
+    # A fifth off pays only where it brings over a quarter more units.
+    assert (found.worth_targeting == (found.canal == "responsive")).mean() > 0.95
 
 
 @pytest.mark.parametrize(
     ("query", "qualifies"),
     [
-        (queries.churn_watchlist, "count(order_id) FILTER (order_date > DATE '2025-02-28') > 0"),
-        (queries.customer_lifetime_value, "count(order_id) > 0"),
-        (queries.promo_uplift, "count(DISTINCT order_date) > 1"),
+        (queries.churn_watchlist, f"{IN_CHANNEL} AND order_date > DATE '2025-02-28'"),
+        (queries.customer_lifetime_value, IN_CHANNEL),
+        (queries.promo_uplift, "product_id IS NOT NULL"),
     ],
 )
 def test_awkward_rows_give_one_finite_estimate_per_customer(spark, awkward, query, qualifies):
-    customers = "-- needs: known_history\nSELECT customer_id FROM known_history GROUP BY ALL"
-    expected = sql_rows(awkward, f"{customers} HAVING {qualifies}")
+    expected = sql_rows(
+        awkward,
+        f"""-- needs: fact_order_line
+        SELECT DISTINCT customer_id FROM fact_order_line
+        WHERE order_id || customer_id || order_date IS NOT NULL AND {qualifies}""",
+    )
     estimates = query(spark, awkward)
     assert_rows(estimates.select("customer_id"), expected)
     numbers = estimates.toPandas().select_dtypes("number").to_numpy(float)
