@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import total
 from orderlake.functions.dates import LONGEST_MONTH, padded_day_number
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.sources.silver import Silver
 
 _CUSTOMER_DAY = ["customer_id", "order_date"]
@@ -24,19 +24,21 @@ def previous_order_date(orders: DataFrame, spec: FeatureSpec = STANDARD) -> Data
     Orders of one day follow each other by id. Undated orders precede and follow nothing.
     """
     history = orders.where(spec.in_channel()).select("order_id", *_CUSTOMER_DAY)
-    # Wrapped in a struct, a null id takes part in the minimum and comes first.
-    wrapped_id = F.struct("order_id")
     by_day = Window.partitionBy("customer_id").orderBy("order_date")
-    days = (
+    # Only a day's first order looks back to another day, so the join is on its unique id.
+    openers = (
         history.where(F.col("order_date").isNotNull())
         .groupBy(_CUSTOMER_DAY)
-        .agg(F.min(wrapped_id).alias("first_of_day"))
-        .withColumn("previous_day", F.lag("order_date").over(by_day))
-    )
-    previous = F.when(wrapped_id == F.col("first_of_day"), F.col("previous_day")).otherwise(
-        F.col("order_date")
+        # Wrapped in a struct, a null id takes part in the minimum and comes first.
+        .agg(F.min(F.struct("order_id")).alias("first"))
+        .select(
+            "first.order_id",
+            F.lit(True).alias("opens_day"),
+            F.lag("order_date").over(by_day).alias("previous_day"),
+        )
     )
-    return lookup(history, days, _CUSTOMER_DAY, "left", null_matches=True).select(
+    previous = F.when(F.col("opens_day"), F.col("previous_day")).otherwise(F.col("order_date"))
+    return lookup(history, unbounded(openers), "order_id", "left", null_matches=True).select(
         *history.columns,
         previous.alias("prev_order_date"),
         F.datediff("order_date", previous).alias("gap_days"),
@@ -81,4 +83,4 @@ def features_at_order(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame
         F.datediff("order_date", F.lag("order_date").over(by_day)).alias("days_since_previous"),
     )
     orders = counted_orders(silver.orders, spec).select("order_id", *_CUSTOMER_DAY)
-    return lookup(orders, features, _CUSTOMER_DAY, "left")
+    return lookup(orders, unbounded(features), _CUSTOMER_DAY, "left")

@@ -38,6 +38,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def unbounded(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the orders, so that the join is never a broadcast.
+
+    Spark estimates sizes from compressed files, and can be out by a factor of twenty.
+    """
+    return table.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with null for the columns that a frame lacks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.entities import LINES, LOAD_TIME, SOURCE_FILE
 from orderlake.functions.arithmetic import tally
 from orderlake.operators.cleaning import latest_copy
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import lookup, stack, unbounded
 
 FACT_KEY = ("order_id", "line_id")
 
@@ -28,16 +28,13 @@ def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
     shared = [name for name in lines.columns if name.lower() in order_columns]
     if shared:
         raise ValueError(f"Orders and lines both have the column(s): {', '.join(shared)}")
-    with_lines = line_copies.select("order_id").distinct().hint("merge")
+    with_lines = unbounded(line_copies.select("order_id").distinct())
     return stack([lookup(orders, with_lines, "order_id", "anti"), lines_with_orders(lines, orders)])
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line that has an order, with that order's columns.
-
-    Both sides grow with the business, so neither is broadcast, whatever its estimated size.
-    """
-    return lookup(lines, orders.hint("merge"), "order_id")
+    """Each line that has an order, with that order's columns."""
+    return lookup(lines, unbounded(orders), "order_id")
 
 
 def collapse_to_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,7 +52,8 @@ def collapse_to_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         tally("line_count").alias("line_count"),
         F.count("product_category").alias("category_count"),
     )
-    return headers.join(per_order, "order_id", "left").fillna(0, ["line_count", "category_count"])
+    joined = headers.join(unbounded(per_order), "order_id", "left")
+    return joined.fillna(0, ["line_count", "category_count"])
 
 
 def date_bounds(orders: DataFrame) -> DataFrame:
@@ -67,4 +65,6 @@ def date_bounds(orders: DataFrame) -> DataFrame:
 
 def calendar(orders: DataFrame, name: str = "date") -> DataFrame:
     """Every day from the first to the last order, with or without orders of its own."""
-    return date_bounds(orders).select(F.explode(F.sequence("first_date", "last_date")).alias(name))
+    day = F.explode(F.sequence("first_date", "last_date")).alias(name)
+    # The days come from a single row, and would otherwise stay in its one partition.
+    return date_bounds(orders).select(day).repartition(name)

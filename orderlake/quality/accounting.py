@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, LINES, ORDERS, SOURCE_FILE, Entity
 from orderlake.functions.arithmetic import tally
-from orderlake.operators.cleaning import is_valid, precedence, typed, valid_copies
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.cleaning import is_valid, precedence, typed, typed_value, valid_copies
+from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.operators.ranking import mark_greatest
 from orderlake.sources.silver import Deliveries
+from orderlake.workspace import materialize
 
 
 def rejected_rows(deliveries: Deliveries) -> DataFrame:
@@ -21,7 +22,7 @@ def rejected_rows(deliveries: Deliveries) -> DataFrame:
     every column to the text that was delivered.
     """
     order_keys, line_keys = (_copies_per_key(deliveries, entity) for entity in (ORDERS, LINES))
-    known = order_keys.select("order_id", F.lit(False).alias("is_orphan"))
+    known = unbounded(order_keys.select("order_id", F.lit(False).alias("is_orphan")))
     line_keys = lookup(line_keys, known, "order_id", "left").fillna({"is_orphan": True})
     return stack(
         [
@@ -63,19 +64,35 @@ def _copies_per_key(deliveries: Deliveries, entity: Entity) -> DataFrame:
 
 
 def _rejected(deliveries: Deliveries, entity: Entity, keys: DataFrame) -> DataFrame:
-    """One entity's rejected rows. Only the few ``keys`` that are repeated or orphans are ranked."""
-    delivered = F.array(*entity.columns).alias("delivered")
-    rows = typed(deliveries.raw(entity).select(*entity.columns, SOURCE_FILE, delivered), entity)
+    """One entity's rejected rows.
+
+    Only the copies of the few ``keys`` that are repeated or orphans are typed in full and ranked.
+    """
+    raw = deliveries.raw(entity).select(*entity.columns, SOURCE_FILE)
     measure = F.col(entity.measure)
 
-    invalid = rows.where(~is_valid(entity)).withColumn(
-        "reason", F.when(measure.isNull(), "no_measure").otherwise("not_positive")
+    def readable(rows: DataFrame) -> DataFrame:
+        return typed(rows.withColumn("delivered", F.array(*entity.columns)), entity)
+
+    invalid = (
+        readable(raw)
+        .where(~is_valid(entity))
+        .withColumn("reason", F.when(measure.isNull(), "no_measure").otherwise("not_positive"))
+    )
+
+    typed_key = {f"typed_{name}": typed_value(entity, name) for name in entity.key}
+    located = raw.withColumns(typed_key | {"split": F.spark_partition_id()})
+    # Stored first, so that the join is planned on their true, usually small, size.
+    suspects = materialize(
+        keys.where((F.col("copies") > 1) | F.col("is_orphan"))
+        .drop("copies")
+        .withColumnsRenamed(dict(zip(entity.key, typed_key)))
     )
-    suspects = keys.where((F.col("copies") > 1) | F.col("is_orphan")).drop("copies")
-    valid = rows.where(is_valid(entity)).withColumn("split", F.spark_partition_id())
-    copies = lookup(valid, suspects, entity.key, null_matches=True)
+    matched = lookup(located, suspects, list(typed_key), null_matches=True)
+    copies = readable(matched).where(is_valid(entity))
+    order = precedence(entity, [*raw.columns, "delivered"])
     displaced = (
-        mark_greatest(copies, entity.key, precedence(entity, rows.columns), "split", "is_kept")
+        mark_greatest(copies, entity.key, order, "split", "is_kept")
         .where(~F.col("is_kept") | F.col("is_orphan"))
         .withColumn("reason", F.when(F.col("is_kept"), "orphan").otherwise("duplicate"))
     )

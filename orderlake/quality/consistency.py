@@ -11,7 +11,7 @@ from orderlake.functions.arithmetic import amounts_differ, tally
 from orderlake.functions.csv_text import ascii_lower
 from orderlake.functions.dates import in_window
 from orderlake.operators.cleaning import typed, valid_copies
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.sources.silver import Deliveries, Silver
 
 
@@ -58,7 +58,7 @@ def missing_references(deliveries: Deliveries) -> DataFrame:
 
     return stack(
         counted(rows, key)
-        .join(target.select(key).distinct(), key, "anti")
+        .join(unbounded(target.select(key).distinct()), key, "anti")
         .select(F.lit(name).alias("check_name"), F.col(key).alias("key_value"), "row_count")
         for name, (rows, target, key) in checks.items()
     )
@@ -137,4 +137,5 @@ def double_bookings(orders: DataFrame) -> DataFrame:
         .agg(F.min("order_id").alias("original_id"), F.count("*").alias("booking_count"))
         .where(F.col("booking_count") > 1)
     )
-    return lookup(known, repeated, alike).where(F.col("order_id") != F.col("original_id"))
+    bookings = lookup(known, unbounded(repeated), alike)
+    return bookings.where(F.col("order_id") != F.col("original_id"))

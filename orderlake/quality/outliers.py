@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.entities import DELIVERED_AT, ORDERS, SOURCE_FILE
 from orderlake.functions.arithmetic import tally, total
 from orderlake.functions.dates import month_of
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, unbounded
 from orderlake.operators.modelling import calendar
 from orderlake.operators.ranking import holds_quantile, value_ranks
 from orderlake.sources.silver import Deliveries
@@ -28,7 +28,7 @@ def late_arrivals(deliveries: Deliveries, grace_days: int = 7) -> DataFrame:
     )
     histogram = (
         deliveries.orders.where(F.col("order_date").isNotNull())
-        .join(first_seen, "order_id")
+        .join(unbounded(first_seen), "order_id")
         .groupBy(
             month_of("order_date").alias("order_month"),
             F.datediff("first_seen", "order_date").alias("delay"),
@@ -105,7 +105,7 @@ def unusual_orders(orders: DataFrame, factor: float = 8.0, min_orders: int = 5)
     could_have_one = (F.count("*") >= min_orders) & (F.max(amount) > factor * F.min(amount))
     suspects = known.groupBy("customer_id").agg(could_have_one.alias("suspect")).where("suspect")
     judged = lookup(known, suspects, "customer_id", "semi")
-    medians = (
+    medians = materialize(
         value_ranks(judged, "order_net_amount", ["customer_id"])
         .where(holds_quantile(1, 2))
         .select("customer_id", amount.alias("usual_amount"))

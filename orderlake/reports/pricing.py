@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.arithmetic import amounts_differ, tally, total
 from orderlake.functions.dates import month_of
 from orderlake.functions.parsing import read_number
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.sources.silver import Silver
 
 
@@ -45,7 +45,7 @@ def list_price_gaps(silver: Silver, prices: DataFrame) -> DataFrame:
 
     paid, listed = F.col("unit_price"), F.col("list_price")
     return (
-        lookup(sold, in_force, day, "left")
+        lookup(sold, unbounded(in_force), day, "left")
         .where(listed.isNotNull())
         .groupBy("product_id", month_of("order_date").alias("order_month"))
         .agg(

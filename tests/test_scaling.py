@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake import workspace
 from orderlake.entities import LINES, ORDERS
 from orderlake.features.customers import customer_features
-from orderlake.features.orders import previous_order_date
+from orderlake.features.orders import features_at_order
 from orderlake.features.spec import FeatureSpec
 from orderlake.plans import medallion
 from orderlake.sources.lake import Lake
@@ -67,7 +67,7 @@ def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, settings):
 def test_the_orders_of_a_hot_customer_are_split_over_tasks(spark, settings):
     settings(TINY_CLUSTER)
     deliveries = generated(spark, customer_id="if(hot, 0, id % 999)", order_date="'2024-01-01'")
-    assert "skew=true" in final_plan_of(previous_order_date(deliveries.orders))
+    assert "skew=true" in final_plan_of(features_at_order(deliveries))
 
 
 @pytest.mark.parametrize("entity", [ORDERS, LINES])
@@ -108,8 +108,10 @@ def test_no_window_gathers_all_rows_and_no_join_is_a_product(spark, small, name)
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["dim_features", "fact_order_line", "csv_read_by_name"])
-def test_lines_are_never_broadcast_however_few_they_seem(spark, small, name):
+@pytest.mark.parametrize(
+    "name", ["dim_features", "fact_order_line", "csv_read_by_name", "unusual_orders"]
+)
+def test_the_large_side_is_never_broadcast_however_small_it_seems(spark, small, name):
     assert "BuildLeft" not in final_plan_of(QUERIES[name](spark, small))
 
 
