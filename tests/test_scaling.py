@@ -19,6 +19,7 @@ from orderlake.plans import medallion
 from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
 from tests.catalogue import QUERIES
+from tests.comparing import assert_rows
 
 # Thresholds under which a few thousand rows count as a hot partition that cannot be broadcast.
 TINY_CLUSTER = {
@@ -115,6 +116,17 @@ def test_the_large_side_is_never_broadcast_however_small_it_seems(spark, small,
     assert "BuildLeft" not in final_plan_of(QUERIES[name](spark, small))
 
 
+@pytest.mark.parametrize("name", ["fact_order_line", "customer_abc", "similar_customers"])
+def test_results_come_out_the_same_after_all_shuffle_output_is_lost(spark, awkward, name):
+    result = QUERIES[name](spark, awkward)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+    assert before
+    assert_rows(result, before)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from orderlake.entities import LINES, LOAD_TIME, ORDERS, PRODUCTS
 from orderlake.features.spec import FeatureSpec
@@ -32,14 +33,18 @@ class Feed:
         self.landing.mkdir(parents=True)
 
     def land(self, **rows) -> None:
-        write_extracts(self.landing / str(len(list(self.landing.iterdir()))), **rows)
+        """Files appear complete, by a rename."""
+        name = str(len(list(self.landing.iterdir())))
+        Path(write_extracts(self.landing.parent / "incoming", **rows)).rename(self.landing / name)
 
-    def run(self) -> None:
-        streams = (
+    def streams(self) -> list[DataFrame]:
+        return [
             extract_stream(self.job.spark, f"{self.landing}/*/{entity.name}.parquet", entity)
             for entity in self.entities
-        )
-        self.job.start(*streams).awaitTermination()
+        ]
+
+    def run(self) -> None:
+        self.job.start(*self.streams()).awaitTermination()
 
     def deliver(self, **rows) -> None:
         self.land(**rows)
@@ -155,6 +160,20 @@ def test_a_late_day_unites_two_spells(spark, root):
     assert_rows(job.read(), [("C1", date(2024, 2, 29), date(2024, 5, 31), 3)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, root):
+    job = LiveDailySales(spark, root)
+    feed = Feed(job, ORDERS)
+    feed.land(orders_header=[header("O1", day="2024-04-30")])
+    query = job.start(*feed.streams(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.land(orders_header=[header("O1", amount=7, on="2024-06-01")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [(date(2024, 5, 31), "tradicional", 1, 7.0, 0)])
+
+
 def test_bronze_takes_each_file_once_across_restarts(spark, tmp_path):
     raw, table = tmp_path / "raw", str(tmp_path / "bronze")
     first = [header("007", ' a,"b" '), header("007", ' a,"b" '), header(None, "", amount="x")]
