@@ -28,11 +28,13 @@ INPUTS = ("recency", "frequency", "spend", "gap", "tenure", "pace")
 
 # Added to the tenure, so that a first order placed yesterday is not read as one order a day.
 _SETTLING_DAYS = 30
+_QUARTER_DAYS = 90
 
 
 def examples(silver: Silver, steps_back: Sequence[int], spec: FeatureSpec = STANDARD) -> DataFrame:
     """The model inputs of active customers at each of ``steps_back`` windows before the anchor.
 
+    The ``INPUTS`` are on a log scale; ``pace`` is orders per quarter over the whole tenure.
     ``next_orders`` and ``next_sales`` are the outcomes; at step 0 they are still unknown.
     """
     steps = {max(step - ahead, 0) for step in steps_back for ahead in (0, 1)}
@@ -44,7 +46,7 @@ def examples(silver: Silver, steps_back: Sequence[int], spec: FeatureSpec = STAN
         F.col("sales"),
         mean_gap(),
         tenure,
-        F.col("dated_orders") * 90 / (tenure + _SETTLING_DAYS),
+        F.col("dated_orders") * _QUARTER_DAYS / (tenure + _SETTLING_DAYS),
     )
     return (
         with_outcomes(totals)

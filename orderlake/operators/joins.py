@@ -19,10 +19,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows for each key.
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
-    partitions of ``rows`` over many tasks. It splits only when both sides come straight from a
-    shuffle and nothing after the join relies on its partitioning. A plain ``=`` against a
-    freshly aggregated table meets neither condition; null-safe equality meets both.
+    Spark broadcasts the table if it is under the size threshold. Otherwise adaptive execution
+    splits the hot partitions of ``rows`` over many tasks, but only if both sides come straight
+    from a shuffle and nothing after the join relies on its partitioning. A plain ``=`` next to
+    an aggregation on the same key breaks those conditions; null-safe equality keeps them.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.

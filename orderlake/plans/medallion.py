@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE
 from orderlake.features.customers import customer_features
 from orderlake.features.spec import STANDARD, FeatureSpec
-from orderlake.functions.arithmetic import tally
 from orderlake.operators.joins import stack
 from orderlake.operators.modelling import calendar
 from orderlake.quality.values import require_readable
@@ -40,7 +39,7 @@ def refresh(
     Args:
         strict: refuse unexpected headers and unreadable values, instead of reading them as null.
         resume: keep Bronze and Silver where a run has finished them from the very same files.
-            This makes the restart of an interrupted refresh cheap; it is safe at any time.
+            This makes the restart of an interrupted refresh cheap. They are not checked again.
         on_layer: called with each layer's name once its tables are in place.
     """
     origin = listing_digest(lake.spark, raw) if resume else None
@@ -124,13 +123,13 @@ def bronze_manifest(lake: Lake) -> DataFrame:
     for entity in ENTITIES:
         stored = lake.read(entity.name)
         lengths = [F.length(field) for field in stored.drop(LOAD_TIME, SOURCE_FILE)]
+        nulls = sum(length.isNull().cast("long") for length in lengths)
+        characters = sum(F.zeroifnull(length).cast("long") for length in lengths)
         manifests.append(
             stored.groupBy(F.lit(entity.name).alias("entity"), SOURCE_FILE).agg(
                 F.count("*").alias("row_count"),
-                tally(sum(length.isNull().cast("long") for length in lengths)).alias("null_fields"),
-                tally(sum(F.zeroifnull(length).cast("long") for length in lengths)).alias(
-                    "char_count"
-                ),
+                F.sum(nulls).alias("null_fields"),
+                F.sum(characters).alias("char_count"),
             )
         )
     return stack(manifests)

@@ -19,7 +19,7 @@ def rejected_rows(deliveries: Deliveries) -> DataFrame:
 
     ``reason`` is ``no_measure``, ``not_positive``, ``duplicate`` or, for a kept line without a
     clean order, ``orphan``. ``measure`` is the typed net amount or quantity, and ``raw`` maps
-    every column to the text that was delivered.
+    each declared column to the text that was delivered.
     """
     order_keys, line_keys = (_copies_per_key(deliveries, entity) for entity in (ORDERS, LINES))
     known = unbounded(order_keys.select("order_id", F.lit(False).alias("is_orphan")))
