@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.workspace import materialize, materialize_measured
+from orderlake.workspace import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,26 +21,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", 2020).
     """
     a, b = F.col("a"), F.col("b")
-    levels = []
-    for level in count():
-        simple = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges, size = materialize_measured(simple.distinct(), edges=F.count("*"))
-        if not size["edges"]:
-            break
-        first = F.least(_place_in_line(a, level), _place_in_line(b, level))
-        leaders = materialize(
-            edges.select(F.explode(F.array(a, b)).alias("node"), first.alias("first"))
-            .groupBy("node")
-            .agg(F.min("first")["node"].alias("component"))
-        )
-        levels.append(leaders)
-        for end in ("a", "b"):
-            edges = _relabelled(edges, end, leaders)
-
-    labels = edges.select(a.alias("node"), a.alias("component"))
-    for leaders in reversed(levels):
-        labels = _relabelled(leaders, "component", labels)
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        levels, previous = [], edges
+        for level in count():
+            simple = edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
+            edges, size = scratch.keep_counted(simple.distinct())
+            scratch.release(previous)
+            previous = edges
+            if not size:
+                break
+            first = F.least(_place_in_line(a, level), _place_in_line(b, level))
+            leaders = scratch.keep(
+                edges.select(F.explode(F.array(a, b)).alias("node"), first.alias("first"))
+                .groupBy("node")
+                .agg(F.min("first")["node"].alias("component"))
+            )
+            levels.append(leaders)
+            for end in ("a", "b"):
+                edges = _relabelled(edges, end, leaders)
+
+        labels = levels.pop() if levels else edges.toDF("node", "component")
+        for leaders in reversed(levels):
+            labels = _relabelled(leaders, "component", labels)
+        return scratch.result(labels)
 
 
 def _place_in_line(node: Column, level: int) -> Column:

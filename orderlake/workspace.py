@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "ORDERLAKE_SCRATCH_DIR"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
@@ -19,8 +25,8 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    It is named by ``spark.checkpoint.dir``. Only a local session without that setting gets a
-    temporary folder; on a cluster such a folder would differ from machine to machine.
+    It is named by ``spark.checkpoint.dir``, which a cluster must set. A local session without
+    that setting uses the folder in ``ORDERLAKE_SCRATCH_DIR``, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -28,8 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(SCRATCH_VARIABLE) or f"{warehouse}/scratch"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -75,6 +95,56 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
+class Scratch:
+    """The intermediate tables of one job, which go when it no longer needs them.
+
+    Each table is written to a new folder of its own in the shared folder, so it survives lost
+    executors. The shuffle files that led to it are dropped as soon as it is complete. Leaving the
+    ``with`` block removes the remaining tables, so a job's disk use is that of its largest step.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(list(self._tables))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as a table that lasts until it is released."""
+        path = new_folder(self._spark, "scratch")
+        self._tables[path] = None
+        self._tables[path] = self._store(rows, path)
+        return self._tables[path]
+
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`keep`, with the number of rows."""
+        observed, observation = measured(rows, size=F.count("*"))
+        return self.keep(observed), observation.get["size"]
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` as a table that outlasts this scratch space."""
+        return self._store(rows, new_folder(self._spark, "result"))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`keep` returned. Any other DataFrame is left alone."""
+        released = set(map(id, tables))
+        self._remove([path for path, kept in self._tables.items() if id(kept) in released])
+
+    def _store(self, rows: DataFrame, path: str) -> DataFrame:
+        with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            return store(rows, path)
+
+    def _remove(self, paths: list[str]) -> None:
+        for path in paths:
+            file_system, location = hadoop_path(self._spark, path)
+            file_system.delete(location, True)
+            del self._tables[path]
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones fill idle cores.
 
