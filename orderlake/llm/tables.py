@@ -35,17 +35,20 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def united(spans: Column) -> Column:
-    """Sorted ``(start, end)`` spans, none inside another, joined where they overlap or touch."""
-    opening = F.filter(
-        spans, lambda span, at: F.coalesce(span.start > F.get(spans, at - 1).end, F.lit(True))
-    )
-    closing = F.filter(
-        spans, lambda span, at: F.coalesce(F.get(spans, at + 1).start > span.end, F.lit(True))
+    """Sorted ``(start, end)`` spans, none inside another, joined where they overlap or touch.
+
+    No lambda refers to ``spans``, since Spark may inline it and compute it for every element.
+    """
+    between = F.zip_with(
+        F.array_prepend(spans.end, None),
+        spans.start,
+        lambda end, start: F.struct(end.alias("end"), start.alias("start")),
     )
+    gaps = F.filter(between, lambda gap: F.coalesce(gap.start > gap.end, F.lit(True)))
     return F.zip_with(
-        opening,
-        closing,
-        lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")),
+        F.array_compact(gaps.start),
+        F.array_compact(gaps.end),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
 
 
