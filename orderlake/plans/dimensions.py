@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from orderlake.entities import CUSTOMERS, DELIVERED_AT, PRODUCTS, Entity
 from orderlake.operators.cleaning import deciding_columns, latest_copy, precedence, typed
 from orderlake.operators.joins import lookup
-from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.silver import Deliveries
-from orderlake.workspace import materialize
+from orderlake.sources.versioned import KeyedTable
+from orderlake.workspace import Scratch
 
 
 class DimensionStore:
-    """One row per key of ``entity`` at ``path``, spread over ``buckets`` folders by key.
+    """One row per key of ``entity`` at ``path``.
 
-    A merge rewrites only the buckets in which a row changes. Choose ``buckets`` once for the
-    table's life, high enough that a usual batch leaves most of them alone.
+    A merge writes only the rows that change, until these outgrow ``change_share`` of the table
+    and are folded into it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, change_share: float = 0.1):
         self.entity = entity
-        self.table = PartitionedTable.by_hash(spark, path, entity.key, buckets)
+        self.table = KeyedTable(spark, path, entity.key, change_share)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -33,16 +33,19 @@ class DimensionStore:
         """Insert new keys and overwrite those for which ``batch`` has a later copy."""
         key, arrived = self.entity.key, batch.clean(self.entity)
         if not self.table.exists():
-            self.table.overwrite(arrived)
+            self.table.upsert(arrived)
             return
         rank = precedence(self.entity, arrived.columns)
-        stored = self.read().select(*key, rank.alias("_stored"))
-        winners = (
-            lookup(arrived, stored, key, "left", null_matches=True)
-            .where(F.col("_stored").isNull() | (rank > F.col("_stored")))
-            .drop("_stored")
-        )
-        self.table.upsert(materialize(winners), key)
+        stored = lookup(self.read(), arrived.select(*key), key, "semi", null_matches=True)
+        rivals = stored.select(*key, rank.alias("_rival"))
+        with Scratch(arrived.sparkSession) as scratch:
+            winners, changed = scratch.keep_counted(
+                lookup(arrived, rivals, key, "left", null_matches=True)
+                .where(F.col("_rival").isNull() | (rank > F.col("_rival")))
+                .drop("_rival")
+            )
+            if changed:
+                self.table.upsert(winners)
 
 
 def attribute_history(deliveries: Deliveries, entity: Entity, tracked: Sequence[str]) -> DataFrame:

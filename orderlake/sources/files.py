@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The name and size of each file that matches a glob ``pattern``."""
+    file_system, location = hadoop_path(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a marker, in one small file."""
     file_system, location = hadoop_path(spark, path)

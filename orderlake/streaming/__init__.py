@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files land.
 
-No row is ever too late, so none of them uses a watermark. Those with state per order or customer
-should run with the RocksDB state store on a cluster.
+No row is ever too late, so none of them uses a watermark. State per order or customer therefore
+lasts, and is kept in RocksDB, off the executors' heap.
 """

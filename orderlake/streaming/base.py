@@ -1,20 +1,28 @@
-"""What the streaming jobs share: sources, starting a query, and state that survives a replay."""
+"""What the streaming jobs share: sources, starting a query, and batches that can be replayed."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.entities import SOURCE_FILE, Entity
-from orderlake.sources.files import read_note, write_note
 from orderlake.sources.silver import extract_schema
-from orderlake.workspace import replace_table
+from orderlake.workspace import replace_table, setting
 
 # By default the file source skips a file that is a week older than the newest it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+# State goes to disk, and each batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def extract_stream(spark: SparkSession, folder: str, entity: Entity, **options) -> DataFrame:
     """The raw rows of the Parquet extracts that land in ``folder``, which may be a glob.
@@ -55,46 +63,22 @@ class LiveTable(ABC):
         """The table as the batches so far have left it."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start from where the last run stopped."""
+        """Start from where the last run stopped, with RocksDB unless the session names a store."""
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        return start_query(writer, f"{self.root}/checkpoint", every)
+        with ExitStack() as settings:
+            for name, value in _STATE_STORE.items():
+                settings.enter_context(setting(self.spark, name, self.spark.conf.get(name, value)))
+            return start_query(writer, f"{self.root}/checkpoint", every)
+
+    def catch_up(self, *streams: DataFrame, final: bool = False) -> None:
+        """Take in all that has landed. ``final`` says that nothing of those moments will follow."""
+        self.start(*streams).awaitTermination()
+        if final:
+            self.settle()
+
+    def settle(self) -> None:
+        """Conclude whatever was waiting for more rows of the latest moment; by default nothing."""
 
     def staged(self, batch: DataFrame) -> DataFrame:
         """``batch`` computed once, so that reading it twice does not update the state twice."""
         return replace_table(self.spark, self.root, "batch", batch)
-
-
-class RollingTable:
-    """A small table that each batch derives from its previous version.
-
-    Versions alternate between two folders. A batch never overwrites the one it reads, so its
-    replay starts from the same rows, and nothing is counted twice.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def before(self, batch_id: int) -> list[DataFrame]:
-        """The version that the previous batch left, or nothing for the first."""
-        return [self._read(batch_id - 1)] if batch_id else []
-
-    def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        stored = replace_table(self.spark, self.path, self._folder(batch_id), rows)
-        write_note(self.spark, f"{self.path}/_batch", str(batch_id))
-        return stored
-
-    def latest_batch(self) -> int:
-        note = read_note(self.spark, f"{self.path}/_batch")
-        if not note:
-            raise FileNotFoundError(f"No batch has been committed to {self.path}")
-        return int(note)
-
-    def latest(self) -> DataFrame:
-        return self._read(self.latest_batch())
-
-    def _read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{self._folder(batch_id)}")
-
-    def _folder(self, batch_id: int) -> str:
-        return "odd" if batch_id % 2 else "even"

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from orderlake.entities import DELIVERED_AT, LINES, ORDERS, PRODUCTS, Entity
 from orderlake.functions.arithmetic import tally
-from orderlake.functions.dates import week_of
+from orderlake.functions.dates import month_of, week_of
 from orderlake.operators.cleaning import is_unreadable, is_valid, typed
 from orderlake.operators.joins import lookup, stack
-from orderlake.streaming.base import LiveTable, RollingTable
-from orderlake.workspace import replace_table
+from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.versioned import VersionedTable
+from orderlake.streaming.base import LiveTable
 
 
 class MissingLineAlerts(LiveTable):
@@ -24,13 +25,18 @@ class MissingLineAlerts(LiveTable):
     Such an order counts for frequency but adds no sales. Time is the deliveries' own clock, the
     latest ``delivered_at`` seen, and rows must come in that order. Spark's state knows when each
     order's first header and line came; only the orders that still wait are checked every batch.
+
+    A deadline equal to the clock is alerted on by the next batch, since a line of that very moment
+    may still follow, or at once by ``catch_up(..., final=True)``.
     """
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(days=14)):
         super().__init__(spark, root)
         self.grace = grace
-        self.waiting = RollingTable(spark, f"{root}/waiting")
-        self.path = f"{root}/alerts"
+        self.waiting = VersionedTable(spark, f"{root}/waiting")
+        self.alerts = PartitionedTable(
+            spark, f"{root}/alerts", "header_month", lambda: month_of("header_day")
+        )
 
     def changes(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         def arrivals(raw: DataFrame, entity: Entity, name: str) -> DataFrame:
@@ -49,35 +55,36 @@ class MissingLineAlerts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed, earlier = self.staged(batch), self.waiting.before(batch_id)
-        clock = stack([changed, *earlier]).agg(F.max("clock")).scalar()
         late = F.coalesce(F.col("line_at") > self._deadline(), F.lit(True))
-        newly = changed.dropna(subset=["order_id", "header_at"]).where(late)
-        waiting = stack([newly, *(lookup(rows, changed, "order_id", "anti") for rows in earlier)])
-        if batch_id:
-            alerted = self._alerts().where(F.col("batch") < batch_id)
-            waiting = lookup(waiting, alerted.select("order_id"), "order_id", "anti")
-        waiting = self.waiting.commit(batch_id, waiting.withColumn("clock", clock))
-        # The next batch may still hold rows delivered at this very moment.
-        self._raise(waiting.where(self._deadline() < F.col("clock")), batch_id)
+        waiting = changed.dropna(subset=["order_id", "header_at"]).where(late)
+        for rows in earlier:
+            # Deadlines before the previous batch's clock were dealt with then.
+            still_open = self._deadline() >= rows.agg(F.max("clock")).scalar()
+            waiting = stack([waiting, lookup(rows, changed, "order_id", "anti")]).where(
+                F.coalesce(still_open, F.col("order_id").isNotNull())
+            )
+        # The clock has a row of its own, so that it is known even when no order waits.
+        clock = stack([changed, *earlier]).agg(F.max("clock").alias("clock"))
+        waiting = stack([waiting.withColumn("clock", clock.scalar()), clock])
+        self._raise(self.waiting.commit(waiting, batch_id), self._deadline() < F.col("clock"))
 
     def settle(self) -> None:
         """Also alert on deadlines equal to the clock, once all rows of that moment are in."""
-        due = self.waiting.latest().where(self._deadline() <= F.col("clock"))
-        self._raise(due, self.waiting.latest_batch())
+        if self.waiting.latest_version() >= 0:
+            self._raise(self.waiting.read(), self._deadline() <= F.col("clock"))
 
     def read(self) -> DataFrame:
-        return self._alerts().drop("batch")
+        return self.alerts.read()
 
     def _deadline(self) -> Column:
         return F.col("header_at") + F.lit(self.grace)
 
-    def _alerts(self) -> DataFrame:
-        schema = "order_id string, header_day date, batch long"
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def _raise(self, due: DataFrame, batch_id: int) -> None:
-        alerts = due.select("order_id", F.col("header_at").cast("date").alias("header_day"))
-        replace_table(self.spark, self.path, f"batch={batch_id}", alerts)
+    def _raise(self, waiting: DataFrame, due: Column) -> None:
+        """Alerts replace those of the same order, so raising one again changes nothing."""
+        day = F.col("header_at").cast("date").alias("header_day")
+        alerts = waiting.where(due).select("order_id", day)
+        months = self.alerts.partitions_of(alerts)
+        self.alerts.replace(months, self.alerts.merged(alerts, ["order_id"], months))
 
 
 class LineQualityMonitor(LiveTable):
@@ -93,7 +100,7 @@ class LineQualityMonitor(LiveTable):
         super().__init__(spark, root)
         ids = typed(products.select("product_id"), PRODUCTS).distinct()
         self.known = ids.withColumn("known", F.lit(True))
-        self.weeks = RollingTable(spark, f"{root}/weeks")
+        self.weeks = VersionedTable(spark, f"{root}/weeks")
 
     def changes(self, lines: DataFrame) -> DataFrame:
         unreadable = reduce(or_, (is_unreadable(LINES, name) for name in LINES.readers))
@@ -119,7 +126,7 @@ class LineQualityMonitor(LiveTable):
             .groupBy("week_start")
             .agg(*(tally(name).alias(name) for name in self._COUNTS))
         )
-        self.weeks.commit(batch_id, weeks)
+        self.weeks.commit(weeks, batch_id)
 
     def read(self) -> DataFrame:
-        return self.weeks.latest()
+        return self.weeks.read()

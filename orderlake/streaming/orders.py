@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from orderlake.entities import DELIVERED_AT, ORDERS
 from orderlake.features.spec import STANDARD, FeatureSpec
-from orderlake.functions.dates import window_start
+from orderlake.functions.dates import month_of, window_start
 from orderlake.operators.cleaning import latest_copy, valid_copies
 from orderlake.reports.sales import daily_totals
 from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.versioned import KeyedTable
 from orderlake.streaming.base import LiveTable
+from orderlake.workspace import distinct_values
 
 
 class LiveOrders(LiveTable):
     """The clean orders, each with the ``copy_count`` of its valid headers.
 
     Spark's state holds each order's winning copy and count, and emits them whenever a header
-    comes. They replace the stored row outright, so a replay cannot count a copy twice.
+    comes. They replace the stored row outright, so a replay cannot count a copy twice. The state
+    also knows every month that the order was ever dated in, and a batch reads only those.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,10 +30,18 @@ class LiveOrders(LiveTable):
 
     def changes(self, headers: DataFrame) -> DataFrame:
         copies = valid_copies(headers.drop(DELIVERED_AT), ORDERS)
-        return latest_copy(copies, ORDERS, F.count("*").alias("copy_count"))
+        # The month is wrapped because a set of plain values would leave out the null one.
+        months = F.collect_set(F.struct(month_of("order_date").alias("month"))).alias("months")
+        return latest_copy(copies, ORDERS, F.count("*").alias("copy_count"), months)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(self.staged(batch), ORDERS.key)
+        changed = self.staged(batch)
+        months = distinct_values(changed.select(F.inline("months")))
+        self.store(months, self.orders.merged(changed.drop("months"), ORDERS.key, months))
+
+    def store(self, months: list, orders: DataFrame) -> None:
+        """Give ``months`` their new content, which is ``orders``."""
+        self.orders.replace(months, orders)
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -47,11 +58,9 @@ class LiveDailySales(LiveOrders):
         super().__init__(spark, root)
         self.days = PartitionedTable.by_order_month(spark, f"{root}/daily_sales")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months, orders = self.orders.merged(self.staged(batch), ORDERS.key)
-        # The totals go first: once an order has moved, a replay could not tell its old month.
-        self.days.replace(months, daily_totals(orders))
-        self.orders.replace(months, orders)
+    def store(self, months: list, orders: DataFrame) -> None:
+        super().store(months, orders)
+        self.days.replace(months, daily_totals(self.orders.read(months)))
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -65,12 +74,10 @@ class LiveActivitySpells(LiveTable):
     counts: a correction adds a day and withdraws none.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: FeatureSpec = STANDARD, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, root: str, spec: FeatureSpec = STANDARD):
         super().__init__(spark, root)
         self.spec = spec
-        self.spells = PartitionedTable.by_hash(spark, f"{root}/spells", ["customer_id"], buckets)
+        self.spells = KeyedTable(spark, f"{root}/spells", ["customer_id"])
 
     def changes(self, headers: DataFrame) -> DataFrame:
         return (
@@ -82,7 +89,7 @@ class LiveActivitySpells(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.select("customer_id", F.explode("days").alias("day"))
-        self.spells.upsert(self.staged(activity_spells(days, self.spec.months)), ["customer_id"])
+        self.spells.upsert(self.staged(activity_spells(days, self.spec.months)))
 
     def read(self) -> DataFrame:
         return self.spells.read()

@@ -95,6 +95,11 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
+def distinct_values(column: DataFrame) -> list:
+    """The values of a single column that is known to have few, such as partitions."""
+    return [row[0] for row in column.distinct().collect()]
+
+
 class Scratch:
     """The intermediate tables of one job, which go when it no longer needs them.
 

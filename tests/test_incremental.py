@@ -5,24 +5,31 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.entities import CUSTOMERS
 from orderlake.plans.dimensions import DimensionStore
-from orderlake.plans.fact_store import FactStore, backfill_months
+from orderlake.plans.fact_store import FactStore, JournalLayout, backfill_months
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.silver import Deliveries
+from orderlake.sources.versioned import VersionedTable
 from orderlake.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.failures import die_inside_the_swap
 from tests.samples import customer, header, line
 
 
 def files_by_folder(path: str) -> dict[str, set[str]]:
-    folders = (folder for folder in Path(path).iterdir() if folder.is_dir())
+    folders = Path(path).glob("*=*")
     return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}
 
 
+def data_files(path: Path) -> set[Path]:
+    return set(path.rglob("*.parquet"))
+
+
 def slices(spark, folder: str, count: int) -> list[Deliveries]:
     """The deliveries cut into batches that follow no order of time."""
     deliveries = Deliveries.from_extracts(spark, folder)
@@ -31,7 +38,7 @@ def slices(spark, folder: str, count: int) -> list[Deliveries]:
 
 
 def test_batches_in_any_order_and_replayed_give_the_rebuilt_fact(spark, awkward, tmp_path):
-    fact = FactStore(spark, str(tmp_path))
+    fact = FactStore(spark, str(tmp_path), JournalLayout(digits=2, small_files=2))
     batches = slices(spark, awkward, 3)
     for batch in [*batches, batches[1]]:
         fact.merge(batch)
@@ -69,10 +76,58 @@ def test_a_merge_that_died_between_two_months_is_mended_by_its_replay(
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(PartitionedTable, "_clear", lambda *_: 1 / 0)
         fact.merge(correction)
-    assert fact.read().count() == 2
+    assert_rows(fact.read().select("order_date", "line_id"), [(date(2024, 3, 3), "1")])
 
     fact.merge(correction)
     assert_rows(fact.read().select("order_date", "line_id"), [(date(2024, 3, 3), "1")])
+    assert list(files_by_folder(fact.table.path)) == ["order_month=2024-03-01"]
+
+
+def test_a_month_outlives_a_job_killed_inside_its_swap(spark, deliver, tmp_path, monkeypatch):
+    fact = FactStore(spark, str(tmp_path / "fact"))
+    fact.merge(deliver(orders_header=[header("O1"), header("undated", day=None)]))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="killed"):
+        die_inside_the_swap(patched, fact.table, tmp_path / "lost")
+        fact.merge(deliver(orders_header=[header("O2")]))
+    assert_rows(fact.read().select("order_id"), [("O1",), ("O2",), ("undated",)])
+
+    fact.merge(deliver(orders_header=[header("O3", day="2024-06-01")]))
+    on_disk = spark.read.parquet(fact.table.path).select("order_id")
+    assert_rows(on_disk, [("O1",), ("O2",), ("O3",), ("undated",)])
+
+
+def test_a_batch_with_stray_ids_reads_few_files_and_its_replay_adds_none(spark, deliver, tmp_path):
+    days = {f"N{n:05}": date(2023 + n // 1200, n // 100 % 12 + 1, 1) for n in range(0, 2400, 10)}
+    fact = FactStore(spark, str(tmp_path / "fact"), JournalLayout(digits=2))
+    headers = [header(order, day=day) for order, day in days.items()]
+    fact.merge(deliver(orders_header=headers, orders_detail=list(map(line, days))))
+    stored = {file for file in data_files(tmp_path / "fact") if "=" in file.parent.name}
+
+    # Every file but those of the oldest and newest id range and month is corrupted for the test.
+    needed = {"N000", "N023"}
+    for file in stored:
+        orders = pq.ParquetFile(file).read()["order_id"].to_pylist()
+        if not {order[:4] for order in orders} <= needed:
+            file.write_bytes(b"unreadable")
+    assert sum(file.stat().st_size > 10 for file in stored) == 6 < len(stored) / 10
+
+    strays = [header(order, day="2024-12-02", on="2025-01-01") for order in (" n02391", "N00010")]
+    batch = deliver(orders_header=strays, orders_detail=[line("N02390", 2)])
+    fact.merge(batch)
+    journal = data_files(tmp_path / "fact" / "journal")
+    fact.merge(batch)
+    assert data_files(tmp_path / "fact" / "journal") == journal
+    assert fact.table.read([date(2023, 1, 1)]).count() == 9
+    assert fact.table.read([date(2024, 12, 1)]).count() == 13
+
+
+def test_a_crowded_journal_folder_is_compacted_to_the_latest_copies(spark, deliver, tmp_path):
+    fact = FactStore(spark, str(tmp_path / "fact"), JournalLayout(small_files=3))
+    for day in (1, 2, 3):
+        fact.merge(deliver(orders_detail=[line("O1", total=day, on=f"2024-06-0{day}")]))
+    lines = fact.journals[1].table
+    assert_rows(lines.read().select("order_net_amount_replicated"), [(3.0,)])
+    assert len(data_files(Path(lines.path))) == 1
 
 
 def test_a_lost_month_comes_back_from_the_journals(spark, deliver, tmp_path):
@@ -129,6 +184,30 @@ def test_a_batch_of_losing_copies_rewrites_no_file(spark, deliver, tmp_path):
     dimension = DimensionStore(spark, str(tmp_path / "customers"), CUSTOMERS)
     current = [customer("C1", phone="2", on="2024-02-01"), customer(None)]
     dimension.merge(deliver(customers=current))
-    before = files_by_folder(dimension.table.path)
+    before = data_files(tmp_path / "customers")
     dimension.merge(deliver(customers=[customer("C1", phone="9"), *current]))
-    assert files_by_folder(dimension.table.path) == before
+    assert data_files(tmp_path / "customers") == before
+
+
+def test_a_dimension_is_rewritten_only_when_its_changes_have_piled_up(spark, deliver, tmp_path):
+    dimension = DimensionStore(spark, str(tmp_path / "customers"), CUSTOMERS, change_share=0.1)
+    dimension.merge(deliver(customers=[customer(f"C{n}") for n in range(100)]))
+    for first, base_version in ((0, 0), (6, 1)):
+        changed = [customer(f"C{n}", phone="1", on="2024-02-01") for n in range(first, first + 6)]
+        dimension.merge(deliver(customers=changed))
+        assert dimension.table.base.latest_version() == base_version
+        phones = dimension.read().groupBy("phone").count()
+        assert_rows(phones, [("1", first + 6), (None, 94 - first)])
+    assert dimension.table.changes.read().count() == 0
+
+
+def test_a_version_stays_readable_while_the_next_is_written_or_fails(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.commit(spark.range(1))
+    opened = table.read()
+    with pytest.raises(Exception, match="killed"):
+        table.commit(spark.range(1).select(F.raise_error("killed").cast("long")))
+    assert table.read().count() == 1
+    table.commit(spark.range(2), 1)
+    table.commit(spark.range(3), 1)
+    assert (opened.count(), table.read().count()) == (1, 2)
