@@ -22,6 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--months", type=int, default=STANDARD.months, help="length of the trailing window")
     option("--as-of", type=date.fromisoformat, help="its last day; by default the latest order's")
     option("--strict", action="store_true", help="stop on unexpected headers or unreadable values")
+    option("--by-name", action="store_true", help="match columns by name; quarantine bad lines")
     option("--resume", action="store_true", help="keep layers already built from the same files")
     given = parser.parse_args(arguments)
 
@@ -31,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         Lake(spark, given.lake),
         FeatureSpec(given.channel, given.months, given.as_of),
         strict=given.strict,
+        by_name=given.by_name,
         resume=given.resume,
         on_layer=lambda layer: print(f"{layer} is in place", flush=True),
     )

@@ -25,7 +25,6 @@ class Entity:
         key: business key. Deliveries repeat it, and null counts as one value of it.
         readers: how to type each column that is not text.
         measure: column that must be above zero for a row to be valid, if any.
-        free_text: whether fields may hold line breaks, which makes a file unsplittable.
     """
 
     name: str
@@ -33,7 +32,6 @@ class Entity:
     key: tuple[str, ...]
     readers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     measure: str | None = None
-    free_text: bool = False
 
     @property
     def file_pattern(self) -> str:
@@ -95,7 +93,6 @@ CUSTOMERS = Entity(
     name="customers",
     columns=("customer_id", "customer_name", "canal", "sales_zone", "tax_id", "phone", "notes"),
     key=("customer_id",),
-    free_text=True,
 )
 
 PRODUCTS = Entity(
@@ -109,7 +106,6 @@ PRODUCTS = Entity(
         "description",
     ),
     key=("product_id",),
-    free_text=True,
 )
 
 ENTITIES = (ORDERS, LINES, CUSTOMERS, PRODUCTS)

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE
 from orderlake.features.customers import customer_features
 from orderlake.features.spec import STANDARD, FeatureSpec
-from orderlake.operators.joins import stack
+from orderlake.operators.joins import lookup, stack
 from orderlake.operators.modelling import calendar
 from orderlake.quality.values import require_readable
-from orderlake.sources.csv_files import listing_digest, read_csv, read_openings, with_lineage
+from orderlake.sources.csv_files import (
+    listing_digest,
+    read_csv,
+    read_lines,
+    read_openings,
+    with_load_time,
+)
 from orderlake.sources.lake import LAYER_OF, Lake
-from orderlake.sources.landing import require_matching_headers
+from orderlake.sources.landing import malformed_records, read_by_name, require_matching_headers
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import run_together
 
@@ -31,6 +37,7 @@ def refresh(
     spec: FeatureSpec = STANDARD,
     *,
     strict: bool = False,
+    by_name: bool = False,
     resume: bool = False,
     on_layer: Callable[[str], None] = lambda layer: None,
 ) -> DataFrame:
@@ -38,13 +45,14 @@ def refresh(
 
     Args:
         strict: refuse unexpected headers and unreadable values, instead of reading them as null.
+        by_name: load files whose layout cannot be trusted; see :func:`load_bronze`.
         resume: keep Bronze and Silver where a run has finished them from the very same files.
             This makes the restart of an interrupted refresh cheap. They are not checked again.
         on_layer: called with each layer's name once its tables are in place.
     """
     origin = listing_digest(lake.spark, raw) if resume else None
     steps = {
-        "bronze": partial(load_bronze, raw, lake, strict=strict),
+        "bronze": partial(load_bronze, raw, lake, strict=strict, by_name=by_name),
         "silver": partial(build_silver, lake, strict=strict),
     }
     for layer, build in steps.items():
@@ -57,23 +65,42 @@ def refresh(
 
 
 def load_bronze(
-    raw: str, lake: Lake, *, strict: bool = False, load_time: datetime | None = None
+    raw: str,
+    lake: Lake,
+    *,
+    strict: bool = False,
+    by_name: bool = False,
+    load_time: datetime | None = None,
 ) -> None:
     """Store every record of the four entities unaltered, as text, with its lineage.
 
     Nothing is replaced if an entity has no file or, when ``strict``, a header is unexpected.
+
+    Args:
+        by_name: take each column from under its name in the file's own header, and set lines
+            with bad quotes or the wrong number of fields aside in ``lake.quarantine()``. Every
+            line is then a record, and undeclared columns are dropped.
     """
     spark = lake.spark
     opening = [partial(read_csv, spark, raw, entity) for entity in ENTITIES]
     *records, origin = run_together(spark, [*opening, partial(listing_digest, spark, raw)])
     if strict:
         require_matching_headers(read_openings(spark, raw))
-    writes = [
-        partial(lake.replace, entity.name, with_lineage(rows, load_time))
-        for entity, rows in zip(ENTITIES, records)
-    ]
     with lake.rebuilding("bronze", origin):
-        run_together(spark, writes)
+        if by_name:
+            records = _sound_records(read_lines(spark, raw), lake)
+        loaded = {e.name: with_load_time(rows, load_time) for e, rows in zip(ENTITIES, records)}
+        run_together(spark, [partial(lake.replace, *table) for table in loaded.items()])
+
+
+def _sound_records(lines: DataFrame, lake: Lake) -> list[DataFrame]:
+    """Each entity's records by name, after the malformed ones have been put in quarantine."""
+    place = ["file_name", "line_no"]
+    sound = lookup(lines, lake.set_aside(malformed_records(lines)).select(*place), place, "anti")
+    return [
+        read_by_name(sound, entity).select(*entity.columns, F.col("file_name").alias(SOURCE_FILE))
+        for entity in ENTITIES
+    ]
 
 
 def restore_bronze(archive: Deliveries, lake: Lake) -> None:

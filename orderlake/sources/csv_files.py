@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE, Entity
 from orderlake.operators.joins import lookup
-from orderlake.workspace import materialize
+from orderlake.workspace import distinct_values, materialize
 
 # Commas between fields, doubled quotes inside quoted fields, and spaces that count as text.
 CSV_DIALECT = {
@@ -33,31 +33,51 @@ def csv_options(entity: Entity) -> dict[str, str]:
         **CSV_DIALECT,
         "header": "true",
         "enforceSchema": "false",
-        "multiLine": str(entity.free_text).lower(),
         "pathGlobFilter": entity.file_pattern,
     }
 
 
 def read_csv(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """All of the entity's files in ``folder`` as one table of text, named by their header.
+    """All of the entity's files in ``folder`` as text, named by their header, with ``source_file``.
 
-    ``folder`` may be a glob of several folders. Reading fails if two headers disagree.
+    ``folder`` may be a glob of several folders. Reading fails if two headers disagree. Files are
+    read in splits, but for those in which a line leaves a quote open: a record may go on in the
+    next line there, so each of them is read from its start by one task.
 
     Raises:
         FileNotFoundError: if no file matches the entity's pattern.
     """
+    reader = spark.read.options(**csv_options(entity))
     try:
-        return spark.read.options(**csv_options(entity)).csv(folder)
+        in_splits = reader.csv(folder)
     except AnalysisException as error:
         if error.getCondition() in _NO_FILES:
             raise FileNotFoundError(f"No file in {folder} matches {entity.file_pattern}") from error
         raise
 
+    line, path = F.col("value"), F.col("_metadata.file_path")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(folder, pathGlobFilter=entity.file_pattern)
+    # These are some of the paths that Spark has just listed on the driver anyway.
+    unsplittable = distinct_values(lines.where(quotes % 2 == 1).select(path))
+    if not unsplittable:
+        return with_source_file(in_splits)
+    whole = reader.schema(in_splits.schema).csv(folder, multiLine=True)
+    return with_source_file(in_splits.where(~path.isin(unsplittable))).union(
+        with_source_file(whole.where(path.isin(unsplittable)))
+    )
+
+
+def with_source_file(records: DataFrame) -> DataFrame:
+    """Add each row's file name to a scan of files."""
+    return records.withColumn(SOURCE_FILE, _file_name())
+
 
-def with_lineage(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """Add the load time, one value for the whole load, and each row's file name."""
+def with_load_time(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """Put the load time, one value for the whole load, before the ``source_file``."""
     loaded = F.current_timestamp() if load_time is None else F.lit(load_time)
-    return records.withColumns({LOAD_TIME: loaded, SOURCE_FILE: _file_name()})
+    stamped = records.withColumns({LOAD_TIME: loaded, "_file": F.col(SOURCE_FILE)})
+    return stamped.drop(SOURCE_FILE).withColumnRenamed("_file", SOURCE_FILE)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ LAYERS = {
 }
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
+_QUARANTINE = "malformed_records"
 _UNFINISHED = "unfinished"
 _UNKNOWN = "unknown"
 
@@ -49,6 +50,14 @@ class Lake:
         """Make ``rows`` the whole content of ``table``, and return what was stored."""
         return replace_table(self.spark, f"{self.root}/{LAYER_OF[table]}", table, rows)
 
+    def set_aside(self, malformed: DataFrame) -> DataFrame:
+        """Make ``malformed`` the content of the quarantine, and return what was stored."""
+        return replace_table(self.spark, f"{self.root}/bronze", _QUARANTINE, malformed)
+
+    def quarantine(self) -> DataFrame:
+        """The lines that the last load by name left out, with their file, number and reason."""
+        return self.spark.read.parquet(f"{self.root}/bronze/{_QUARANTINE}")
+
     def bronze(self) -> Deliveries:
         return Deliveries(lambda entity: self.read(entity.name))
 

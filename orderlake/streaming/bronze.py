@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.entities import Entity
-from orderlake.sources.csv_files import csv_options, with_lineage
+from orderlake.sources.csv_files import csv_options, with_load_time, with_source_file
 from orderlake.streaming.base import EVERY_FILE, start_query
 
 
@@ -22,9 +22,11 @@ def start_bronze_ingest(
     """Append each of the entity's CSV files in ``raw`` to the Parquet ``table`` exactly once.
 
     The source remembers the files it has read and the sink those it has committed, both across
-    restarts. Files must appear in ``raw`` complete, for example by being renamed into place.
+    restarts. Files must appear in ``raw`` complete, for example by being renamed into place. Each
+    is read by one task, so that a quoted field may hold line breaks.
     """
     reader = spark.readStream.schema(entity.text_schema)
-    records = reader.options(**EVERY_FILE, **csv_options(entity)).csv(raw)
-    writer = with_lineage(records).writeStream.format("parquet").option("path", table)
+    files = reader.options(**EVERY_FILE, **csv_options(entity)).csv(raw, multiLine=True)
+    records = with_load_time(with_source_file(files))
+    writer = records.writeStream.format("parquet").option("path", table)
     return start_query(writer, checkpoint, every)

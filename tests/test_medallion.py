@@ -88,7 +88,7 @@ def files_of(lake: Lake, layer: str) -> set[Path]:
 
 
 def test_a_refresh_replaces_everything_that_an_earlier_one_left(lake, story, tmp_path):
-    features = medallion.refresh(write_csv(tmp_path / "other", **_without_line_breaks()), lake)
+    features = medallion.refresh(write_csv(tmp_path / "other", **awkward_rows()), lake)
     assert features.count() > 20
     assert_rows(medallion.refresh(story, lake, strict=True), STORY_FEATURES)
     assert sizes(lake) == STORY_SIZES
@@ -96,7 +96,7 @@ def test_a_refresh_replaces_everything_that_an_earlier_one_left(lake, story, tmp
 
 
 def test_bronze_keeps_every_field_as_it_was_delivered(lake, tmp_path, extracts):
-    rows = _without_line_breaks()
+    rows = awkward_rows()
     rows["products"].append(product("P9") | {"file_name": "products 100%+ñ.csv"})
     raw = write_csv(tmp_path / "raw", **rows)
     Path(raw, "archive").mkdir()
@@ -222,12 +222,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
     assert_rows(read_lines(spark, str(tmp_path)), [tuple(row.values()) for row in landed(files)])
 
 
-def _without_line_breaks() -> dict[str, list[dict]]:
-    """The awkward rows, less those with a line break in a file that is read in splits."""
-    rows = awkward_rows()
-    return {
-        entity.name: [
-            row for row in rows[entity.name] if entity.free_text or "\\n" not in repr(row)
-        ]
-        for entity in ENTITIES
-    }
+def test_a_quoted_line_break_stays_in_its_record_and_other_files_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    plain = [header(f"P{n}", 'a "b"') for n in range(100)]
+    broken = [header(f"B{n}", day='2024-01-01 a\nb,"c"\n', on="2024-02-01") for n in range(100)]
+    records = read_csv(spark, write_csv(tmp_path, orders_header=plain + broken), ORDERS)
+    names = (*ORDERS.columns, "file_name")
+    assert_rows(records, [tuple(map(row.get, names)) for row in plain + broken])
+    tasks = records.withColumn("task", F.spark_partition_id()).groupBy("source_file")
+    tasks = tasks.agg(F.count_distinct("task") > 1)
+    assert_rows(tasks, [(plain[0]["file_name"], True), (broken[0]["file_name"], False)])
+
+
+def test_a_load_by_name_mends_reordered_files_and_quarantines_bad_lines(lake, tmp_path):
+    # The short and the unclosed line are corrupted on purpose for the test.
+    lines = ["CANAL,order_id,route", "moderno,O2,r7", "moderno,O3", 'moderno,"O4,r7']
+    raw = write_csv(tmp_path / "raw", orders_header=[header("O1")])
+    Path(raw, "orders_header_9.csv").write_text("\n".join(lines))
+    medallion.load_bronze(raw, lake, by_name=True)
+    stored = lake.read(ORDERS.name)
+    assert stored.columns == [*ORDERS.columns, LOAD_TIME, "source_file"]
+    assert_rows(stored.select("order_id", "canal"), [("O1", "tradicional"), ("O2", "moderno")])
+    reasons = lake.quarantine().select("line_no", "reason")
+    assert_rows(reasons, [(3, "too_few_fields"), (4, "bad_quotes")])

@@ -21,6 +21,7 @@ from orderlake.streaming.facts import LiveFact, LiveFeatures
 from orderlake.streaming.monitors import LineQualityMonitor, MissingLineAlerts
 from orderlake.streaming.orders import LiveActivitySpells, LiveDailySales, LiveOrders
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.failures import die_inside_the_swap
 from tests.samples import FIRST_DELIVERY, awkward_rows, header, line, write_csv, write_extracts
 
 
@@ -43,8 +44,8 @@ class Feed:
             for entity in self.entities
         ]
 
-    def run(self) -> None:
-        self.job.start(*self.streams()).awaitTermination()
+    def run(self, final: bool = False) -> None:
+        self.job.catch_up(*self.streams(), final=final)
 
     def deliver(self, **rows) -> None:
         self.land(**rows)
@@ -126,7 +127,7 @@ def test_a_line_on_the_deadline_is_in_time_even_in_the_next_batch(spark, root):
     feed.deliver(orders_detail=[line("in time", on=deadline)])
     assert alerts.read().collect() == []
 
-    alerts.settle()
+    feed.run(final=True)
     assert_rows(alerts.read(), [("missing", FIRST_DELIVERY.date())])
     feed.deliver(orders_detail=[line("missing", on="2024-03-01")])
     assert_rows(alerts.read(), [("missing", FIRST_DELIVERY.date())])
@@ -160,6 +161,29 @@ def test_a_late_day_unites_two_spells(spark, root):
     assert_rows(job.read(), [("C1", date(2024, 2, 29), date(2024, 5, 31), 3)])
 
 
+def test_a_stream_killed_inside_a_partition_swap_loses_no_order(spark, root, monkeypatch):
+    job = LiveOrders(spark, root)
+    feed = Feed(job, ORDERS)
+    feed.deliver(orders_header=[header("earlier")])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="killed"):
+        die_inside_the_swap(patched, job.orders, Path(root, "lost"))
+        feed.deliver(orders_header=[header("later")])
+    assert_rows(job.read().select("order_id", "copy_count"), [("earlier", 1), ("later", 1)])
+    feed.run()
+    on_disk = spark.read.parquet(job.orders.path).select("order_id", "copy_count")
+    assert_rows(on_disk, [("earlier", 1), ("later", 1)])
+
+
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, root):
+    job = LiveOrders(spark, root)
+    feed = Feed(job, ORDERS)
+    feed.land(orders_header=[header("O1")])
+    query = job.start(*feed.streams())
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_running_stream_picks_up_new_files(spark, root):
     job = LiveDailySales(spark, root)
     feed = Feed(job, ORDERS)
@@ -177,7 +201,7 @@ def test_a_running_stream_picks_up_new_files(spark, root):
 def test_bronze_takes_each_file_once_across_restarts(spark, tmp_path):
     raw, table = tmp_path / "raw", str(tmp_path / "bronze")
     first = [header("007", ' a,"b" '), header("007", ' a,"b" '), header(None, "", amount="x")]
-    second = [header("O2", on="2023-01-01")]
+    second = [header("O2", day="2024-01-01 a\nb", on="2023-01-01")]
     for rows in (first, second, []):
         write_csv(raw, orders_header=rows, orders_detail=[line("O1")])
         query = start_bronze_ingest(spark, str(raw), ORDERS, table, str(tmp_path / "progress"))
