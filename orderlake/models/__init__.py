@@ -1 +1,5 @@
 """Models learned from the purchases: segments, churn, spend, demand, value and promotions."""
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit was still moving when it ran out of passes."""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import NUMERIC_FEATURES
 from orderlake.functions.arithmetic import log_scale
-from orderlake.models.kmeans import fit_k_means
+from orderlake.models import NotConvergedError
+from orderlake.models.kmeans import MAX_PASSES, fit_k_means
 from orderlake.workspace import materialize_measured
 
-_ATTEMPTS = 6
 # K-means stops when no centre moves further than this, in standard deviations.
 _SETTLED = 0.003
 _SCALING = ("mean", "deviation")
@@ -41,12 +43,10 @@ def fit_clusters(features: DataFrame, count: int = 5, seed: int = 0) -> DataFram
     else:
         centres = F.lit(_centres(points, size["distinct"], min(count, size["distinct"]), seed))
 
-    weight = F.col("count")
-    centroid = (F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(logs)))
     return (
         points.withColumn("cluster", _nearest(centres))
         .groupBy("cluster", *_SCALING, F.get(centres, "cluster").alias("centre"))
-        .agg(F.array(*centroid).alias("centroid"))
+        .agg(_centroid())
     )
 
 
@@ -75,6 +75,12 @@ def _point() -> Column:
     )
 
 
+def _centroid() -> Column:
+    weight, axes = F.col("count"), range(len(NUMERIC_FEATURES))
+    means = (F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in axes)
+    return F.array(*means).alias("centroid")
+
+
 def _distance(other: Column) -> Column:
     squares = F.zip_with("point", other, lambda x, y: (x - y) * (x - y))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
@@ -87,19 +93,28 @@ def _nearest(centres: Column) -> Column:
 
 
 def _centres(points: DataFrame, size: int, count: int, seed: int) -> list[list[float]]:
-    """If a cluster ends up empty, k-means starts again with a more thorough seeding."""
     vectors = points.select("customer_id", array_to_vector("point").alias("features"), "count")
-    for attempt in range(_ATTEMPTS):
-        model = fit_k_means(
-            vectors,
-            size,
-            k=count,
-            seed=seed + attempt,
-            initSteps=2 + 4 * attempt,
-            maxIter=300,
-            tol=_SETTLED,
-            weightCol="count",
-        )
-        if sum(members > 0 for members in model.summary.clusterSizes) == count:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    model = fit_k_means(vectors, size, k=count, seed=seed, tol=_SETTLED, weightCol="count")
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if sum(members > 0 for members in model.summary.clusterSizes) == count:
+        return centres
+    return refill_clusters(points, centres, count)
+
+
+def refill_clusters(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """Go on with k-means from ``centres`` until ``count`` clusters all have points and settle.
+
+    A missing or empty cluster is seeded at the point that lies farthest from its own centre.
+    ``points`` has at least ``count`` distinct rows of a ``point`` and its weight ``count``.
+    """
+    for _ in range(MAX_PASSES):
+        outlier = F.max(F.struct(_distance(F.get(F.lit(centres), "cluster")), "point"))
+        clusters = points.withColumn("cluster", _nearest(F.lit(centres))).groupBy("cluster")
+        rows = sorted(clusters.agg(_centroid(), outlier.alias("outlier")).collect())
+        moved = max(math.dist(centres[row.cluster], row.centroid) for row in rows)
+        if len(rows) == count and moved <= _SETTLED:
+            return [centres[row.cluster] for row in rows]
+        centres = [row.centroid for row in rows]
+        if len(rows) < count:
+            centres.append(max(row.outlier for row in rows).point)
+    raise NotConvergedError(f"K-means has not settled in {MAX_PASSES} passes.")

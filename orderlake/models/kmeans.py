@@ -1,4 +1,4 @@
-"""Spark's k-means, run so that the same points always give the same clusters."""
+"""Spark's k-means, run until it settles and so that the same points give the same clusters."""
 
 from __future__ import annotations
 
@@ -7,15 +7,26 @@ import math
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
+from orderlake.models import NotConvergedError
+
+MAX_PASSES = 1000
 _POINTS_PER_TASK = 50_000
 
 
-def fit_k_means(points: DataFrame, size: int, **settings) -> KMeansModel:
+def fit_k_means(
+    points: DataFrame, size: int, max_passes: int = MAX_PASSES, **settings
+) -> KMeansModel:
     """Cluster ``size`` points, given as ``features`` with a unique ``customer_id``.
 
     The seeding draws from each partition in row order. The points are therefore laid out by
     their ids alone, whatever order the steps before left them in or a retried task finds them in.
+
+    Raises:
+        NotConvergedError: if a centre still moves further than ``tol`` after ``max_passes``.
     """
     tasks = math.ceil(size / _POINTS_PER_TASK)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    return KMeans(**settings).fit(laid_out)
+    model = KMeans(maxIter=max_passes + 1, **settings).fit(laid_out)
+    if model.summary.numIter > max_passes:
+        raise NotConvergedError(f"K-means has not settled in {max_passes} passes.")
+    return model

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.features.orders import buying_days
 from orderlake.features.spec import STANDARD, FeatureSpec
+from orderlake.models import NotConvergedError
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize
 
@@ -59,11 +60,15 @@ def buying_records(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
 
 
 def fit_buying_model(
-    records: DataFrame, tolerance: float = 0.005, max_passes: int = 50
+    records: DataFrame, tolerance: float = 0.005, max_passes: int = 1000
 ) -> BuyingModel:
     """Maximum likelihood by expectation-maximisation, with one aggregation per pass.
 
     Customers with the same record are merged first, which bounds a pass by the calendar.
+
+    Raises:
+        NotConvergedError: if a parameter still moves by more than ``tolerance`` of itself after
+            ``max_passes``.
     """
     cells = materialize(records.groupBy("repeats", "last_seen", "age").count())
     model = BuyingModel()
@@ -71,8 +76,8 @@ def fit_buying_model(
         previous, model = model, _improved(model, cells)
         moves = (abs(new / old - 1) for new, old in zip(astuple(model), astuple(previous)))
         if max(moves) <= tolerance:
-            break
-    return model
+            return model
+    raise NotConvergedError(f"The buying model has not settled in {max_passes} passes.")
 
 
 def lifetime_values(

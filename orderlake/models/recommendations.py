@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.dates import window_start
 from orderlake.models.kmeans import fit_k_means
 from orderlake.operators.joins import lookup
+from orderlake.operators.ranking import running_totals
 from orderlake.sources.silver import Silver
-from orderlake.workspace import materialize, materialize_measured
+from orderlake.workspace import distinct_values, materialize, materialize_measured
 
-# Categories are hashed to this many axes, so their number need not be known or bounded.
-_TASTE_AXES = 256
+# K-means stops when no centre moves further than this; a taste has length one.
+_SETTLED = 0.005
 # A segment's ranking starts from this many imagined members who buy like everyone.
 _PRIOR_MEMBERS = 10.0
 
@@ -61,17 +63,20 @@ def recommend_products(
 
 def _taste_segments(bought: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each customer's ``segment``, by the direction of their product counts per category."""
+    counts = bought.fillna("", ["category"]).groupBy("customer_id", "category").count()
+    per_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
     tastes, size = materialize_measured(
-        bought.groupBy("customer_id").agg(F.collect_list("category").alias("categories")),
-        customers=F.count("*"),
+        counts.groupBy("customer_id").agg(per_category.alias("products")), customers=F.count("*")
     )
     if min(size["customers"], segments) < 2:
         return tastes.select("customer_id", F.lit(0).alias("segment"))
-    counter = HashingTF(inputCol="categories", outputCol="counts", numFeatures=_TASTE_AXES)
-    normalizer = Normalizer(inputCol="counts", outputCol="features")
-    points = normalizer.transform(counter.transform(tastes))
+    # Each category is an axis of its own, so the centres hold a number for each of them anyway.
+    axes = sorted(distinct_values(tastes.select(F.explode(F.map_keys("products")))))
+    mix = F.transform(F.lit(axes), lambda axis: F.coalesce(F.col("products")[axis], F.lit(0.0)))
+    mixes = tastes.select("customer_id", array_to_vector(mix).alias("counts"))
+    points = Normalizer(inputCol="counts", outputCol="features").transform(mixes)
     model = fit_k_means(
-        points, size["customers"], k=segments, seed=seed, maxIter=12, predictionCol="segment"
+        points, size["customers"], k=segments, seed=seed, tol=_SETTLED, predictionCol="segment"
     )
     return materialize(model.transform(points).select("customer_id", "segment"))
 
@@ -82,11 +87,12 @@ def _rankings(owned: DataFrame, members: DataFrame, segments: int) -> DataFrame:
     segment_size = F.get(F.lit([sizes.get(index, 0) for index in range(segments)]), "segment")
     per_segment = (F.count_if(F.col("segment") == index) for index in range(segments))
     prior = _PRIOR_MEMBERS * F.col("all_buyers") / max(sum(sizes.values()), 1)
-    best_first = Window.partitionBy("segment").orderBy(F.desc("score"), "product_id")
-    return (
+    scored = (
         owned.groupBy("product_id")
         .agg(F.array(*per_segment).alias("per_segment"), F.count("*").alias("all_buyers"))
         .select("*", F.posexplode("per_segment").alias("segment", "buyers"))
         .withColumn("score", (F.col("buyers") + prior) / (segment_size + _PRIOR_MEMBERS))
-        .select("segment", "product_id", "score", F.row_number().over(best_first).alias("place"))
+        .select("segment", "product_id", "score", F.lit(1).alias("place"))
     )
+    ranked = running_totals(scored, ["place"], [F.desc("score"), "product_id"], ["segment"])
+    return ranked.select("segment", "product_id", "score", F.col("place_through").alias("place"))

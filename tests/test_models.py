@@ -10,11 +10,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from orderlake.features.customers import NUMERIC_FEATURES
 from orderlake.features.spec import FeatureSpec
 from orderlake.models import (
+    NotConvergedError,
     clusters,
     demand,
     lifetime,
@@ -23,6 +25,7 @@ from orderlake.models import (
     recommendations,
     uplift,
 )
+from orderlake.models.kmeans import fit_k_means
 from orderlake.sources.silver import Deliveries
 from tests.comparing import assert_rows, sql_rows
 from tests.samples import customer, header, line
@@ -62,6 +65,25 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct):
     assert_rows(assigned.drop("customer_id").distinct(), [(n, 0.0) for n in range(distinct)])
 
 
+def test_an_empty_cluster_is_seeded_again_at_the_farthest_point(spark):
+    def at(*places: float) -> list[list[float]]:
+        return [[place] * len(NUMERIC_FEATURES) for place in places]
+
+    weighted = [(point, 1) for point in at(0.0, 2.0, 10.0, 30.0)]
+    points = spark.createDataFrame(weighted, ["point", "count"])
+    assert sorted(clusters.refill_clusters(points, at(5.0, 500.0), 3)) == at(1.0, 10.0, 30.0)
+
+
+def test_a_fit_that_runs_out_of_passes_raises(spark):
+    spread = F.array(F.sqrt("id"), F.sin("id"))
+    points = spark.range(500).select(F.col("id").alias("customer_id"), array_to_vector(spread))
+    with pytest.raises(NotConvergedError):
+        fit_k_means(points.toDF("customer_id", "features"), 500, max_passes=1, k=5, seed=0, tol=0.0)
+    records = spark.createDataFrame([(9, 10, 400), (0, 0, 50)], ["repeats", "last_seen", "age"])
+    with pytest.raises(NotConvergedError):
+        lifetime.fit_buying_model(records, max_passes=2)
+
+
 def test_churn_scores_rank_and_are_calibrated_on_the_held_out_quarter(spark, medium, tmp_path):
     scores = queries.churn_scores(spark, medium, str(tmp_path / "model"))
     assert_rows(scores.drop("churn_probability"), [row[:2] for row in sql_rows(medium, OUTCOMES)])
