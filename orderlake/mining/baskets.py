@@ -40,13 +40,13 @@ class Baskets:
     @classmethod
     def of(cls, sales: DataFrame, most_giants: int, tile: int = TILE) -> Baskets:
         items = materialize(sales.select("order_id", "product_id").dropna().distinct())
-        long = _lengths(items).where(F.col("length") > tile)
+        long = basket_lengths(items).where(F.col("length") > tile)
         giants = long.orderBy(F.desc("length"), "order_id").take(most_giants)
         return cls(items, tuple(map(tuple, giants)), tile)
 
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
-        return _lengths(self.items).agg(F.count("*")).scalar()
+        return basket_lengths(self.items).agg(F.count("*")).scalar()
 
     def products(self) -> DataFrame:
         """Each product with its number of ``baskets`` and the bit mask of its ``giants``."""
@@ -65,7 +65,7 @@ class Baskets:
         items = self.items.where(~F.col("order_id").isin([order for order, _ in self.giants]))
         if among is not None:
             items = lookup(items, among.select("product_id"), "product_id", "semi")
-        long = _lengths(self.items).where(F.col("length") > self.tile)
+        long = basket_lengths(self.items).where(F.col("length") > self.tile)
         pieces = F.ceil(F.coalesce("length", F.lit(1)) / self.tile)
 
         # A tile holds two pieces of a basket. A short basket is one piece, and so one tile.
@@ -154,5 +154,6 @@ def frequent_category_sets(
     )
 
 
-def _lengths(items: DataFrame) -> DataFrame:
+def basket_lengths(items: DataFrame) -> DataFrame:
+    """Each ``order_id`` with the ``length`` of its basket."""
     return items.groupBy("order_id").agg(F.count("*").alias("length"))

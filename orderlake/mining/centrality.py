@@ -2,109 +2,138 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.mining.baskets import TILE, Baskets
+from orderlake.mining.baskets import TILE, Baskets, basket_lengths
 from orderlake.operators.joins import lookup, stack
+from orderlake.operators.ranking import running_totals
 from orderlake.sources.silver import Silver
-from orderlake.workspace import materialize, materialize_measured
+from orderlake.workspace import Scratch, measured
 
-_MOST_GIANTS = 4
 _STEPS_PER_PASS = 4
-_NODE_COLUMNS = ("neighbour_count", "strength", "giants")
 
 
 def product_centrality(
-    silver: Silver, damping: float = 0.85, tolerance: float = 1e-9, tile: int = TILE
+    silver: Silver, damping: float = 0.85, tolerance: float = 1e-10, tile: int = TILE
 ) -> DataFrame:
     """Each product's number of neighbours and PageRank ``score``; an edge weighs its orders.
 
-    Power iteration runs until no score moves by more than ``tolerance`` of itself. A giant
-    basket never becomes edges. Its members each receive the pool of what they all send, less
-    their own part, and that pool is measured while the scores are written.
-    """
-    baskets = Baskets.of(silver.sales("order_id", "product_id"), _MOST_GIANTS, tile)
-    links = _links(baskets)
-    nodes, graph = materialize_measured(
-        _nodes(baskets, links), size=F.count("*"), strength=F.sum("strength")
-    )
-    if not graph["size"]:
-        return nodes.select("product_id", "neighbour_count", F.lit(0.0).alias("score"))
+    Baskets of up to ``tile`` products are added up into edges. A longer one, a *giant*, never
+    becomes pairs: its members each receive the pool of what they all send, less their own part.
 
+    A step shrinks the summed error of the scores by ``damping`` at least. That bounds both the
+    steps needed to reach ``tolerance`` and the error left after a step that moved little.
+    """
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("The damping must lie between 0 and 1, and the tolerance above 0.")
+    sales = silver.sales("order_id", "product_id").dropna()
+    with Scratch(sales.sparkSession) as scratch:
+        items = scratch.keep(sales.distinct())
+        giants = scratch.keep(basket_lengths(items).where(F.col("length") > tile))
+        members, in_giants = scratch.keep_counted(lookup(items, giants, "order_id"))
+        links = scratch.keep(_links(lookup(items, giants, "order_id", "anti"), tile))
+        nodes = _nodes(links, members if in_giants else None)
+        nodes, graph = measured(nodes, size=F.count("*"), strength=F.sum("strength"))
+        nodes, graph = scratch.keep(nodes), graph.get
+        scratch.release(items, giants)
+
+        jump = (1 - damping) / max(graph["size"], 1)
+        share = F.col("strength") / (graph["strength"] or 1)
+        scores = stored = nodes.withColumn("score", jump + damping * share)
+        steps = 1 if in_giants else _STEPS_PER_PASS
+        for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), steps):
+            for _ in range(steps):
+                scores = _step(scores, links, members if in_giants else None, nodes, jump, damping)
+            scores, seen = measured(scores, moved=F.sum(F.abs(F.col("score") - F.col("previous"))))
+            previous, stored = stored, scratch.keep(scores)
+            scratch.release(previous)
+            scores = stored
+            if (seen.get["moved"] or 0) * damping / (1 - damping) <= tolerance:
+                break
+        counts = nodes.select("product_id", "neighbour_count")
+        return scratch.result(counts.join(scores.select("product_id", "score"), "product_id"))
+
+
+def _step(
+    scores: DataFrame,
+    links: DataFrame,
+    members: DataFrame | None,
+    nodes: DataFrame,
+    jump: float,
+    damping: float,
+) -> DataFrame:
+    sent = (F.col("score") / F.col("strength")).alias("sent")
+    senders = scores.select(F.col("product_id").alias("source"), "score", sent)
     # A loop on each product takes its own part out of the pools, and carries its columns along.
-    loop = {"source": F.col("product_id"), "weight": -F.bit_count("giants").cast("long")}
-    edges = stack([links, nodes.withColumns(loop)])
-    jump = (1 - damping) / graph["size"]
-    sent = F.col("score") / F.col("strength")
-    giants = range(len(baskets.giants))
-    pools = {f"pool_{bit}": F.sum(_is_in(bit) * sent) for bit in giants}
-
-    def step(scores: DataFrame, pooled: Mapping[str, float]) -> DataFrame:
-        senders = scores.select(F.col("product_id").alias("source"), "score", sent.alias("sent"))
-        received = F.sum(F.col("weight") * F.col("sent"))
-        received += sum(F.max(_is_in(bit)) * pooled[f"pool_{bit}"] for bit in giants)
-        return (
-            lookup(edges, senders, "source", "left")
-            .groupBy("product_id")
-            .agg(
-                (jump + damping * received).alias("score"),
-                F.max(F.when(F.col("strength").isNotNull(), F.col("score"))).alias("previous"),
-                *(F.max(name).alias(name) for name in _NODE_COLUMNS),
-            )
+    loops = nodes.withColumns({"source": F.col("product_id"), "weight": -F.col("giants")})
+    flows = [lookup(stack([links, loops]), senders, "source", "left")]
+    if members is not None:
+        paying = members.withColumnRenamed("product_id", "source")
+        pools = lookup(paying, senders, "source", "left").groupBy("order_id")
+        pools = pools.agg(F.sum("sent").alias("sent"))
+        flows.append(lookup(members, pools, "order_id", "left").withColumn("weight", F.lit(1)))
+    return (
+        stack(flows)
+        .groupBy("product_id")
+        .agg(
+            (jump + damping * F.sum(F.col("weight") * F.col("sent"))).alias("score"),
+            F.max(F.when(F.col("strength").isNotNull(), F.col("score"))).alias("previous"),
+            F.max("strength").alias("strength"),
         )
-
-    scores = nodes.withColumn("score", jump + damping * F.col("strength") / graph["strength"])
-    pooled = scores.agg(*(v.alias(n) for n, v in pools.items())).first().asDict() if pools else {}
-    moved = F.max(F.abs(F.col("previous") / F.col("score") - 1))
-    while True:
-        for _ in range(1 if pools else _STEPS_PER_PASS):
-            scores = step(scores, pooled)
-        scores, pooled = materialize_measured(scores, moved=moved, **pools)
-        if pooled["moved"] <= tolerance:
-            return scores.select("product_id", "neighbour_count", "score")
-
-
-def _is_in(giant: int) -> Column:
-    """1 for the products of that giant basket, else 0."""
-    return F.getbit("giants", F.lit(giant)).cast("long")
+    )
 
 
-def _links(baskets: Baskets) -> DataFrame:
-    """Both directions of each pair that meets in an ordinary basket."""
+def _links(items: DataFrame, tile: int) -> DataFrame:
+    """Both directions of each pair of products that meets in ``items``, with its ``weight``."""
     ends = [("product_a", "product_b"), ("product_b", "product_a")]
     directions = (F.struct(F.col(a).alias("product_id"), F.col(b).alias("source")) for a, b in ends)
-    return materialize(
-        baskets.meetings().select(F.inline(F.array(*directions)), F.col("meetings").alias("weight"))
-    )
-
+    meetings = Baskets(items, (), tile).meetings()
+    return meetings.select(F.inline(F.array(*directions)), F.col("meetings").alias("weight"))
 
-def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """The products that have a neighbour, with their number and total weight, or ``strength``."""
-    if not baskets.giants:
-        return links.groupBy("product_id", F.lit(0).alias("giants")).agg(
-            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
-        )
 
-    products = materialize(baskets.products().select("product_id", "giants"))
-    # There is at most one mask for each subset of the giants.
-    masks = dict(products.groupBy("giants").count().collect())
-    met_in_giants = F.lit(0)
-    for mask in filter(None, masks):
-        others = sum(size for other, size in masks.items() if mask & other) - 1
-        met_in_giants = F.when(F.col("giants") == mask, others).otherwise(met_in_giants)
-    giant_weight = sum(_is_in(bit) * (size - 1) for bit, (_, size) in enumerate(baskets.giants))
-
-    masked = lookup(links, products.toDF("source", "source_giants"), "source", "left")
-    met_only_elsewhere = F.col("giants").bitwiseAND(F.col("source_giants")) == 0
+def _nodes(links: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Each product's ``neighbour_count``, total weight or ``strength``, and its ``giants``."""
+    parts = [links.withColumns({"met": F.lit(1), "giants": F.lit(0)})]
+    if members is not None:
+        in_giants = members.withColumns({"weight": F.col("length") - 1, "giants": F.lit(1)})
+        parts += [in_giants, _met_only_in_giants(links, members)]
     return (
-        stack([lookup(masked, products, "product_id", "left"), products])
-        .groupBy("product_id", "giants")
+        stack(parts)
+        .groupBy("product_id")
         .agg(
-            (F.count_if(met_only_elsewhere) + met_in_giants).alias("neighbour_count"),
-            (F.zeroifnull(F.sum("weight")) + giant_weight).alias("strength"),
+            F.sum("met").alias("neighbour_count"),
+            F.sum("weight").alias("strength"),
+            F.sum("giants").alias("giants"),
         )
-        .where(F.col("strength") > 0)
+    )
+
+
+def _met_only_in_giants(links: DataFrame, members: DataFrame) -> DataFrame:
+    """How many neighbours, ``met``, each member of a giant has besides those of its ``links``.
+
+    The members are numbered, and each giant becomes a bitmap of 32,768 numbers to a bucket. A
+    product's neighbours are the union of its giants' bitmaps, less its own bit.
+    """
+    products = members.select("product_id").distinct().withColumn("one", F.lit(1))
+    numbers = running_totals(products, ["one"], ["product_id"]).select(
+        "product_id",
+        F.bitmap_bucket_number("one_through").alias("bucket"),
+        F.bitmap_bit_position("one_through").alias("bit"),
+    )
+    bits = F.bitmap_construct_agg("bit").alias("bits")
+    giants = lookup(members, numbers, "product_id").groupBy("order_id", "bucket").agg(bits)
+    among_members = lookup(links, numbers.select("product_id"), "product_id", "semi")
+    sources = numbers.withColumnRenamed("product_id", "source")
+    linked = lookup(among_members, sources, "source").groupBy("product_id", "bucket").agg(bits)
+    counted = F.bitmap_count("bits").alias("counted")
+    in_union = F.bitmap_count(F.bitmap_or_agg("bits"))
+    return (
+        stack([lookup(members, giants, "order_id"), linked.select("*", counted)])
+        .groupBy("product_id", "bucket")
+        .agg((in_union - F.zeroifnull(F.max("counted"))).alias("met"))
+        .groupBy("product_id")
+        .agg((F.sum("met") - 1).alias("met"))
     )

@@ -7,11 +7,15 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.mining import baskets, centrality, lookalikes, queries, sketches
-from orderlake.sources.silver import Deliveries
+from orderlake.sources.silver import Deliveries, StoredSilver
 from orderlake.statements import statement
+from orderlake.workspace import Scratch
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 
@@ -131,6 +135,38 @@ def test_centrality_is_exact_on_hard_graphs(spark, extracts, contents, tile):
     assert_rows(scores, pagerank(folder))
 
 
+def test_six_giant_baskets_give_exact_scores_without_pairs(deliver, monkeypatch):
+    starts = range(0, 6000, 1000)
+    contents = [range(start, start + 5000) for start in starts] + [[0, 1], [0, 9999, 10_000]]
+    member = np.zeros((len(contents), 10_001))
+    for row, basket in zip(member, contents):
+        row[list(basket)] = 1
+    own, scores = member.sum(axis=0), np.full(10_001, 1 / 10_001)
+    for _ in range(300):
+        sent = scores / (member.T @ member.sum(axis=1) - own)
+        scores = 0.15 / 10_001 + 0.85 * (member.T @ (member @ sent) - own * sent)
+    neighbours = [int(member[column > 0].any(axis=0).sum()) - 1 for column in member.T]
+
+    stored, keep = [], Scratch.keep
+
+    def keep_and_count(scratch, rows):
+        table = keep(scratch, rows)
+        stored.append((table.count(), len(scratch._tables)))
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    found = centrality.product_centrality(deliver(**samples.baskets(contents)), tolerance=1e-8)
+    rows = sorted((int(name), count, score) for name, count, score in found.collect())
+    assert [count for _, count, _ in rows] == neighbours
+    assert np.abs([score for *_, score in rows] - scores).sum() <= 1e-8
+    assert max(size for size, _ in stored) <= 30_005 and max(tables for _, tables in stored) <= 5
+
+
+def test_centrality_refuses_a_damping_that_cannot_converge(deliver):
+    with pytest.raises(ValueError, match="damping"):
+        centrality.product_centrality(deliver(), damping=1.0)
+
+
 @pytest.mark.parametrize(("data", "block"), [("large", 128), ("medium", 16), ("awkward", 128)])
 def test_lookalikes_come_close_to_comparing_every_pair(spark, request, data, block):
     folder = request.getfixturevalue(data)
@@ -162,6 +198,29 @@ def test_lookalikes_come_close_to_comparing_every_pair(spark, request, data, blo
     assert sum(sum(others.values()) for others in found.values()) >= 0.9 * best
 
 
+def test_lookalikes_stay_close_among_many_independent_customers(spark, tmp_path):
+    rng, count = np.random.default_rng(1), 50_000
+    tastes = rng.lognormal(0, 1, (40, 1000)) / np.arange(1, 1001) ** 0.8
+    appetite = rng.lognormal(3.2, 0.7, (count, 1)).astype(np.float32)
+    chances = (tastes / tastes.sum(axis=1, keepdims=True)).astype(np.float32)
+    chances = appetite * chances[rng.integers(40, size=count)]
+    bought = rng.random((count, 1000), np.float32) < chances
+    accounts, articles = (pa.array(part).cast("string") for part in np.nonzero(bought))
+    pq.write_table(pa.table({"customer_id": accounts, "product_id": articles}), tmp_path / "fact")
+    constant = {"canal": F.lit("tradicional"), "qty_units": F.lit(1)}
+    fact = spark.read.parquet(str(tmp_path / "fact")).withColumns(constant)
+
+    sizes = bought.sum(axis=1)
+    taking_part = np.flatnonzero(sizes >= 5)
+    sample = taking_part[:300]
+    shared = bought[sample].astype(np.float32) @ bought[taking_part].astype(np.float32).T
+    jaccard = shared / (sizes[sample, None] + sizes[taking_part] - shared)
+    np.fill_diagonal(jaccard, 0)
+    matches = lookalikes.similar_customers(StoredSilver(fact))
+    found = matches.where(F.col("customer_id").cast("int") <= int(sample[-1])).agg(F.sum("jaccard"))
+    assert found.first()[0] >= 0.9 * np.sort(jaccard, axis=1)[:, -5:].sum()
+
+
 def test_accounts_link_through_chains_but_not_across_kinds(spark, extracts):
     accounts = [
         samples.customer(f"C{n:03}", tax_id=f"T{n // 2}", phone=f"F{(n + 1) // 2}")
