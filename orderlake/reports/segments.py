@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,10 @@ from orderlake.features.spec import STANDARD
 from orderlake.functions.arithmetic import total
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import running_totals, value_ranks
-from orderlake.workspace import materialize
+from orderlake.workspace import materialize, materialize_measured
+
+# With this many digits before the point, a trillion amounts still add up within a decimal.
+_MONEY_DIGITS = 21
 
 
 def rfm_segments(features: DataFrame) -> DataFrame:
@@ -43,14 +49,19 @@ def customer_abc(features: DataFrame, a_percent: int = 80, b_percent: int = 95)
     """Customers ranked by recent sales and classed by the share of those ranked before them.
 
     The running sum is kept in decimals, so a customer on a class border falls on the same side
-    in every run.
+    in every run. They count cents, unless the greatest amount is too large for that: then they
+    count a unit that keeps its first 23 digits.
     """
-    selling = (
+    amount = F.least("sales", F.lit(sys.float_info.max))
+    selling, seen = materialize_measured(
         features.dropna(subset=["customer_id"])
         .select("customer_id", F.round("ventas_total_3m", 2).alias("sales"))
-        .where(F.col("sales") > 0)
-        .withColumns({"place": F.lit(1), "money": F.col("sales").cast("decimal(28,2)")})
+        .where(F.col("sales") > 0),
+        greatest=F.max(amount),
     )
+    digits = math.floor(math.log10(seen["greatest"] or 1)) + 1
+    money = (amount / 10.0 ** max(0, digits - _MONEY_DIGITS)).cast("decimal(28,2)")
+    selling = selling.withColumns({"place": F.lit(1), "money": money})
     ranked = running_totals(selling, ["place", "money"], [F.desc("sales"), "customer_id"])
     through, whole = F.col("money_through"), F.col("money_total")
     percent_before = (through - F.col("money")) * 100
