@@ -27,6 +27,7 @@ NUMERIC_FEATURES = (
     "dias_promedio_entre_pedidos",
     "variedad_categorias_3m",
 )
+_FROM_LINES = ("ventas_total", "ticket_promedio", "variedad_categorias")
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,16 @@ def customer_features(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame
     return totals.select("customer_id", *feature_columns(spec))
 
 
+def header_features(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The rows of :func:`customer_features` with the features that need no line, reading none."""
+    orders = _order_rows(silver, [Period(spec.months)], spec, spec.in_channel(), ["customer_id"])
+    no_lines = {"amount": F.lit(0.0), "product_category": F.lit(None)}
+    totals = orders.withColumns(no_lines).groupBy("customer_id")
+    features = totals.agg(F.max("anchor").alias("anchor"), *add_up())
+    from_lines = (name + spec.suffix for name in _FROM_LINES)
+    return features.select("customer_id", *feature_columns(spec)).drop(*from_lines)
+
+
 def features_by_channel(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The features of each customer in each channel they ordered in, all in the same window."""
     totals = period_totals(silver, [Period(spec.months)], spec, every_channel=True)
@@ -126,15 +137,7 @@ def period_totals(
     in_scope = F.lit(True) if every_channel else spec.in_channel()
     anchor = spec.anchor(silver)
     day = F.col("order_date")
-    recent = in_window(day, F.col("anchor"), F.col("window_months"))
-
-    # Undated orders are history in the current table only; a past one cannot place them.
-    undated_counts = (F.col("steps_back") == 0) & F.lit(spec.as_of is None)
-    orders = (
-        _for_each_period(silver.orders.where(in_scope), periods, anchor, spec)
-        .where(F.coalesce(day <= F.col("anchor"), undated_counts))
-        .select(*group, "anchor", *order_measures(recent, F.lit(True)))
-    )
+    orders = _order_rows(silver, periods, spec, in_scope, group)
 
     starts = [window_start(period.end(anchor, spec), period.months) for period in periods]
     earliest = F.least(*starts) if len(starts) > 1 else starts[0]
@@ -147,7 +150,8 @@ def period_totals(
         where=in_scope & (day > earliest) & (day <= anchor),
         few=True,
     )
-    lines = line_measures(_for_each_period(sales, periods, anchor, spec).where(recent), group, spec)
+    recent = _for_each_period(sales, periods, anchor, spec).where(_in_period())
+    lines = line_measures(recent, group, spec)
     return stack([orders, lines]).groupBy(group).agg(F.max("anchor").alias("anchor"), *add_up())
 
 
@@ -227,6 +231,23 @@ def feature_columns(spec: FeatureSpec) -> list[Column]:
     ]
 
 
+def _in_period() -> Column:
+    return in_window(F.col("order_date"), F.col("anchor"), F.col("window_months"))
+
+
+def _order_rows(
+    silver: Silver, periods: Sequence[Period], spec: FeatureSpec, scope: Column, group: list[str]
+) -> DataFrame:
+    """What each order in ``scope`` adds to each period that it is history for."""
+    # Undated orders are history in the current table only; a past one cannot place them.
+    undated_counts = (F.col("steps_back") == 0) & F.lit(spec.as_of is None)
+    return (
+        _for_each_period(silver.orders.where(scope), periods, spec.anchor(silver), spec)
+        .where(F.coalesce(F.col("order_date") <= F.col("anchor"), undated_counts))
+        .select(*group, "anchor", *order_measures(_in_period(), F.lit(True)))
+    )
+
+
 def _for_each_period(
     rows: DataFrame, periods: Sequence[Period], anchor: Column, spec: FeatureSpec
 ) -> DataFrame:

@@ -18,7 +18,8 @@ def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
 
     Lines without an order are dropped, and lineage is the order's. This is a left join, written
     as its matched and unmatched halves because Spark can split a hot key only on the preserved
-    side of an outer join, and here the many rows of an order are on the other side.
+    side of an outer join, and here the many rows of an order are on the other side. Both halves
+    read the one shuffle that deduplicates the lines.
 
     Raises:
         ValueError: if orders and lines share a column other than the key and lineage.
@@ -28,7 +29,7 @@ def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
     shared = [name for name in lines.columns if name.lower() in order_columns]
     if shared:
         raise ValueError(f"Orders and lines both have the column(s): {', '.join(shared)}")
-    with_lines = unbounded(line_copies.select("order_id").distinct())
+    with_lines = unbounded(lines.select("order_id").distinct())
     return stack([lookup(orders, with_lines, "order_id", "anti"), lines_with_orders(lines, orders)])
 
 

@@ -114,47 +114,43 @@ def promo_comparison(silver: Silver, spec: FeatureSpec = STANDARD) -> DataFrame:
 def sales_rollup(silver: Silver) -> DataFrame:
     """Line sales by month, customer zone and product brand, with every subtotal.
 
-    An order has one month and one zone, so distinct orders add up over those two. Only brand
-    splits an order. The lines are therefore reduced twice, per order and per order and brand,
-    and all eight groupings follow from those two small results.
+    Lines are reduced to one row per order, with its brands, before the zone is attached. An order
+    has one month and one zone, so distinct orders add up over those two. Where brands are added
+    up, an order counts under the first of them only.
     """
     lines = silver.sales("order_id", "customer_id", "order_date", "product_id", "line_net_amount")
-    brands = silver.products.select("product_id", "brand")
     order = ["order_id", "customer_id", "order_month"]
-    per_order = (
-        lookup(lines, brands, "product_id", "left")
+    orders = (
+        lookup(lines, silver.products.select("product_id", "brand"), "product_id", "left")
         .withColumn("order_month", month_of("order_date"))
-        .groupingSets([order, [*order, "brand"]], *order, "brand")
-        .agg(
-            (F.grouping("brand") == 0).alias("by_brand"),
-            F.count("*").alias("line_count"),
-            total("line_net_amount").alias("net_sales"),
-        )
+        .groupBy(*order, "brand")
+        .agg(F.count("*").alias("line_count"), total("line_net_amount").alias("net_sales"))
+        .groupBy(*order)
+        .agg(F.collect_list(F.struct("brand", "line_count", "net_sales")).alias("brands"))
     )
-    zones = silver.customers.select("customer_id", "sales_zone")
-    brand = ["by_brand", "brand"]
+    axes = ["order_month", "sales_zone", "brand"]
     cells = (
-        lookup(per_order, zones, "customer_id", "left")
-        .groupBy(*brand, "order_month", "sales_zone")
+        lookup(orders, silver.customers.select("customer_id", "sales_zone"), "customer_id", "left")
+        .select("order_month", "sales_zone", F.posexplode("brands").alias("place", "sold"))
+        .select("*", "sold.*")
+        .groupBy(*axes)
         .agg(
             tally("line_count").alias("line_count"),
-            F.count("*").alias("order_count"),
+            F.count("*").alias("with_brand"),
+            F.count_if(F.col("place") == 0).alias("first_with_brand"),
             total("net_sales").alias("net_sales"),
         )
     )
 
-    subsets = [[], ["order_month"], ["sales_zone"], ["order_month", "sales_zone"]]
-    names = F.concat_ws(
-        ",",
-        *(F.when(F.grouping(name) == 0, name) for name in subsets[-1]),
-        F.when(F.col("by_brand"), "brand"),
-    )
-    measures = {"line_count": tally, "order_count": tally, "net_sales": total}
+    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in axes))
+    order_count = F.when(F.grouping("brand") == 0, tally("with_brand"))
     return (
-        cells.groupingSets([brand + subset for subset in subsets], *brand, *subsets[-1])
+        cells.cube(*axes)
         .agg(
             F.when(names == "", "total").otherwise(names).alias("grouped_by"),
-            *(add(name).alias(name) for name, add in measures.items()),
+            tally("line_count").alias("line_count"),
+            order_count.otherwise(tally("first_with_brand")).alias("order_count"),
+            total("net_sales").alias("net_sales"),
         )
-        .select("grouped_by", "order_month", "sales_zone", "brand", *measures)
+        .select("grouped_by", *axes, "line_count", "order_count", "net_sales")
     )

@@ -24,7 +24,7 @@ from orderlake.entities import (
     Entity,
 )
 from orderlake.operators.cleaning import clean, deciding_columns, latest_copy, valid_copies
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, unbounded
 from orderlake.operators.modelling import build_fact, date_bounds, lines_with_orders
 
 
@@ -104,7 +104,7 @@ class Deliveries(Silver):
         """
         raw = self.records(LINES)
         if of is not None:
-            raw = lookup(raw, of.select("order_id"), "order_id", "semi")
+            raw = lookup(raw, unbounded(of.select("order_id")), "order_id", "semi")
         return latest_copy(valid_copies(raw, LINES).select(deciding_columns(LINES, columns)), LINES)
 
     @cached_property

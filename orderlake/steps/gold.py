@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.entities import ORDERS
-from orderlake.features.customers import Period, customer_features, mean_gap, period_totals
+from orderlake.features.customers import (
+    Period,
+    customer_features,
+    header_features,
+    mean_gap,
+    period_totals,
+)
 from orderlake.features.orders import previous_order_date
 from orderlake.features.spec import STANDARD
 from orderlake.functions.arithmetic import ratio, total
@@ -171,4 +177,7 @@ def _per_customer(spark: SparkSession, folder: str, summary: Column) -> DataFram
 
 
 def _feature(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return customer_features(Deliveries.from_extracts(spark, folder)).select("customer_id", name)
+    silver = Deliveries.from_extracts(spark, folder)
+    of_headers = header_features(silver)
+    features = of_headers if name in of_headers.columns else customer_features(silver)
+    return features.select("customer_id", name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,7 @@ from orderlake.features.spec import FeatureSpec
 from orderlake.plans import medallion
 from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
-from tests.catalogue import QUERIES
+from tests.catalogue import QUERIES, STEPS
 from tests.comparing import assert_rows
 
 # Thresholds under which a few thousand rows count as a hot partition that cannot be broadcast.
@@ -29,6 +30,13 @@ TINY_CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+HEADER_FEATURES = (
+    "last_order_date",
+    "recency_days",
+    "order_frequency",
+    "promo_order_share",
+    "mean_days_between_orders",
+)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -102,6 +110,16 @@ def test_lines_are_parsed_only_as_far_as_a_query_needs(spark, small):
     assert "unit_price" not in plan and "product_category" not in plan
 
 
+def test_the_fact_table_scans_the_lines_once(spark, small):
+    final = final_plan_of(Deliveries.from_extracts(spark, small).fact).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*line_id", final)) == 1
+
+
+@pytest.mark.parametrize("name", HEADER_FEATURES)
+def test_features_of_headers_read_no_line(spark, small, name):
+    assert not any(LINES.name in file for file in STEPS[name](spark, small).inputFiles())
+
+
 @pytest.mark.parametrize("name", ["dim_features", "daily_active_customers", "customer_abc"])
 def test_no_window_gathers_all_rows_and_no_join_is_a_product(spark, small, name):
     plan = plan_of(QUERIES[name](spark, small))
@@ -132,6 +150,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scratch_tables_go_when_released_or_when_the_job_ends(spark):
+    def is_stored(table: DataFrame) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with workspace.Scratch(spark) as scratch:
+        first, second = scratch.keep(spark.range(3)), scratch.keep(spark.range(3))
+        result = scratch.result(second)
+        scratch.release(first, result)
+        assert [is_stored(table) for table in (first, second, result)] == [False, True, True]
+    assert not is_stored(second) and result.count() == 3
+
+
 def test_a_one_off_output_never_replaces_what_is_there(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(AnalysisException, match="already exists"):
