@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents`` and ``benchmark``. All but the last return the columns of ``docs``, extra ones too.
-An empty table passes through every stage as an empty table, and no stage needs ids to be unique
-or present.
+An empty table passes through every stage as an empty table, texts are processed whole, and no
+stage needs ids to be unique or present. A repeated row is a copy like any other.
 """
 
 from __future__ import annotations

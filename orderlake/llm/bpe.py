@@ -34,7 +34,8 @@ def encode_documents(
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, exactly those that the tokenizer
     gives the whole text. A null or empty text has none. ``reused_bytes`` is the part of the text
-    whose ids came from shared chunks.
+    whose ids came from shared chunks. Repeated rows are all returned, ids may be null, other
+    columns are ignored, and an empty table gives an empty one.
 
     Args:
         decode: also return the ``decoded`` text, in the same pass.
@@ -59,8 +60,9 @@ def encode_documents(
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tx.blocks(batches, "packed", _PACKED_BLOCK):
-            parts = (part.to_numpy(zero_copy_only=False) for part in block["known"].flatten().flatten())
-            ids, reused = _encoded(_unpacked(block["packed"]), dict(zip(*parts)), tokenizer, chunk_bytes)
+            fields = block["known"].flatten().flatten()
+            known = dict(zip(*(field.to_numpy(zero_copy_only=False) for field in fields)))
+            ids, reused = _encoded(_unpacked(block["packed"]), known, tokenizer, chunk_bytes)
             data, bounds = tx.laid_out(pa.array(ids, pa.large_binary()))
             flat, bounds = data.view(tokenizer.id_type), bounds // tokenizer.id_type.itemsize
             columns = {
@@ -81,7 +83,9 @@ def encode_documents(
     with Scratch(docs.sparkSession) as scratch:
         chunks = tx.text_function(fingerprints, "chunks array<binary>")("text").chunks
         uses = scratch.keep(docs.select(holder, F.explode(chunks).alias("chunk")))
-        owners = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("holder").alias("holder"))
+        owners = uses.groupBy("chunk").agg(
+            F.count("*").alias("uses"), F.min("holder").alias("holder")
+        )
         wanted = owners.where(F.col("uses") > 1).groupBy("holder")
         wanted = wanted.agg(F.collect_list("chunk").alias("wanted"))
         shared = lookup(packed, unbounded(wanted), "holder").select("packed", "wanted")
@@ -104,7 +108,8 @@ def decode_documents(rows: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
     def decode(token_ids: pa.Array) -> dict:
         data, bounds = tx.laid_out(token_ids)
-        return {"text": tokenizer.decode(pa.LargeListArray.from_arrays(bounds // 4, data.view("<u4")))}
+        ids = pa.LargeListArray.from_arrays(bounds // 4, data.view("<u4"))
+        return {"text": tokenizer.decode(ids)}
 
     return rows.withColumn("decoded", tx.text_function(decode, "text string")("token_ids").text)
 
@@ -153,7 +158,8 @@ def _encoded(
     plans, fresh, reused = [], [], np.zeros(len(texts), np.int64)
     for row, (text, chunks) in enumerate(zip(texts, _chunks(pa.array(texts), chunk_bytes))):
         parts, done = [], 0
-        for key, start, end in [*(chunk for chunk in chunks if chunk[0] in known), (None, len(text), 0)]:
+        shared = [chunk for chunk in chunks if chunk[0] in known]
+        for key, start, end in [*shared, (None, len(text), 0)]:
             if start > done:
                 fresh.append(text[done:start])
                 parts.append((start, None))

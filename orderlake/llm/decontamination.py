@@ -114,6 +114,8 @@ def contamination(
     The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``items`` (their
     distinct ids as sorted text), ``passages`` (as in :func:`search_index`) and ``contaminated``.
     A null text has no words. An item with a null id makes hits but is not listed in ``items``.
+    Repeated rows are all returned and repeated items count once. Other columns are ignored. An
+    empty benchmark hits nothing, and an empty ``docs`` gives an empty result.
     """
     return _contamination(docs, benchmark, search).drop("doc_key")
 
@@ -254,7 +256,8 @@ class _Postings:
         first, last, width = at, at, windows.shape[1]
         for step in range(1, width):
             before = np.where(pivot >= step, windows[window, pivot - step], _NO_TERM)
-            after = np.where(pivot + step < width, windows[window, (pivot + step) % width], _NO_TERM)
+            ahead = pivot + step
+            after = np.where(ahead < width, windows[window, ahead % width], _NO_TERM)
             first = np.where(before == _NO_TERM, first, self._previous(before, first - 1))
             last = np.where(after == _NO_TERM, last, self._next(after, last + 1))
         tight = last - first < (windows[window] != _NO_TERM).sum(axis=1) + slop

@@ -150,7 +150,8 @@ class HiddenMarkovModel:
 
         Tokens are the lower-cased words and then one end, so a null or empty text has one token.
         ``score`` is the log10 probability of the whole text under the model. ``base_score`` is
-        that under additively smoothed word counts alone, for comparison.
+        that under additively smoothed word counts alone, for comparison. Repeated rows are all
+        returned, ids may be null, other columns are ignored, and an empty table stays empty.
         """
         values, own_words = ("known", "gain"), len(self.masses) - _FIRST_WORD
         per_share = self.chain.emission * (SMOOTHING / self.masses[:, None])

@@ -49,7 +49,9 @@ class LanguageModel:
         ``score`` the cosine to it. ``margin`` is its lead over the nearest other language.
         ``rejected`` marks texts outside that centroid's radius, such as those in a language that
         was never seen. A null text, a text without letters, and every text under a model that
-        learned nothing get ``und`` with a score of 0, and are rejected.
+        learned nothing get ``und`` with a score of 0, and are rejected. Rows are judged one by one
+        and whole, so repeated rows agree and an empty table stays empty. Columns of these four
+        names are replaced.
         """
         found = tx.text_function(self._nearest, _PREDICTION, _BLOCK_BYTES)("text")
         return with_fields(docs, found, ("lang_pred", "score", "margin", "rejected"))
@@ -84,6 +86,9 @@ def fit_language_model(
     Args:
         tolerance: a text is rejected below this share of the cosine that 99% of the centroid's
             own texts reach.
+
+    Raises:
+        ValueError: if the languages would need more than ``MAX_CENTROIDS`` centroids.
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(usable).select(F.col("lang").cast("string"), "text")
@@ -139,7 +144,8 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         broken |= gap[order - 2 :][: len(data)]
         if order in ORDERS:
             hashes = (grams & np.uint32((1 << 8 * order) - 1)) * np.uint32(0x9E3779B1)
-            keys.append(np.where(broken, np.uint32(0xFFFFFFFF), owners | hashes >> 32 - FEATURE_BITS))
+            owned = owners | hashes >> (32 - FEATURE_BITS)
+            keys.append(np.where(broken, np.uint32(0xFFFFFFFF), owned))
     keys = np.sort(np.concatenate(keys))
     starts = np.flatnonzero(tx.run_starts(keys))
     distinct = keys[starts[:-1]]

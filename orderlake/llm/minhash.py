@@ -95,6 +95,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     confirm the similarity. ``component_id`` is the least id that links lead to, and ``kept`` marks
     the rows that have it. A text without words has no shingles and links with nothing. A null id
     is the least only in a class that has no other, and rows that repeat the kept id are all marked.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     return _classified(docs, minhash).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -230,7 +231,8 @@ def _tiles_across_classes(sets: DataFrame, block_size: int) -> DataFrame:
         F.ceil(F.count_if(guest) / block_size).alias("guest_blocks"),
         F.ceil(F.count_if(~guest) / block_size).alias("host_blocks"),
     )
-    guest_blocks, host_blocks, draw = F.col("guest_blocks"), F.col("host_blocks"), F.xxhash64("node")
+    guest_blocks, host_blocks = F.col("guest_blocks"), F.col("host_blocks")
+    draw = F.xxhash64("node")
     own = F.when(guest, F.pmod(draw, guest_blocks)).otherwise(
         guest_blocks + F.pmod(draw, host_blocks)
     )

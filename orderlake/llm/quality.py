@@ -61,6 +61,10 @@ class Rule:
         ranges[statistic] = max(low, old_low), min(high, old_high)
         return Rule(tuple(sorted((name, *bounds) for name, bounds in ranges.items())))
 
+    def indicator(self) -> Column:
+        """1.0 for the rows that meet the rule, else 0.0."""
+        return F.when(F.expr(str(self)), 1.0).otherwise(0.0)
+
     def __str__(self) -> str:
         """The rule in SQL."""
         return " AND ".join(
@@ -80,18 +84,20 @@ class RuleEnsemble:
 
     def score(self) -> Column:
         """The chance of label 1, as an expression over the columns of :func:`with_statistics`."""
-        terms = (
-            F.when(F.expr(str(rule)), weight).otherwise(0.0) for rule, weight in self.weights.items()
-        )
+        terms = (rule.indicator() * weight for rule, weight in self.weights.items())
         return 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(self.intercept))))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with their statistics and ``score``. Null and empty texts score alike."""
+        """``docs`` with their statistics and ``score``, in place of columns of those names.
+
+        Null and empty texts score alike. Rows are judged one by one and whole, so repeated rows
+        agree and an empty table stays empty.
+        """
         return with_statistics(docs).withColumn("score", self.score())
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with a double column for each of ``STATISTICS``, all zero for a text without words."""
+    """``docs`` with a double column for each of ``STATISTICS``; a wordless text has zeros."""
     fields = ", ".join(f"{name} double" for name in STATISTICS)
     return with_fields(docs, tx.text_function(_statistics, fields)("text"), STATISTICS)
 
@@ -114,7 +120,7 @@ def fit_rule_ensemble(
     depth: int = 3,
     penalty: float = 0.001,
 ) -> RuleEnsemble:
-    """Fit on at most ``sample_size`` rows of ``examples``: statistics, ``doc_id`` and a 0/1 ``label``.
+    """Fit on at most ``sample_size`` of ``examples``: statistics, ``doc_id`` and 0/1 ``label``.
 
     ``doc_id`` only draws the sample. Without examples of both labels there are no rules, and every
     text gets the smoothed share of label 1.
@@ -138,7 +144,7 @@ def fit_rule_ensemble(
 
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, tol=1e-5, maxIter=2**31 - 1
-    ).fit(_with_features(table, [F.expr(str(rule)).cast("double") for rule in rules]))
+    ).fit(_with_features(table, [rule.indicator() for rule in rules]))
     weights = zip(rules, lasso.coefficients.toArray().tolist())
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 

@@ -47,17 +47,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw a third of them."""
     docs, fold = read_table(spark, folder, "documents"), _fold(3)
     predicted = fit_language_model(docs.where(fold != 1)).predict(docs)
-    return predicted.select("doc_id", _held_out(fold, 1), "lang_pred", "score", "margin", "rejected")
+    return predicted.select(
+        "doc_id", _held_out(fold, 1), "lang_pred", "score", "margin", "rejected"
+    )
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur anywhere else."""
+    removed = F.col("n_bytes") - F.octet_length("remaining")
     return remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias(
-            "n_removed"
-        ),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )

@@ -53,7 +53,8 @@ def check_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     ``n_repeat_words`` (those in three-word windows that occur twice), ``longest_repeat`` (in
     words), ``repeated_spans`` (the union of the maximal repeats, as half-open word offsets) and
     ``covered_fraction``. Occurrences may overlap. A null or empty text measures zero throughout
-    and is not kept. Rows are judged one by one, without a shuffle.
+    and is not kept. Rows are judged one by one and whole, without a shuffle, so repeated rows
+    agree and an empty table stays empty. Columns of these names are replaced.
     """
     measures = _measures(rules)
     verdicts = {"base_failed": _base_failed(measures, rules), "kept": _kept(measures, rules)}

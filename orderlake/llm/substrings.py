@@ -62,7 +62,8 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
     window which also starts anywhere else: in another row, or in the same one, overlaps included.
     Every occurrence goes, so a repeated row of a window's length is removed entirely. A window
     never crosses documents. ``remaining`` is the other bytes, which may end within a character.
-    Null texts are empty, and texts shorter than a window stay as they are.
+    Null texts are empty, and texts shorter than a window stay as they are. Ids may be null or
+    repeated, other columns are ignored, and an empty table gives an empty one.
     """
     rows = with_findings(docs.select("doc_id", "text"), repeated_spans(docs, doubling))
     data = F.coalesce("doc.text", F.lit("")).cast("binary")
@@ -377,9 +378,8 @@ def _ranked(
 
     schema = ", ".join(f"`{name}` long" for name in [*keys, "offset", "length", "rank"])
     ranks = distinct.repartition("group").sortWithinPartitions("group").mapInArrow(rank, schema)
-    return lookup(stretches.select("position", *keys), unbounded(ranks), keys).select(
-        (F.col("position") + F.col("offset")).alias("position"), F.col("length").alias("size"), "rank"
-    )
+    ranked = lookup(stretches.select("position", *keys), unbounded(ranks), keys)
+    return ranked.selectExpr("position + offset AS position", "length AS size", "rank")
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

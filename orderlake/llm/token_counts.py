@@ -28,6 +28,8 @@ def count_tokens(
 
     The tokenizer sees each distinct pre-token of the corpus once. Those counts are joined to each
     document's pre-token frequencies and summed. A null or empty text has no bytes and no tokens.
+    Repeated rows are all returned, ids may be null, other columns are ignored, and an empty table
+    gives an empty one.
 
     Args:
         frequent_limit: the bound on the pre-tokens that are broadcast instead of shuffled.

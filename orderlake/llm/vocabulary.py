@@ -54,7 +54,10 @@ def places(distinct: pa.Array, frequent: pa.Table) -> np.ndarray:
 
 
 def frequent_sums(
-    words: tx.Words, numbered: tuple[np.ndarray, pa.Array], frequent: pa.Table, values: Sequence[str]
+    words: tx.Words,
+    numbered: tuple[np.ndarray, pa.Array],
+    frequent: pa.Table,
+    values: Sequence[str],
 ) -> dict:
     """For each text, the sums of ``values`` over its frequent words, and its ``rare`` words."""
     numbers, distinct = numbered

@@ -1,4 +1,4 @@
-"""Web archives: reading WARC records, and restoring the pages that "not modified" revisits stand for.
+"""Web archives: reading WARC records, and restoring the pages behind "not modified" revisits.
 
 A crawler that is answered 304 stores a revisit record without a body. The page is then the latest
 earlier full response for the same URL, provided the validators agree, with its headers brought up
@@ -43,7 +43,7 @@ _BATCH_BYTES = 8 << 20
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped WARC files under ``path``, as bytes, with its ``file``.
+    """Each binary ``record`` of the plain or gzipped WARC files at ``path``, with its ``file``.
 
     A file is one task's work and must be under 2 GB, as is usual. Bytes between records are
     skipped, and a record that the file cuts short is returned as far as it goes.
@@ -153,6 +153,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The other columns are ``record_id``, ``url``, ``captured_at``, ``original_id`` and
     ``original_at``. A repeated revisit gives a repeated row; a repeated response counts once.
+    Bodies of any length are kept whole, other columns are ignored, and no records give no rows.
     """
     kind, status = F.col("record_type"), F.col("status")
     is_full = (kind == "response") & (status == 200) & F.col("complete")
@@ -220,8 +221,8 @@ def _latest_before(captures: DataFrame) -> DataFrame:
     )
 
     def last_before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("response").over(earlier)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return F.max("response").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     hours = instants.groupBy("url", "hour").agg(F.max("response").alias("response"))
     carried = hours.select("url", "hour", last_before("hour", "url").alias("carried"))
@@ -254,7 +255,7 @@ def _headers(head: Column) -> Column:
 
 
 def _resolution(stored: Column, fresh: Column) -> Column:
-    """A strong entity tag must match exactly; a weak one also matches the strong tag of its value."""
+    """A strong entity tag must match exactly; a weak one also matches its strong form."""
     old_tag, new_tag = _field(stored, "ETag"), _field(fresh, "ETag")
     old_date, new_date = _field(stored, "Last-Modified"), _field(fresh, "Last-Modified")
     same_tag = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
@@ -270,9 +271,8 @@ def _resolution(stored: Column, fresh: Column) -> Column:
 
 def _permitted(fresh: Column, head: Column) -> Column:
     hop_by_hop = F.split(F.lower(F.coalesce(_field(head, "Connection"), F.lit(""))), r"\s*,\s*")
-    return F.filter(
-        fresh, lambda one: ~one["name"].isin(*KEPT_FIELDS) & ~F.array_contains(hop_by_hop, one["name"])
-    )
+    barred = F.concat(F.lit(list(KEPT_FIELDS)), hop_by_hop)
+    return F.filter(fresh, lambda one: ~F.array_contains(barred, one["name"]))
 
 
 def _merged(stored: Column, updates: Column) -> Column:

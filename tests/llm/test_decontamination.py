@@ -33,7 +33,7 @@ def overlaps(spark, rows, items, search=PhraseSearch()):
 @pytest.mark.parametrize("block_bytes", [200, 4 << 20])
 def test_passages_match_a_scan_in_any_number_of_passes(spark, block_bytes):
     long = words(1, 30)
-    items = [(10, " ".join(long)), (9, " ".join(long[5:20])), (9, " ".join(long[5:20])), (11, "One")]
+    items = [(10, " ".join(long)), *[(9, " ".join(long[5:20]))] * 2, (11, "One")]
     items += [(None, prose(2, 12)), (12, None), (13, "?!"), (14, "la " * 12), (15, prose(3, 12))]
     texts = [
         "Before, " + "--".join(long[3:17]).replace("k", "K") + ". After",

@@ -1,4 +1,4 @@
-"""The recursions equal sums over all state paths, and the model beats word counts on unseen text."""
+"""The recursions equal sums over all state paths, and the model beats plain word counts."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def test_states_learn_topics_and_counts_match_with_odd_rows(spark, frequent_limi
     rng, topics = random.Random(1), [[f"{name}{n}" for n in range(8)] for name in ("up", "down")]
     training = [(n, " ".join(rng.choices(topics[n % 2], k=200))) for n in range(200)]
     training += [row for row in odd_rows() if row[0] != 9008]
-    pure, mixed = topics[0] * 4 + topics[1] * 4, [word for pair in zip(*topics) for word in pair] * 4
+    pure = topics[0] * 4 + topics[1] * 4
+    mixed = [word for pair in zip(*topics) for word in pair] * 4
     rows = [(1, " ".join(pure)), (2, " ".join(mixed)), *odd_rows()]
 
     settings = Training(states=2, prior=10, frequent_limit=frequent_limit)
@@ -95,7 +96,8 @@ def test_the_query_beats_word_counts_on_held_out_texts(spark, medium):
     assert_rows(result.select("doc_id", "n_tokens", "n_known", "base_score"), expected)
 
     scored = result.collect()
-    assert {row.train_tokens for row in scored} == {sum(r.n_tokens for r in scored if not r.held_out)}
+    learned = sum(row.n_tokens for row in scored if not row.held_out)
+    assert {row.train_tokens for row in scored} == {learned}
     held_out = [row for row in scored if row.held_out]
     assert len(held_out) == len(rows) - len(training)
     gain = sum(row.score - row.base_score for row in held_out) / sum(r.n_tokens for r in held_out)

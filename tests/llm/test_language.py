@@ -36,8 +36,8 @@ def test_a_language_in_two_scripts_is_found_by_its_several_centroids(spark, mode
     assert set(model.languages) == {"north", "south"}
     rows = [(n, prose(100 + n, 40, own)) for n, (_, own) in enumerate(SYLLABLES)]
     found = model.predict(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [(row.lang_pred, row.rejected) for row in found] == [(lang, False) for lang, _ in SYLLABLES]
-    assert all(row.score > 0.8 and row.margin > 0.5 for row in found)
+    assert [row.lang_pred for row in found] == [lang for lang, _ in SYLLABLES]
+    assert all(not row.rejected and row.score > 0.8 and row.margin > 0.5 for row in found)
 
 
 def test_an_unseen_language_is_rejected_but_still_gets_the_nearest(spark, model):
@@ -67,7 +67,8 @@ def test_the_query_is_accurate_on_held_out_texts(spark, medium):
     found = queries.languages(spark, medium).collect()
     assert len(found) == len(stored)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
-    right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and truth[row.doc_id]]
+    held_out = [row for row in found if row.held_out and truth[row.doc_id]]
+    right = [row.lang_pred == truth[row.doc_id] for row in held_out]
     assert sum(right) / len(right) > 0.95
 
 

@@ -66,7 +66,8 @@ def test_only_clear_labels_are_used(spark):
     given = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 0), (4, None)]
     labels = spark.createDataFrame(given, "doc_id long, quality int")
     rows = documents(spark, [(1, ""), (2, ""), (3, ""), (None, ""), (4, ""), (5, "")])
-    assert_rows(with_labels(rows, labels, "quality").select("doc_id", "label"), [(1, 1.0), (4, 0.0)])
+    labelled = with_labels(rows, labels, "quality")
+    assert_rows(labelled.select("doc_id", "label"), [(1, 1.0), (4, 0.0)])
 
 
 def test_without_both_labels_there_are_no_rules(spark):
@@ -82,5 +83,6 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large):
     found = queries.quality_scores(spark, large).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    right = [row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]
+    held_out = [row for row in found if row.held_out and row.doc_id in truth]
+    right = [row.predicted == truth[row.doc_id] for row in held_out]
     assert sum(right) / len(right) > 0.9

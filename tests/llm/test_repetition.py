@@ -11,7 +11,12 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from orderlake.llm import queries
-from orderlake.llm.repetition import check_repetition, common_prefixes, drop_repetitive, suffix_array
+from orderlake.llm.repetition import (
+    check_repetition,
+    common_prefixes,
+    drop_repetitive,
+    suffix_array,
+)
 from tests.comparing import assert_rows
 from tests.llm import brute
 from tests.llm.corpora import assert_own_columns, documents, odd_rows, prose, stored_rows
@@ -29,8 +34,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(symbols):
 
 
 def test_measures_match_counted_windows(spark):
-    rng = random.Random(3)
-    texts = ["".join(rng.choices(["a ", "é\n", "a\t", "<b "], k=rng.randint(0, 90))) for _ in range(60)]
+    rng, pieces = random.Random(3), ["a ", "é\n", "a\t", "<b "]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 90))) for _ in range(60)]
     rows = [*enumerate(texts), *odd_rows()]
     for row in check_repetition(documents(spark, rows)).collect():
         expected = brute.repetition(row.text)

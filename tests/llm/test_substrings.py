@@ -16,7 +16,8 @@ from tests.llm.corpora import assert_own_columns, documents, odd_rows, prose, st
 def assert_matches_every_window(spark, rows, doubling: Doubling) -> None:
     found = remove_repeats(documents(spark, rows), doubling).collect()
     actual = [(r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.remaining)) for r in found]
-    assert sorted(actual, key=repr) == sorted(brute.without_repeats(rows, doubling.length), key=repr)
+    expected = brute.without_repeats(rows, doubling.length)
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
 def test_passages_around_the_window_length_and_odd_rows(spark):
@@ -51,7 +52,8 @@ def test_stripping_cuts_whole_characters_and_drops_emptied_rows(spark):
     untouched = [(4, None), (5, ""), (None, prose(3, 60))]
     docs = documents(spark, rows + untouched)
     stripped = strip_repeats(docs)
-    assert_rows(stripped.select("doc_id", "text"), [(1, "one  two"), (2, "three  four"), *untouched])
+    cut = [(1, "one  two"), (2, "three  four")]
+    assert_rows(stripped.select("doc_id", "text"), cut + untouched)
     assert_own_columns(stripped, docs)
 
 

@@ -57,10 +57,9 @@ def sharing_rows() -> list[tuple]:
     """Texts that share passages at any offset: prose, awkward characters, and one endless word."""
     rng = random.Random(6)
     passages = [prose(1, 150), "".join(rng.choices(PIECES, k=600)), prose(2, 80).replace(" ", "")]
-    texts = [
-        "".join(one[rng.randrange(200) : -rng.randrange(1, 200)] for one in rng.choices(passages, k=2))
-        for _ in range(30)
-    ]
+    drawn = rng.choices(passages, k=60)
+    parts = [one[rng.randrange(200) : -rng.randrange(1, 200)] for one in drawn]
+    texts = [first + second for first, second in zip(parts[::2], parts[1::2])]
     return [*enumerate(texts), *odd_rows()]
 
 
@@ -107,7 +106,7 @@ def test_the_queries_match_the_library(spark, small):
     trips = [(doc_id, text, *round_trip(WORDS, text)) for doc_id, text in stored_rows(small)]
     assert_rows(
         queries.token_round_trips(spark, small),
-        [(n, size, brute.sha256(ids), brute.sha256(back.encode())) for n, _, size, ids, back in trips],
+        [(n, k, brute.sha256(ids), brute.sha256(back.encode())) for n, _, k, ids, back in trips],
     )
     assert_rows(
         queries.token_counts(spark, small),

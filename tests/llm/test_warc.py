@@ -13,6 +13,7 @@ from orderlake.llm.warc import canonical_url, parse_records, read_warc, resolve_
 from tests.comparing import assert_rows
 
 START = datetime(2024, 3, 1)
+URL = "http://a.org"
 
 
 def record(name, url, minute, status=200, headers=(), body=b"", warc_headers=()) -> bytes:
@@ -63,16 +64,19 @@ def test_validators_decide_the_resolution(spark):
     for n, (stored, fresh, _) in enumerate(cases):
         records.append(record("full", f"http://www.site{n}.org/", 0, 200, stored, b"page"))
         records.append(record(n, f"<https://site{n}.org#x>", 5, 304, fresh))
-    expected = [(str(n), kind, "page" if kind == "resolved" else None) for n, (*_, kind) in enumerate(cases)]
-    found = resolved(spark, records).select("record_id", "resolution", F.col("payload").cast("string"))
-    assert_rows(found, expected)
+    bodies = {"resolved": "page"}
+    assert_rows(
+        resolved(spark, records).selectExpr("record_id", "resolution", "string(payload)"),
+        [(str(n), kind, bodies.get(kind)) for n, (*_, kind) in enumerate(cases)],
+    )
 
 
 def test_only_permitted_headers_are_merged_and_the_body_is_whole(spark):
-    stored = ["Content-Length: 9", "Vary: a", "Vary: b", "Server: old", "X-Hop: old", "X-Long: a\r\n b"]
+    stored = ["Content-Length: 9", "Vary: a", "Vary: b", "Server: old", "X-Hop: old"]
+    stored.append("X-Long: a\r\n b")
     fresh = ["Content-Length: 0", "VARY: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 5"]
     body = b"\xff\x00\r\n\r\n" + bytes(range(256)) * 4000
-    records = [record("a", "http://a.org", 0, 200, stored, body), record("b", "http://a.org", 1, 304, fresh)]
+    records = [record("a", URL, 0, 200, stored, body), record("b", URL, 1, 304, fresh)]
     (found,) = resolved(spark, records).collect()
     assert bytes(found.payload) == body
     assert [": ".join(field) for field in found.headers] == [
@@ -90,8 +94,8 @@ def test_the_original_is_the_latest_earlier_full_response(spark):
     captures += captures[:20]
 
     def original(url: str, minute: int) -> str | None:
-        earlier = [(at, n) for n, own, at, status in captures if (own, status) == (url, 200) and at < minute]
-        return max(earlier, default=(0, None))[1]
+        full = [(at, name) for name, own, at, status in captures if (own, status) == (url, 200)]
+        return max((one for one in full if one[0] < minute), default=(0, None))[1]
 
     found = resolved(spark, [record(*capture) for capture in captures])
     expected = [(name, original(url, at)) for name, url, at, status in captures if status == 304]
@@ -99,16 +103,15 @@ def test_the_original_is_the_latest_earlier_full_response(spark):
 
 
 def test_damaged_records_are_no_originals_and_stop_nothing(spark):
-    url = "http://a.org"
     records = [
         None,
         b"",
         b"\xff\xfe not a record",
-        record("cut", url, 1, body=b"x" * 50)[:-30],
-        record("truncated", url, 2, warc_headers=["WARC-Truncated: length"]),
-        record("undated", url, None),
-        record("after the damaged", url, 9, 304),
-        record("no date", url, None, 304),
+        record("cut", URL, 1, body=b"x" * 50)[:-30],
+        record("truncated", URL, 2, warc_headers=["WARC-Truncated: length"]),
+        record("undated", URL, None),
+        record("after the damaged", URL, 9, 304),
+        record("no date", URL, None, 304),
         record("no url", "", 9, 304),
     ]
     names = ("after the damaged", "no date", "no url")
@@ -120,7 +123,7 @@ def test_damaged_records_are_no_originals_and_stop_nothing(spark):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack):
     inner = record("inner", "http://b.org", 0)
-    records = [record("outer", "http://a.org", 0, body=inner), record("next", "http://a.org", 1, 304)]
+    records = [record("outer", URL, 0, body=inner), record("next", URL, 1, 304)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(map(pack, records)))
     (found,) = resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))).collect()
     assert (found.record_id, found.original_id, bytes(found.payload)) == ("next", "outer", inner)
