@@ -15,7 +15,7 @@ from orderlake.llm import texts as tx
 
 _MEMO_WORDS = 500_000
 _WORDS_AT_ONCE = 4096
-_PROBE = "It's  a\ttest,\n\n12 é ́x.\r\n  ΟΔΟΣ. Ünï 字 — end \n"
+_PROBE = "It's  a\ttest,\n\n12 e\u0301 \u0301x.\r\n\u00a0 ΟΔΟΣ. Ünï 字 — end \n"
 
 
 def pre_token_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

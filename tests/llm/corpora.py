@@ -14,7 +14,7 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their results or along the way.
 CLASHING = ("doc", "doc_key", "data", "spans", "component", "kept", "score", "n_words", "row")
-MIXED = "Ünï ÇODE 字字 😀 é İ ΟΔΟΣ \x00\x1f\x
+MIXED = "Ünï ÇODE 字字 😀 e\u0301 İ ΟΔΟΣ \x00\x1f\x7f\u00a0\u2028 it's <|endoftext|> 12,5 #*$"
 
 _SYLLABLES = "ba ke di mo lu sha ter in ol qué ñu ßo".split()
 
@@ -37,7 +37,7 @@ def odd_rows() -> list[Row]:
         (9003, " \t\n\x0b\x0c\r "),
         (9004, "one"),
         (9005, "ONE"),
-        (9006, MIXED),  it's <|endoftext|> 12,5 #*$"),
+        (9006, MIXED),
         (9007, "x" * 3000),
         (9008, prose(9008, 30_000)),
         (9009, prose(9009, 60)),
