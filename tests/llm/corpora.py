@@ -14,7 +14,8 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their results or along the way.
 CLASHING = ("doc", "doc_key", "data", "spans", "component", "kept", "score", "n_words", "row")
-MIXED = "Ünï ÇODE 字字 😀 e\u0301 İ ΟΔΟΣ \x00\x1f\x7f\u00a0\u2028 it's <|endoftext|> 12,5 #*$"
+MIXED = "Ünï ÇODE 字字 😀 e\u0301 İ ΟΔΟΣ \x00\x1f\x7f\u00a0\u2028 "
+MIXED += "it's <|endoftext|> 12,5 #*$"
 
 _SYLLABLES = "ba ke di mo lu sha ter in ol qué ñu ßo".split()
 

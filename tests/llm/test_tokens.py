@@ -24,8 +24,8 @@ from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
-    *("a", "Z", "7", ".", "'s", "'", "é", "\u0301", "Σ", "İ", "字", "😀", "\x00", "\x1c", "\x7f"),
-    *(" ", " ", "  ", "\n", "\t", "\r\n", "\x85", "\u00a0", "\u2003", "\u3000"),
+    *("a", "Z", "7", ".", "'s", "'", "é", "\u0301", "Σ", "İ", "字", "😀"),
+    *("\x00", "\x1c", "\x7f", " ", " ", "  ", "\n", "\t", "\r\n", "\x85", "\u00a0", "\u2003", "\u3000"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "oftext|>"),
 ]
 
