@@ -56,13 +56,11 @@ class MissingLineAlerts(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed, earlier = self.staged(batch), self.waiting.before(batch_id)
         late = F.coalesce(F.col("line_at") > self._deadline(), F.lit(True))
-        waiting = changed.dropna(subset=["order_id", "header_at"]).where(late)
-        for rows in earlier:
-            # Deadlines before the previous batch's clock were dealt with then.
-            still_open = self._deadline() >= rows.agg(F.max("clock")).scalar()
-            waiting = stack([waiting, lookup(rows, changed, "order_id", "anti")]).where(
-                F.coalesce(still_open, F.col("order_id").isNotNull())
-            )
+        newly = changed.dropna(subset=["order_id", "header_at"]).where(late)
+        # Deadlines before the previous batch's clock were alerted on then.
+        still_open = (rows.where(self._deadline() >= F.col("clock")) for rows in earlier)
+        carried = (lookup(rows, changed, "order_id", "anti") for rows in still_open)
+        waiting = stack([newly, *carried])
         # The clock has a row of its own, so that it is known even when no order waits.
         clock = stack([changed, *earlier]).agg(F.max("clock").alias("clock"))
         waiting = stack([waiting.withColumn("clock", clock.scalar()), clock])

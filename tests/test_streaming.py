@@ -133,6 +133,14 @@ def test_a_line_on_the_deadline_is_in_time_even_in_the_next_batch(spark, root):
     assert_rows(alerts.read(), [("missing", FIRST_DELIVERY.date())])
 
 
+def test_a_header_that_lands_after_its_deadline_is_still_alerted_on(spark, root):
+    alerts = MissingLineAlerts(spark, root)
+    feed = Feed(alerts, ORDERS, LINES)
+    feed.deliver(orders_detail=[line("other", on="2024-03-01")])
+    feed.deliver(orders_header=[header("held up")])
+    assert_rows(alerts.read(), [("held up", FIRST_DELIVERY.date())])
+
+
 def test_features_follow_the_anchor_and_forget_withdrawn_orders(spark, root):
     job = LiveFeatures(spark, root)
     feed = Feed(job, ORDERS, LINES)
