@@ -35,7 +35,8 @@ def product_centrality(
         giants = scratch.keep(basket_lengths(items).where(F.col("length") > tile))
         members, in_giants = scratch.keep_counted(lookup(items, giants, "order_id"))
         links = scratch.keep(_links(lookup(items, giants, "order_id", "anti"), tile))
-        nodes = _nodes(links, members if in_giants else None)
+        members = members if in_giants else None
+        nodes = _nodes(links, members)
         nodes, graph = measured(nodes, size=F.count("*"), strength=F.sum("strength"))
         nodes, graph = scratch.keep(nodes), graph.get
         scratch.release(items, giants)
@@ -46,7 +47,7 @@ def product_centrality(
         steps = 1 if in_giants else _STEPS_PER_PASS
         for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), steps):
             for _ in range(steps):
-                scores = _step(scores, links, members if in_giants else None, nodes, jump, damping)
+                scores = _step(scores, links, members, nodes, jump, damping)
             scores, seen = measured(scores, moved=F.sum(F.abs(F.col("score") - F.col("previous"))))
             previous, stored = stored, scratch.keep(scores)
             scratch.release(previous)
@@ -71,9 +72,8 @@ def _step(
     loops = nodes.withColumns({"source": F.col("product_id"), "weight": -F.col("giants")})
     flows = [lookup(stack([links, loops]), senders, "source", "left")]
     if members is not None:
-        paying = members.withColumnRenamed("product_id", "source")
-        pools = lookup(paying, senders, "source", "left").groupBy("order_id")
-        pools = pools.agg(F.sum("sent").alias("sent"))
+        paying = lookup(members, senders.withColumnRenamed("source", "product_id"), "product_id")
+        pools = paying.groupBy("order_id").agg(F.sum("sent").alias("sent"))
         flows.append(lookup(members, pools, "order_id", "left").withColumn("weight", F.lit(1)))
     return (
         stack(flows)
