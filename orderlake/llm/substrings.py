@@ -226,7 +226,7 @@ def _suspect_segments(docs: DataFrame, doubling: Doubling, scratch: Scratch) ->
     size = F.least(F.col("end") - F.col("begin"), F.lit(doubling.segment_windows)) + length - 1
     texts = docs.select(document_key(), F.col("text").cast("binary").alias("data"))
     segments = (
-        lookup(texts, stretches, "doc_key")
+        lookup(texts, unbounded(stretches), "doc_key")
         .select("doc_key", "data", F.inline("spans"))
         .withColumn("begin", F.explode(begins))
         .select("doc_key", "begin", F.substring("data", F.col("begin") + 1, size).alias("content"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, unbounded
 
 _DRAWS = 1 << 40
 
@@ -28,10 +28,11 @@ def with_fields(docs: DataFrame, record: Column, names: Iterable[str]) -> DataFr
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as a struct ``doc``, beside the columns that ``findings`` has for it.
 
-    ``findings`` has at most one row per ``doc_key``. No column of ``docs`` can clash with it.
+    ``findings`` has at most one row per ``doc_key``. No column of ``docs`` can clash with it. It
+    grows with the corpus, so it is never broadcast, and the plan is the same at every size.
     """
     packed = docs.select(document_key(), F.struct("*").alias("doc"))
-    return lookup(packed, findings, "doc_key", "left")
+    return lookup(packed, unbounded(findings), "doc_key", "left")
 
 
 def united(spans: Column) -> Column:
