@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup, unbounded
-from orderlake.workspace import Scratch
+from orderlake.workspace import materialize
 
 # Header fields that a 304 never updates: those that describe the stored body or one connection.
 KEPT_FIELDS = (
@@ -160,47 +160,44 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = (kind == "revisit") & (
         (status == 304) | F.col("profile").endswith("server-not-modified")
     )
-    with Scratch(records.sparkSession) as scratch:
-        captures = scratch.keep(
-            records.select(
-                F.monotonically_increasing_id().alias("row"),
-                F.when(is_full, True).when(is_revisit, False).alias("full"),
-                "record_id",
-                canonical_url(F.col("target_uri")).alias("url"),
-                "captured_at",
-                "http_head",
-                F.when(is_full, F.col("payload")).alias("payload"),
-            ).where(F.col("full").isNotNull())
-        )
-        revisits = captures.where(~F.col("full")).drop("row", "full", "payload")
-        originals = captures.where("full").select(
-            "row",
-            F.col("record_id").alias("original_id"),
-            F.col("captured_at").alias("original_at"),
-            F.col("http_head").alias("stored_head"),
-            "payload",
-        )
-        paired = lookup(revisits, _latest_before(captures), ["url", "captured_at"], "left")
-        paired = lookup(paired, unbounded(originals), "row", "left").withColumn(
-            "resolution", _resolution(F.col("stored_head"), F.col("http_head"))
-        )
-        resolved = F.col("resolution") == "resolved"
-        paired = paired.withColumns(
-            {"stored": _headers(F.col("stored_head")), "fresh": _headers(F.col("http_head"))}
-        )
-        paired = paired.withColumn("fresh", _permitted(F.col("fresh"), F.col("http_head")))
-        return scratch.result(
-            paired.select(
-                "record_id",
-                "url",
-                "captured_at",
-                "resolution",
-                "original_id",
-                "original_at",
-                F.when(resolved, _merged(F.col("stored"), F.col("fresh"))).alias("headers"),
-                F.when(resolved, F.col("payload")).alias("payload"),
-            )
-        )
+    captures = materialize(
+        records.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.when(is_full, True).when(is_revisit, False).alias("full"),
+            "record_id",
+            canonical_url(F.col("target_uri")).alias("url"),
+            "captured_at",
+            "http_head",
+            F.when(is_full, F.col("payload")).alias("payload"),
+        ).where(F.col("full").isNotNull())
+    )
+    revisits = captures.where(~F.col("full")).drop("row", "full", "payload")
+    originals = captures.where("full").select(
+        "row",
+        F.col("record_id").alias("original_id"),
+        F.col("captured_at").alias("original_at"),
+        F.col("http_head").alias("stored_head"),
+        "payload",
+    )
+    paired = lookup(revisits, _latest_before(captures), ["url", "captured_at"], "left")
+    paired = lookup(paired, unbounded(originals), "row", "left").withColumn(
+        "resolution", _resolution(F.col("stored_head"), F.col("http_head"))
+    )
+    resolved = F.col("resolution") == "resolved"
+    paired = paired.withColumns(
+        {"stored": _headers(F.col("stored_head")), "fresh": _headers(F.col("http_head"))}
+    )
+    paired = paired.withColumn("fresh", _permitted(F.col("fresh"), F.col("http_head")))
+    return paired.select(
+        "record_id",
+        "url",
+        "captured_at",
+        "resolution",
+        "original_id",
+        "original_at",
+        F.when(resolved, _merged(F.col("stored"), F.col("fresh"))).alias("headers"),
+        F.when(resolved, F.col("payload")).alias("payload"),
+    )
 
 
 def _latest_before(captures: DataFrame) -> DataFrame:
