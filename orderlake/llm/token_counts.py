@@ -18,7 +18,10 @@ from orderlake.llm.vocabulary import (
     row_number,
     word_counts,
 )
-from orderlake.workspace import Scratch
+from orderlake.workspace import Scratch, setting
+
+# Workers also hold the tokenizer, so texts reach them in smaller batches than usual.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def count_tokens(
@@ -39,7 +42,7 @@ def count_tokens(
     def pieces(words: pa.Array) -> dict:
         return {"count": tokenizer.count(words.to_numpy(zero_copy_only=False))}
 
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, setting(spark, _BATCH_BYTES, str(WORD_BLOCK_BYTES)):
         counted = tx.text_function(pieces, "count long")("word")["count"]
         vocabulary = scratch.keep(
             word_counts(docs, split_pre_tokens).withColumn("n_tokens", counted)
@@ -53,6 +56,6 @@ def count_tokens(
             return sums | {"n_bytes": tx.byte_lengths(texts)}
 
         fields = f"n_bytes long, n_tokens long, {RARE_FIELD}"
-        measured = tx.text_function(measure, fields, WORD_BLOCK_BYTES)("text").alias("measured")
+        measured = tx.text_function(measure, fields)("text").alias("measured")
         rows = docs.select("doc_id", measured).select(row_number(), "doc_id", "measured.*")
         return scratch.result(add_rare_sums(scratch.keep(rows), vocabulary, ["n_tokens"]))

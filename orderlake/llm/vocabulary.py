@@ -28,13 +28,9 @@ def word_counts(docs: DataFrame, split: Callable[[pa.Array], tx.Words]) -> DataF
     """Each distinct ``word`` that ``split`` finds in the texts, with its ``occurrences``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = tx.blocks([batch], limit=WORD_BLOCK_BYTES)
-            parts = [pc.value_counts(split(block["text"]).values) for block in blocks]
-            counts = pa.Table.from_struct_array(pa.concat_arrays(parts))
-            summed = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            columns = [summed["values"].cast(pa.binary()), summed["counts_sum"]]
-            yield from pa.table(columns, ["word", "occurrences"]).to_batches(1 << 16)
+        for block in tx.blocks(batches, limit=WORD_BLOCK_BYTES):
+            words, occurrences = pc.value_counts(split(block["text"]).values).flatten()
+            yield pa.record_batch([words.cast(pa.binary()), occurrences], ["word", "occurrences"])
 
     partial = docs.select("text").mapInArrow(count, "word binary, occurrences long")
     return partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
