@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
-from orderlake.llm.tokenizer import BpeTokenizer, pre_token_cuts
+from orderlake.llm.tokenizer import BpeTokenizer
 from orderlake.operators.joins import lookup, unbounded
 from orderlake.workspace import Scratch
 
@@ -30,17 +30,19 @@ _PACKED_BLOCK = 1 << 20
 def encode_documents(
     docs: DataFrame, tokenizer: BpeTokenizer, decode: bool = False, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``token_ids`` and ``reused_bytes``.
+    """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``token_ids`` and the work it took.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, exactly those that the tokenizer
     gives the whole text. A null or empty text has none. ``reused_bytes`` is the part of the text
-    whose ids came from shared chunks. Repeated rows are all returned, ids may be null, other
-    columns are ignored, and an empty table gives an empty one.
+    whose ids came from shared chunks, and ``repaired_bytes`` what was encoded again across their
+    joins. Repeated rows are all returned, ids may be null, other columns are ignored, and an empty
+    table gives an empty one.
 
     Args:
         decode: also return the ``decoded`` text, in the same pass.
         chunk_bytes: about the mean size of a chunk. It has no effect on the ids.
     """
+    local = tokenizer.per_worker(docs.sparkSession)
 
     def fingerprints(texts: pa.Array) -> dict:
         return {"chunks": [[key for key, _, _ in own] for own in _chunks(texts, chunk_bytes)]}
@@ -59,10 +61,12 @@ def encode_documents(
             yield pa.record_batch(columns, ["chunk", "content"])
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = local()
         for block in tx.blocks(batches, "packed", _PACKED_BLOCK):
             fields = block["known"].flatten().flatten()
             known = dict(zip(*(field.to_numpy(zero_copy_only=False) for field in fields)))
-            ids, reused = _encoded(_unpacked(block["packed"]), known, tokenizer, chunk_bytes)
+            texts = _unpacked(block["packed"])
+            ids, reused, repaired = _encoded(texts, known, tokenizer, chunk_bytes)
             data, bounds = tx.laid_out(pa.array(ids, pa.large_binary()))
             flat, bounds = data.view(tokenizer.id_type), bounds // tokenizer.id_type.itemsize
             columns = {
@@ -70,6 +74,7 @@ def encode_documents(
                 "n_tokens": np.diff(bounds),
                 "token_ids": tx.cut_at(flat.astype("<u4"), 4 * bounds).cast(pa.binary()),
                 "reused_bytes": reused,
+                "repaired_bytes": repaired,
             }
             if decode:
                 lists = pa.LargeListArray.from_arrays(bounds, flat)
@@ -90,7 +95,7 @@ def encode_documents(
         wanted = wanted.agg(F.collect_list("chunk").alias("wanted"))
         shared = lookup(packed, unbounded(wanted), "holder").select("packed", "wanted")
         shared = shared.mapInArrow(extract, "chunk binary, content binary").distinct()
-        encoded = tx.text_function(lambda texts: {"ids": tokenizer.encode(texts)}, "ids binary")
+        encoded = tx.text_function(lambda texts: {"ids": local().encode(texts)}, "ids binary")
         dictionary = scratch.keep(shared.select("chunk", encoded("content").ids.alias("ids")))
         known = scratch.result(
             lookup(uses.distinct(), unbounded(dictionary), "chunk")
@@ -98,7 +103,8 @@ def encode_documents(
             .agg(F.collect_list(F.struct("chunk", "ids")).alias("known"))
         )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens long, token_ids binary, reused_bytes long"
+    schema = f"doc_id {id_type}, n_tokens long, token_ids binary"
+    schema += ", reused_bytes long, repaired_bytes long"
     rows = lookup(packed, unbounded(known), "holder", "left").drop("holder")
     return rows.mapInArrow(assemble, schema + ", decoded string" * decode)
 
@@ -153,9 +159,10 @@ def _chunks(texts: pa.Array, mean: int) -> list[list[tuple[bytes, int, int]]]:
 
 def _encoded(
     texts: list[bytes], known: dict[bytes, bytes], tokenizer: BpeTokenizer, chunk_bytes: int
-) -> tuple[list[bytes], np.ndarray]:
-    """The ids of each text and the bytes reused for it, given the ids of the ``known`` chunks."""
-    plans, fresh, reused = [], [], np.zeros(len(texts), np.int64)
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each text's ids, reused bytes and repaired bytes, given the ids of the ``known`` chunks."""
+    plans, fresh = [], []
+    reused, repaired = np.zeros((2, len(texts)), np.int64)
     for row, (text, chunks) in enumerate(zip(texts, _chunks(pa.array(texts), chunk_bytes))):
         parts, done = [], 0
         shared = [chunk for chunk in chunks if chunk[0] in known]
@@ -169,36 +176,46 @@ def _encoded(
                 done = end
         plans.append(parts)
     own = iter(tokenizer.encode(pa.array(fresh, pa.binary())).to_numpy(zero_copy_only=False))
-    ids = [
-        _joined(text, [(end, next(own) if ids is None else ids) for end, ids in parts], tokenizer)
-        for text, parts in zip(texts, plans)
-    ]
-    return ids, reused
+    plans = [[(end, next(own) if ids is None else ids) for end, ids in parts] for parts in plans]
+
+    ids = [parts[0][1] if parts else b"" for parts in plans]
+    pieced = [row for row, parts in enumerate(plans) if len(parts) > 1]
+    data, bounds = tx.laid_out(pa.array([texts[row] for row in pieced], pa.binary()))
+    cuts = tokenizer.pre_tokenizer.cuts(data, bounds)
+    for row, (first, last) in zip(pieced, pairwise(np.searchsorted(cuts, bounds))):
+        borders = cuts[first : last + 1] - cuts[first]
+        ids[row], repaired[row] = _joined(texts[row], plans[row], borders, tokenizer)
+    return ids, reused, repaired
 
 
-def _joined(text: bytes, parts: list[tuple[int, bytes]], tokenizer: BpeTokenizer) -> bytes:
-    """The ids of ``text``, from the end offset and the ids of each of its consecutive parts.
+def _joined(
+    text: bytes, parts: list[tuple[int, bytes]], cuts: np.ndarray, tokenizer: BpeTokenizer
+) -> tuple[bytes, int]:
+    """The ids of ``text`` and the bytes encoded again, from the end and the ids of each part.
 
     A window of whole pre-tokens around each join is encoded again, and doubled until the result
-    agrees with both parts at its edges. The repair has then not reached beyond the window.
+    agrees with both parts at its edges. The repair has then not reached beyond the window. Joins
+    inside one pre-token share a window, so the work is linear however long a pre-token is.
     """
-    if len(parts) < 2:
-        return parts[0][1] if parts else b""
-    cuts = pre_token_cuts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    ids, width = bytearray(parts[0][1]), tokenizer.id_type.itemsize
+    done, ids = parts[0][0], bytearray(parts[0][1])
+    width, repaired = tokenizer.id_type.itemsize, 0
     for (join, _), (end, following) in pairwise(parts):
-        before, after = np.searchsorted(cuts, [join - 1, join + 1]).tolist()
+        before, after = np.searchsorted(cuts, [done - 1, join + 1]).tolist()
+        if cuts[after] > end:
+            continue
         words = 2
         while True:
             start = int(cuts[max(before - words, 0)])
             stop = int(cuts[min(after + words - 1, len(cuts) - 1)])
             stop = stop if stop < end - 1 else end
-            windows = [text[start:join], text[join:stop], text[start:stop]]
+            windows = [text[start:done], text[join:stop], text[start:stop]]
             tail, head, across = tokenizer.encode_whole(windows)
+            repaired += stop - start
             agrees_left = ids.endswith(tail) and across.startswith(tail[:width])
             agrees_right = following.startswith(head) and across.endswith(head[-width:])
             if (agrees_left or start == 0) and (agrees_right or stop == end):
                 break
             words *= 2
         ids[len(ids) - len(tail) :] = across + following[len(head) :]
-    return bytes(ids)
+        done = end
+    return bytes(ids), repaired

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
-from orderlake.llm.tokenizer import BpeTokenizer, split_pre_tokens
+from orderlake.llm.tokenizer import BpeTokenizer
 from orderlake.llm.vocabulary import (
     FREQUENT_LIMIT,
     RARE_FIELD,
@@ -29,18 +29,22 @@ def count_tokens(
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    The tokenizer sees each distinct pre-token of the corpus once. Those counts are joined to each
-    document's pre-token frequencies and summed. A null or empty text has no bytes and no tokens.
-    Repeated rows are all returned, ids may be null, other columns are ignored, and an empty table
-    gives an empty one.
+    The tokenizer's model sees each distinct pre-token of the corpus once, as its normaliser and
+    pre-tokenizer give it. Those counts are joined to each document's pre-token frequencies and
+    summed. A null or empty text has no bytes and no tokens. Repeated rows are all returned, ids
+    may be null, other columns are ignored, and an empty table gives an empty one.
 
     Args:
         frequent_limit: the bound on the pre-tokens that are broadcast instead of shuffled.
     """
     spark = docs.sparkSession
+    own = tokenizer.per_worker(spark)
 
     def pieces(words: pa.Array) -> dict:
-        return {"count": tokenizer.count(words.to_numpy(zero_copy_only=False))}
+        return {"count": own().count(words.to_numpy(zero_copy_only=False))}
+
+    def split_pre_tokens(texts: pa.Array) -> tx.Words:
+        return own().pre_tokens(texts)
 
     with Scratch(spark) as scratch, setting(spark, _BATCH_BYTES, str(WORD_BLOCK_BYTES)):
         counted = tx.text_function(pieces, "count long")("word")["count"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -12,36 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from orderlake.llm import texts as tx
+from orderlake.llm.pre_tokens import SPECIAL, PreTokenizer
 
-_MEMO_WORDS = 500_000
+_MEMO_BYTES = 48 << 20
+_MEMO_ENTRY_BYTES = 140
 _WORDS_AT_ONCE = 4096
 _PROBE = "It's  a\ttest,\n\n12 e\u0301 \u0301x.\r\n\u00a0 ΟΔΟΣ. Ünï 字 — end \n"
 
 
-def pre_token_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The offsets at which laid-out texts can be cut without changing their tokens.
-
-    Those are the ends of the texts, white space that follows a visible ASCII character, and a
-    space before a character that is surely no white space. The space goes with the next word.
-    """
-    cuts = np.zeros(len(data) + 1, bool)
-    space = data == tx.SPACE
-    cuts[1:-1] = (data[:-1] - np.uint8(0x21) < 0x5E) & (space | (data - np.uint8(9) < 5))[1:]
-    # Unicode white space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    visible = (data > tx.SPACE) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
-    visible[bounds[bounds < len(data)]] = False
-    cuts[:-2] |= space[:-1] & visible[1:]
-    cuts[bounds] = True
-    return np.flatnonzero(cuts)
-
-
-def split_pre_tokens(texts: pa.Array) -> tx.Words:
-    """``texts`` cut into words, with their punctuation, that no token crosses."""
-    data, bounds = tx.laid_out(texts)
-    cuts = pre_token_cuts(data, bounds)
-    return tx.Words(tx.cut_at(data, cuts), np.searchsorted(cuts, bounds))
-
-
 class BpeTokenizer:
     """A ``tokenizers`` JSON definition, without added special tokens, truncation or padding.
 
@@ -52,7 +30,7 @@ class BpeTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._memo: dict[bytes, bytes] = {}
+        self._ids, self._pre_tokens = _Memo(), _Memo()
         probe = pa.array([_PROBE])
         if self.encode(probe)[0].as_py() != self.encode_whole([_PROBE.encode()])[0]:
             raise ValueError("This tokenizer's tokens cross white space or depend on position.")
@@ -68,6 +46,17 @@ class BpeTokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(file.read())
 
+    def per_worker(self, spark: SparkSession) -> Callable[[], BpeTokenizer]:
+        """A function that gives a task its worker's copy, with the words that it remembers."""
+        shared, build = spark.sparkContext.broadcast({"definition": self._definition}), type(self)
+
+        def own_copy() -> BpeTokenizer:
+            if "tokenizer" not in shared.value:
+                shared.value["tokenizer"] = build(shared.value["definition"])
+            return shared.value["tokenizer"]
+
+        return own_copy
+
     @cached_property
     def library(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,6 +67,10 @@ class BpeTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def pre_tokenizer(self) -> PreTokenizer:
+        return PreTokenizer(self.library)
+
     @cached_property
     def id_type(self) -> np.dtype:
         return np.dtype("<u2" if len(self._tokens) <= 1 << 16 else "<u4")
@@ -87,9 +80,24 @@ class BpeTokenizer:
         ids = range(max(self.library.get_vocab().values()) + 1)
         return pa.array(map(self.library.id_to_token, ids), pa.large_string())
 
-    def count(self, words: Sequence[bytes]) -> list[int]:
-        """The number of tokens in each word."""
-        return list(map(len, self._encodings(words)))
+    def words(self, texts: pa.Array) -> tx.Words:
+        """``texts`` as they are written, cut at the borders of their pre-tokens."""
+        data, bounds = tx.laid_out(texts)
+        cuts = self.pre_tokenizer.cuts(data, bounds)
+        return tx.Words(tx.cut_at(data, cuts), np.searchsorted(cuts, bounds))
+
+    def pre_tokens(self, texts: pa.Array) -> tx.Words:
+        """The normalised pre-tokens of ``texts``, exactly those that the model is given."""
+        words = self.words(texts)
+        numbers, distinct = words.numbered()
+        found = self._pre_tokens.get(distinct, lambda new: map(self.pre_tokenizer.pre_tokens, new))
+        lists = pa.array(found, pa.large_list(pa.large_binary())).take(numbers)
+        return tx.Words(lists.flatten(), lists.offsets.to_numpy()[words.bounds])
+
+    def count(self, pre_tokens: Iterable[bytes]) -> list[int]:
+        """The number of tokens that the model makes of each of :meth:`pre_tokens`."""
+        pieces = self.library.model.tokenize
+        return [1 if one.startswith(SPECIAL) else len(pieces(one.decode())) for one in pre_tokens]
 
     def encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, straight from the library."""
@@ -97,14 +105,9 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, put together from those of its words, which are remembered."""
-        words = split_pre_tokens(texts)
+        words = self.words(texts)
         numbers, distinct = words.numbered()
-        distinct = distinct.to_numpy(zero_copy_only=False)
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        new = [word for word in distinct if word not in self._memo]
-        self._memo.update(zip(new, self.encode_whole(new)))
-        ids = pa.array([self._memo[word] for word in distinct], pa.large_binary())
+        ids = pa.array(self._ids.get(distinct, self.encode_whole), pa.large_binary())
         data, bounds = tx.laid_out(ids.take(numbers))
         return tx.cut_at(data, bounds[words.bounds])
 
@@ -120,3 +123,20 @@ class BpeTokenizer:
         for at in range(0, len(texts), _WORDS_AT_ONCE):
             strings = [text.decode() for text in texts[at : at + _WORDS_AT_ONCE]]
             yield from self.library.encode_batch_fast(strings, add_special_tokens=False)
+
+
+class _Memo:
+    """What has been worked out for each word. It starts afresh when it outgrows its memory."""
+
+    def __init__(self) -> None:
+        self._known: dict[bytes, object] = {}
+        self._bytes = 0
+
+    def get(self, distinct: pa.Array, work_out: Callable[[list[bytes]], Iterable]) -> list:
+        if self._bytes > _MEMO_BYTES:
+            self._known, self._bytes = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in words if word not in self._known]
+        self._known.update(zip(new, work_out(new)))
+        self._bytes += _MEMO_ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
+        return list(map(self._known.__getitem__, words))

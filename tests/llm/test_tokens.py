@@ -6,16 +6,19 @@ import os
 import random
 import struct
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from orderlake.llm import queries
 from orderlake.llm.bpe import decode_documents, encode_documents
+from orderlake.llm.pre_tokens import SPECIAL
 from orderlake.llm.token_counts import count_tokens
 from orderlake.llm.tokenizer import BpeTokenizer
 from tests.comparing import assert_rows
@@ -25,7 +28,9 @@ from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
     *("a", "Z", "7", ".", "'s", "'", "é", "\u0301", "Σ", "İ", "字", "😀"),
-    *("\x00", "\x1c", "\x7f", " ", " ", "  ", "\n", "\t", "\r\n", "\x85", "\u00a0", "\u2003", "\u3000"),
+    *("，", "٣", "²", "\u0958", "\u0338", "\u1100", "\u1161", "\u2019", "<", "ll", "_"),
+    *("\x00", "\x1c", "\x7f", " ", " ", "  ", "\n", "\t", "\r\n"),
+    *("\x85", "\u00a0", "\u2003", "\u3000"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "oftext|>"),
 ]
 
@@ -72,6 +77,53 @@ def test_words_encode_as_the_whole_text_does(name, texts):
     assert found == [struct.pack(f"<{len(ids)}H", *ids) for ids in expected]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@examples(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=16).map("".join))
+def test_pre_tokens_are_those_that_the_model_is_given(name, text):
+    found = tokenizer(name).pre_tokens(pa.array([text])).values.to_pylist()
+    whole = library(name).encode(text, add_special_tokens=False)
+    grouped = groupby(zip(whole.word_ids, whole.tokens), itemgetter(0))
+    expected = [[token for _, token in group] for _, group in grouped]
+    spelled = ["".join(tokens).removesuffix("</w>").encode() for tokens in expected]
+    assert [one.removeprefix(SPECIAL) for one in found] == spelled
+    assert tokenizer(name).count(found) == list(map(len, expected))
+
+
+def spaceless(characters: int, stops: str) -> str:
+    """Ideographs of three bytes each, with one of ``stops`` after about every twelfth."""
+    rng = random.Random(8)
+    alphabet = [chr(0x4E00 + step) for step in range(110 * max(1, len(stops)))] + [*stops] * 10
+    return "".join(rng.choices(alphabet, k=characters))
+
+
+@pytest.mark.parametrize(("stops", "share"), [("，。", 0.5), ("", 1.0)])
+def test_a_shared_megabyte_without_spaces_is_repaired_in_linear_work(spark, stops, share):
+    text = spaceless(350_000, stops)
+    _, ids, _ = round_trip(WORDS, text)
+    copies = documents(spark, [(1, text), (2, text)])
+    for row in encode_documents(copies, tokenizer(WORDS)).collect():
+        assert bytes(row.token_ids) == ids
+        assert row.reused_bytes == len(text.encode())
+        assert 0 < row.repaired_bytes <= share * len(text.encode())
+
+
+def test_a_text_without_spaces_is_counted_under_many_short_keys(spark):
+    text = spaceless(40_000, "，。")
+    keys = tokenizer(WORDS).pre_tokens(pa.array([text])).values.to_pylist()
+    assert keys == [one.encode() for one, _ in library(WORDS).pre_tokenizer.pre_tokenize_str(text)]
+    assert len(keys) > 5000
+    counted = count_tokens(documents(spark, [(1, text)]), tokenizer(WORDS))
+    assert counted.first().n_tokens == len(ids_of(WORDS, text))
+
+
+def test_an_added_token_that_swallows_spaces_is_refused():
+    changed = Tokenizer.from_str(library(BYTES).to_str())
+    changed.add_special_tokens([AddedToken("<mask>", lstrip=True)])
+    with pytest.raises(ValueError, match="<mask>"):
+        BpeTokenizer(changed.to_str())
+
+
 @pytest.mark.parametrize(("name", "chunk_bytes"), [(WORDS, 24), (WORDS, 512), (BYTES, 24)])
 def test_repaired_chunks_give_the_ids_of_the_whole_text(spark, name, chunk_bytes):
     rows = sharing_rows()
