@@ -1,12 +1,13 @@
-"""Ready-made corpus jobs over a folder with the tables ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made corpus jobs over the tables ``documents``, ``labels``, ``benchmark``, ``embeddings``.
 
-Each returns one row per document, with digests in place of long outputs. Models are trained on
-some folds, chosen by the CRC-32 of the id, and ``held_out`` marks the other one. A null id is in
-no fold: it is neither learned from nor held out.
+Each takes their folder and returns one row per document, piece or vector, with digests in place of
+long outputs. Models are trained on some folds, chosen by the CRC-32 of the id, and ``held_out``
+marks the other one. A null id is in no fold: it is neither learned from nor held out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,14 @@ from orderlake.llm.decontamination import contamination
 from orderlake.llm.hmm import train_hmm
 from orderlake.llm.language import fit_language_model
 from orderlake.llm.minhash import near_duplicate_classes
+from orderlake.llm.packing import Packing, cut_pieces, pack_pieces
 from orderlake.llm.quality import STATISTICS, fit_rule_ensemble, with_labels, with_statistics
 from orderlake.llm.repetition import check_repetition
 from orderlake.llm.substrings import remove_repeats
 from orderlake.llm.token_counts import count_tokens
 from orderlake.llm.tokenizer import BpeTokenizer
+from orderlake.llm.vector_codes import compress_vectors
+from orderlake.operators.joins import lookup
 from orderlake.workspace import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -135,6 +139,29 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16-byte code, with its error and the total error of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    compression = compress_vectors(vectors)
+    components = ",".join(map(str, compression.codebooks.ravel().tolist()))
+    totals = compression.codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(compression.codes, totals, "label", "left", null_matches=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document, or piece of a long one, in a training sequence."""
+    docs, packing = read_table(spark, folder, "documents"), Packing(CONTEXT_TOKENS)
+    pieces = cut_pieces(docs, default_tokenizer(spark), packing)
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(digested, packing)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ def with_fields(docs: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return docs.withColumns({name: record[name] for name in names})
 
 
+def unpacked(rows: DataFrame, record: str, added: Sequence[str]) -> DataFrame:
+    """The fields of the struct ``record`` as columns, with ``added`` in place of any namesakes."""
+    taken = {name.lower() for name in added}
+    own = [name for name in rows.schema[record].dataType.names if name.lower() not in taken]
+    return rows.select(*(F.col(record)[name].alias(name) for name in own), *added)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as a struct ``doc``, beside the columns that ``findings`` has for it.
 

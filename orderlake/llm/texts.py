@@ -151,7 +151,7 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
 
-def lists(owners: np.ndarray, length: int, **fields) -> pa.Array:
+def lists(owners: np.ndarray, length: int, /, **fields) -> pa.Array:
     """``length`` lists of records, from ``fields`` that are in the order of their ``owners``."""
     offsets = np.searchsorted(owners, np.arange(length + 1)).astype(np.int32)
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import combinations, groupby
 
+import numpy as np
+
 from tests.llm.corpora import Row
 
 
@@ -142,3 +144,38 @@ def unigram_scores(rows: Sequence[Row], training: Sequence[Row]) -> list[tuple]:
         )
         for doc_id, text in rows
     ]
+
+
+def periodic_runs(items: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Each maximal run's (start, length, period), from the whole match matrix."""
+    numbers = np.unique(list(items), return_inverse=True)[1]
+    periods = {}
+    for lag in range(1, len(items) // min_repeats + 1):
+        matches = numbers[lag:] == numbers[:-lag]
+        edges = np.flatnonzero(np.diff(matches, prepend=False, append=False))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end + lag - start >= max(min_words, min_repeats * lag):
+                periods.setdefault((start, end + lag - start), lag)
+    found = [(*stretch, lag) for stretch, lag in periods.items()]
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(items: Sequence[str], found: Sequence[tuple]) -> str:
+    dropped = {at for start, length, lag in found for at in range(start + lag, start + length)}
+    return " ".join(item for at, item in enumerate(items) if at not in dropped)
+
+
+def product_codes(vectors: Sequence[list], parts: int, entries: int, rounds: int) -> tuple:
+    """The codes, errors and codebooks of plain k-means from the first ``entries`` vectors."""
+    points = np.array([[math.floor(256 * x) for x in vector] for vector in vectors], object)
+    points = points.reshape(len(vectors), parts, -1).swapaxes(0, 1)
+    codebooks = points[:, :entries].copy()
+    for remaining in range(rounds, -1, -1):
+        squared = ((points[:, :, None] - codebooks[:, None]) ** 2).sum(axis=3)
+        nearest = squared.argmin(axis=2)
+        for part in range(parts) if remaining else ():
+            for entry in set(nearest[part]):
+                members = points[part, nearest[part] == entry]
+                codebooks[part, entry] = members.sum(axis=0) // len(members)
+    codes = [bytes(code.tolist()) for code in nearest.T]
+    return codes, squared.min(axis=2).sum(axis=0).tolist(), codebooks.tolist()
