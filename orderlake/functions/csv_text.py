@@ -6,10 +6,21 @@ The patterns use possessive quantifiers, so very long lines neither backtrack no
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.parsing import read_text
+
+# Commas between fields, doubled quotes inside quoted fields, and spaces that count as text.
+CSV_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -25,6 +36,16 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
+def has_text(line: Column) -> Column:
+    """Whether the line holds anything but spaces."""
+    return F.trim(line) != ""
+
+
+def occurrences(line: Column, character: str) -> Column:
+    """How often an ASCII ``character`` is in the line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether each field is free of quotes, or wholly quoted with inner quotes doubled."""
     return line.rlike(_WELL_QUOTED_LINE)
@@ -40,3 +61,33 @@ def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"')
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields, or null unless the line is well quoted. Most lines need no pattern."""
+    return F.when(~line.contains('"'), occurrences(line, ",") + 1).when(
+        is_well_quoted(line), F.size(split_fields(line))
+    )
+
+
+def field_values(line: Column) -> Column:
+    """The values of a well-quoted line, with null for empty ones."""
+    quoted = F.transform(split_fields(line), lambda field: read_text(unquote(field)))
+    return F.when(line.contains('"'), quoted).otherwise(F.transform(F.split(line, ","), read_text))
+
+
+def header_names(header: Column) -> Column:
+    """The names in a header, unquoted and in ASCII lower case."""
+    return F.transform(split_fields(header), lambda name: ascii_lower(unquote(name)))
+
+
+def control_totals(fields: Sequence[Column]) -> list[Column]:
+    """Aggregates that show lost or altered text: ``row_count``, ``null_fields``, ``char_count``."""
+    lengths = [F.length(field) for field in fields]
+    nulls = sum(length.isNull().cast("long") for length in lengths)
+    characters = sum(F.zeroifnull(length).cast("long") for length in lengths)
+    return [
+        F.count("*").alias("row_count"),
+        F.sum(nulls).alias("null_fields"),
+        F.sum(characters).alias("char_count"),
+    ]

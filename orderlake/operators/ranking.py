@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +16,17 @@ def running_totals(
     weights: Sequence[str],
     order_by: Sequence[Column | str],
     within: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``<weight>_through`` (up to and with this row) and ``<weight>_total`` for each weight.
 
     The rows are cut into sorted ranges. Each range is summed on its own and then offset by the
     sums of the group's other ranges. ``order_by`` must be unique ``within`` a group.
+
+    Args:
+        keep: stores the sorted ranges, which the result reads.
     """
-    ranges = materialize(
+    ranges = keep(
         rows.repartitionByRange(*within, *order_by).withColumns(
             {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_all"), *within)}
         )
@@ -56,14 +60,19 @@ def running_totals(
     )
 
 
-def value_ranks(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
+def value_ranks(
+    rows: DataFrame,
+    value: str,
+    within: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """One row per distinct ``value`` of each group, with the ascending positions that it fills.
 
     ``rows_below`` counts the group's smaller values, ``rows_through`` adds the equal ones and
     ``rows_total`` counts the group. Equal values are merged first, however many there are.
     """
     counted = rows.groupBy(*within, value).agg(F.count("*").alias("rows"))
-    return running_totals(counted, ["rows"], [value], within).select(
+    return running_totals(counted, ["rows"], [value], within, keep).select(
         *within,
         value,
         (F.col("rows_through") - F.col("rows")).alias("rows_below"),

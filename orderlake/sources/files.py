@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The columns of Spark's binaryFile source, which lists files without opening them.
+LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as an object of that file system."""
@@ -23,6 +26,16 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in found}
 
 
+def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move each file that matches a glob ``pattern`` into ``folder``, under its own name."""
+    file_system, location = hadoop_path(spark, pattern)
+    target = hadoop_path(spark, folder)[1]
+    for status in file_system.globStatus(location) or ():
+        source = status.getPath()
+        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
+            raise OSError(f"Could not move {source.toString()} into {folder}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a marker, in one small file."""
     file_system, location = hadoop_path(spark, path)

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, SOURCE_FILE, Entity
 from orderlake.functions.csv_text import (
+    CSV_DIALECT,
     ascii_lower,
+    has_text,
+    header_names,
     is_well_quoted,
     split_fields,
     unquote,
@@ -22,19 +25,24 @@ from orderlake.functions.csv_text import (
 )
 from orderlake.functions.parsing import read_text
 from orderlake.operators.joins import lookup
-from orderlake.sources.csv_files import CSV_DIALECT
 
 
 class HeaderMismatchError(ValueError):
     """Some files' headers do not name their entity's columns in order."""
 
 
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that were archived as ``landing_lines.parquet`` in a folder of extracts."""
+    schema = "file_name string, line_no bigint, line_text string"
+    return spark.read.schema(schema).parquet(f"{folder}/landing_lines.parquet")
+
+
 def read_by_position(lines: DataFrame, entity: Entity) -> DataFrame:
     """The entity's records as text with their ``source_file``, whatever the headers say.
 
     This is how a plain CSV read behaves: short records are padded with nulls and long ones cut.
     """
-    records = _records(lines.where(_belongs_to(entity)))
+    records = _records(lines.where(belongs_to(entity)))
     fields = F.from_csv("line_text", F.lit(entity.text_schema.toDDL()), CSV_DIALECT)
     return records.select(fields.alias("fields"), "file_name").select(
         "fields.*", F.col("file_name").alias(SOURCE_FILE)
@@ -47,10 +55,10 @@ def read_by_name(lines: DataFrame, entity: Entity) -> DataFrame:
     Names match in any ASCII case and order. An absent column is null, unknown columns are
     dropped, and so are repetitions of the header.
     """
-    names = F.transform(split_fields(F.col("header")), lambda name: ascii_lower(unquote(name)))
+    names = header_names(F.col("header"))
     positions = F.array(*(F.array_position(names, name).cast("int") for name in entity.columns))
     records = (
-        _records(lines.where(_belongs_to(entity)), positions=positions)
+        _records(lines.where(belongs_to(entity)), positions=positions)
         .where(~F.col("line_text").eqNullSafe(F.col("header")))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
@@ -71,8 +79,8 @@ def check_headers(lines: DataFrame) -> DataFrame:
     names = F.split(ascii_lower(F.translate("header", '"', "")), ",")
     files = _headers(lines).withColumns(
         {
-            "entity": _by_entity(lambda entity: F.lit(entity.name)),
-            "expected": _by_entity(lambda entity: F.lit(list(entity.columns))),
+            "entity": by_entity(lambda entity: F.lit(entity.name)),
+            "expected": by_entity(lambda entity: F.lit(list(entity.columns))),
             "names": F.coalesce(names, F.array()),
         }
     )
@@ -106,7 +114,7 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     """The lines of entity files that a lenient read would pad, cut or misread, with the reason."""
     header, line = F.col("header"), F.col("line_text")
     header_width = F.when(is_well_quoted(header), F.size(split_fields(header)))
-    records = _records(lines.where(_by_entity(lambda _: F.lit(True))), header_width=header_width)
+    records = _records(lines.where(by_entity(lambda _: F.lit(True))), header_width=header_width)
     width = F.size(split_fields(line))
     reason = (
         F.when(line == header, "repeated_header")
@@ -119,18 +127,19 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _belongs_to(entity: Entity) -> Column:
+def belongs_to(entity: Entity) -> Column:
+    """Whether ``file_name`` matches the entity's pattern."""
     name = F.col("file_name")
     return name.startswith(entity.name) & name.endswith(".csv")
 
 
-def _by_entity(value: Callable[[Entity], Column]) -> Column:
+def by_entity(value: Callable[[Entity], Column]) -> Column:
     """``value`` of the entity that the file belongs to, or null."""
-    return F.coalesce(*(F.when(_belongs_to(entity), value(entity)) for entity in ENTITIES))
+    return F.coalesce(*(F.when(belongs_to(entity), value(entity)) for entity in ENTITIES))
 
 
 def _has_text() -> Column:
-    return F.trim("line_text") != ""
+    return has_text(F.col("line_text"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

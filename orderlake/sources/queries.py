@@ -11,25 +11,20 @@ from orderlake.workspace import new_folder, store
 
 def csv_glob_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All order-header files as one table of text, each row with its source file."""
-    return landing.read_by_position(_landing_lines(spark, folder), ORDERS)
+    return landing.read_by_position(landing.read_archive(spark, folder), ORDERS)
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's header held against the columns that its entity should have."""
-    return landing.check_headers(_landing_lines(spark, folder))
+    return landing.check_headers(landing.read_archive(spark, folder))
 
 
 def csv_read_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Customer files whose columns have drifted, read by header name."""
-    return landing.read_by_name(_landing_lines(spark, folder), CUSTOMERS)
+    return landing.read_by_name(landing.read_archive(spark, folder), CUSTOMERS)
 
 
 def csv_malformed_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the faulty lines in a quarantine table at ``output``, and return it."""
-    faulty = landing.malformed_records(_landing_lines(spark, folder))
+    faulty = landing.malformed_records(landing.read_archive(spark, folder))
     return store(faulty, output or new_folder(spark, "malformed-records"))
-
-
-def _landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "file_name string, line_no bigint, line_text string"
-    return spark.read.schema(schema).parquet(f"{folder}/landing_lines.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from orderlake.sources.files import hadoop_path
 
@@ -82,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "step"))
 
 
-def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """``rows``, set up to give aggregate ``metrics`` as a by-product of their first action."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
@@ -95,6 +97,12 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty table with the ``columns`` of a DDL string."""
+    nulls = (F.lit(None).cast(one.dataType).alias(one.name) for one in DataType.fromDDL(columns))
+    return spark.range(0).select(*nulls)
+
+
 def distinct_values(column: DataFrame) -> list:
     """The values of a single column that is known to have few, such as partitions."""
     return [row[0] for row in column.distinct().collect()]
@@ -111,6 +119,8 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: dict[str, DataFrame | None] = {}
+        # Writes change a session setting, which two threads would restore in the wrong order.
+        self._writing = threading.Lock()
 
     def __enter__(self) -> Scratch:
         return self
@@ -140,7 +150,7 @@ class Scratch:
         self._remove([path for path, kept in self._tables.items() if id(kept) in released])
 
     def _store(self, rows: DataFrame, path: str) -> DataFrame:
-        with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        with self._writing, setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
             return store(rows, path)
 
     def _remove(self, paths: list[str]) -> None:
