@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.plans.medallion import refresh
+from orderlake.sources.framing import LINE_BY_LINE, Framing
 from orderlake.sources.lake import Lake
 
 
@@ -21,8 +22,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--channel", default=STANDARD.channel, help="the channel that the features describe")
     option("--months", type=int, default=STANDARD.months, help="length of the trailing window")
     option("--as-of", type=date.fromisoformat, help="its last day; by default the latest order's")
-    option("--strict", action="store_true", help="stop on unexpected headers or unreadable values")
+    option("--strict", action="store_true", help="stop on any bad header, line or value")
     option("--by-name", action="store_true", help="match columns by name; quarantine bad lines")
+    option("--line-by-line", action="store_true", help="let no quoted field span lines")
     option("--resume", action="store_true", help="keep layers already built from the same files")
     given = parser.parse_args(arguments)
 
@@ -33,6 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         FeatureSpec(given.channel, given.months, given.as_of),
         strict=given.strict,
         by_name=given.by_name,
+        framing=LINE_BY_LINE if given.line_by_line else Framing(),
         resume=given.resume,
         on_layer=lambda layer: print(f"{layer} is in place", flush=True),
     )

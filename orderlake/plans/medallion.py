@@ -5,30 +5,33 @@ Each layer reads only what the one before it stored, and replaces its tables com
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE
+from orderlake.entities import ENTITIES, LOAD_TIME, ORDERS, SOURCE_FILE, Entity
 from orderlake.features.customers import customer_features
 from orderlake.features.spec import STANDARD, FeatureSpec
-from orderlake.operators.joins import lookup, stack
+from orderlake.functions.arithmetic import tally
+from orderlake.functions.csv_text import control_totals
+from orderlake.operators.joins import stack
 from orderlake.operators.modelling import calendar
 from orderlake.quality.values import require_readable
+from orderlake.sources.admission import load_by_name
 from orderlake.sources.csv_files import (
     listing_digest,
-    read_csv,
-    read_lines,
+    load_by_position,
     read_openings,
     with_load_time,
 )
-from orderlake.sources.lake import LAYER_OF, Lake
-from orderlake.sources.landing import malformed_records, read_by_name, require_matching_headers
+from orderlake.sources.framing import Framing, require_sound
+from orderlake.sources.lake import LAYER_OF, QUARANTINE, REFUSED, Lake
+from orderlake.sources.landing import require_matching_headers
 from orderlake.sources.silver import Deliveries
-from orderlake.workspace import run_together
+from orderlake.workspace import Scratch, run_together
 
 
 def refresh(
@@ -38,21 +41,23 @@ def refresh(
     *,
     strict: bool = False,
     by_name: bool = False,
+    framing: Framing = Framing(),
     resume: bool = False,
     on_layer: Callable[[str], None] = lambda layer: None,
 ) -> DataFrame:
     """Rebuild all nine tables from the CSV files in ``raw``, and return the stored features.
 
     Args:
-        strict: refuse unexpected headers and unreadable values, instead of reading them as null.
+        strict: stop at an unexpected header, a damaged line or an unreadable value.
         by_name: load files whose layout cannot be trusted; see :func:`load_bronze`.
+        framing: how many lines a record may span.
         resume: keep Bronze and Silver where a run has finished them from the very same files.
             This makes the restart of an interrupted refresh cheap. They are not checked again.
         on_layer: called with each layer's name once its tables are in place.
     """
-    origin = listing_digest(lake.spark, raw) if resume else None
+    origin = lake.less_erasures(listing_digest(lake.spark, raw)) if resume else None
     steps = {
-        "bronze": partial(load_bronze, raw, lake, strict=strict, by_name=by_name),
+        "bronze": partial(load_bronze, raw, lake, strict=strict, by_name=by_name, framing=framing),
         "silver": partial(build_silver, lake, strict=strict),
     }
     for layer, build in steps.items():
@@ -70,44 +75,49 @@ def load_bronze(
     *,
     strict: bool = False,
     by_name: bool = False,
+    framing: Framing = Framing(),
     load_time: datetime | None = None,
 ) -> None:
     """Store every record of the four entities unaltered, as text, with its lineage.
 
-    Nothing is replaced if an entity has no file or, when ``strict``, a header is unexpected.
+    A quoted line break stays in its record. A damaged line is one record, padded or cut to the
+    header, and is also listed in ``lake.quarantine()``. Erased customers and orders are left out.
+    Nothing is replaced if an entity has no file or, when ``strict``, a header is unexpected or a
+    line damaged.
 
     Args:
-        by_name: take each column from under its name in the file's own header, and set lines
-            with bad quotes or the wrong number of fields aside in ``lake.quarantine()``. Every
-            line is then a record, and undeclared columns are dropped.
+        by_name: admit each file by its own header. Columns are taken from under their names, and
+            undeclared ones are dropped. Malformed lines go to the quarantine alone, and a file
+            without its key columns to ``lake.refused_files()``.
     """
     spark = lake.spark
-    opening = [partial(read_csv, spark, raw, entity) for entity in ENTITIES]
-    *records, origin = run_together(spark, [*opening, partial(listing_digest, spark, raw)])
-    if strict:
-        require_matching_headers(read_openings(spark, raw))
-    with lake.rebuilding("bronze", origin):
-        if by_name:
-            records = _sound_records(read_lines(spark, raw), lake)
-        loaded = {e.name: with_load_time(rows, load_time) for e, rows in zip(ENTITIES, records)}
-        run_together(spark, [partial(lake.replace, *table) for table in loaded.items()])
-
-
-def _sound_records(lines: DataFrame, lake: Lake) -> list[DataFrame]:
-    """Each entity's records by name, after the malformed ones have been put in quarantine."""
-    place = ["file_name", "line_no"]
-    sound = lookup(lines, lake.set_aside(malformed_records(lines)).select(*place), place, "anti")
-    return [
-        read_by_name(sound, entity).select(*entity.columns, F.col("file_name").alias(SOURCE_FILE))
-        for entity in ENTITIES
-    ]
+    with Scratch(spark) as scratch:
+        read = partial(load_by_name if by_name else load_by_position, framing=framing)
+        jobs = [partial(read, spark, raw, scratch), partial(listing_digest, spark, raw)]
+        load, origin = run_together(spark, jobs)
+        if strict:
+            require_matching_headers(read_openings(spark, raw))
+            require_sound(load.malformed)
+        stamped = {entity: with_load_time(rows, load_time) for entity, rows in load.records.items()}
+        tables = _without_erased(stamped, lake)
+        tables[QUARANTINE] = lake.suppression.leave_out_lines(load.malformed)
+        tables[REFUSED] = load.refused
+        with lake.rebuilding("bronze", lake.less_erasures(origin)):
+            lake.replace_bronze(tables)
 
 
 def restore_bronze(archive: Deliveries, lake: Lake) -> None:
     """Store archived deliveries as Bronze, for when their CSV files are no longer there."""
-    loaded = {e.name: archive.records(e).withColumn(LOAD_TIME, F.now()) for e in ENTITIES}
-    with lake.rebuilding("bronze"):
-        run_together(lake.spark, [partial(lake.replace, *table) for table in loaded.items()])
+    stamped = {one: archive.records(one).withColumn(LOAD_TIME, F.now()) for one in ENTITIES}
+    tables = _without_erased(stamped, lake)
+    with lake.rebuilding("bronze", lake.less_erasures()):
+        lake.replace_bronze(tables)
+
+
+def _without_erased(records: Mapping[Entity, DataFrame], lake: Lake) -> dict[str, DataFrame]:
+    """New orders of an erased customer are put on the list too, so that their lines stay out."""
+    lake.suppression.add(records[ORDERS])
+    return {one.name: lake.suppression.leave_out(rows, one) for one, rows in records.items()}
 
 
 def build_silver(lake: Lake, *, strict: bool = False) -> DataFrame:
@@ -149,19 +159,25 @@ def bronze_manifest(lake: Lake) -> DataFrame:
     manifests = []
     for entity in ENTITIES:
         stored = lake.read(entity.name)
-        lengths = [F.length(field) for field in stored.drop(LOAD_TIME, SOURCE_FILE)]
-        nulls = sum(length.isNull().cast("long") for length in lengths)
-        characters = sum(F.zeroifnull(length).cast("long") for length in lengths)
-        manifests.append(
-            stored.groupBy(F.lit(entity.name).alias("entity"), SOURCE_FILE).agg(
-                F.count("*").alias("row_count"),
-                F.sum(nulls).alias("null_fields"),
-                F.sum(characters).alias("char_count"),
-            )
-        )
+        totals = control_totals(list(stored.drop(LOAD_TIME, SOURCE_FILE)))
+        per_file = stored.groupBy(F.lit(entity.name).alias("entity"), SOURCE_FILE)
+        manifests.append(per_file.agg(*totals))
     return stack(manifests)
 
 
+def load_account(lake: Lake) -> DataFrame:
+    """For each ``file_name``, how many records were ``loaded``, ``quarantined`` and ``refused``.
+
+    After a load by name, the three add up to the file's records, less any that have been erased.
+    """
+    one, name = F.lit(1), F.col(SOURCE_FILE).alias("file_name")
+    outcomes = [lake.read(entity.name).select(name, one.alias("loaded")) for entity in ENTITIES]
+    outcomes.append(lake.quarantine().select("file_name", one.alias("quarantined")))
+    outcomes.append(lake.refused_files().selectExpr("file_name", "record_count AS refused"))
+    counts = (tally(outcome).alias(outcome) for outcome in ("loaded", "quarantined", "refused"))
+    return stack(outcomes).groupBy("file_name").agg(*counts)
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """The number of rows in each of the nine stored tables."""
     tables = run_together(lake.spark, [partial(lake.read, table) for table in LAYER_OF])

@@ -2,76 +2,119 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, LOAD_TIME, SOURCE_FILE, Entity
-from orderlake.operators.joins import lookup
-from orderlake.workspace import distinct_values, materialize
-
-# Commas between fields, doubled quotes inside quoted fields, and spaces that count as text.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from orderlake.functions.csv_text import CSV_DIALECT, field_count, field_values, has_text
+from orderlake.sources.framing import Framing, damaged_lines, frame_records
+from orderlake.sources.landing import HeaderMismatchError, belongs_to
+from orderlake.sources.text_files import TextFiles, file_name, file_pattern, scan_text
+from orderlake.workspace import Scratch, distinct_values, no_rows, run_together
 
 _NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
-_ANY_ENTITY_FILE = "{" + ",".join(entity.file_pattern for entity in ENTITIES) + "}"
+_MALFORMED = "file_name string, line_no long, reason string, line_text string"
+_REFUSED = (
+    "file_name string, entity string, reason string, missing_columns string, record_count long"
+)
 
 
-def csv_options(entity: Entity) -> dict[str, str]:
-    """Reader options that select the entity's files and check each file's header.
+@dataclass(frozen=True)
+class Load:
+    """What has been read from a landing folder.
 
-    Spark fills columns by position, so an unchecked header in another order would swap values.
+    Attributes:
+        records: each entity's rows as text, with their ``source_file``.
+        malformed: the lines that are not sound, with ``file_name``, ``line_no`` and ``reason``.
+        refused: the files that were left out whole, with the ``reason`` and their ``record_count``.
     """
-    return {
-        **CSV_DIALECT,
-        "header": "true",
-        "enforceSchema": "false",
-        "pathGlobFilter": entity.file_pattern,
-    }
+
+    records: Mapping[Entity, DataFrame]
+    malformed: DataFrame
+    refused: DataFrame
 
 
 def read_csv(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """All of the entity's files in ``folder`` as text, named by their header, with ``source_file``.
 
-    ``folder`` may be a glob of several folders. Reading fails if two headers disagree. Files are
-    read in splits, but for those in which a line leaves a quote open: a record may go on in the
-    next line there, so each of them is read from its start by one task.
+    ``folder`` may be a glob of several folders. See :func:`load_by_position` for bad lines.
+    """
+    with Scratch(spark) as scratch:
+        load = load_by_position(spark, folder, scratch, [entity], keep=scratch.result)
+        return load.records[entity]
+
+
+def load_by_position(
+    spark: SparkSession,
+    folder: str | list[str],
+    scratch: Scratch,
+    entities: Sequence[Entity] = ENTITIES,
+    framing: Framing = Framing(),
+    *,
+    declared: bool = False,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> Load:
+    """Every record of the ``entities``, whose files must agree on their header.
+
+    A quoted line break stays inside its record. A damaged line is one record, padded or cut as a
+    plain reader would, and is also listed as malformed. A first scan finds the files in which some
+    line is no sound record by itself. Only those are framed; Spark's own reader takes the others.
+
+    Args:
+        declared: expect the entity's own columns, instead of those that the files name.
+        keep: stores the framed records, by default for as long as ``scratch`` lasts.
+
+    Raises:
+        FileNotFoundError: if no file matches an entity's pattern.
+        HeaderMismatchError: if a framed file has another header. For the others, reading fails.
+    """
+    opening = [partial(open_csv, spark, folder, entity, declared) for entity in entities]
+    *opened, irregular = run_together(
+        spark, [*opening, lambda: _irregular_files(scan_text(spark, folder, entities))]
+    )
+    regular = ~F.col("_metadata.file_path").isin(irregular)
+    records = {
+        entity: rows.where(regular).withColumn(SOURCE_FILE, file_name())
+        for entity, rows in zip(entities, opened)
+    }
+    if not irregular:
+        return Load(records, no_rows(spark, _MALFORMED), no_rows(spark, _REFUSED))
+
+    text = scan_text(spark, folder, entities).where(F.col("file").isin(irregular))
+    text = TextFiles.number(text, scratch)
+    _require_headers(text.files, {entity: rows.columns for entity, rows in zip(entities, opened)})
+    framed = (keep or scratch.keep)(frame_records(text.body, scratch, framing))
+    for entity, rows in zip(entities, opened):
+        own = _in_columns(framed.where(belongs_to(entity)), len(rows.columns))
+        records[entity] = records[entity].union(own)
+    return Load(records, damaged_lines(framed), no_rows(spark, _REFUSED))
+
+
+def open_csv(
+    spark: SparkSession, folder: str | list[str], entity: Entity, declared: bool = False
+) -> DataFrame:
+    """The entity's files as Spark reads them, line by line, with a check of each header.
+
+    Spark fills columns by position, so an unchecked header in another order would swap values.
 
     Raises:
         FileNotFoundError: if no file matches the entity's pattern.
     """
-    reader = spark.read.options(**csv_options(entity))
+    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False)
     try:
-        in_splits = reader.csv(folder)
+        schema = entity.text_schema if declared else None
+        return reader.csv(folder, schema, pathGlobFilter=entity.file_pattern)
     except AnalysisException as error:
         if error.getCondition() in _NO_FILES:
             raise FileNotFoundError(f"No file in {folder} matches {entity.file_pattern}") from error
         raise
 
-    line, path = F.col("value"), F.col("_metadata.file_path")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(folder, pathGlobFilter=entity.file_pattern)
-    # These are some of the paths that Spark has just listed on the driver anyway.
-    unsplittable = distinct_values(lines.where(quotes % 2 == 1).select(path))
-    if not unsplittable:
-        return with_source_file(in_splits)
-    whole = reader.schema(in_splits.schema).csv(folder, multiLine=True)
-    return with_source_file(in_splits.where(~path.isin(unsplittable))).union(
-        with_source_file(whole.where(path.isin(unsplittable)))
-    )
-
-
-def with_source_file(records: DataFrame) -> DataFrame:
-    """Add each row's file name to a scan of files."""
-    return records.withColumn(SOURCE_FILE, _file_name())
-
 
 def with_load_time(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Put the load time, one value for the whole load, before the ``source_file``."""
@@ -81,27 +124,10 @@ def with_load_time(records: DataFrame, load_time: datetime | None = None) -> Dat
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The entity files in ``folder`` unparsed, as ``file_name``, ``line_no`` and ``line_text``.
-
-    Large files are read in splits. Each split numbers its own lines and is offset by the
-    splits before it, so no file passes through a single task.
-    """
-    lines = materialize(
-        spark.read.text(folder, pathGlobFilter=_ANY_ENTITY_FILE).select(
-            _file_name().alias("file_name"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = lines.groupBy("file_name", "split").agg(
-        F.min("position").alias("first"), F.count("*").alias("lines")
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("split", (lines_before - F.col("lines") - F.col("first")).alias("shift"))
-    line_no = F.col("position") + F.col("shift") + 1
-    numbered = lookup(lines, shifts, "split", "left")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    """The entity files in ``folder`` unparsed, as ``file_name``, ``line_no`` and ``line_text``."""
+    with Scratch(spark) as scratch:
+        lines = TextFiles.number(scan_text(spark, folder), scratch).lines
+        return scratch.result(lines.select("file_name", "line_no", "line_text"))
 
 
 def read_openings(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +135,9 @@ def read_openings(spark: SparkSession, folder: str) -> DataFrame:
 
     Here ``line_no`` rises within a file without starting from 1.
     """
-    text = spark.read.text(folder, pathGlobFilter=_ANY_ENTITY_FILE)
+    text = spark.read.text(folder, pathGlobFilter=file_pattern())
     return text.where(F.col("_metadata.file_block_start") == 0).select(
-        _file_name().alias("file_name"),
+        file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line_text"),
     )
@@ -119,15 +145,42 @@ def read_openings(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_digest(spark: SparkSession, folder: str) -> str:
     """A digest of the path, size and age of each entity file in ``folder``; none is opened."""
-    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=_ANY_ENTITY_FILE)
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=file_pattern())
     files, digest = listing.agg(
         F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     ).first()
     return f"{files} files, {digest}"
 
 
-def _file_name() -> Column:
-    """Spark reports the name percent-encoded, with plus signs left as they are."""
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+def _irregular_files(text: DataFrame) -> list[str]:
+    """The files whose lines are not all well quoted, equally wide and free of carriage returns.
+
+    These are some of the paths that Spark has just listed on the driver anyway. A file without any
+    LF between its lines is left to Spark's reader, which also ends lines at a lone CR.
+    """
+    line = F.col("line_text")
+    width = F.coalesce(F.when(~line.contains("\r"), field_count(line)), F.lit(0)).alias("width")
+    widths = text.where(has_text(line)).select("file", width).groupBy("file")
+    uneven = (F.min("width") == 0) | (F.min("width") < F.max("width"))
+    files = widths.agg(((F.count("*") > 1) & uneven).alias("irregular"))
+    return distinct_values(files.where("irregular").select("file"))
+
+
+def _require_headers(files: DataFrame, expected: Mapping[Entity, list[str]]) -> None:
+    names = F.transform(field_values(F.col("header")), lambda name: F.lower(name))
+    wrong = F.lit(False)
+    for entity, columns in expected.items():
+        wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
+        wrong |= belongs_to(entity) & (names != wanted)
+    if first := files.where(wrong).agg(F.min("file_name")).first()[0]:
+        raise HeaderMismatchError(f"The CSV header does not conform to the others in {first}.")
+
+
+def _in_columns(records: DataFrame, width: int) -> DataFrame:
+    """Framed ``records`` as ``width`` columns and their file's name."""
+    names = [f"c{index}" for index in range(width)]
+    schema = F.lit(", ".join(f"{name} string" for name in names or ["none"]))
+    as_it_comes = F.when(F.col("fault").isNotNull(), F.from_csv("text", schema, CSV_DIALECT))
+    records = records.withColumn("lenient", as_it_comes)
+    values = (F.coalesce(F.get("fields", at), f"lenient.{name}") for at, name in enumerate(names))
+    return records.select(*values, "file_name")

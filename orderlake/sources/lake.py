@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.entities import ENTITIES
-from orderlake.sources.files import read_note, write_note
+from orderlake.sources.files import exists, hadoop_path, read_note, write_note
 from orderlake.sources.silver import Deliveries, StoredSilver
-from orderlake.workspace import replace_table
+from orderlake.sources.suppression import Suppression
+from orderlake.workspace import replace_table, run_together
 
 LAYERS = {
     "bronze": tuple(entity.name for entity in ENTITIES),
@@ -20,7 +23,10 @@ LAYERS = {
 }
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
-_QUARANTINE = "malformed_records"
+QUARANTINE = "malformed_records"
+REFUSED = "refused_files"
+
+_LESS = " less erasures: "
 _UNFINISHED = "unfinished"
 _UNKNOWN = "unknown"
 
@@ -34,7 +40,8 @@ class Lake:
     """Tables live at ``<root>/<layer>/<table>``.
 
     Beside its tables each layer keeps an ``_origin`` note that names the raw input they were
-    built from, or says that a run has begun to replace them and not finished.
+    built from and the erasures they honour, or says that a run has begun to replace them and not
+    finished.
     """
 
     spark: SparkSession
@@ -50,13 +57,25 @@ class Lake:
         """Make ``rows`` the whole content of ``table``, and return what was stored."""
         return replace_table(self.spark, f"{self.root}/{LAYER_OF[table]}", table, rows)
 
-    def set_aside(self, malformed: DataFrame) -> DataFrame:
-        """Make ``malformed`` the content of the quarantine, and return what was stored."""
-        return replace_table(self.spark, f"{self.root}/bronze", _QUARANTINE, malformed)
+    def replace_bronze(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables of Bronze side by side, be they entities or lists beside them."""
+        self._replace_all(f"{self.root}/bronze", tables)
+
+    def has_quarantine(self) -> bool:
+        return exists(self.spark, f"{self.root}/bronze/{QUARANTINE}")
 
     def quarantine(self) -> DataFrame:
-        """The lines that the last load by name left out, with their file, number and reason."""
-        return self.spark.read.parquet(f"{self.root}/bronze/{_QUARANTINE}")
+        """The malformed lines of the last CSV load, with their file, number and reason."""
+        return self.spark.read.parquet(f"{self.root}/bronze/{QUARANTINE}")
+
+    def refused_files(self) -> DataFrame:
+        """The files that the last CSV load left out whole, with the reason and their records."""
+        return self.spark.read.parquet(f"{self.root}/bronze/{REFUSED}")
+
+    @property
+    def suppression(self) -> Suppression:
+        """The erased customers and orders."""
+        return Suppression(self.spark, f"{self.root}/suppression")
 
     def bronze(self) -> Deliveries:
         return Deliveries(lambda entity: self.read(entity.name))
@@ -79,9 +98,15 @@ class Lake:
         return note
 
     def is_consistent(self) -> bool:
-        """Whether all nine tables are complete and come from the same raw input."""
+        """Whether all nine tables are complete, come from one raw input and hold nothing erased."""
+        source = self._note("bronze").partition(_LESS)[0]
         notes = {self._note(layer) for layer in LAYERS}
-        return len(notes) == 1 and notes.isdisjoint({_UNFINISHED, _UNKNOWN})
+        return source not in (_UNFINISHED, _UNKNOWN) and notes == {self.less_erasures(source)}
+
+    def less_erasures(self, origin: str = _UNKNOWN) -> str:
+        """The name of an input without everything that has been erased so far."""
+        additions = self.suppression.additions()
+        return origin.partition(_LESS)[0] + (f"{_LESS}{additions}" if additions else "")
 
     @contextmanager
     def rebuilding(self, layer: str, origin: str = _UNKNOWN) -> Iterator[None]:
@@ -90,10 +115,42 @@ class Lake:
         yield
         write_note(self.spark, self._note_path(layer), origin)
 
+    def rewrite_bronze(self, tables: Mapping[str, DataFrame], origin: str) -> None:
+        """Replace Bronze ``tables`` by rows that are computed from them.
+
+        The rows are staged first, so that :meth:`finish_rewrite` can go on after a kill. The staged
+        copy of a killed run stays until the next rewrite of those tables takes its place.
+        """
+        self._replace_all(self._staging, tables)
+        rewrite = json.dumps({"origin": origin, "tables": list(tables)})
+        write_note(self.spark, self._note_path("bronze"), f"{_UNFINISHED} {rewrite}")
+        self.finish_rewrite()
+        for table in tables:
+            file_system, staged = hadoop_path(self.spark, f"{self._staging}/{table}")
+            file_system.delete(staged, True)
+
+    def finish_rewrite(self) -> None:
+        """Put the staged tables in place, if :meth:`rewrite_bronze` has begun to."""
+        state, _, rest = (read_note(self.spark, self._note_path("bronze")) or "").partition(" ")
+        if state == _UNFINISHED and rest:
+            rewrite, read = json.loads(rest), self.spark.read.parquet
+            self.replace_bronze({one: read(f"{self._staging}/{one}") for one in rewrite["tables"]})
+            write_note(self.spark, self._note_path("bronze"), rewrite["origin"])
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.root}/bronze/_staged"
+
+    def _replace_all(self, folder: str, tables: Mapping[str, DataFrame]) -> None:
+        writes = [partial(replace_table, self.spark, folder, *table) for table in tables.items()]
+        run_together(self.spark, writes)
+
     def _note(self, layer: str) -> str:
         note = read_note(self.spark, self._note_path(layer))
+        if note is None:
+            return _UNKNOWN
         # A run that is killed while writing the note leaves it empty.
-        return _UNKNOWN if note is None else note or _UNFINISHED
+        return _UNFINISHED if not note or note.startswith(_UNFINISHED) else note
 
     def _note_path(self, layer: str) -> str:
         return f"{self.root}/{layer}/_origin"

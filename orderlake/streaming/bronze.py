@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.entities import Entity
-from orderlake.sources.csv_files import csv_options, with_load_time, with_source_file
+from orderlake.sources.csv_files import load_by_position, with_load_time
+from orderlake.sources.files import LISTING, move_files, read_note, write_note
+from orderlake.sources.framing import require_sound
+from orderlake.sources.suppression import Suppression
 from orderlake.streaming.base import EVERY_FILE, start_query
+from orderlake.workspace import Scratch, replace_table
+
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def start_bronze_ingest(
@@ -18,15 +26,39 @@ def start_bronze_ingest(
     checkpoint: str,
     *,
     every: str | None = None,
+    strict: bool = False,
+    suppression: Suppression | None = None,
 ) -> StreamingQuery:
     """Append each of the entity's CSV files in ``raw`` to the Parquet ``table`` exactly once.
 
-    The source remembers the files it has read and the sink those it has committed, both across
-    restarts. Files must appear in ``raw`` complete, for example by being renamed into place. Each
-    is read by one task, so that a quoted field may hold line breaks.
+    The stream only finds the new files, and remembers them across restarts. They are read as a
+    full load reads them: in splits, with quoted line breaks whole and a damaged line as one record.
+    Files must appear in ``raw`` complete, for example by being renamed into place.
+
+    A batch is written beside the table, noted, and then moved in file by file. After a failure it
+    is either written again or the rest of it is moved, so no record is lost or doubled.
+
+    Args:
+        strict: stop at a batch that has a damaged line, before any of it is appended.
+        suppression: a lake's list of erased ids, whose rows are left out.
     """
-    reader = spark.readStream.schema(entity.text_schema)
-    files = reader.options(**EVERY_FILE, **csv_options(entity)).csv(raw, multiLine=True)
-    records = with_load_time(with_source_file(files))
-    writer = records.writeStream.format("parquet").option("path", table)
-    return start_query(writer, checkpoint, every)
+
+    def append(listing: DataFrame, batch_id: int) -> None:
+        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in listing.collect()]
+        # The checkpoint's metadata holds the query's id, which a new checkpoint changes.
+        batch = f"{batch_id} of {read_note(spark, f'{checkpoint}/metadata')}"
+        if paths and read_note(spark, f"{table}/_staged_batch") != batch:
+            with Scratch(spark) as scratch:
+                load = load_by_position(spark, paths, scratch, [entity], declared=True)
+                if strict:
+                    require_sound(load.malformed)
+                records = load.records[entity]
+                if suppression is not None:
+                    records = suppression.leave_out(records, entity)
+                replace_table(spark, table, "_staged", with_load_time(records))
+            write_note(spark, f"{table}/_staged_batch", batch)
+        move_files(spark, f"{table}/_staged/*.parquet", table)
+
+    reader = spark.readStream.format("binaryFile").schema(LISTING).options(**EVERY_FILE)
+    listing = reader.load(raw, pathGlobFilter=entity.file_pattern).select("path")
+    return start_query(listing.writeStream.foreachBatch(append), checkpoint, every)
