@@ -14,6 +14,8 @@ from orderlake.sources.silver import Deliveries
 from orderlake.sources.versioned import KeyedTable
 from orderlake.workspace import Scratch
 
+TRACKED_OF_CUSTOMERS = ("canal", "sales_zone")
+
 
 class DimensionStore:
     """One row per key of ``entity`` at ``path``.
@@ -51,14 +53,21 @@ class DimensionStore:
 def attribute_history(deliveries: Deliveries, entity: Entity, tracked: Sequence[str]) -> DataFrame:
     """A version of each known key for every change of the ``tracked`` columns.
 
-    Each delivery day is represented by its latest copy, which bounds a key's rows by the
-    calendar. A version runs from ``valid_from`` up to, but not including, ``valid_to``.
+    A version runs from ``valid_from`` up to, but not including, ``valid_to``.
     """
+    return versions_of(daily_copies(deliveries, entity, tracked), entity, tracked)
+
+
+def daily_copies(deliveries: Deliveries, entity: Entity, tracked: Sequence[str]) -> DataFrame:
+    """Each known key's latest copy of each delivery day, so that the calendar bounds its rows."""
     copies = typed(deliveries.raw(entity), entity).select(
         *deciding_columns(entity, tracked), F.col(DELIVERED_AT).cast("date").alias("valid_from")
     )
-    daily = latest_copy(copies.dropna(subset=list(entity.key)), entity, per=["valid_from"])
+    return latest_copy(copies.dropna(subset=list(entity.key)), entity, per=["valid_from"])
+
 
+def versions_of(daily: DataFrame, entity: Entity, tracked: Sequence[str]) -> DataFrame:
+    """Those of :func:`daily_copies` that change a ``tracked`` column, with their validity."""
     by_day = Window.partitionBy(*entity.key).orderBy("valid_from")
     values = F.struct(*tracked)
     return (
@@ -77,7 +86,7 @@ def attribute_history(deliveries: Deliveries, entity: Entity, tracked: Sequence[
 
 def customer_history(deliveries: Deliveries) -> DataFrame:
     """Each customer's channel and zone through time."""
-    return attribute_history(deliveries, CUSTOMERS, ["canal", "sales_zone"])
+    return attribute_history(deliveries, CUSTOMERS, TRACKED_OF_CUSTOMERS)
 
 
 def price_history(deliveries: Deliveries) -> DataFrame:
