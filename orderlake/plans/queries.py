@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.entities import LOAD_TIME
+from orderlake.operators.modelling import FACT_KEY
 from orderlake.plans import medallion
 from orderlake.plans.dimensions import customer_history, price_history
+from orderlake.sources.grid import DATA_FILE, GridTable
 from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
 from orderlake.workspace import new_folder, store
@@ -30,6 +32,14 @@ def gold_layer(spark: SparkSession, folder: str, output: str | None = None) -> D
     return medallion.build_gold(lake)
 
 
+def fact_data_skipping(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the fact table for lookups by customer, product or day; returns each row's file."""
+    columns = ("customer_id", "product_id", "order_date")
+    table = GridTable(spark, output or new_folder(spark, "fact-grid"), columns)
+    table.overwrite(Deliveries.from_extracts(spark, folder).fact)
+    return table.read().select(*FACT_KEY, *columns, "line_net_amount", DATA_FILE)
+
+
 def dim_customer_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer's channel and zone, with the dates between which they were valid."""
     history = customer_history(Deliveries.from_extracts(spark, folder))
