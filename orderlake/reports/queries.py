@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.features.customers import customer_features
 from orderlake.plans.dimensions import price_history
-from orderlake.reports import activity, pricing, sales, segments
+from orderlake.reports import activity, bridge, pricing, returns, sales, segments
 from orderlake.sources.silver import Deliveries
 
 
@@ -25,6 +25,16 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sales.top_products(Deliveries.from_extracts(spark, folder))
 
 
+def sales_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in sales since last year, by volume, price, mix and range."""
+    return bridge.sales_bridge(Deliveries.from_extracts(spark, folder))
+
+
+def sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's recent sales net of cancellations and credit notes."""
+    return returns.sales_after_returns(Deliveries.from_extracts(spark, folder))
+
+
 def promo_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Promoted and regular lines compared per category."""
     return sales.promo_comparison(Deliveries.from_extracts(spark, folder))
