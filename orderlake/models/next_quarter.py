@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from orderlake.features.customers import Period, mean_gap, period_totals, with_outcomes
 from orderlake.features.spec import STANDARD, FeatureSpec
 from orderlake.functions.arithmetic import log_scale
+from orderlake.models import NotConvergedError
 from orderlake.operators.joins import stack
 from orderlake.sources.silver import Silver
 from orderlake.workspace import materialize
 
+MAX_PASSES = 200
 INPUTS = ("recency", "frequency", "spend", "gap", "tenure", "pace")
 
 # Added to the tenure, so that a first order placed yesterday is not read as one order a day.
@@ -118,6 +120,7 @@ def _churn_regression() -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(
         family="binomial",
         tol=1e-3,
+        maxIter=MAX_PASSES,
         labelCol="churned",
         weightCol="weight",
         predictionCol="churn_probability",
@@ -143,4 +146,11 @@ def _fit(training: DataFrame, regressions: list[GeneralizedLinearRegression]) ->
     penalty = 1 / max(training.count(), 1)
     assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
     stages = [assembler, *(regression.setRegParam(penalty) for regression in regressions)]
-    return Pipeline(stages=stages).fit(stack([labelled, prior]))
+    model = Pipeline(stages=stages).fit(stack([labelled, prior]))
+    for fitted in model.stages[1:]:
+        # Spark stops at the limit without a word; one that stopped earlier has settled.
+        if fitted.summary.numIterations >= fitted.getMaxIter():
+            raise NotConvergedError(
+                f"The fit of {fitted.getLabelCol()} still moved after {fitted.getMaxIter()} passes."
+            )
+    return model
