@@ -17,6 +17,7 @@ SPECIAL = b"\xff"
 _OTHER, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _UNSEEN = range(6)
 _SAMPLES = {_LETTER: "s", _DIGIT: "7", _SIGN: ".", _APOSTROPHE: "'"}
 _KIND_OF_CATEGORY = {"L": _LETTER, "N": _DIGIT, "P": _SIGN, "S": _SIGN}
+_END_OF_LATIN = 0x250
 
 
 class PreTokenizer:
@@ -48,10 +49,19 @@ class PreTokenizer:
         self._ascii_kinds = bytes(map(self._kind_of, range(128))).ljust(256, bytes([_OTHER]))
         self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
 
+        # Most words are Latin letters after a space. They can be respelled letter by letter.
+        letters = [chr(point) for point in range(_END_OF_LATIN) if self._kind_of(point) == _LETTER]
+        self._spellings = {ord(one): b"".join(self._ordinary(one)).decode() for one in letters}
+        *apart, spaced = self._ordinary(" s")
+        self._spellings[ord(" ")] = spaced.decode().removesuffix(self._spellings[ord("s")])
+        self._plain_word = re.compile(("" if apart else " ?") + f"[{''.join(letters)}]+")
+
     def pre_tokens(self, text: bytes) -> list[bytes]:
         """What the model is given for ``text``. Special tokens are marked with ``SPECIAL``."""
-        found = []
-        for place, part in enumerate(self._special.split(text)):
+        parts, found = self._special.split(text), []
+        if len(parts) == 1 and (word := self._plain_word.fullmatch(text.decode())):
+            return [word.string.translate(self._spellings).encode()]
+        for place, part in enumerate(parts):
             found += [SPECIAL + part] if place % 2 else self._ordinary(part.decode())
         return found
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -107,7 +108,7 @@ class BpeTokenizer:
         """The ids of each text, put together from those of its words, which are remembered."""
         words = self.words(texts)
         numbers, distinct = words.numbered()
-        ids = pa.array(self._ids.get(distinct, self.encode_whole), pa.large_binary())
+        ids = pa.array(self._ids.get(distinct, self._encode_words), pa.large_binary())
         data, bounds = tx.laid_out(ids.take(numbers))
         return tx.cut_at(data, bounds[words.bounds])
 
@@ -119,6 +120,19 @@ class BpeTokenizer:
         tokens = pa.LargeListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
         return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Like :meth:`encode_whole`, without the offsets and masks that the library works out."""
+        pre_tokens, pieces = self.pre_tokenizer.pre_tokens, self.library.model.tokenize
+        layout = f"<%d{self.id_type.char}"
+        for word in words:
+            ids = []
+            for one in pre_tokens(word):
+                if one.startswith(SPECIAL):
+                    ids.append(self.library.token_to_id(one.removeprefix(SPECIAL).decode()))
+                else:
+                    ids += [token.id for token in pieces(one.decode())]
+            yield struct.pack(layout % len(ids), *ids)
+
     def _encodings(self, texts: Sequence[bytes]):
         for at in range(0, len(texts), _WORDS_AT_ONCE):
             strings = [text.decode() for text in texts[at : at + _WORDS_AT_ONCE]]

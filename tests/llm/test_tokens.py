@@ -90,6 +90,13 @@ def test_pre_tokens_are_those_that_the_model_is_given(name, text):
     assert tokenizer(name).count(found) == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_every_latin_character_encodes_as_the_library_has_it(name):
+    texts = [f"{one} a{one}{one} {one}É" for one in map(chr, range(0x370))]
+    expected = tokenizer(name).encode_whole([text.encode() for text in texts])
+    assert tokenizer(name).encode(pa.array(texts)).to_pylist() == expected
+
+
 def spaceless(characters: int, stops: str) -> str:
     """Ideographs of three bytes each, with one of ``stops`` after about every twelfth."""
     rng = random.Random(8)
