@@ -4,6 +4,10 @@ Each distinct shingle set is posted under its (coordinate, value) pairs. Two set
 ``min_matches`` coordinates must meet in the shortest few lists of both, their *prefix*. Only those
 lists are merged; the long ones are skipped, and looked up for the candidates alone. Entries that
 are already in the same class are skipped too, so a family of copies is never expanded into pairs.
+
+Pages of one template collide often without being near duplicates. Before such sets are compared
+with one another, each counts the shingles that any other class has too. That count bounds every
+overlap exactly, and rules most of them out. Texts are fetched only for the pairs that remain.
 """
 
 from __future__ import annotations
@@ -22,9 +26,11 @@ from pyspark.sql import functions as F
 from orderlake.llm import texts as tx
 from orderlake.llm.tables import document_key, with_findings
 from orderlake.operators.graphs import connected_components
-from orderlake.operators.joins import lookup, unbounded
+from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.workspace import Scratch
 
+_OF_HOST, _SPARSE = 1, 2
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -83,9 +89,13 @@ class MinHash:
                     row[at : at + step] = shingles[(multipliers[at : at + step] * low).argmin(1)]
         return (values + coordinates).view(np.int64)
 
+    def reaches(self, common, size, other_size):
+        """Whether sets of these sizes are linked by ``common`` shingles; for columns or arrays."""
+        return 100 * common >= self.percent * (size + other_size - common)
+
     def confirms(self, one: np.ndarray, other: np.ndarray) -> bool:
         common = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
+        return self.reaches(common, len(one), len(other))
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -125,25 +135,12 @@ def _classified(docs: DataFrame, minhash: MinHash) -> DataFrame:
             .agg(
                 F.min("doc_key").alias("doc_key"),
                 F.min("doc_key.doc_id").alias("least_id"),
+                F.first("n_shingles").alias("n_shingles"),
                 F.first("signature").alias("signature"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        prefixes = scratch.keep(_prefixes(sets, minhash).join(sets["node", "doc_key"], "node"))
-        texts = lookup(docs.select(document_key(), "text"), unbounded(prefixes), "doc_key")
-        candidates = scratch.keep(texts.drop("doc_key").dropDuplicates(["node"]))
-
-        classes = prefixes.select("node", F.col("node").alias("component"))
-        for deal in (_blocks_by_leader, _tiles_across_classes):
-            groups = deal(prefixes.join(classes, "node"), minhash.block_size)
-            links = _links(lookup(groups, unbounded(candidates), "node"), minhash)
-            merged = connected_components(links).toDF("component", "merged")
-            classes = scratch.keep(
-                lookup(classes, merged, "component", "left").select(
-                    "node", F.coalesce("merged", "component").alias("component")
-                )
-            )
-
+        classes = _classes(docs, sets, minhash, scratch)
         members = sets.join(classes, "node", "left").select(
             "set_key", "least_id", F.coalesce("component", "node").alias("component")
         )
@@ -163,6 +160,32 @@ def _classified(docs: DataFrame, minhash: MinHash) -> DataFrame:
         )
 
 
+def _classes(docs: DataFrame, sets: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
+    """The ``component`` of each ``node`` of ``sets`` that may have a partner."""
+    described = sets["node", "doc_key", "n_shingles", "signature"]
+    candidates = scratch.keep(_prefixes(sets, minhash).join(described, "node"))
+    holders = unbounded(candidates["doc_key", "node"])
+    texts = lookup(docs.select(document_key(), "text"), holders, "doc_key")
+    texts = scratch.keep(texts.drop("doc_key").dropDuplicates(["node"]))
+    prefixes = candidates["node", "prefix", "leader"]
+
+    def merged(classes: DataFrame, groups: DataFrame) -> DataFrame:
+        members = lookup(groups, unbounded(candidates.drop("doc_key", "leader")), "node")
+        links = _links(lookup(_colliding(members, minhash), unbounded(texts), "node"), minhash)
+        joined = connected_components(links).toDF("component", "merged")
+        component = F.coalesce("merged", "component").alias("component")
+        return scratch.keep(lookup(classes, joined, "component", "left").select("node", component))
+
+    alone = prefixes.withColumn("component", F.col("node"))
+    classes = merged(alone["node", "component"], _blocks_by_leader(alone, minhash.block_size))
+    contested, count = scratch.keep_counted(_contested(prefixes.join(classes, "node")))
+    if count:
+        contested, count = scratch.keep_counted(_within_reach(contested, texts, minhash, scratch))
+    if count:
+        classes = merged(classes, _tiles_across_classes(contested, minhash.block_size))
+    return classes
+
+
 def _signed(minhash: MinHash) -> Column:
     def sign(texts: pa.Array) -> dict:
         sets = minhash.shingle_sets(texts)
@@ -198,22 +221,33 @@ def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
 def _blocks_by_leader(sets: DataFrame, block_size: int) -> DataFrame:
     """Groups of sets with the same leader, which find most links at the cost of one pass.
 
-    A family that needs several blocks is dealt twice, so that its blocks overlap and connect.
+    A family that needs several blocks is dealt twice, so that its blocks overlap and connect. It is
+    dealt by each set's shortest list as well, which brings the copies of one page together when
+    the family is that of a whole template.
     """
-    count = F.ceil(F.count("*") / block_size).alias("blocks")
-    sized = lookup(sets, sets.groupBy("leader").agg(count), "leader")
-    deal = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
-    block = F.pmod(F.xxhash64("node", "deal"), F.col("blocks"))
-    return sized.withColumn("deal", deal).select(
-        "node", "component", F.struct("leader", "deal", block.alias("block")).alias("group")
+
+    def sized(families: DataFrame) -> DataFrame:
+        count = F.ceil(F.count("*") / block_size).alias("blocks")
+        sizes = families.groupBy("leader").agg(count, F.count("*").alias("size"))
+        return lookup(families, sizes.where(F.col("size") > 1), "leader")
+
+    families = sized(sets.select("node", "component", "leader", F.col("prefix")[0].alias("rarest")))
+    large = families.where(F.col("blocks") > 1)
+    deals = stack(
+        [
+            families.withColumn("deal", F.lit(1)),
+            large.withColumn("deal", F.lit(2)),
+            sized(large.selectExpr("node", "component", "rarest AS leader", "3 AS deal")),
+        ]
     )
+    block = F.pmod(F.xxhash64("node", "deal"), F.col("blocks"))
+    return deals.select("node", "component", F.xxhash64("leader", "deal", block).alias("group"))
 
 
-def _tiles_across_classes(sets: DataFrame, block_size: int) -> DataFrame:
-    """Groups that bring together all sets which share a prefix list but not yet a class.
+def _contested(sets: DataFrame) -> DataFrame:
+    """The sets that share a prefix list but not yet a class, with each such list's ``host``.
 
-    The largest class on a list is its host, and the lists of one host are taken together. Each
-    block of guests meets every other block; the host's own blocks never meet.
+    That is the largest class on it. The lists of one host are taken together.
     """
     sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
     postings = lookup(sets, sizes, "component").withColumn("pair", F.explode("prefix"))
@@ -225,54 +259,108 @@ def _tiles_across_classes(sets: DataFrame, block_size: int) -> DataFrame:
         )
         .where("mixed")
     )
-    members = lookup(postings, hosts, "pair").select("host", "node", "component").distinct()
-    guest = F.col("component") != F.col("host")
-    counts = members.groupBy("host").agg(
-        F.ceil(F.count_if(guest) / block_size).alias("guest_blocks"),
-        F.ceil(F.count_if(~guest) / block_size).alias("host_blocks"),
-    )
-    guest_blocks, host_blocks = F.col("guest_blocks"), F.col("host_blocks")
-    draw = F.xxhash64("node")
-    own = F.when(guest, F.pmod(draw, guest_blocks)).otherwise(
-        guest_blocks + F.pmod(draw, host_blocks)
-    )
-    others = F.sequence(F.lit(0), guest_blocks + F.when(guest, host_blocks).otherwise(0) - 1)
-    tile = F.struct("host", F.least(own, "other").alias("low"), F.greatest(own, "other"))
+    return lookup(postings, hosts, "pair").select("host", "node", "component").distinct()
+
+
+def _within_reach(
+    contested: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch
+) -> DataFrame:
+    """The ``contested`` sets that have enough shingles in other classes to be linked to one.
+
+    A set is ``sparse`` if they would not do for a partner of its own size. The smaller set of a
+    link never is, so two sparse ones need not meet.
+    """
+
+    def shingles(texts: pa.Array) -> dict:
+        sets = minhash.shingle_sets(texts)
+        bounds = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        return {"shingles": pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))}
+
+    own = tx.text_function(shingles, "shingles array<long>")("text").shingles.alias("shingles")
+    nodes = contested.select("node", "component").distinct().join(unbounded(texts), "node")
+    sets = scratch.keep(nodes.select("node", "component", own))
+    size, shared = F.col("size"), F.col("count")
+    postings = sets.withColumn("size", F.size("shingles"))
+    postings = postings.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    classes = postings.groupBy("shingle").agg(F.min("component") < F.max("component"))
+    mixed = unbounded(classes.toDF("shingle", "mixed").where("mixed"))
+    counts = lookup(postings, mixed, "shingle", "semi").groupBy("node", "size").count()
+    sparse = (~minhash.reaches(shared, size, size)).alias("sparse")
+    kinds = counts.where(minhash.reaches(shared, size, shared)).select("node", sparse)
+    return contested.join(unbounded(kinds), "node")
+
+
+def _tiles_across_classes(sets: DataFrame, block_size: int) -> DataFrame:
+    """Groups of two blocks that bring together all of a host's ``sets`` which may be linked.
+
+    A set's kind says whether it is of the host's class, and whether it is sparse. Two sets meet
+    unless they have one of these traits in common.
+    """
+    of_host = F.col("component") == F.col("host")
+    kind = F.when(of_host, _OF_HOST).otherwise(0) + F.when(F.col("sparse"), _SPARSE).otherwise(0)
+    sets = sets.withColumn("kind", kind)
+    sizes = sets.groupBy("host", "kind").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    partners = sizes.toDF("host", "other_kind", "other_blocks")
+    own = F.struct("kind", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    other = F.struct(F.col("other_kind").alias("kind"), F.col("other_block").alias("block"))
+    tile = F.xxhash64("host", F.least(own, other), F.greatest(own, other))
     return (
-        lookup(members, counts, "host")
-        .withColumn("other", F.explode(others))
-        .where(own != F.col("other"))
+        lookup(lookup(sets, sizes, ["host", "kind"]), partners, "host")
+        .where(F.col("kind").bitwiseAND(F.col("other_kind")) == 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .select("node", "component", tile.alias("group"))
     )
 
 
-def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Edges ``(a, b)`` between classes, enough to connect all that are linked within a group."""
+def _colliding(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of each group that collide often enough with one of another class.
+
+    Each lists such ``partners`` among the members before it, those with most collisions first.
+    """
     min_matches = minhash.min_matches
 
-    def link(group: pa.Table) -> pa.Table:
-        before = group["component"].to_numpy()
-        classes = before.copy()
-        sets = minhash.shingle_sets(group["text"])
-        signatures = minhash.signatures(sets)
+    def collide(group: pa.Table) -> pa.Table:
+        nodes, classes, sizes = (group[n].to_numpy() for n in ("node", "component", "n_shingles"))
+        signatures = group["signature"].combine_chunks().flatten().to_numpy()
+        signatures = signatures.reshape(len(group), -1)
         postings: dict[int, int] = defaultdict(int)
+        partners, paired = [], np.zeros(len(group), bool)
         for probe, prefix in enumerate(group["prefix"].to_numpy()):
             merged = 0
             for pair in prefix.tolist():
                 merged |= postings[pair]
                 postings[pair] |= 1 << probe
             found = _set_bits(merged)
-            found = found[classes[found] != classes[probe]]
+            at_best = np.minimum(sizes[found], sizes[probe])
+            alike = minhash.reaches(at_best, sizes[found], sizes[probe])
+            found = found[alike & (classes[found] != classes[probe])]
             collisions = (signatures[found] == signatures[probe]).sum(axis=1)
-            best = np.argsort(-collisions)[: np.count_nonzero(collisions >= min_matches)]
-            for other in found[best]:
+            found = found[np.argsort(-collisions)[: np.count_nonzero(collisions >= min_matches)]]
+            partners.append(nodes[found])
+            paired[found] = paired[probe] = len(found) > 0
+        listed = pa.array(partners, pa.list_(pa.int64()))
+        rows = group.select(["group", "node", "component"]).append_column("partners", listed)
+        return rows.filter(paired)
+
+    schema = "group long, node long, component long, partners array<long>"
+    return members.groupBy("group").applyInArrow(collide, schema)
+
+
+def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Edges ``(a, b)`` between classes, enough to connect all partners that the texts confirm."""
+
+    def link(group: pa.Table) -> pa.Table:
+        before = group["component"].to_numpy()
+        classes, sets = before.copy(), minhash.shingle_sets(group["text"])
+        row_of = {node: row for row, node in enumerate(group["node"].to_pylist())}
+        for probe, partners in enumerate(group["partners"].to_numpy()):
+            for other in map(row_of.__getitem__, partners.tolist()):
                 if classes[other] != classes[probe] and minhash.confirms(sets[probe], sets[other]):
                     low, high = sorted((classes[other], classes[probe]))
                     classes[classes == high] = low
         return pa.table({"a": before, "b": classes}).filter(before != classes)
 
-    rows = members.select("group", "component", "prefix", "text")
-    return rows.groupBy("group").applyInArrow(link, "a long, b long")
+    return members.groupBy("group").applyInArrow(link, "a long, b long")
 
 
 def _set_bits(mask: int) -> np.ndarray:

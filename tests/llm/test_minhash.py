@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from orderlake.llm import minhash as near_dedup
 from orderlake.llm import queries
 from orderlake.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_rows
@@ -36,6 +37,36 @@ def test_classes_match_all_pairs_in_blocks_of_any_size(spark, block_size):
     assert_rows(found, brute.near_duplicate_classes(rows))
 
 
+def templated(count: int, own_words: int) -> list[tuple]:
+    """Pages of 200 words that share a template; every tenth has an edited copy."""
+    template = prose(0, 200 - own_words)
+    pages = [(n, f"{template} {prose(n, own_words)}") for n in range(1, count + 1)]
+    return pages + [(-n, f"{text} edited") for n, text in pages[::10]]
+
+
+@pytest.mark.parametrize(("count", "own_words"), [(300, 50), (600, 35)])
+def test_the_work_on_pages_of_one_template_is_linear(spark, monkeypatch, count, own_words):
+    compared, colliding = [], near_dedup._colliding
+
+    def counting(members, minhash):
+        assert "text" not in members.columns
+        compared.append(members.count())
+        return colliding(members, minhash)
+
+    monkeypatch.setattr(near_dedup, "_colliding", counting)
+    rows = templated(count, own_words)
+    found = near_duplicate_classes(documents(spark, rows), MinHash(block_size=8))
+    assert_rows(found, brute.near_duplicate_classes(rows))
+    # Tiles of all pages would hold each of them count / 8 times.
+    assert sum(compared) <= 3 * len(rows)
+
+
+def test_the_bare_template_still_links_pages_that_are_no_match_for_each_other(spark):
+    rows = [(0, prose(0, 165)), *templated(40, 35)]
+    found = near_duplicate_classes(documents(spark, rows), MinHash(block_size=4))
+    assert {row.component_id for row in found.collect()} == {-31}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     at, below = words(1, 104), words(2, 104)
     texts = [at, at[:79], below, below[:78], ["a", "b"], ["A", "\tB"], ["a", "b", "a"]]
