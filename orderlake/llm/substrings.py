@@ -1,27 +1,29 @@
 """Removal of long byte strings that occur more than once, by distributed prefix doubling.
 
 A *window* is the ``length`` bytes at a position. Positions get a rank by their first ``seed``
-bytes. Each round pairs a position's rank with the rank at a growing offset, sorts the pairs and
-ranks them anew; positions that have become unique drop out. Whatever is still tied when the ranks
-cover a whole window is repeated.
-
-Two things make this affordable without changing the result. Windows that a sampled fingerprint
-proves unique are discarded first. And a position's rank is the least position with the same
-prefix, so along a repeat the ranks rise by one and travel as one run ``(position, size, rank)``.
+bytes. Each round pairs a position's rank with the rank at a growing offset, has Spark sort the
+pairs and ranks them anew; positions that have become unique drop out. Whatever is still tied when
+the ranks cover a whole window is repeated, and nothing else is.
+
+Three things make this affordable without changing the result. Windows that a sampled fingerprint
+proves unique are discarded first. Equal segments of text are ranked once, each position counting
+for all its ``copies``. And ranks are given so that they rise by one along a repeat, where they
+travel as one run ``(position, size, rank)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
+from orderlake.llm.anchors import anchor_bytes, anchored_runs
 from orderlake.llm.tables import document_key, united, with_findings
 from orderlake.operators.joins import lookup, unbounded
 from orderlake.workspace import Scratch
@@ -37,7 +39,8 @@ class Doubling:
         length: the bytes of a window.
         seed: the bytes by which positions are first ranked.
         segment_windows: the most windows in a segment, the unit in which text is ranked.
-        crowd: the most distinct pieces of text that are first ranked together in one task.
+        crowd: the most distinct pieces of text that are first ranked together in one group. A
+            smaller group is split too if it is more than a task's even share.
     """
 
     length: int = 200
@@ -66,13 +69,12 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
     repeated, other columns are ignored, and an empty table gives an empty one.
     """
     rows = with_findings(docs.select("doc_id", "text"), repeated_spans(docs, doubling))
-    data = F.coalesce("doc.text", F.lit("")).cast("binary")
-    rows = rows.select("doc.doc_id", data.alias("data"), F.coalesce("spans", F.array()))
-    return rows.toDF("doc_id", "data", "spans").select(
-        "doc_id",
-        F.octet_length("data").cast("long").alias("n_bytes"),
-        "spans",
-        _without(F.col("data"), F.col("spans")).cast("binary").alias("remaining"),
+    text = F.coalesce("doc.text", F.lit(""))
+    return rows.select(
+        "doc.doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _without(text, F.col("spans"), whole_characters=False).alias("remaining"),
     )
 
 
@@ -82,17 +84,8 @@ def strip_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFrame
     A character that a span touches goes as a whole. Texts without repeats stay, empty ones too.
     """
     rows = with_findings(docs, repeated_spans(docs, doubling))
-    rows = rows.withColumn("data", F.col("doc.text").cast("binary"))
-    data, untouched = F.col("data"), F.col("spans").isNull()
-    whole_characters = F.transform(
-        "spans",
-        lambda span: F.struct(
-            _character_edge(data, span.start, -1).alias("start"),
-            _character_edge(data, span.end, 1).alias("end"),
-        ),
-    )
-    rows = rows.select("doc", "data", whole_characters.alias("spans"))
-    text = F.when(untouched, F.col("doc.text")).otherwise(_without(data, F.col("spans")))
+    text = _without(F.col("doc.text"), F.col("spans"), whole_characters=True).cast("string")
+    untouched = F.col("spans").isNull()
     rows = rows.select(F.col("doc").withField("text", text).alias("doc"), untouched.alias("same"))
     return rows.where(F.col("same") | (F.col("doc.text") != "")).select("doc.*")
 
@@ -116,17 +109,10 @@ def repeated_spans(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
             known = known + offset if tied else doubling.length
 
         start = F.col("position") % stride
-        tied_runs = runs.groupBy(_segment_of("position", stride).alias("segment")).agg(
-            F.collect_list(_span(start, start + F.col("size"))).alias("windows")
-        )
-        every_window = F.array(_span(F.lit(0), F.length("content") - doubling.length + 1))
-        repeats = segments.join(tied_runs, "segment", "left").select(
-            "digest",
-            F.when(F.col("copies") > 1, every_window)
-            .otherwise(F.sort_array("windows"))
-            .alias("windows"),
-        )
-        repeats = repeats.dropna().select("digest", united(F.col("windows")).alias("windows"))
+        windows = F.sort_array(F.collect_list(_span(start, start + F.col("size")))).alias("windows")
+        tied_runs = runs.groupBy(_segment_of("position", stride).alias("segment")).agg(windows)
+        repeats = segments.join(unbounded(tied_runs), "segment")
+        repeats = repeats.select("digest", united(F.col("windows")).alias("windows"))
         found = lookup(uses.drop("content"), repeats, "digest").select(
             "doc_key", "begin", F.inline("windows")
         )
@@ -148,57 +134,35 @@ def _united_by_document(rows: DataFrame, span: Column) -> DataFrame:
     return spans.select("doc_key", united(F.col("spans")).alias("spans"))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    """The bytes of ``data`` outside ``spans``, as a string that need not be valid UTF-8."""
-    starts = F.concat(F.array(F.lit(0)), spans.end)
-    ends = F.concat(spans.start, F.array(F.octet_length(data)))
-    parts = F.zip_with(
-        starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
-    )
-    return F.array_join(parts, "")
+def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes of ``text`` outside its sorted ``spans``, which may be null, cut in one pass."""
 
+    def cut(rows: pa.StructArray) -> dict:
+        texts = tx.as_binary(rows.field("text")).to_numpy(zero_copy_only=False)
+        pairs = zip(texts, rows.field("spans").to_pylist())
+        left = [_outside(data, spans or [], whole_characters) for data, spans in pairs]
+        return {"left": pa.array(left, pa.binary())}
 
-def _character_edge(data: Column, offset: Column, direction: int) -> Column:
-    """The nearest offset in the given direction that is not inside a UTF-8 character."""
-    tries = [offset + direction * step for step in range(4)]
-    inside = [F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in tries]
-    return F.coalesce(*(F.when(~within, at) for at, within in zip(tries, inside)), offset)
+    touched = F.struct(F.when(spans.isNotNull(), text).alias("text"), spans.alias("spans"))
+    # Otherwise a filter on the result would be pushed below the call, and repeat it.
+    left = tx.text_function(cut, "left binary").asNondeterministic()(touched)["left"]
+    return F.when(spans.isNull(), text.cast("binary")).otherwise(left)
 
 
-def _anchored_runs(texts: pa.Array, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Cut the windows of ``texts`` into runs that choose the same anchor.
+def _outside(data: bytes, spans: list[dict], whole_characters: bool) -> bytes:
+    def splits_a_character(offset: int) -> bool:
+        return whole_characters and 0 < offset < len(data) and data[offset] & 0xC0 == 0x80
 
-    A window's anchor is the substring of ``anchor`` bytes whose beginning has the least hash, so
-    equal windows have equal anchors. Returns each run's text, the offset of its first window in
-    that text, its number of windows and the fingerprint of its anchor.
-    """
-    data, bounds = tx.laid_out(texts)
-    if len(data) < window:
-        return (np.zeros(0, np.int64),) * 4
-    grams = tx.byte_grams(data)
-    least = (grams * tx.GOLDEN) & np.uint64(0xFFFFFFFF << 32)
-    least |= np.arange(len(data), dtype=np.uint64)
-    choices, covered = window - anchor + 1, 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    chosen = least[: len(data) - window + 1].astype(np.uint32)
-
-    cuts = np.append(tx.run_starts(chosen), True)
-    long_enough = np.diff(bounds) >= window
-    cuts[bounds[:-1][long_enough]] = cuts[bounds[1:][long_enough] - window + 1] = True
-    edges = np.flatnonzero(cuts)
-    owners = np.searchsorted(bounds, edges[:-1], "right") - 1
-    inside = edges[:-1] + window <= bounds[owners + 1]
-    starts, sizes, owners = edges[:-1][inside], np.diff(edges)[inside], owners[inside]
-    fingerprints, anchors = np.zeros(len(starts), np.uint64), chosen[starts].astype(np.int64)
-    for offset in range(0, anchor, 8):
-        fingerprints = tx.mixed(fingerprints + grams[anchors + offset])
-    return owners, starts - bounds[owners], sizes, fingerprints.view(np.int64)
-
-
-def _anchor_bytes(window: int, share: float) -> int:
-    return max(8, int(window * share) // 8 * 8)
+    parts, done = [], 0
+    for span in spans:
+        start = span["start"]
+        while splits_a_character(start):
+            start -= 1
+        parts.append(data[done:start])
+        done = span["end"]
+        while splits_a_character(done):
+            done += 1
+    return b"".join([*parts, data[done:]])
 
 
 def _suspect_segments(docs: DataFrame, doubling: Doubling, scratch: Scratch) -> DataFrame:
@@ -206,7 +170,7 @@ def _suspect_segments(docs: DataFrame, doubling: Doubling, scratch: Scratch) ->
     length = doubling.length
 
     def anchor(texts: pa.Array) -> dict:
-        owners, starts, sizes, prints = _anchored_runs(texts, length, _anchor_bytes(length, 0.6))
+        owners, starts, sizes, prints = anchored_runs(texts, length, anchor_bytes(length, 0.6))
         first = np.flatnonzero(tx.run_starts(owners, prints))
         count = np.diff(first, append=len(prints))
         last = first + count - 1
@@ -245,54 +209,81 @@ def _seed_ranks(segments: DataFrame, doubling: Doubling, scratch: Scratch) -> Da
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tx.blocks(batches, "content", tx.BLOCK_BYTES // 4):
             texts = block["content"]
-            owners, starts, sizes, prints = _anchored_runs(texts, seed, _anchor_bytes(seed, 0.4))
+            owners, starts, sizes, prints = anchored_runs(texts, seed, anchor_bytes(seed, 0.4))
             data, bounds = tx.laid_out(texts)
             piece, offsets = tx.spread(sizes + seed - 1)
             content = tx.cut_at(
                 data[(bounds[owners] + starts)[piece] + offsets],
                 np.append(0, np.cumsum(sizes + seed - 1)),
             )
-            position = block["base"].to_numpy()[owners] + starts
-            columns = [prints, position, sizes, content.cast(pa.binary())]
-            yield pa.record_batch(columns, ["group", "position", "size", "content"])
-
-    def prefixes(pieces: pa.Table, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        data, bounds = tx.laid_out(pieces["content"])
-        return sliding_window_view(data, seed)[bounds[owners] + offsets]
-
-    based = segments.select((F.col("segment") * stride).alias("base"), "content")
-    pieces = based.mapInArrow(cut, "group long, position long, size long, content binary")
-    distinct = scratch.keep(_distinct(pieces))
-    crowds = distinct.groupBy("group").count().where(F.col("count") > doubling.crowd)
+            columns = {
+                "group": prints,
+                "position": block["base"].to_numpy()[owners] + starts,
+                "size": sizes,
+                "content": content.cast(pa.binary()),
+                "copies": block["copies"].take(owners),
+            }
+            yield pa.record_batch(columns)
+
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_tied_prefixes(table, seed) for table in _whole_groups(batches))
+
+    based = segments.select((F.col("segment") * stride).alias("base"), "content", "copies")
+    schema = "group long, position long, size long, content binary, copies long"
+    pieces = based.mapInArrow(cut, schema)
+    distinct, total = scratch.keep_counted(_distinct(pieces))
+    share = total // int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowd = min(doubling.crowd, max(share, seed))
+    crowds = distinct.groupBy("group").count().where(F.col("count") > crowd)
     crowds, crowded = scratch.keep_counted(crowds)
     if crowded:
         pieces = _single_prefixes(pieces, crowds, seed)
-        distinct = _distinct(pieces)
+        distinct = _distinct(_single_prefixes(distinct, crowds, seed))
+
     variant = F.xxhash64("content")
-    runs = scratch.keep(
-        _ranked(
-            pieces.withColumn("variant", variant),
-            distinct.withColumn("variant", variant),
-            ["group", "variant"],
-            prefixes,
-        )
+    groups = distinct.withColumn("variant", variant).repartition("group")
+    ranks = groups.sortWithinPartitions("group").mapInArrow(
+        rank, "group long, variant long, offset long, length long, rank long"
+    )
+    pieces = pieces.select("group", variant.alias("variant"), "position", "copies")
+    ranked = lookup(pieces, unbounded(ranks), ["group", "variant"])
+    return scratch.keep(
+        ranked.selectExpr("position + offset AS position", "length AS size", "rank", "copies")
     )
-    scratch.release(distinct)
-    return runs
 
 
-def _single_prefixes(pieces: DataFrame, crowds: DataFrame, seed: int) -> DataFrame:
-    alone = _cut_up(lookup(pieces, crowds, "group", "semi"), seed)
-    return lookup(pieces, crowds, "group", "anti").unionByName(alone)
+def _tied_prefixes(pieces: pa.Table, seed: int) -> pa.RecordBatch:
+    """The runs of each piece's prefixes that occur twice, ranked by their least position."""
+    owners, offsets = tx.spread(pieces["size"].to_numpy())
+    data, bounds = tx.laid_out(pieces["content"])
+    prefixes = sliding_window_view(data, seed)[bounds[owners] + offsets]
+    prefixes = tx.cut_at(prefixes.ravel(), np.arange(len(prefixes) + 1) * seed)
+    classes = prefixes.dictionary_encode().indices.to_numpy()
+    least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, classes, pieces["position"].to_numpy()[owners] + offsets)
+    tied = (np.bincount(classes, pieces["copies"].to_numpy()[owners]) > 1)[classes]
+    ranks = least[classes]
 
+    starts = np.flatnonzero(tx.run_starts(owners, tied, ranks - offsets))
+    lengths = np.diff(starts, append=len(ranks))[tied[starts]]
+    starts = starts[tied[starts]]
+    keys = {key: pieces[key].to_numpy()[owners[starts]] for key in ("group", "variant")}
+    runs = {"offset": offsets[starts], "length": lengths, "rank": ranks[starts]}
+    return pa.record_batch(keys | runs)
 
-def _cut_up(pieces: DataFrame, seed: int) -> DataFrame:
-    content = F.substring("content", F.col("offset") + 1, seed)
-    return pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1))).select(
-        F.xxhash64(content).alias("group"),
-        (F.col("position") + F.col("offset")).alias("position"),
-        F.lit(1).cast("long").alias("size"),
-        content.alias("content"),
+
+def _single_prefixes(pieces: DataFrame, crowds: DataFrame, seed: int) -> DataFrame:
+    """``pieces``, with each of those in ``crowds`` replaced by its prefixes."""
+    crowded, offset = F.col("count").isNotNull(), F.col("offset")
+    offsets = F.sequence(F.lit(0), F.when(crowded, F.col("size") - 1).otherwise(0))
+    prefix = F.substring("content", offset + 1, seed)
+    single = {"group": F.xxhash64(prefix), "size": F.lit(1), "content": prefix}
+    return (
+        lookup(pieces, crowds, "group", "left")
+        .withColumn("offset", F.explode(offsets))
+        .withColumns({n: F.when(crowded, own).otherwise(F.col(n)) for n, own in single.items()})
+        .withColumn("position", F.col("position") + offset)
+        .drop("count", "offset")
     )
 
 
@@ -303,85 +294,86 @@ def _rank_pairs(runs: DataFrame, offset: int, stride: int) -> DataFrame:
     """
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            start, size, rank = (table[name].to_numpy() for name in ("position", "size", "rank"))
-            end, shift = start + size, rank - start
-            first = np.append(True, (start[1:] != end[:-1]) | (shift[1:] != shift[:-1]))
-            start, end, shift = start[first], end[np.append(first[1:], True)], shift[first]
-            cuts = np.sort(np.concatenate([start, end, start - offset, end - offset]))
-            at, size = cuts[:-1], np.diff(cuts)
-            own, later = (np.searchsorted(start, at + by, "right") - 1 for by in (0, offset))
-            both = (size > 0) & (own >= 0) & (at < end[own]) & (at + offset < end[later])
-            columns = [at, size, at + shift[own], at + offset + shift[later]]
-            yield pa.record_batch(columns, ["position", "size", "head", "tail"]).filter(both)
+        return (_paired(table, offset) for table in _whole_groups(batches))
 
     return (
         runs.withColumn("group", _segment_of("position", stride))
         .repartition("group")
         .sortWithinPartitions("position")
-        .mapInArrow(pair, "position long, size long, head long, tail long")
+        .mapInArrow(pair, "position long, size long, head long, tail long, copies long")
     )
 
 
+def _paired(runs: pa.Table, offset: int) -> pa.RecordBatch:
+    """Lay sorted ``runs`` over themselves at ``offset``, and cut where either side has an end."""
+    start, size, rank, copies = (runs[n].to_numpy() for n in ("position", "size", "rank", "copies"))
+    end, shift = start + size, rank - start
+    first = np.append(True, (start[1:] != end[:-1]) | (shift[1:] != shift[:-1]))
+    start, shift, copies = start[first], shift[first], copies[first]
+    end = end[np.append(first[1:], True)]
+
+    cuts = np.sort(np.concatenate([start, end, start - offset, end - offset]))
+    at, size = cuts[:-1], np.diff(cuts)
+    own, later = (np.searchsorted(start, at + by, "right") - 1 for by in (0, offset))
+    both = (size > 0) & (own >= 0) & (at < end[own]) & (at + offset < end[later])
+    columns = [at, size, at + shift[own], at + offset + shift[later], copies[own]]
+    return pa.record_batch(columns, ["position", "size", "head", "tail", "copies"]).filter(both)
+
+
 def _pair_ranks(pairs: DataFrame, stride: int) -> DataFrame:
-    """The runs of positions that are still tied on their pair of ranks.
+    """Sort the runs of rank ``pairs``, and give new ranks to the positions that are still tied.
 
-    Equal pairs have their head in the same segment and the same distance to their tail. Such a
-    group has no more distinct runs than a segment has intervals, however often a passage occurs.
+    Along a run both ranks rise by one, so its pairs lie on a *line* of constant tail minus head.
+    Once a line's runs are sorted by their first pair, a pair is tied where a run begins before the
+    earlier ones have ended. The line is named by one of its positions, and a pair's new rank is its
+    place on that line. Equal runs are merged first, so however often a passage occurs, a line has
+    no more runs than a segment has intervals.
     """
+    line, start, end = ["origin", "diagonal"], F.col("start"), F.col("end")
+    runs = pairs.withColumns(
+        {
+            "origin": _segment_of("head", stride),
+            "diagonal": F.col("tail") - F.col("head"),
+            "start": F.col("head") % stride,
+            "end": F.col("head") % stride + F.col("size"),
+        }
+    )
+    in_order = Window.partitionBy(*line).orderBy("head", "tail", "size")
+    earlier = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    tied_to = F.when(F.col("copies") > 1, end).otherwise(F.least(end, F.zeroifnull(earlier)))
+    furthest = F.max("tied_to").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    ties = (
+        _distinct(runs)
+        .withColumn("tied_to", tied_to)
+        .withColumn("tie", _span(start, furthest))
+        .where(F.col("tied_to") > start)
+        .groupBy(*line)
+        .agg(F.min("position").alias("name"), F.sort_array(F.collect_set("tie")).alias("ties"))
+        .withColumn("ties", united(F.col("ties")))
+    )
 
-    def prefixes(runs: pa.Table, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        ranks = [runs[name].to_numpy()[owners] + offsets for name in ("head", "tail")]
-        return np.stack(ranks, axis=1).view(np.uint8)
-
-    group = F.xxhash64(_segment_of("head", stride), F.col("tail") - F.col("head"))
-    distinct = _distinct(pairs).withColumn("group", group)
-    return _ranked(pairs, distinct, ["head", "tail"], prefixes)
+    first, last = F.greatest(start, "tie.start"), F.least(end, "tie.end")
+    return (
+        lookup(runs.drop("head", "tail", "size"), unbounded(ties), line)
+        .withColumn("tie", F.explode_outer("ties"))
+        .where(first < last)
+        .select(
+            (F.col("position") + first - start).alias("position"),
+            (last - first).alias("size"),
+            (F.col("name") * stride + first).alias("rank"),
+            "copies",
+        )
+    )
 
 
 def _distinct(stretches: DataFrame) -> DataFrame:
-    values = [name for name in stretches.columns if name != "position"]
+    """Equal ``stretches`` as one, at their least ``position`` and with all their ``copies``."""
+    values = stretches.drop("position", "copies").columns
     return stretches.groupBy(*values).agg(
-        F.min("position").alias("position"), F.count("*").alias("copies")
+        F.min("position").alias("position"), F.sum("copies").alias("copies")
     )
 
 
-def _ranked(
-    stretches: DataFrame,
-    distinct: DataFrame,
-    keys: list[str],
-    prefixes: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Rank the positions of ``stretches``, and return the runs that are tied with another.
-
-    Only the ``distinct`` stretches are sorted, and the ranks are joined back by ``keys`` and size.
-    ``prefixes`` gives a row of bytes for each offset of each stretch, equal for equal prefixes.
-    """
-    keys = [*keys, "size"]
-
-    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            owners, offsets = tx.spread(table["size"].to_numpy())
-            rows = prefixes(table, owners, offsets)
-            names = tx.cut_at(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
-            classes = names.dictionary_encode().indices.to_numpy()
-            least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, classes, table["position"].to_numpy()[owners] + offsets)
-            tied = (np.bincount(classes, table["copies"].to_numpy()[owners]) > 1)[classes]
-            ranks = least[classes]
-            starts = np.flatnonzero(tx.run_starts(owners, tied, ranks - offsets))
-            lengths = np.diff(starts, append=len(ranks))[tied[starts]]
-            starts = starts[tied[starts]]
-            columns = [table[key].to_numpy()[owners[starts]] for key in keys]
-            columns += [offsets[starts], lengths, ranks[starts]]
-            yield pa.record_batch(columns, [*keys, "offset", "length", "rank"])
-
-    schema = ", ".join(f"`{name}` long" for name in [*keys, "offset", "length", "rank"])
-    ranks = distinct.repartition("group").sortWithinPartitions("group").mapInArrow(rank, schema)
-    ranked = lookup(stretches.select("position", *keys), unbounded(ranks), keys)
-    return ranked.selectExpr("position + offset AS position", "length AS size", "rank")
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows that are in order of ``group``, in tables of bounded ``size`` that split no group."""
     held: list[pa.RecordBatch] = []

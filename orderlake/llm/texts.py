@@ -184,13 +184,15 @@ def text_function(
     """A column function that gives each text a record of ``fields``.
 
     ``kernel`` gets the texts in blocks of about ``limit`` bytes, and returns an array per field.
+    The column may also be a struct that has further arguments beside its ``text``.
     """
     schema = DataType.fromDDL(fields)
     record = to_arrow_type(schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in portions(byte_lengths(texts), limit):
+            sizes = byte_lengths(texts.field("text") if pa.types.is_struct(texts.type) else texts)
+            for rows in portions(sizes, limit):
                 found = kernel(texts[rows])
                 columns = [pa.array(found[field.name]).cast(field.type) for field in record]
                 yield pa.StructArray.from_arrays(columns, fields=list(record))

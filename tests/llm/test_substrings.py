@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
-from orderlake.llm import queries
+from orderlake.llm import queries, substrings
+from orderlake.llm.anchors import anchored_runs
 from orderlake.llm.substrings import Doubling, remove_repeats, strip_repeats
 from tests.comparing import assert_rows
 from tests.llm import brute
@@ -57,6 +63,52 @@ def test_stripping_cuts_whole_characters_and_drops_emptied_rows(spark):
     assert_own_columns(stripped, docs)
 
 
+def test_a_long_text_with_thousands_of_spans_is_cut_in_one_pass(spark):
+    text = prose(1, 35).join(brute.sha256(bytes(n))[:20] for n in range(4000))
+    ((_, _, spans, remaining),) = brute.without_repeats([(1, text)], 200)
+    assert len(spans) == 3999
+    assert strip_repeats(documents(spark, [(1, text)])).first().text.encode() == remaining
+
+
+def test_nothing_is_removed_but_by_the_final_ranks(spark, monkeypatch):
+    rank = substrings._pair_ranks
+    monkeypatch.setattr(substrings, "_pair_ranks", lambda *given: rank(*given).limit(0))
+    copies = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60))])
+    assert_rows(remove_repeats(copies, Doubling(seed=100))["doc_id", "spans"], [(1, []), (2, [])])
+
+
+def test_sorted_runs_give_equal_ranks_to_exactly_the_equal_pairs(spark):
+    rng, stride, runs = random.Random(3), 100, []
+    for position in range(0, 6000, 20):
+        head = stride * rng.randrange(3) + rng.randrange(80)
+        tail, copies = head + rng.randrange(-9, 9), rng.choice([1] * 9 + [2])
+        runs.append((position, rng.randint(1, 15), head, tail, copies))
+    pairs = {
+        position + step: ((head + step, tail + step), copies)
+        for position, size, head, tail, copies in runs
+        for step in range(size)
+    }
+    times = Counter(pair for pair, copies in pairs.values() for _ in range(copies))
+
+    table = spark.createDataFrame(runs, ["position", "size", "head", "tail", "copies"])
+    ranked = substrings._pair_ranks(table, stride).collect()
+    ranks = [(run.position + step, run.rank + step) for run in ranked for step in range(run.size)]
+    assert sorted(at for at, _ in ranks) == [at for at in pairs if times[pairs[at][0]] > 1]
+    names = {(pairs[at][0], rank) for at, rank in ranks}
+    assert len(names) == len({pair for pair, _ in names}) == len({rank for _, rank in names})
+
+
+@examples(deadline=None)
+@given(st.lists(st.text("ab", max_size=60), max_size=5))
+def test_every_window_gets_one_anchor_and_equal_windows_the_same(texts):
+    anchors, covered = {}, []
+    for owner, start, size, anchor in zip(*anchored_runs(pa.array(texts, pa.string()), 12, 8)):
+        for at in range(start, start + size):
+            covered.append((owner, at))
+            assert anchors.setdefault(texts[owner][at : at + 12], anchor) == anchor
+    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 11)]
+
+
 def test_no_rows_give_no_spans(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
