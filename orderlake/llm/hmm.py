@@ -1,145 +1,91 @@
 """A hidden Markov language model, trained by Baum-Welch over all partitions of a corpus.
 
-A state emits a *symbol*: the end of the text, a frequent word, or the class of a rarer word by its
-last bytes. Within a class, words share the probability by their smoothed counts in the whole
-vocabulary, with one more share for an unknown word. The model is thus a proper distribution,
-its matrices are bounded, and its vocabulary stays a table that grows with the corpus.
+A state emits a *symbol*: the end of the text, a word that occurs ``min_count`` times, or the class
+of a rarer word. Within a class, words share the probability by their smoothed counts, with one more
+share for an unknown word, so the model is a proper distribution. The emissions are a table that
+grows with the corpus. Those of the common symbols are broadcast and the others joined (see
+``symbols``), which changes the plan but never the model.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
-from orderlake.llm.vocabulary import (
-    FREQUENT_LIMIT,
-    RARE_FIELD,
-    WORD_BLOCK_BYTES,
-    add_rare_sums,
-    frequent_sums,
-    frequent_words,
-    places,
-    row_number,
-    word_counts,
+from orderlake.llm.markov import PASSAGE, Chain
+from orderlake.llm.symbols import (
+    END,
+    FIRST_WORD,
+    Shard,
+    encode_shards,
+    map_shards,
+    rare_words,
+    word_classes,
 )
-from orderlake.workspace import Scratch
+from orderlake.llm.vocabulary import FREQUENT_LIMIT, frequent_words, places, word_counts
+from orderlake.operators.joins import lookup, stack, unbounded
+from orderlake.workspace import Scratch, measured
 
 SMOOTHING = 0.1
-END = 0
-CLASS_BITS = 10
-
-_FIRST_WORD = 1 + (1 << CLASS_BITS)
-_MOST_WORDS = (1 << 16) - _FIRST_WORD
-_TOKENS_AT_ONCE = 1 << 18
-
-
-@dataclass(frozen=True)
-class Chain:
-    """A hidden Markov chain. ``emission`` has a row for each symbol and a column for each state."""
-
-    initial: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
-
-    def forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The scaled forward recursion over all sequences in step, longest first.
-
-        Each step gives the positions it reached, their state probabilities given the symbols so
-        far, and the scales: the probability of each symbol given those before it.
-        """
-        lengths = np.diff(bounds)
-        order = np.argsort(-lengths, kind="stable")
-        starts, ones = bounds[order], np.ones(len(self.initial))
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        expected = np.broadcast_to(self.initial, (len(order), len(self.initial)))
-        for step, active in enumerate(running.tolist()):
-            at = starts[:active] + step
-            states = expected[:active] * self.emission.take(symbols[at], axis=0)
-            scales = states @ ones
-            states /= scales[:, None]
-            yield at, states, scales
-            expected = states @ self.transition
-
-    def log10_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The exact log probability of each sequence, none of which may be empty."""
-        each = np.ones(len(symbols))
-        for at, _, scales in self.forward(symbols, bounds):
-            each[at] = scales
-        return np.add.reduceat(np.log10(each), bounds[:-1])
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The expectation step, as one matrix with a column for each state.
-
-        Its rows are the emissions of each symbol, the transitions from each state, the starts, and
-        a last one that begins with the log probability of the sequences.
-        """
-        size = len(self.initial)
-        steps = list(self.forward(symbols, bounds))
-        transitions, ahead = np.zeros((size, size)), np.zeros((0, size))
-        for at, states, scales in reversed(steps):
-            transitions += states[: len(ahead)].T @ ahead
-            backward = np.ones_like(states)
-            backward[: len(ahead)] = ahead @ self.transition.T
-            states *= backward
-            ahead = backward * self.emission.take(symbols[at], axis=0) / scales[:, None]
-        at, posteriors, scales = (np.concatenate(part) for part in zip(*steps))
-        emitted = symbols[at].astype(np.int64)
-        emissions = [np.bincount(emitted, column, len(self.emission)) for column in posteriors.T]
-        fit = np.eye(1, size) * np.log10(scales).sum()
-        starts = steps[0][1].sum(axis=0)
-        return np.vstack([np.stack(emissions, axis=1), transitions * self.transition, starts, fit])
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the chain is trained. Every pass covers every token.
+    """How the chain is trained. Every pass covers every text as one whole sequence.
 
     Attributes:
         states: the number of hidden states.
-        passage: long texts are cut into sequences of this many tokens for training, which bounds
-            the memory of the backward pass. Scoring never cuts a text.
         min_count: the occurrences that a word needs to be a symbol of its own.
         prior: how many tokens' worth of the overall frequencies each state's emissions start with.
         warm_up: the passes in which the states first have to grow apart.
         tolerance: after these, training ends when a pass gains less, in log10 per token.
-        frequent_limit: the bound on the words that are broadcast instead of joined.
+        passage: the tokens between two checkpoints of the recursions. It does not affect the model.
+        frequent_limit: the bound on the words that are broadcast instead of joined. Nor does this.
     """
 
     states: int = 8
-    passage: int = 256
     min_count: int = 5
     prior: float = 2000.0
     warm_up: int = 6
     tolerance: float = 0.003
+    passage: int = PASSAGE
     frequent_limit: int = FREQUENT_LIMIT
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that hold a figure for each state."""
+        return [f"state_{state}" for state in range(self.states)]
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """A trained model.
 
     Attributes:
-        chain: the probabilities of states and symbols.
-        masses: the smoothed count of all words of each symbol.
-        vocabulary: each training ``word`` with its ``occurrences``, ``known`` and ``gain``, the
-            log10 of its smoothed count over that of an unknown word.
-        frequent: its most frequent rows, of which the first ones are the word symbols.
+        chain: the probabilities of the states, and of the common symbols.
+        emissions: each ``symbol`` with its probability in each state, and its ``mass``, the
+            smoothed count of all its words.
+        vocabulary: each training ``word`` with its ``occurrences`` and its ``symbol``.
+        frequent: those of its rows whose symbols are common, in their order.
+        masses: the mass of each common symbol.
         train_texts, train_tokens, train_types: the training texts, tokens and distinct tokens.
         history: the log10 probability per training symbol in each pass.
     """
 
+    training: Training
     chain: Chain
-    masses: np.ndarray
+    emissions: DataFrame
     vocabulary: DataFrame
     frequent: pa.Table
+    masses: np.ndarray
     train_texts: int
     train_tokens: int
     train_types: int
@@ -153,156 +99,186 @@ class HiddenMarkovModel:
         that under additively smoothed word counts alone, for comparison. Repeated rows are all
         returned, ids may be null, other columns are ignored, and an empty table stays empty.
         """
-        values, own_words = ("known", "gain"), len(self.masses) - _FIRST_WORD
-        per_share = self.chain.emission * (SMOOTHING / self.masses[:, None])
-        chain = Chain(self.chain.initial, self.chain.transition, per_share)
-        shared = docs.sparkSession.sparkContext.broadcast(self.frequent)
-
-        def measure(texts: pa.Array) -> dict:
-            words = tx.split_words(texts)
-            numbered = words.numbered()
-            symbols, bounds = _sequences(words, numbered, shared.value[:own_words])
-            return frequent_sums(words, numbered, shared.value, values) | {
-                "n_tokens": np.diff(bounds),
-                "as_unknown": chain.log10_probabilities(symbols, bounds),
-            }
-
-        fields = f"n_tokens long, as_unknown double, known long, gain double, {RARE_FIELD}"
-        measured = tx.text_function(measure, fields, WORD_BLOCK_BYTES)("text").alias("measured")
-        gain = F.col("gain") + math.log10(1 + self.train_texts / SMOOTHING)
-        unknown = SMOOTHING / (self.train_tokens + SMOOTHING * (self.train_types + 1))
-        with Scratch(docs.sparkSession) as scratch:
-            rows = docs.select("doc_id", measured).select(row_number(), "doc_id", "measured.*")
-            return scratch.result(
-                add_rare_sums(scratch.keep(rows), self.vocabulary, values).select(
-                    "doc_id",
-                    "n_tokens",
-                    (F.col("known") + int(self.train_texts > 0)).alias("n_known"),
-                    (gain + F.col("n_tokens") * math.log10(unknown)).alias("base_score"),
-                    (gain + F.col("as_unknown")).alias("score"),
-                )
-            )
+        spark, training = docs.sparkSession, self.training
+        # A class that is left in a sequence stands for a word that training never saw.
+        seen = np.concatenate([np.zeros(FIRST_WORD), self.frequent["occurrences"].to_numpy()])
+        seen[END] = self.train_texts
+        shared = spark.sparkContext.broadcast((vars(self.chain), self.masses, seen))
+        smoothed_total = self.train_tokens + SMOOTHING * (self.train_types + 1)
+
+        def measure(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+            for shard in shards:
+                chain, masses, counts = shared.value
+                symbols, bounds = shard.sequences(len(masses))
+                masses = np.append(masses, shard.entries["mass"].to_numpy())
+                counts = np.append(counts, shard.entries["occurrences"].to_numpy())
+                chain = _extended(Chain(**chain), shard, training)
+                chain.emission[:] *= ((counts + SMOOTHING) / masses)[:, None]
+                alone = np.log10((counts + SMOOTHING) / smoothed_total)
+                yield from pa.table(
+                    {
+                        "doc_id": shard.texts["doc_id"],
+                        "n_tokens": np.diff(bounds),
+                        "n_known": tx.sums(counts[symbols] > 0, bounds),
+                        "base_score": np.add.reduceat(alone[symbols], bounds[:-1]),
+                        "score": chain.log10_probabilities(symbols, bounds, training.passage),
+                    }
+                ).to_batches()
+
+        id_type = docs.schema["doc_id"].dataType.simpleString()
+        schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+        with Scratch(spark) as scratch:
+            encoded = scratch.keep(encode_shards(docs, self.frequent))
+            known = lookup(rare_words(encoded), unbounded(self.vocabulary), "word").drop("word")
+            entries = lookup(known, unbounded(self.emissions), "symbol").drop("symbol")
+            return scratch.result(map_shards(encoded, entries, measure, schema))
 
 
 def train_hmm(docs: DataFrame, training: Training = Training()) -> HiddenMarkovModel:
     """Train on every text of ``docs``. Null texts are empty; without rows all symbols are alike."""
     with Scratch(docs.sparkSession) as scratch:
-        gain = F.log10(1 + F.col("occurrences") / SMOOTHING)
-        vocabulary = scratch.result(
-            word_counts(docs, tx.split_words).withColumns({"known": F.lit(1), "gain": gain})
-        )
-        types, words = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+        counted = scratch.keep(word_counts(docs, tx.split_words))
+        types, words = counted.agg(F.count("*"), F.sum("occurrences")).first()
         texts, words = docs.count(), words or 0
-        frequent = frequent_words(vocabulary, words, training.frequent_limit)
-        least = max(training.min_count, words / _MOST_WORDS)
-        own = frequent[: np.count_nonzero(frequent["occurrences"].to_numpy() >= least)]
-
-        masses = _symbol_masses(vocabulary, own)
-        masses[END] += texts
-        overall, tokens = masses / masses.sum(), words + texts
-        passages = scratch.keep(_passages(docs, own, training.passage))
-        chain, history = _initial_chain(overall, training.states), []
+        own = counted.where(F.col("occurrences") >= training.min_count)
+        frequent = frequent_words(own, words, training.frequent_limit)
+        common, tokens = FIRST_WORD + len(frequent), words + texts
+        vocabulary = scratch.result(_with_symbols(counted, frequent, training.min_count))
+        scratch.release(counted)
+        masses = scratch.keep(_symbol_masses(vocabulary, texts))
+        share = F.col("mass") / (tokens + SMOOTHING * (types + FIRST_WORD))
+        prior = masses.select(
+            "symbol", "mass", *((training.prior * share).alias(name) for name in training.columns)
+        )
+
+        encoded = scratch.keep(encode_shards(docs, frequent).drop("doc_id"))
+        joined = unbounded(vocabulary.where(F.col("symbol") >= common).drop("occurrences"))
+        wanted = scratch.keep(lookup(rare_words(encoded), joined, "word").drop("word"))
+
+        fit, history = _Fit.of(_first_counts(masses, training), common, training, scratch), []
         for passes in count(1) if tokens else ():
-            counts = _summed_counts(passages, chain)
-            chain = _maximised(counts, overall, training.prior)
-            history.append(counts[-1, 0] / tokens)
+            entries = lookup(wanted, unbounded(fit.emissions.drop("mass")), "symbol")
+            counts = _expected_counts(encoded, entries, fit.chain, training)
+            previous, fit = fit, _Fit.of(stack([prior, counts]), common, training, scratch)
+            scratch.release(previous.counts)
+            history.append(fit.log10_probability / tokens)
             if passes > training.warm_up and history[-1] - history[-2] < training.tolerance:
                 break
+        emissions = scratch.result(fit.emissions)
+    sizes = texts, tokens, types + (texts > 0)
     return HiddenMarkovModel(
-        chain, masses, vocabulary, frequent, texts, tokens, types + (texts > 0), tuple(history)
+        training, fit.chain, emissions, vocabulary, frequent, fit.masses, *sizes, tuple(history)
     )
 
 
-def _symbols(distinct: pa.Array, own: pa.Table) -> np.ndarray:
-    data, bounds = tx.laid_out(distinct)
-    kept = np.minimum(np.diff(bounds), 3)
-    endings = tx.byte_grams(data)[bounds[1:] - kept] & ((1 << 8 * kept) - 1).astype(np.uint64)
-    classes = 1 + (tx.mixed(endings) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-    rows = places(distinct, own)
-    return np.where(rows < len(own), _FIRST_WORD + rows, classes).astype(np.uint16)
-
+@dataclass(frozen=True)
+class _Fit:
+    """The maximisation step: a stored table of summed ``counts``, read as probabilities.
 
-def _sequences(words: tx.Words, numbered: tuple, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of each text followed by the end, and the bounds between texts."""
-    numbers, distinct = numbered
-    symbols = np.insert(_symbols(distinct, own)[numbers], words.bounds[1:], END)
-    return symbols, words.bounds + np.arange(len(words.bounds))
+    The rows of :meth:`Chain.expected_counts` that follow the emissions have negative symbols.
+    """
 
+    counts: DataFrame
+    emissions: DataFrame
+    chain: Chain
+    masses: np.ndarray
+    log10_probability: float
+
+    @classmethod
+    def of(cls, partial: DataFrame, common: int, training: Training, scratch: Scratch) -> _Fit:
+        names, symbol = training.columns, F.col("symbol")
+        summed = partial.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in ["mass", *names]))
+        emitted = {name: F.sum(F.when(symbol >= 0, F.col(name))) for name in names}
+        summed, totals = measured(summed, **emitted)
+        counts = scratch.keep(summed)
+        emissions = counts.where(symbol >= 0).withColumns(
+            {name: F.col(name) / totals.get[name] for name in names}
+        )
 
-def _summed(partial: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """Add up the rows of :func:`_matrix_rows` across partitions."""
-    totals = partial.groupBy("line").sum(*partial.columns[1:]).toArrow()
-    matrix = np.zeros(shape)
-    matrix[totals["line"].to_numpy()] = np.stack([c.to_numpy() for c in totals.columns[1:]], axis=1)
-    return matrix
+        rows = counts.where(symbol < common).toArrow().sort_by("symbol")
+        *transition, initial, fit = _matrix(rows[:-common], training)
+        transition, initial = np.array(transition) + SMOOTHING, initial + SMOOTHING
+        chain = Chain(
+            initial / initial.sum(),
+            transition / transition.sum(axis=1, keepdims=True),
+            _matrix(rows[-common:], training) / [totals.get[name] for name in names],
+        )
+        return cls(counts, emissions, chain, rows["mass"][-common:].to_numpy(), fit[0])
 
 
-def _matrix_rows(matrix: np.ndarray) -> pa.RecordBatch:
-    lines = np.flatnonzero(matrix.any(axis=1))
-    names = ["line", *(f"c{column}" for column in range(matrix.shape[1]))]
-    return pa.record_batch([lines, *np.ascontiguousarray(matrix[lines].T)], names)
+def _with_symbols(counted: DataFrame, frequent: pa.Table, min_count: int) -> DataFrame:
+    """``counted`` words with their ``symbol``, which counts only once it is written."""
+    shared = counted.sparkSession.sparkContext.broadcast(frequent.select(["word"]))
 
+    def classify(words: pa.Array) -> dict:
+        return {"place": places(words, shared.value), "kind": word_classes(words)}
 
-def _matrix_schema(columns: int) -> str:
-    return ", ".join(["line long", *(f"c{column} double" for column in range(columns))])
+    found = tx.text_function(classify, "place long, kind long")("word")
+    rows = counted.withColumns({"found": found, "serial": F.monotonically_increasing_id()})
+    symbol = (
+        F.when(F.col("occurrences") < min_count, F.col("found.kind"))
+        .when(F.col("found.place") < len(frequent), FIRST_WORD + F.col("found.place"))
+        .otherwise(FIRST_WORD + len(frequent) + F.col("serial"))
+    )
+    return rows.select("word", "occurrences", symbol.alias("symbol"))
 
 
-def _symbol_masses(vocabulary: DataFrame, own: pa.Table) -> np.ndarray:
-    size = _FIRST_WORD + len(own)
+def _symbol_masses(vocabulary: DataFrame, texts: int) -> DataFrame:
+    """Each ``symbol`` with its ``mass``, and a ``seed`` that does not depend on the numbering."""
+    symbol = F.col("symbol")
+    seed = F.when(symbol < FIRST_WORD, symbol).otherwise(F.xxhash64("word"))
+    words = vocabulary.select(symbol, seed, F.col("occurrences") + SMOOTHING)
+    fixed = vocabulary.sparkSession.range(FIRST_WORD, numPartitions=1).toDF("symbol")
+    fixed = fixed.select(symbol, symbol, F.when(symbol == END, texts).otherwise(0) + SMOOTHING)
+    shares = words.union(fixed).toDF("symbol", "seed", "mass")
+    return shares.groupBy("symbol", "seed").agg(F.sum("mass").alias("mass"))
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masses = np.zeros(size)
-        for batch in batches:
-            smoothed = batch["occurrences"].to_numpy() + SMOOTHING
-            masses += np.bincount(_symbols(batch["word"], own), smoothed, size)
-        yield _matrix_rows(masses[:, None])
 
-    partial = vocabulary.select("word", "occurrences").mapInArrow(weigh, _matrix_schema(1))
-    masses = _summed(partial, (size, 1))[:, 0]
-    masses[:_FIRST_WORD] += SMOOTHING
-    return masses
+def _first_counts(masses: DataFrame, training: Training) -> DataFrame:
+    """Counts for states that last, and that differ at random around the overall frequencies."""
 
+    def scattered(name: str) -> Column:
+        uniform = F.xxhash64("seed", F.lit(name)) / 2.0**63
+        return (F.col("mass") * F.exp(math.sqrt(3) * uniform)).alias(name)
 
-def _passages(docs: DataFrame, own: pa.Table, length: int) -> DataFrame:
-    """The training sequences, as 16-bit ``symbols``, so that passes need not split words again."""
+    size = training.states
+    staying = 1e6 * (0.98 * np.eye(size) + 0.02 / size)
+    rows = _count_rows(np.arange(-size - 2, 0), np.vstack([staying, np.zeros((2, size))]), training)
+    of_states = masses.sparkSession.createDataFrame(pa.Table.from_batches([rows]))
+    return stack([masses.select("symbol", "mass", *map(scattered, training.columns)), of_states])
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tx.blocks(batches, limit=WORD_BLOCK_BYTES):
-            words = tx.split_words(block["text"])
-            symbols, bounds = _sequences(words, words.numbered(), own)
-            texts, parts = tx.spread(-(-np.diff(bounds) // length))
-            offsets = 2 * np.append(bounds[texts] + parts * length, len(symbols))
-            yield pa.record_batch([tx.cut_at(symbols, offsets).cast(pa.binary())], ["symbols"])
 
-    return docs.select("text").mapInArrow(encode, "symbols binary")
+def _expected_counts(
+    encoded: DataFrame, entries: DataFrame, chain: Chain, training: Training
+) -> DataFrame:
+    """The expectation step. Each task adds up the counts of the common symbols by itself."""
+    shared, common = encoded.sparkSession.sparkContext.broadcast(vars(chain)), len(chain.emission)
 
+    def expect(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+        lines = np.append(np.arange(common), np.arange(-training.states - 2, 0))
+        total = np.zeros((len(lines), training.states))
+        for shard in shards:
+            own = _extended(Chain(**shared.value), shard, training)
+            counts = own.expected_counts(*shard.sequences(common), training.passage)
+            total += counts[lines]
+            joined = shard.entries["symbol"].to_numpy()
+            yield _count_rows(joined, counts[common : common + len(joined)], training)
+        used = total.any(axis=1)
+        yield _count_rows(lines[used], total[used], training)
 
-def _summed_counts(passages: DataFrame, chain: Chain) -> np.ndarray:
-    states = len(chain.initial)
-    shape = (len(chain.emission) + states + 2, states)
+    schema = ", ".join(["symbol long", *(f"{name} double" for name in training.columns)])
+    return map_shards(encoded, entries, expect, schema)
 
-    def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for block in tx.blocks(batches, "symbols", 2 * _TOKENS_AT_ONCE):
-            data, bounds = tx.laid_out(block["symbols"])
-            counts += chain.expected_counts(data.view(np.uint16), bounds // 2)
-        yield _matrix_rows(counts)
 
-    return _summed(passages.mapInArrow(expect, _matrix_schema(states)), shape)
+def _extended(chain: Chain, shard: Shard, training: Training) -> Chain:
+    """``chain`` with the emissions of the shard's entries after those of the common symbols."""
+    emission = np.vstack([chain.emission, _matrix(shard.entries, training)])
+    return Chain(chain.initial, chain.transition, emission)
 
 
-def _initial_chain(overall: np.ndarray, states: int) -> Chain:
-    """States that last, and differ at random around the ``overall`` symbol frequencies."""
-    emission = overall[:, None] * np.random.default_rng(0).lognormal(0, 1, (len(overall), states))
-    transition = 0.98 * np.eye(states) + 0.02 / states
-    return Chain(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
+def _matrix(rows: pa.Table, training: Training) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in training.columns], axis=1)
 
 
-def _maximised(counts: np.ndarray, overall: np.ndarray, prior: float) -> Chain:
-    emission = counts[: len(overall)] + prior * overall[:, None]
-    transition, initial = counts[len(overall) : -2] + SMOOTHING, counts[-2] + SMOOTHING
-    return Chain(
-        initial / initial.sum(),
-        transition / transition.sum(axis=1, keepdims=True),
-        emission / emission.sum(axis=0),
-    )
+def _count_rows(symbols: np.ndarray, counts: np.ndarray, training: Training) -> pa.RecordBatch:
+    return pa.record_batch({"symbol": symbols} | dict(zip(training.columns, counts.T)))

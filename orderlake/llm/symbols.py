@@ -1,0 +1,138 @@
+"""Texts as sequences of numbered symbols, under a vocabulary of any size.
+
+A symbol is the end of a text, a word, or the class of words that end in the same bytes. The end,
+the classes and the frequent words are the *common* symbols, which every task knows. What a model
+holds on the other words stays in a table. Texts are kept in shards of a few megabytes, and each
+shard is joined to just the rows of that table which its own words need.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.llm import texts as tx
+from orderlake.llm.vocabulary import WORD_BLOCK_BYTES, places
+from orderlake.operators.joins import stack
+
+END = 0
+CLASS_BITS = 10
+FIRST_WORD = 1 + (1 << CLASS_BITS)
+
+_NUMBER = np.dtype("<i4")
+
+
+def word_classes(words: pa.Array) -> np.ndarray:
+    """The class symbol of each word, by a hash of its last three bytes."""
+    data, bounds = tx.laid_out(words)
+    kept = np.minimum(np.diff(bounds), 3)
+    endings = tx.byte_grams(data)[bounds[1:] - kept] & ((1 << 8 * kept) - 1).astype(np.uint64)
+    return 1 + (tx.mixed(endings) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def encode_shards(docs: DataFrame, frequent: pa.Table) -> DataFrame:
+    """Each row's ``doc_id``, ``shard`` and ``symbols``. Shards count only once they are written.
+
+    A word that is not ``frequent`` stands there as its class. Its position is in ``rare_at``, and
+    in ``rare_slots`` its place among the ``rare_words`` that the shard's first row lists.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.select(["word"]))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(tx.blocks(batches, limit=WORD_BLOCK_BYTES)):
+            words = tx.split_words(block["text"])
+            numbers, distinct = words.numbered()
+            rows = places(distinct, shared.value)
+            is_rare = rows == len(shared.value)
+            symbols = np.where(is_rare, word_classes(distinct), FIRST_WORD + rows)[numbers]
+            rare = np.flatnonzero(is_rare[numbers])
+            rare_bounds = np.searchsorted(rare, words.bounds)
+            in_first_row = np.append(0, np.full(len(block), is_rare.sum())).astype(np.int32)
+            rare_words = distinct.filter(is_rare).cast(pa.binary())
+            with_ends = words.bounds + np.arange(len(block) + 1)
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_id"],
+                    "shard": np.full(len(block), TaskContext.get().partitionId() << 32 | number),
+                    "symbols": _packed(np.insert(symbols, words.bounds[1:], END), with_ends),
+                    "rare_at": _packed(rare - words.bounds[words.owners[rare]], rare_bounds),
+                    "rare_slots": _packed(is_rare.cumsum()[numbers[rare]] - 1, rare_bounds),
+                    "rare_words": pa.ListArray.from_arrays(in_first_row, rare_words),
+                }
+            )
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode,
+        f"doc_id {id_type}, shard long, symbols binary, "
+        "rare_at binary, rare_slots binary, rare_words array<binary>",
+    )
+
+
+def rare_words(encoded: DataFrame) -> DataFrame:
+    """Each ``shard`` with the ``slot`` and the ``word`` of those that it has no symbol for."""
+    return encoded.select("shard", F.posexplode("rare_words").alias("slot", "word"))
+
+
+@dataclass(frozen=True)
+class Shard:
+    """The rows of :func:`encode_shards` of one shard, and the ``entries`` for its slots."""
+
+    texts: pa.Table
+    entries: pa.Table
+
+    def sequences(self, common: int) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and their bounds, with ``common + i`` for the word of entry ``i``."""
+        symbols, bounds = _unpacked(self.texts["symbols"])
+        at, rare_bounds = _unpacked(self.texts["rare_at"])
+        slots, _ = _unpacked(self.texts["rare_slots"])
+        at = at + np.repeat(bounds[:-1], np.diff(rare_bounds))
+        entry = np.full(slots.max(initial=0) + 1, -1)
+        entry[self.entries["slot"].to_numpy()] = np.arange(len(self.entries))
+        listed, symbols = entry[slots] >= 0, symbols.copy()
+        symbols[at[listed]] = common + entry[slots[listed]]
+        return symbols, bounds
+
+
+def map_shards(
+    encoded: DataFrame,
+    entries: DataFrame,
+    work: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Give each task's ``work`` its shards in turn, each with the ``entries`` that name it."""
+
+    def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+        for _, parts in groupby(_by_shard(batches), itemgetter(0)):
+            rows = pa.Table.from_batches(part for _, part in parts)
+            is_text = pc.is_valid(rows["symbols"])
+            yield Shard(rows.filter(is_text), rows.filter(pc.invert(is_text)))
+
+    together = stack([encoded.drop("rare_words"), entries]).repartition("shard")
+    together = together.sortWithinPartitions("shard")
+    return together.mapInArrow(lambda batches: work(shards(batches)), schema)
+
+
+def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        for first, end in pairwise([*np.flatnonzero(tx.run_starts(shards)), len(batch)]):
+            yield shards[first], batch[first:end]
+
+
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return tx.cut_at(numbers.astype(_NUMBER), _NUMBER.itemsize * bounds).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = tx.laid_out(column)
+    return data.view(_NUMBER), bounds // _NUMBER.itemsize

@@ -8,13 +8,16 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import queries
-from orderlake.llm.hmm import Chain, Training, train_hmm
+from orderlake.llm.hmm import Training, train_hmm
+from orderlake.llm.markov import Chain
+from orderlake.llm.symbols import END, FIRST_WORD, word_classes
 from tests.comparing import assert_rows
 from tests.llm import brute
-from tests.llm.corpora import documents, odd_rows, stored_rows
+from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
 SEQUENCES = [[0, 3, 1, 1, 2], [2], [1, 0, 3]]
 SYMBOLS, BOUNDS = np.concatenate(SEQUENCES), np.cumsum([0, *map(len, SEQUENCES)])
@@ -36,9 +39,10 @@ def paths(chain: Chain, sequence: list[int]) -> dict[tuple[int, ...], float]:
     }
 
 
-def test_the_forward_recursion_sums_over_all_paths(chain):
+@pytest.mark.parametrize("passage", [1, 2, 3, 256])
+def test_the_forward_recursion_sums_over_all_paths(chain, passage):
     expected = [math.log10(sum(paths(chain, sequence).values())) for sequence in SEQUENCES]
-    assert chain.log10_probabilities(SYMBOLS, BOUNDS) == pytest.approx(expected)
+    assert chain.log10_probabilities(SYMBOLS, BOUNDS, passage) == pytest.approx(expected)
 
 
 def test_scaling_keeps_a_long_sequence_from_underflowing(chain):
@@ -47,7 +51,8 @@ def test_scaling_keeps_a_long_sequence_from_underflowing(chain):
     assert found == pytest.approx(5000 * math.log10(0.25))
 
 
-def test_expected_counts_weigh_all_paths(chain):
+@pytest.mark.parametrize("passage", [1, 2, 3, 256])
+def test_expected_counts_weigh_all_paths(chain, passage):
     emissions, transitions, starts = np.zeros((4, 3)), np.zeros((3, 3)), np.zeros(3)
     for sequence in SEQUENCES:
         joint = paths(chain, sequence)
@@ -58,7 +63,7 @@ def test_expected_counts_weigh_all_paths(chain):
                 for cell in cells:
                     table[cell] += weight
     expected = np.vstack([emissions, transitions, starts])
-    assert chain.expected_counts(SYMBOLS, BOUNDS)[:-1] == pytest.approx(expected)
+    assert chain.expected_counts(SYMBOLS, BOUNDS, passage)[:-1] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("frequent_limit", [30, 1 << 21])
@@ -80,6 +85,36 @@ def test_states_learn_topics_and_counts_match_with_odd_rows(spark, frequent_limi
     assert all(later > earlier - 1e-3 for earlier, later in pairwise(model.history))
 
 
+def test_scores_are_a_plain_forward_pass_whatever_is_broadcast_or_cut_into_passages(spark):
+    long_word = "unusually" * 4
+    training = [(n, f"{prose(n, 20 * n, 'a bo ki lu me'.split())} {long_word}") for n in range(20)]
+    rows = [*training, (20, None), (21, f"unseen {prose(21, 9)} abo")]
+    shared = {"states": 3, "warm_up": 2, "tolerance": math.inf}
+    model = train_hmm(documents(spark, training), Training(**shared))
+    other = train_hmm(documents(spark, training), Training(**shared, passage=7, frequent_limit=70))
+    assert 0 < len(other.frequent) < len(model.frequent) / 4
+
+    vocabulary = {bytes(word).decode(): found for word, *found in model.vocabulary.collect()}
+    assert all((symbol >= FIRST_WORD) == (count >= 5) for count, symbol in vocabulary.values())
+    emissions = {symbol: np.array(rest) / mass for symbol, mass, *rest in model.emissions.collect()}
+
+    def probability(text: str | None) -> float:
+        tokens = [
+            vocabulary.get(word) or (0, word_classes(pa.array([word]))[0])
+            for word in brute.words(text)
+        ]
+        states, total = model.chain.initial, 0.0
+        for count, symbol in [*tokens, (len(training), END)]:
+            states = states * emissions[symbol] * (count + 0.1)
+            total += math.log10(states.sum())
+            states = states / states.sum() @ model.chain.transition
+        return total
+
+    expected = [(doc_id, probability(text)) for doc_id, text in rows]
+    for trained in (model, other):
+        assert_rows(trained.score(documents(spark, rows))["doc_id", "score"], expected)
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model, rows = train_hmm(documents(spark, [])), [(1, "a b"), (2, None)]
     assert model.score(documents(spark, [])).collect() == []
