@@ -14,17 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
+from orderlake.llm.postings import NO_TERM, Postings, keys, united_spans
 from orderlake.llm.tables import document_key, with_findings
-from orderlake.operators.joins import stack
-from orderlake.workspace import Scratch
+from orderlake.operators.joins import stack, unbounded
+from orderlake.operators.ranking import running_totals
+from orderlake.workspace import Scratch, distinct_values
 
 SHARD_BYTES = 4 << 20
-_CANDIDATES_AT_ONCE = 1 << 20
-_NO_TERM = -1
 
 # Words are runs of ASCII letters, digits and non-ASCII characters.
 _FOLDING = tx.folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
@@ -37,8 +37,8 @@ class PhraseSearch:
     Attributes:
         window: the consecutive words of an item that must occur. A shorter item must occur whole.
         slop: the other words that may come between them in all. With none, matches are exact.
-        block_bytes: the benchmark text that is broadcast at once. A larger benchmark is searched
-            in several passes over the index.
+        block_bytes: the benchmark text that is in memory at once, but for one more item. A larger
+            benchmark is searched in several passes over the index, one after the other.
     """
 
     window: int = 10
@@ -59,7 +59,7 @@ def positional_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
             shard = TaskContext.get().partitionId() << 32 | number
             words = tx.split_words(block["text"], _FOLDING)
             numbers, terms = words.numbered()
-            positions = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+            positions = np.sort(keys(numbers, np.arange(len(numbers))))
             ends = 4 * np.cumsum(np.bincount(numbers))
             postings = tx.cut_at(positions.astype("<u4"), np.append(0, ends))
             schema = pa.schema(
@@ -100,10 +100,11 @@ def search_index(
     Each row is a run of overlapping matches of one item in one document: ``doc_key``, ``item_id``
     as text, half-open word offsets ``start`` and ``end``, and whether the matches are ``exact``
     phrases or only near ones. ``shard`` and ``slot`` tell repeated rows apart. An item without
-    words matches nothing.
+    words matches nothing. Each block of the benchmark is fetched, searched and released before the
+    next, and its matches are stored, so memory does not grow with the benchmark.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    return stack(_search(index, block, search) for block in _item_blocks(items, search.block_bytes))
+    with Scratch(index.sparkSession) as scratch:
+        return scratch.result(_matches(index, benchmark, search, scratch))
 
 
 def contamination(
@@ -111,91 +112,103 @@ def contamination(
 ) -> DataFrame:
     """One row per row of ``docs``, with what it has in common with ``benchmark``.
 
-    The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``items`` (their
-    distinct ids as sorted text), ``passages`` (as in :func:`search_index`) and ``contaminated``.
-    A null text has no words. An item with a null id makes hits but is not listed in ``items``.
+    The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside exact matches), ``n_items`` and
+    ``items`` (their distinct ids as sorted text), ``n_near_hit`` and ``n_near_items`` (what near
+    matches add to these), ``passages`` (as in :func:`search_index`) and ``contaminated`` (by any).
+    A null text has no words. Items with a null id count as one, which ``items`` does not list.
     Repeated rows are all returned and repeated items count once. Other columns are ignored. An
     empty benchmark hits nothing, and an empty ``docs`` gives an empty result.
     """
-    return _contamination(docs, benchmark, search).drop("doc_key")
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
-) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``benchmark``, with their own columns."""
-    found = _contamination(docs, benchmark, search).where("contaminated")
-    rows = with_findings(docs, found.select("doc_key", "contaminated").distinct())
-    return rows.where(F.col("contaminated").isNull()).select("doc.*")
-
-
-def _contamination(docs: DataFrame, benchmark: DataFrame, search: PhraseSearch) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         index = scratch.keep(positional_index(docs))
         passage = F.struct("start", "end", "item_id", "exact")
-        found = search_index(index, benchmark, search).groupBy("shard", "slot")
+        found = _matches(index, benchmark, search, scratch).groupBy("shard", "slot")
         found = found.agg(F.sort_array(F.collect_set(passage)).alias("passages"))
-        rows = index.where(F.col("term").isNull()).join(found, ["shard", "slot"], "left")
+        rows = index.where(F.col("term").isNull()).join(unbounded(found), ["shard", "slot"], "left")
         passages = F.coalesce("passages", F.array())
-        hit = F.aggregate(
-            passages,
-            F.expr("named_struct('words', 0L, 'reach', 0L)"),
-            lambda so_far, one: F.struct(
-                (so_far.words + F.greatest(one.end - F.greatest(one.start, so_far.reach), F.lit(0)))
-                .alias("words"),
-                F.greatest(so_far.reach, one.end).alias("reach"),
-            ),
-        )
+        exact = F.filter(passages, lambda one: one.exact)
+        items, all_items = F.array_distinct(exact.item_id), F.array_distinct(passages.item_id)
         return scratch.result(
             rows.select(
-                "doc_key",
                 "doc_key.doc_id",
                 "n_words",
-                hit.words.alias("n_hit"),
-                F.sort_array(F.array_distinct(F.array_compact(passages.item_id))).alias("items"),
+                _covered_words(exact).alias("n_hit"),
+                F.size(items).cast("long").alias("n_items"),
+                F.sort_array(F.array_compact(items)).alias("items"),
+                (_covered_words(passages) - _covered_words(exact)).alias("n_near_hit"),
+                (F.size(all_items) - F.size(items)).cast("long").alias("n_near_items"),
                 passages.alias("passages"),
                 (F.size(passages) > 0).alias("contaminated"),
             )
         )
 
 
-def _item_blocks(items: DataFrame, limit: int) -> Iterator[list[tuple]]:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
+) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``benchmark``, with their own columns."""
+    with Scratch(docs.sparkSession) as scratch:
+        found = _matches(scratch.keep(positional_index(docs)), benchmark, search, scratch)
+        found = scratch.result(found.select("doc_key", F.lit(True).alias("hit")).distinct())
+    return with_findings(docs, found).where(F.col("hit").isNull()).select("doc.*")
+
+
+def _covered_words(passages: Column) -> Column:
+    """How many words lie in any of ``passages``, which are sorted by their start."""
+
+    def add(so_far: Column, one: Column) -> Column:
+        new = F.greatest(one.end - F.greatest(one.start, so_far.reach), F.lit(0))
+        reach = F.greatest(so_far.reach, one.end)
+        return F.struct((so_far.words + new).alias("words"), reach.alias("reach"))
+
+    return F.aggregate(passages, F.expr("named_struct('words', 0L, 'reach', 0L)"), add).words
+
+
+def _matches(
+    index: DataFrame, benchmark: DataFrame, search: PhraseSearch, scratch: Scratch
+) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset=["text"])
+    blocks = _item_blocks(items.distinct(), search.block_bytes, scratch)
+    return stack(_search(index, block, search, scratch) for block in blocks)
+
+
+def _item_blocks(items: DataFrame, limit: int, scratch: Scratch) -> Iterator[pa.Table]:
     """The benchmark in blocks of ``limit`` bytes plus one item; at least one block."""
-    block, size = set(), 0
-    for item_id, text in items.where(F.col("text").isNotNull()).toLocalIterator():
-        if size >= limit:
-            yield list(block)
-            block, size = set(), 0
-        if (item_id, text) not in block:
-            block.add((item_id, text))
-            size += len(text.encode()) + 1
-    yield list(block)
-
-
-def _search(index: DataFrame, items: list[tuple], search: PhraseSearch) -> DataFrame:
+    size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
+    sized = items.withColumns({"bytes": size, "digest": F.sha2("text", 256)})
+    placed = running_totals(sized, ["bytes"], ["digest", "item_id"], keep=scratch.keep)
+    block = F.expr(f"(bytes_through - bytes) div {limit}").alias("block")
+    placed = scratch.keep(placed.select(block, "item_id", "text"))
+    for number in distinct_values(placed.select("block")) or [0]:
+        yield placed.where(F.col("block") == number).toArrow()
+
+
+def _search(index: DataFrame, items: pa.Table, search: PhraseSearch, scratch: Scratch) -> DataFrame:
+    """The stored matches of one block of ``items``, of which nothing is left in memory after."""
     spark, slop = index.sparkSession, search.slop
-    item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-    words = tx.split_words(pa.array([text for _, text in items], pa.string()), _FOLDING)
+    words = tx.split_words(items["text"], _FOLDING)
     numbers, terms = words.numbered()
     terms = terms.cast(pa.binary())
     owners, places = tx.spread(np.maximum(words.counts - search.window + 1, words.counts > 0))
     cells = places[:, None] + np.arange(search.window)
     inside = cells < words.counts[owners, None]
-    windows = np.where(inside, numbers[(words.bounds[owners, None] + cells) * inside], _NO_TERM)
-    shared = spark.sparkContext.broadcast((item_ids, terms, owners, windows))
+    windows = np.where(inside, numbers[(words.bounds[owners, None] + cells) * inside], NO_TERM)
+    shared = spark.sparkContext.broadcast((items["item_id"], terms, owners, windows))
 
     def match(shard: pa.Table) -> pa.Table:
         item_ids, terms, owners, windows = shared.value
         docs = shard.filter(pc.is_null(shard["term"])).sort_by("slot")
-        postings = _Postings(shard.filter(pc.is_valid(shard["term"])), terms)
+        postings = _postings(shard.filter(pc.is_valid(shard["term"])), terms)
         firsts = docs["first_word"].to_numpy()
         window, start, end = postings.occurrences(windows, slop)
         slot = np.searchsorted(firsts, start, "right") - 1
         whole = end <= (firsts + docs["n_words"].to_numpy())[slot]
-        exact = end - start == (windows[window] != _NO_TERM).sum(axis=1)
-        kind, start, end = _runs((owners[window] * 2 + exact)[whole], start[whole], end[whole])
+        exact = end - start == (windows[window] != NO_TERM).sum(axis=1)
+        kinds = owners[window] * 2 + exact
+        kinds, start, end = united_spans(kinds[whole], start[whole], end[whole])
+        item, exact = np.divmod(kinds, 2)
         slot = np.searchsorted(firsts, start, "right") - 1
-        found = {"item_id": item_ids.take(kind // 2), "exact": kind % 2 == 1}
+        found = {"item_id": item_ids.take(item), "exact": exact == 1}
         found |= {"start": start - firsts[slot], "end": end - firsts[slot]}
         placed = {name: docs[name].take(slot) for name in ("shard", "slot", "doc_key")}
         return pa.table(placed | found)
@@ -203,74 +216,17 @@ def _search(index: DataFrame, items: list[tuple], search: PhraseSearch) -> DataF
     wanted = F.broadcast(spark.createDataFrame(pa.table({"term": terms})))
     rows = index.join(wanted, "term", "semi").unionByName(index.where(F.col("term").isNull()))
     key_type = index.schema["doc_key"].dataType.simpleString()
-    return rows.groupBy("shard").applyInArrow(
-        match,
-        f"shard long, slot long, doc_key {key_type}, "
-        "item_id string, exact boolean, start long, end long",
-    )
-
-
-def _runs(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join the spans of one kind that overlap."""
-    order = np.lexsort((starts, kinds))
-    kinds, starts = kinds[order], starts[order]
-    reach = np.maximum.accumulate(kinds << 32 | ends[order])
-    first = np.flatnonzero((kinds << 32 | starts) >= np.append(0, reach)[:-1])
-    return kinds[first], starts[first], reach[np.append(first, len(kinds))[1:] - 1] & 0xFFFFFFFF
-
-
-class _Postings:
-    """The lists of the wanted terms in one shard, as one sorted array of (term, position)."""
-
-    def __init__(self, lists: pa.Table, terms: pa.Array):
-        numbers = pc.index_in(lists["term"], terms).to_numpy().astype(np.int64)
-        order = np.argsort(numbers)
-        data, bounds = tx.laid_out(lists["postings"].take(order))
-        sizes = np.diff(bounds) // 4
-        entries = np.repeat(numbers[order] << 32, sizes) | data.view("<u4")
-        self._entries = np.concatenate([[-(1 << 62)], entries, [1 << 62]])
-        self._lengths = np.zeros(len(terms), np.int64)
-        self._lengths[numbers[order]] = sizes
-
-    def occurrences(self, windows: np.ndarray, slop: int) -> list[np.ndarray]:
-        """The window, start and end of each place that has a window's terms in order."""
-        lengths = np.where(windows == _NO_TERM, 1 << 40, self._lengths[windows])
-        rarest_first = np.argsort(lengths, axis=1)
-        seeds = lengths.min(axis=1)
-        found = [np.zeros((3, 0), np.int64)]
-        for part in tx.portions(seeds, _CANDIDATES_AT_ONCE):
-            window, nth = tx.spread(seeds[part])
-            found.append(self._intersect(windows, rarest_first, window + part.start, nth, slop))
-        return list(np.concatenate(found, axis=1))
-
-    def _intersect(self, windows, rarest_first, window, nth, slop: int) -> np.ndarray:
-        """Start from each posting of a window's rarest term, and test ever more frequent ones."""
-        pivot = rarest_first[window, 0]
-        term = windows[window, pivot].astype(np.int64)
-        at = self._entries[np.searchsorted(self._entries, term << 32) + nth] - (term << 32)
-        for column in rarest_first.T[1:]:
-            term, expected = windows[window, column[window]], at + column[window] - pivot
-            near = (term == _NO_TERM) | (self._next(term, expected - slop) <= expected + slop)
-            window, pivot, at = window[near], pivot[near], at[near]
-
-        first, last, width = at, at, windows.shape[1]
-        for step in range(1, width):
-            before = np.where(pivot >= step, windows[window, pivot - step], _NO_TERM)
-            ahead = pivot + step
-            after = np.where(ahead < width, windows[window, ahead % width], _NO_TERM)
-            first = np.where(before == _NO_TERM, first, self._previous(before, first - 1))
-            last = np.where(after == _NO_TERM, last, self._next(after, last + 1))
-        tight = last - first < (windows[window] != _NO_TERM).sum(axis=1) + slop
-        return np.stack([window, first, last + 1])[:, tight]
-
-    def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Each term's first position from the given one on; far beyond the shard if it has none."""
-        base = terms.astype(np.int64) << 32
-        found = np.searchsorted(self._entries, base + np.clip(positions, 0, 1 << 31))
-        return self._entries[found] - base
-
-    def _previous(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Each term's last position up to the given one; far before the shard if it has none."""
-        base = terms.astype(np.int64) << 32
-        found = np.searchsorted(self._entries, base + np.maximum(positions, -1), "right")
-        return self._entries[found - 1] - base
+    schema = f"shard long, slot long, doc_key {key_type}, "
+    schema += "item_id string, exact boolean, start long, end long"
+    try:
+        return scratch.keep(rows.groupBy("shard").applyInArrow(match, schema))
+    finally:
+        shared.destroy()
+
+
+def _postings(lists: pa.Table, terms: pa.Array) -> Postings:
+    """The stored ``lists`` of a shard, with each term numbered by its place in ``terms``."""
+    numbers = pc.index_in(lists["term"], terms).to_numpy()
+    order = np.argsort(numbers)
+    data, bounds = tx.laid_out(lists["postings"].take(order))
+    return Postings(np.repeat(numbers[order], np.diff(bounds) // 4), data.view("<u4"), len(terms))

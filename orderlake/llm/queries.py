@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import encode_documents
-from orderlake.llm.decontamination import contamination
+from orderlake.llm.decontamination import PhraseSearch, contamination
 from orderlake.llm.hmm import train_hmm
 from orderlake.llm.language import fit_language_model
 from orderlake.llm.minhash import near_duplicate_classes
@@ -31,6 +31,7 @@ from orderlake.workspace import materialize
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 GOOD_FROM = 0.7
+NEAR_WITHIN = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,15 +128,21 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The words of each document that lie in ten-word passages of the benchmark."""
+    """The words of each document that lie in ten-word passages of the benchmark.
+
+    The last two columns count the words and items that only proximity matches reach: those with up
+    to two other words inside a passage. They do not make a document ``contaminated``.
+    """
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return contamination(docs, benchmark).select(
+    return contamination(docs, benchmark, PhraseSearch(slop=NEAR_WITHIN)).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("items").cast("long").alias("n_items"),
+        "n_items",
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        "contaminated",
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near_hit",
+        "n_near_items",
     )
 
 

@@ -5,9 +5,14 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
+from pyspark import Broadcast
 
-from orderlake.llm import queries
+from orderlake.llm import decontamination, queries
 from orderlake.llm.decontamination import (
     PhraseSearch,
     contamination,
@@ -15,6 +20,7 @@ from orderlake.llm.decontamination import (
     positional_index,
     search_index,
 )
+from orderlake.llm.postings import NO_TERM, Postings, united_spans
 from orderlake.workspace import materialize
 from tests.comparing import assert_rows
 from tests.llm import brute
@@ -76,6 +82,60 @@ def test_proximity_finds_the_documents_with_the_words_in_order_and_close(spark):
     assert found.where("exists(passages, one -> NOT one.exact)").count() > 5
 
 
+@examples(deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(0, 3), max_size=25),
+    st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=4), min_size=1, max_size=3),
+    st.integers(0, 3),
+)
+def test_matches_are_the_shortest_stretches_that_hold_a_phrase(text, phrases, slop):
+    def holds(phrase: list[int], start: int, end: int) -> bool:
+        return tuple(phrase) in combinations(text[start:end], len(phrase))
+
+    expected = {
+        (number, start, end)
+        for number, phrase in enumerate(phrases)
+        for start in range(len(text))
+        for end in range(start + 1, min(start + len(phrase) + slop, len(text)) + 1)
+        if holds(phrase, start, end)
+        and not (holds(phrase, start + 1, end) or holds(phrase, start, end - 1))
+    }
+    windows = np.array([phrase + [NO_TERM] * (4 - len(phrase)) for phrase in phrases])
+    postings = Postings(np.array(text, int), np.arange(len(text)), 4)
+    assert set(zip(*postings.occurrences(windows, slop))) == expected
+
+
+def test_spans_are_united_only_if_they_overlap_and_are_of_one_kind():
+    spans = np.array([(1, 4, 6), (0, 0, 9), (0, 2, 3), (1, 5, 8), (0, 9, 10)])
+    assert list(zip(*united_spans(*spans.T))) == [(0, 0, 9), (0, 9, 10), (1, 4, 8)]
+
+
+def test_near_matches_are_counted_apart_from_exact_ones(spark):
+    first, second = words(1, 10), words(2, 10)
+    items = [(None, " ".join(first)), (2, " ".join(second))]
+    texts = [first + second[:5] + ["x", "y"] + second[5:], second[:5] + ["x"] * 3 + second[5:]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = contamination(docs, benchmark(spark, items), PhraseSearch(slop=2))
+    counts = found["doc_id", "n_hit", "n_items", "items", "n_near_hit", "n_near_items"]
+    assert_rows(counts, [(0, 10, 1, [], 12, 1), (1, 0, 0, [], 0, 0)])
+
+
+def test_only_one_bounded_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    events, search, destroy = [], decontamination._search, Broadcast.destroy
+
+    def searching(index, items, *rest):
+        assert sum(map(len, items["text"].to_pylist())) < 1000 + 150
+        events.append("fetched")
+        return search(index, items, *rest)
+
+    monkeypatch.setattr(decontamination, "_search", searching)
+    monkeypatch.setattr(Broadcast, "destroy", lambda one: events.append("released") or destroy(one))
+    rows = [(n, prose(n, 12)) for n in range(30)]
+    found = overlaps(spark, rows, rows, PhraseSearch(block_bytes=1000))
+    assert_rows(found, brute.contamination(rows, rows))
+    assert len(events) >= 6 and events == ["fetched", "released"] * (len(events) // 2)
+
+
 def test_clean_rows_stay_with_their_own_columns(spark):
     leaked = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(1, 10))]
     clean = [(1, prose(1, 9)), (2, None), (2, None), (None, prose(2, 30))]
@@ -98,4 +158,5 @@ def test_the_query_matches_a_scan(spark, medium):
         for doc_id, size, hit, items in scanned
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_overlaps(spark, medium), expected)
+    found = queries.benchmark_overlaps(spark, medium)
+    assert_rows(found.drop("n_near_hit", "n_near_items"), expected)
