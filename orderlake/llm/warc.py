@@ -7,7 +7,6 @@ to date as an HTTP cache would (RFC 9111, sections 3.2 and 4.3.4).
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
@@ -16,7 +15,10 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderlake.llm.gzip_members import MAGIC, IntactMembers
+from orderlake.llm.texts import BLOCK_ROWS
 from orderlake.operators.joins import lookup, unbounded
 from orderlake.workspace import materialize
 
@@ -39,51 +41,69 @@ KEPT_FIELDS = (
 
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.I | re.M)
+_RECORD_OR_MEMBER = re.compile(b"WARC/|(?P<member>%s)" % MAGIC.pattern)
 _BATCH_BYTES = 8 << 20
+_READ = pa.schema(
+    {"file": "string", "record": "binary", "damaged_at": "int64", "damaged_bytes": "int64"}
+)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each binary ``record`` of the plain or gzipped WARC files at ``path``, with its ``file``.
 
     A file is one task's work and must be under 2 GB, as is usual. Bytes between records are
-    skipped, and a record that the file cuts short is returned as far as it goes.
+    skipped, and a record that the file cuts short is returned as far as it goes. After stray bytes
+    or a broken gzip member, reading goes on with the next member. Each such stretch is reported
+    as a row without a record, which has its offset ``damaged_at`` and its ``damaged_bytes``.
     """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                zipped = stream.peek(2)[:2] == b"\x1f\x8b"
-                for records in _batched(_records(gzip.open(stream) if zipped else stream)):
-                    yield pa.record_batch({"file": [name] * len(records), "record": records})
+                for rows in _batched(_contents(memoryview(content.as_buffer()).cast("B"))):
+                    yield pa.RecordBatch.from_pylist([{"file": name} | row for row in rows], _READ)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    return files.mapInArrow(split, from_arrow_schema(_READ))
+
+
+def _contents(content: memoryview) -> Iterator[dict]:
+    """A file's records and damaged stretches. It is gzipped if a member comes before any record."""
+    first = _RECORD_OR_MEMBER.search(content)
+    if not (first and first["member"]):
+        plain = io.BufferedReader(pa.BufferReader(content))
+        yield from ({"record": record} for record in _records(plain))
+        return
+    start = 0
+    while start < len(content):
+        members = IntactMembers(content, start)
+        yield from ({"record": record} for record in _records(io.BufferedReader(members)))
+        if members.damaged is None:
+            return
+        yield {"damaged_at": members.damaged.start, "damaged_bytes": len(members.damaged)}
+        start = members.damaged.stop
 
 
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     """Records are framed by their length, so a body may hold anything, even another record."""
     head = b""
-    try:
-        for line in stream:
-            if head or line.startswith(b"WARC/"):
-                head += line
-            if head and not line.strip():
-                length = _CONTENT_LENGTH.search(head)
-                yield head + stream.read(int(length[1]) if length else 0)
-                head = b""
-    except EOFError:
-        pass
+    for line in stream:
+        if head or line.startswith(b"WARC/"):
+            head += line
+        if head and not line.strip():
+            length = _CONTENT_LENGTH.search(head)
+            yield head + stream.read(int(length[1]) if length else 0)
+            head = b""
     if head:
         yield head
 
 
-def _batched(records: Iterable[bytes]) -> Iterator[list[bytes]]:
+def _batched(rows: Iterable[dict]) -> Iterator[list[dict]]:
     batch, size = [], 0
-    for record in records:
-        batch.append(record)
-        size += len(record)
-        if size >= _BATCH_BYTES:
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("record", b""))
+        if size >= _BATCH_BYTES or len(batch) >= BLOCK_ROWS:
             yield batch
             batch, size = [], 0
     if batch:

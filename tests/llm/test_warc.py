@@ -127,3 +127,20 @@ def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack):
     (tmp_path / "crawl.warc").write_bytes(b"".join(map(pack, records)))
     (found,) = resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))).collect()
     assert (found.record_id, found.original_id, bytes(found.payload)) == ("next", "outer", inner)
+
+
+def test_reading_goes_on_after_damage_and_reports_it(spark, tmp_path):
+    # The archive is corrupted on purpose for the test.
+    bodies = [random.Random(n).randbytes(size) for n, size in enumerate([9, 70_000, 9, 9, 900])]
+    records = [record(str(n), URL, n, body=body) for n, body in enumerate(bodies)]
+    members = [gzip.compress(one) for one in records]
+    flipped = members[2][:30] + bytes([members[2][30] ^ 0xFF]) + members[2][31:]
+    parts = [b"..", members[0], b"junk", members[1], flipped, members[3], members[4][:-200]]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(parts))
+
+    read = read_warc(spark, str(tmp_path))
+    parsed = parse_records(read.dropna(subset=["record"]))
+    assert_rows(parsed["record_id", "complete"], [(n, n != "4") for n in "0134"])
+    assert parsed.where("record_id = '1'").first().payload == bodies[1]
+    damage = [(sum(map(len, parts[:n])), len(parts[n])) for n in (0, 2, 4, 6)]
+    assert_rows(read["damaged_at", "damaged_bytes"].dropna(), damage)
