@@ -81,7 +81,8 @@ def fit_language_model(
     """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies are counted over all of them. Each language's ``centroids`` come from
-    spherical k-means on at most ``sample_per_language`` of its distinct texts.
+    spherical k-means on ``sample_per_language`` of its distinct texts, or on all if it has fewer,
+    so every language with one usable text is learned.
 
     Args:
         tolerance: a text is rejected below this share of the cosine that 99% of the centroid's
@@ -93,8 +94,8 @@ def fit_language_model(
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(usable).select(F.col("lang").cast("string"), "text")
     most = MAX_CENTROIDS // centroids
-    sizes = dict(docs.groupBy(F.col("lang").cast("string")).count().dropna().take(most + 1))
-    if len(sizes) > most:
+    named = docs.select(F.col("lang").cast("string")).dropna().distinct().take(most + 1)
+    if len(named) > most:
         raise ValueError(f"More than {most} languages; a model has {MAX_CENTROIDS} centroids.")
     idf = _inverse_frequencies(labelled)
 
@@ -114,9 +115,9 @@ def fit_language_model(
         return {"vector": tx.lists(owners, len(texts), feature=features, weight=weights)}
 
     rows = []
-    if sizes:
+    if named:
         vector = tx.text_function(vectors, "vector array<struct<feature: int, weight: float>>")
-        sample = bounded_sample(labelled, "lang", sample_per_language, sizes)
+        sample = bounded_sample(labelled, "lang", sample_per_language)
         sample = sample.select("lang", "draw", vector("text").vector.alias("vector"))
         fitted = sample.groupBy("lang").applyInArrow(
             cluster, "lang string, centroid binary, radius double"

@@ -129,7 +129,7 @@ def fit_rule_ensemble(
         penalty: the strength of the lasso. More leaves fewer rules.
     """
     rows = examples.select("doc_id", *STATISTICS, "label", F.lit(0).alias("stratum"))
-    drawn = bounded_sample(rows, "stratum", sample_size, {0: max(rows.count(), 1)})
+    drawn = bounded_sample(rows, "stratum", sample_size)
     sample = drawn.drop("doc_id", "stratum").toArrow().sort_by("draw")
     good = pc.sum(sample["label"]).as_py() or 0
     rules = []

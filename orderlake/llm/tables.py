@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,18 +61,24 @@ def united(spans: Column) -> Column:
     )
 
 
-def bounded_sample(rows: DataFrame, stratum: str, limit: int, sizes: dict) -> DataFrame:
-    """Up to ``limit`` distinct rows of each stratum, chosen by a hash ``draw`` of their values.
+def bounded_sample(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
+    """The ``limit`` distinct rows of each stratum with the least hash ``draw``, or all if fewer.
 
-    ``sizes`` has the number of rows of each stratum. It sets a threshold on the draw, so that
-    little more than the sample is shuffled.
+    A first pass counts the distinct draws by their order of magnitude. That gives each stratum a
+    threshold which enough rows are sure to meet, however many copies there are, and about twice as
+    many at most. Only these are shuffled. The strata must be few, and not null.
     """
-    shares = [
-        F.lit(part)
-        for value, size in sizes.items()
-        for part in (value, min(1.0, 1.25 * limit / size))
-    ]
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)))
-    likely = drawn.where(F.col("draw") < F.create_map(*shares)[F.col(stratum)] * _DRAWS)
+    bits = F.length(F.bin("draw")).alias("bits")
+    counts = drawn.select(stratum, "draw").distinct().groupBy(stratum, bits).count()
+    most_bits, found = {}, Counter()
+    for value, size, count in sorted(counts.collect()):
+        if found[value] < limit:
+            most_bits[value] = size
+            found[value] += count
+    if not most_bits:
+        return drawn.limit(0)
+    thresholds = F.create_map(*(F.lit(part) for pair in most_bits.items() for part in pair))
+    likely = drawn.where(bits <= thresholds[F.col(stratum)])
     place = F.row_number().over(Window.partitionBy(stratum).orderBy("draw"))
     return likely.distinct().withColumn("place", place).where(F.col("place") <= limit).drop("place")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import queries
 from orderlake.llm.language import fit_language_model
 from tests.comparing import assert_rows
+from tests.llm import brute
 from tests.llm.corpora import documents, odd_rows, prose
 
 # Made-up languages, of which the first is written in two scripts.
@@ -54,6 +58,51 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         assert 0 <= row.score <= 1
 
 
+def test_a_language_of_countless_copies_of_a_few_texts_is_learned(spark):
+    few = labelled(spark, [("south", prose(n, 40, SYLLABLES[2][1])) for n in range(5)])
+    copies = few.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12_000)))).drop("copy")
+    unusable = [("north", "12 34")] * 5000
+    model = fit_language_model(copies.union(labelled(spark, [("north", "sk ja vik"), *unusable])))
+    assert set(model.languages) == {"north", "south"}
+    assert {row.lang_pred for row in model.predict(few).collect()} == {"south"}
+
+
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def grams(text: str) -> Counter:
+        data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()} ".encode())
+        found = (gram for order in (2, 3, 4) for gram in brute.windows(data, order))
+        return Counter(gram for gram in found if b"  " not in gram)
+
+    def unit(vector: dict) -> Counter:
+        length = math.hypot(*vector.values())
+        return Counter({gram: weight / length for gram, weight in vector.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + held[gram])) for gram in grams(text)}
+        return unit({gram: (1 + math.log(n)) * idf[gram] for gram, n in grams(text).items()})
+
+    rows = [("north", "Ja, vik ja!"), ("north", "sk ør"), ("south", "ma lo ña"), ("south", "lo ja")]
+    held = Counter(gram for _, text in rows for gram in grams(text))
+    centroids = {
+        lang: unit(sum((vector(text) for own, text in rows if own == lang), Counter()))
+        for lang in ("north", "south")
+    }
+    model = fit_language_model(labelled(spark, rows), centroids=1)
+    for row in model.predict(documents(spark, [(1, "JA vik lo"), (2, "ÑA ña, que")])).collect():
+        cosines = sorted(
+            (sum(weight * centroid[gram] for gram, weight in vector(row.text).items()), lang)
+            for lang, centroid in centroids.items()
+        )
+        (rival, _), (best, lang) = cosines
+        assert row.lang_pred == lang
+        assert (row.score, row.margin) == pytest.approx((best, best - rival), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    model = fit_language_model(labelled(spark, [(lang, "same text") for lang in "cab"]))
+    assert model.predict(documents(spark, [(1, "same")])).first().lang_pred == "a"
+
+
 def test_a_model_of_no_rows_determines_nothing(spark, model):
     blank = fit_language_model(labelled(spark, []))
     found = blank.predict(documents(spark, [(1, "word"), (2, None)]))

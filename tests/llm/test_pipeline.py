@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,8 +58,25 @@ def test_an_empty_table_passes_through(spark, tmp_path):
 def test_a_run_leaves_no_intermediate_table_and_survives_lost_shuffle_output(spark, small):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     before = set(shared.glob("*scratch*"))
-    result = corpus_pipeline.run(spark, small)
+    undisturbed = corpus_pipeline.run(spark, small).collect()
+    assert 100 < sum(row.n_tokens > 0 for row in undisturbed) < 200
+
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert 100 < result.where("n_tokens > 0").count() < 200
+    finished, losses = threading.Event(), []
+
+    def lose_shuffle_output() -> None:
+        while not finished.wait(2 + len(losses)):
+            if running := spark.sparkContext.statusTracker().getActiveStageIds():
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                losses.append(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_shuffle_output)
+        try:
+            result = corpus_pipeline.run(spark, small)
+        finally:
+            finished.set()
+    losing.result()
+    assert losses
+    assert_rows(result, undisturbed)
     assert set(shared.glob("*scratch*")) == before

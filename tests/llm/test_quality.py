@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import queries
+from orderlake.llm import quality, queries
 from orderlake.llm.quality import (
     STATISTICS,
     Rule,
@@ -20,7 +23,8 @@ from orderlake.llm.quality import (
     with_statistics,
 )
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows
+from tests.llm import brute
+from tests.llm.corpora import documents, odd_rows, stored_rows
 
 
 def examples(spark, count: int, seed: int = 0):
@@ -40,6 +44,69 @@ def test_statistics_of_a_small_text(spark):
     assert (found.duplicate_line_share, found.digit_share) == (1 / 3, 5 / 18)
 
 
+def plain_statistics(text: str | None) -> tuple[float, ...]:
+    words, text = brute.words(brute.ascii_lower(text)), text or ""
+    lines = [line for line in text.split("\n") if brute.words(line)]
+    count, size = max(len(words), 1), len("".join(words).encode())
+    signs = ".,;:", "!?", "#$%&*+/<=>@[\\]^_`{|}~"
+    return (
+        float(len(words)),
+        size / count,
+        len(words) / max(len(lines), 1),
+        len(set(words)) / count,
+        max(Counter(words).values(), default=0) / count,
+        sum(one == other for one, other in pairwise(words)) / count,
+        sum(not any(map(str.isalpha, word)) for word in words) / count,
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+        *(
+            sum(map(text.count, members)) / max(size, 1)
+            for members in (string.ascii_uppercase, string.digits, *signs)
+        ),
+    )
+
+
+def test_statistics_match_a_count_by_hand(spark, small):
+    rows = stored_rows(small) + odd_rows()
+    found = with_statistics(documents(spark, rows)).select("doc_id", *STATISTICS)
+    assert_rows(found, [(doc_id, *plain_statistics(text)) for doc_id, text in rows])
+
+
+def test_every_path_of_a_tree_becomes_a_rule():
+    tree = """DecisionTreeClassificationModel: depth=2
+      If (feature 0 <= 7.5)
+       If (feature 0 <= 1.0E-4)
+        Predict: 0.0
+       Else (feature 0 > 1.0E-4)
+        Predict: 1.0
+      Else (feature 0 > 7.5)
+       If (feature 2 <= 3.0)
+        Predict: 0.0
+       Else (feature 2 > 3.0)
+        Predict: 1.0"""
+    assert list(map(str, quality._paths(tree))) == [
+        "word_count <= 7.5D",
+        "word_count <= 0.0001D",
+        "word_count > 0.0001D AND word_count <= 7.5D",
+        "word_count > 7.5D",
+        "word_count > 7.5D AND words_per_line <= 3.0D",
+        "word_count > 7.5D AND words_per_line > 3.0D",
+    ]
+
+
+def test_the_weights_meet_the_conditions_of_a_lasso_optimum(spark, monkeypatch):
+    offered, paths, penalty = set(), quality._paths, 0.01
+    monkeypatch.setattr(quality, "_paths", lambda tree: offered.update(paths(tree)) or paths(tree))
+    ensemble = fit_rule_ensemble(examples(spark, 400), trees=4, penalty=penalty)
+    rules, residual = sorted(offered), F.col("label") - ensemble.score()
+    scored = examples(spark, 400).withColumn("residual", residual)
+    slopes = scored.agg(*(F.avg(F.col("residual") * rule.indicator()) for rule in rules)).first()
+    assert 0 < len(ensemble.weights) < len(rules)
+    for rule, slope in zip(rules, slopes):
+        assert abs(slope) <= 1.1 * penalty
+        if rule in ensemble.weights:
+            assert slope == pytest.approx(math.copysign(penalty, ensemble.weights[rule]), rel=0.1)
+
+
 def test_a_conjunction_is_recovered_with_few_rules(spark):
     ensemble = fit_rule_ensemble(examples(spark, 3000), sample_size=1500, penalty=0.005)
     assert 0 < len(ensemble.weights) <= 25
@@ -86,3 +153,14 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large):
     held_out = [row for row in found if row.held_out and row.doc_id in truth]
     right = [row.predicted == truth[row.doc_id] for row in held_out]
     assert sum(right) / len(right) > 0.9
+
+
+def test_held_out_labels_are_never_learned(spark, small, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = queries.read_table(spark, small, "labels")
+    assert labels.where(held_out).count() > 0
+    flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{small}/documents.parquet")
+    expected = queries.quality_scores(spark, small).collect()
+    assert_rows(queries.quality_scores(spark, str(tmp_path)), expected)
