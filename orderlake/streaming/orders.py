@@ -11,9 +11,9 @@ from orderlake.functions.dates import month_of, window_start
 from orderlake.operators.cleaning import latest_copy, valid_copies
 from orderlake.reports.sales import daily_totals
 from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.patched import PatchedTable
 from orderlake.sources.versioned import KeyedTable
 from orderlake.streaming.base import LiveTable
-from orderlake.workspace import distinct_values
 
 
 class LiveOrders(LiveTable):
@@ -26,7 +26,7 @@ class LiveOrders(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.orders = PartitionedTable.by_order_month(spark, f"{root}/clean_orders")
+        self.orders = PatchedTable.by_order_month(spark, f"{root}/clean_orders")
 
     def changes(self, headers: DataFrame) -> DataFrame:
         copies = valid_copies(headers.drop(DELIVERED_AT), ORDERS)
@@ -35,13 +35,12 @@ class LiveOrders(LiveTable):
         return latest_copy(copies, ORDERS, F.count("*").alias("copy_count"), months)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.staged(batch)
-        months = distinct_values(changed.select(F.inline("months")))
-        self.store(months, self.orders.merged(changed.drop("months"), ORDERS.key, months))
+        self.store(self.staged(batch))
 
-    def store(self, months: list, orders: DataFrame) -> None:
-        """Give ``months`` their new content, which is ``orders``."""
-        self.orders.replace(months, orders)
+    def store(self, changed: DataFrame) -> list:
+        """Put the ``changed`` orders in place, and return the months concerned."""
+        places = changed.select(*ORDERS.key, F.explode("months.month").alias(self.orders.column))
+        return self.orders.upsert(changed.drop("months"), places)
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -58,8 +57,8 @@ class LiveDailySales(LiveOrders):
         super().__init__(spark, root)
         self.days = PartitionedTable.by_order_month(spark, f"{root}/daily_sales")
 
-    def store(self, months: list, orders: DataFrame) -> None:
-        super().store(months, orders)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        months = self.store(self.staged(batch))
         self.days.replace(months, daily_totals(self.orders.read(months)))
 
     def read(self) -> DataFrame:

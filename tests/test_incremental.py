@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from orderlake.entities import CUSTOMERS
 from orderlake.plans.dimensions import DimensionStore
 from orderlake.plans.fact_store import FactStore, JournalLayout, backfill_months
 from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.patched import PatchedTable
 from orderlake.sources.silver import Deliveries
 from orderlake.sources.versioned import VersionedTable
 from orderlake.statements import statement
@@ -121,6 +123,50 @@ def test_a_batch_with_stray_ids_reads_few_files_and_its_replay_adds_none(spark,
     assert fact.table.read([date(2024, 12, 1)]).count() == 13
 
 
+def test_correcting_one_order_writes_a_small_share_of_its_month(spark, deliver, tmp_path):
+    rng, fact = random.Random(1), FactStore(spark, str(tmp_path / "fact"))
+    orders = [header(f"N{n:05}", f"C{rng.random()}", amount=rng.random()) for n in range(20_000)]
+    fact.merge(deliver(orders_header=orders))
+    before, month = data_files(tmp_path / "fact"), data_files(Path(fact.table.path))
+
+    fact.merge(deliver(orders_header=[header("N00007", amount=99, on="2024-06-01")]))
+    after = data_files(tmp_path / "fact")
+    written, stored = (sum(file.stat().st_size for file in own) for own in (after - before, month))
+    assert month <= after and written < stored / 20
+    assert fact.read().agg(F.count("*"), F.max("order_net_amount")).first() == (20_000, 99)
+
+
+def test_patches_pile_up_until_folding_pays_and_outlive_a_kill(spark, tmp_path, monkeypatch):
+    table = PatchedTable.by_order_month(spark, str(tmp_path / "orders"))
+    april, may = date(2024, 4, 1), date(2024, 5, 1)
+    days = {n: (april, may, None)[n % 3] for n in range(300)} | {None: may}
+
+    def rows(content: list[tuple]):
+        return spark.createDataFrame(content, "order_id int, order_date date")
+
+    def move(order: int | None, day: date | None) -> None:
+        places = table.with_partition(rows([(order, days[order]), (order, day)]))
+        days[order] = day
+        table.upsert(rows([(order, day)]), places)
+
+    table.overwrite(rows(list(days.items())))
+    before = files_by_folder(table.path)
+    for order, day in ((0, may), (None, None), (0, april)):
+        move(order, day)
+    assert files_by_folder(table.path) == before
+    assert_rows(table.read(), list(days.items()))
+
+    added = {n: may for n in range(300, 309)}
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="killed"):
+        die_inside_the_swap(patched, table, tmp_path / "lost")
+        table.upsert(rows(list(added.items())), table.with_partition(rows(list(added.items()))))
+    assert_rows(table.read(), list((days | added).items()))
+
+    table.fold()
+    assert table.patches.read().isEmpty()
+    assert_rows(spark.read.parquet(table.path).drop(table.column), list((days | added).items()))
+
+
 def test_a_crowded_journal_folder_is_compacted_to_the_latest_copies(spark, deliver, tmp_path):
     fact = FactStore(spark, str(tmp_path / "fact"), JournalLayout(small_files=3))
     for day in (1, 2, 3):
