@@ -44,7 +44,8 @@ def start_bronze_ingest(
     """
 
     def append(listing: DataFrame, batch_id: int) -> None:
-        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in listing.collect()]
+        # If a name holds a glob character, Spark lists the other files of its batch twice.
+        paths = sorted({_GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in listing.collect()})
         # The checkpoint's metadata holds the query's id, which a new checkpoint changes.
         batch = f"{batch_id} of {read_note(spark, f'{checkpoint}/metadata')}"
         if paths and read_note(spark, f"{table}/_staged_batch") != batch:
