@@ -222,8 +222,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
     assert_rows(read_lines(spark, str(tmp_path)), [tuple(row.values()) for row in landed(files)])
 
 
-def test_a_quoted_line_break_stays_in_its_record_and_other_files_split(spark, settings, tmp_path):
+def test_a_quoted_line_break_stays_in_its_record_and_all_files_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     plain = [header(f"P{n}", 'a "b"') for n in range(100)]
     broken = [header(f"B{n}", day='2024-01-01 a\nb,"c"\n', on="2024-02-01") for n in range(100)]
     records = read_csv(spark, write_csv(tmp_path, orders_header=plain + broken), ORDERS)
@@ -231,7 +232,7 @@ def test_a_quoted_line_break_stays_in_its_record_and_other_files_split(spark, se
     assert_rows(records, [tuple(map(row.get, names)) for row in plain + broken])
     tasks = records.withColumn("task", F.spark_partition_id()).groupBy("source_file")
     tasks = tasks.agg(F.count_distinct("task") > 1)
-    assert_rows(tasks, [(plain[0]["file_name"], True), (broken[0]["file_name"], False)])
+    assert_rows(tasks, [(plain[0]["file_name"], True), (broken[0]["file_name"], True)])
 
 
 def test_a_load_by_name_mends_reordered_files_and_quarantines_bad_lines(lake, tmp_path):

@@ -298,3 +298,9 @@ def test_awkward_rows_give_one_finite_estimate_per_customer(spark, awkward, quer
     assert_rows(estimates.select("customer_id"), expected)
     numbers = estimates.toPandas().select_dtypes("number").to_numpy(float)
     assert numbers.size and np.isfinite(numbers).all()
+
+
+def test_a_churn_fit_that_runs_out_of_passes_is_an_error(spark, small, monkeypatch):
+    monkeypatch.setattr(next_quarter, "MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError, match="churned"):
+        queries.churn_scores(spark, small)
