@@ -350,11 +350,16 @@ def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Edges ``(a, b)`` between classes, enough to connect all partners that the texts confirm."""
 
     def link(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
         before = group["component"].to_numpy()
         classes, sets = before.copy(), minhash.shingle_sets(group["text"])
-        row_of = {node: row for row, node in enumerate(group["node"].to_pylist())}
+        nodes, sizes = group["node"].to_numpy(), np.array(list(map(len, sets)))
+        shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        shared = tx.sums(np.bincount(shingles)[shingles] > 1, np.append(0, sizes.cumsum()))
         for probe, partners in enumerate(group["partners"].to_numpy()):
-            for other in map(row_of.__getitem__, partners.tolist()):
+            others = np.searchsorted(nodes, partners)
+            at_best = np.minimum(shared[others], shared[probe])
+            for other in others[minhash.reaches(at_best, sizes[others], sizes[probe])].tolist():
                 if classes[other] != classes[probe] and minhash.confirms(sets[probe], sets[other]):
                     low, high = sorted((classes[other], classes[probe]))
                     classes[classes == high] = low
