@@ -17,7 +17,7 @@ from orderlake.llm.minhash import drop_near_duplicates
 from orderlake.llm.queries import default_tokenizer, read_table
 from orderlake.llm.repetition import drop_repetitive
 from orderlake.llm.substrings import strip_repeats
-from orderlake.workspace import Scratch
+from orderlake.workspace import Scratch, new_folder, store, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            previous, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
+            with temporary_tables(spark):
+                previous, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
             scratch.release(previous)
-        return scratch.result(last(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            return store(last(spark, docs, sf_dir), new_folder(spark, "corpus"))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SCRATCH_VARIABLE = "ORDERLAKE_SCRATCH_DIR"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 Result = TypeVar("Result")
 
 
@@ -59,6 +62,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlake-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate tables that jobs inside it have left.
+
+    A job cannot remove a table that the DataFrame it returns still reads. Write or collect such
+    results inside the block, and nothing stays in the shared folder.
+    """
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            _remove_own(spark, path)
+
+
+def _lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts as long as the :func:`temporary_tables` around it, if any."""
+    path = new_folder(spark, label)
+    if (made := _TEMPORARY.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_folder` has named in this run."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it. Fails if ``path`` is already taken.
 
@@ -81,7 +115,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table also has a true size, so later joins are planned on facts, not estimates.
     """
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return store(rows, _lasting_folder(rows.sparkSession, "step"))
 
 
 def measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -142,7 +176,7 @@ class Scratch:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` as a table that outlasts this scratch space."""
-        return self._store(rows, new_folder(self._spark, "result"))
+        return self._store(rows, _lasting_folder(self._spark, "result"))
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`keep` returned. Any other DataFrame is left alone."""
@@ -155,8 +189,7 @@ class Scratch:
 
     def _remove(self, paths: list[str]) -> None:
         for path in paths:
-            file_system, location = hadoop_path(self._spark, path)
-            file_system.delete(location, True)
+            _remove_own(self._spark, path)
             del self._tables[path]
 
 
@@ -166,5 +199,6 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     All of them finish before the first failure, if there is one, is raised.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]

@@ -162,6 +162,17 @@ def test_scratch_tables_go_when_released_or_when_the_job_ends(spark):
     assert not is_stored(second) and result.count() == 3
 
 
+def test_no_table_outlasts_a_block_of_temporary_ones(spark):
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    earlier, before = workspace.materialize(spark.range(1)), set(shared.iterdir())
+    with workspace.temporary_tables(spark):
+        (made,) = workspace.run_together(spark, [lambda: workspace.materialize(earlier)])
+        with workspace.Scratch(spark) as scratch:
+            result = scratch.result(made)
+        assert result.count() == 1
+    assert set(shared.iterdir()) == before and earlier.count() == 1
+
+
 def test_a_one_off_output_never_replaces_what_is_there(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(AnalysisException, match="already exists"):
