@@ -69,8 +69,8 @@ def positional_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
             )
             placed = {"slot": np.arange(len(block)), "first_word": words.bounds[:-1]}
             placed |= {"doc_key": block["doc_key"], "n_words": words.counts}
-            yield _rows(schema, len(terms), shard, term=terms, postings=postings)
-            yield _rows(schema, len(block), shard, **placed)
+            yield tx.sparse_rows(schema, len(terms), shard=shard, term=terms, postings=postings)
+            yield tx.sparse_rows(schema, len(block), shard=shard, **placed)
 
     keyed = docs.select(document_key(), "text")
     key_type = keyed.schema["doc_key"].dataType.simpleString()
@@ -81,17 +81,6 @@ def positional_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
     )
 
 
-def _rows(schema: pa.Schema, length: int, shard: int, **given) -> pa.RecordBatch:
-    given["shard"] = np.full(length, shard)
-    columns = [
-        pa.array(given[field.name]).cast(field.type)
-        if field.name in given
-        else pa.nulls(length, field.type)
-        for field in schema
-    ]
-    return pa.record_batch(columns, schema.names)
-
-
 def search_index(
     index: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
 ) -> DataFrame:

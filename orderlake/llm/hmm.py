@@ -1,16 +1,16 @@
 """A hidden Markov language model, trained by Baum-Welch over all partitions of a corpus.
 
 A state emits a *symbol*: the end of the text, a word that occurs ``min_count`` times, or the class
-of a rarer word. Within a class, words share the probability by their smoothed counts, with one more
-share for an unknown word, so the model is a proper distribution. The emissions are a table that
-grows with the corpus. Those of the common symbols are broadcast and the others joined (see
-``symbols``), which changes the plan but never the model.
+of a rarer word by its last bytes. Within a class, words share the probability by their smoothed
+counts, with one more share for an unknown word, so the model is a proper distribution. Vocabulary
+and emissions are tables that grow with the corpus, and are joined to it (see ``word_blocks``).
+Only the transitions between states pass through the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,34 +21,45 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
 from orderlake.llm.markov import PASSAGE, Chain
-from orderlake.llm.symbols import (
-    END,
-    FIRST_WORD,
-    Shard,
-    encode_shards,
-    map_shards,
-    rare_words,
-    word_classes,
+from orderlake.llm.word_blocks import (
+    END_OF_TEXT,
+    MESSAGE,
+    Batches,
+    Sequences,
+    Served,
+    WordBlocks,
+    map_groups,
+    packed_row,
+    route_symbols,
+    unpacked_rows,
 )
-from orderlake.llm.vocabulary import FREQUENT_LIMIT, frequent_words, places, word_counts
 from orderlake.operators.joins import lookup, stack, unbounded
 from orderlake.workspace import Scratch, measured
 
 SMOOTHING = 0.1
+END = 0
+CLASSES = 1 << 10
+
+# The part that holds the rows of Chain.expected_counts which follow the emissions.
+_OF_STATES = -1
+_COUNTS = f"{MESSAGE}, masses binary, totals array<double>"
 
 
 @dataclass(frozen=True)
 class Training:
     """How the chain is trained. Every pass covers every text as one whole sequence.
 
+    The last three settings bound the memory of a task, and have no effect on the model.
+
     Attributes:
         states: the number of hidden states.
         min_count: the occurrences that a word needs to be a symbol of its own.
         prior: how many tokens' worth of the overall frequencies each state's emissions start with.
         warm_up: the passes in which the states first have to grow apart.
         tolerance: after these, training ends when a pass gains less, in log10 per token.
-        passage: the tokens between two checkpoints of the recursions. It does not affect the model.
-        frequent_limit: the bound on the words that are broadcast instead of joined. Nor does this.
+        passage: the tokens between two checkpoints of the recursions.
+        block_bytes: about how much text is sent the emissions of its words together.
+        part_symbols: about how many symbols have their emissions stored together.
     """
 
     states: int = 8
@@ -57,12 +68,61 @@ class Training:
     warm_up: int = 6
     tolerance: float = 0.003
     passage: int = PASSAGE
-    frequent_limit: int = FREQUENT_LIMIT
+    block_bytes: int = 96 << 20
+    part_symbols: int = 1 << 14
+
+    def symbol(self) -> Column:
+        """The symbol of a ``word`` with its ``occurrences``. A word's own is a hash of it."""
+        word = F.col("word")
+        by_ending = 1 + F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(CLASSES))
+        own = F.when(F.col("occurrences") >= self.min_count, F.xxhash64(word))
+        return F.when(word == END_OF_TEXT, END).otherwise(F.coalesce(own, by_ending))
+
+
+@dataclass(frozen=True)
+class Estimate:
+    """The probabilities that a stored table of expected ``counts`` gives: the maximisation step.
+
+    Attributes:
+        counts: for each ``part``, its ``symbols``, their ``masses`` and their counts as ``values``.
+            A symbol's mass is the smoothed count of all its words.
+        totals: the counts of all symbols in each state.
+        log10_probability: that of the training symbols under the estimate before this one.
+    """
+
+    counts: DataFrame
+    totals: np.ndarray
+    initial: np.ndarray
+    transition: np.ndarray
+    log10_probability: float
+
+    @classmethod
+    def of(cls, counts: DataFrame, states: int, keep: Callable[[DataFrame], DataFrame]) -> Estimate:
+        of_states = F.col("part") == _OF_STATES
+        emitted = F.when(~of_states, F.col("totals"))
+        totals = {str(state): F.sum(emitted[state]) for state in range(states)}
+        counts, seen = measured(counts, moves=F.max(F.when(of_states, F.hex("values"))), **totals)
+        counts = keep(counts)
+        moves = np.frombuffer(bytes.fromhex(seen.get["moves"]), "<f8").reshape(-1, states)
+        transition, initial = moves[:-2] + SMOOTHING, moves[-2] + SMOOTHING
+        return cls(
+            counts,
+            np.array([seen.get[str(state)] for state in range(states)]),
+            initial / initial.sum(),
+            transition / transition.sum(axis=1, keepdims=True),
+            moves[-1, 0],
+        )
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns that hold a figure for each state."""
-        return [f"state_{state}" for state in range(self.states)]
+    def shares(self) -> DataFrame:
+        """The parts with each symbol's probabilities per unit of its mass as ``values``."""
+        totals = self.totals
+
+        def divide(batches: Batches) -> Batches:
+            for one in unpacked_rows(batches):
+                values = one["values"].reshape(-1, len(totals)) / totals / one["masses"][:, None]
+                yield packed_row(part=one["part"], symbols=one["symbols"], values=values)
+
+        return self.counts.where(F.col("part") != _OF_STATES).mapInArrow(divide, MESSAGE)
 
 
 @dataclass(frozen=True)
@@ -70,23 +130,16 @@ class HiddenMarkovModel:
     """A trained model.
 
     Attributes:
-        chain: the probabilities of the states, and of the common symbols.
-        emissions: each ``symbol`` with its probability in each state, and its ``mass``, the
-            smoothed count of all its words.
-        vocabulary: each training ``word`` with its ``occurrences`` and its ``symbol``.
-        frequent: those of its rows whose symbols are common, in their order.
-        masses: the mass of each common symbol.
-        train_texts, train_tokens, train_types: the training texts, tokens and distinct tokens.
+        parts: the number of parts that the symbols of the ``estimate`` are dealt to.
+        vocabulary: each training ``word`` with its ``occurrences``. The empty one is the end.
+        train_tokens, train_types: the training tokens, and the distinct ones.
         history: the log10 probability per training symbol in each pass.
     """
 
     training: Training
-    chain: Chain
-    emissions: DataFrame
+    estimate: Estimate
+    parts: int
     vocabulary: DataFrame
-    frequent: pa.Table
-    masses: np.ndarray
-    train_texts: int
     train_tokens: int
     train_types: int
     history: tuple[float, ...]
@@ -99,186 +152,132 @@ class HiddenMarkovModel:
         that under additively smoothed word counts alone, for comparison. Repeated rows are all
         returned, ids may be null, other columns are ignored, and an empty table stays empty.
         """
-        spark, training = docs.sparkSession, self.training
-        # A class that is left in a sequence stands for a word that training never saw.
-        seen = np.concatenate([np.zeros(FIRST_WORD), self.frequent["occurrences"].to_numpy()])
-        seen[END] = self.train_texts
-        shared = spark.sparkContext.broadcast((vars(self.chain), self.masses, seen))
+        training, moves = self.training, (self.estimate.initial, self.estimate.transition)
         smoothed_total = self.train_tokens + SMOOTHING * (self.train_types + 1)
 
-        def measure(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-            for shard in shards:
-                chain, masses, counts = shared.value
-                symbols, bounds = shard.sequences(len(masses))
-                masses = np.append(masses, shard.entries["mass"].to_numpy())
-                counts = np.append(counts, shard.entries["occurrences"].to_numpy())
-                chain = _extended(Chain(**chain), shard, training)
-                chain.emission[:] *= ((counts + SMOOTHING) / masses)[:, None]
-                alone = np.log10((counts + SMOOTHING) / smoothed_total)
-                yield from pa.table(
+        def measure(served: Served, texts: Iterator[Sequences]) -> Batches:
+            chain, occurrences = Chain(*moves, served.values), served.occurrences()
+            log_masses = np.log10(occurrences + SMOOTHING)
+            for some in texts:
+                slots, bounds, sizes = some.slots, some.bounds, np.diff(some.bounds)
+                masses = np.add.reduceat(log_masses[slots], bounds[:-1])
+                per_mass = chain.log10_probabilities(served.rows[slots], bounds, training.passage)
+                yield pa.record_batch(
                     {
-                        "doc_id": shard.texts["doc_id"],
-                        "n_tokens": np.diff(bounds),
-                        "n_known": tx.sums(counts[symbols] > 0, bounds),
-                        "base_score": np.add.reduceat(alone[symbols], bounds[:-1]),
-                        "score": chain.log10_probabilities(symbols, bounds, training.passage),
+                        "doc_id": some.doc_ids,
+                        "n_tokens": sizes,
+                        "n_known": tx.sums(occurrences[slots] > 0, bounds),
+                        "base_score": masses - sizes * math.log10(smoothed_total),
+                        "score": masses + per_mass,
                     }
-                ).to_batches()
+                )
 
         id_type = docs.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
-        with Scratch(spark) as scratch:
-            encoded = scratch.keep(encode_shards(docs, self.frequent))
-            known = lookup(rare_words(encoded), unbounded(self.vocabulary), "word").drop("word")
-            entries = lookup(known, unbounded(self.emissions), "symbol").drop("symbol")
-            return scratch.result(map_shards(encoded, entries, measure, schema))
+        with Scratch(docs.sparkSession) as scratch:
+            blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
+            routes = scratch.keep(_routes(blocks, self.vocabulary, training, self.parts))
+            return scratch.result(blocks.map(routes, self.estimate.shares(), measure, schema))
 
 
 def train_hmm(docs: DataFrame, training: Training = Training()) -> HiddenMarkovModel:
     """Train on every text of ``docs``. Null texts are empty; without rows all symbols are alike."""
     with Scratch(docs.sparkSession) as scratch:
-        counted = scratch.keep(word_counts(docs, tx.split_words))
-        types, words = counted.agg(F.count("*"), F.sum("occurrences")).first()
-        texts, words = docs.count(), words or 0
-        own = counted.where(F.col("occurrences") >= training.min_count)
-        frequent = frequent_words(own, words, training.frequent_limit)
-        common, tokens = FIRST_WORD + len(frequent), words + texts
-        vocabulary = scratch.result(_with_symbols(counted, frequent, training.min_count))
-        scratch.release(counted)
-        masses = scratch.keep(_symbol_masses(vocabulary, texts))
-        share = F.col("mass") / (tokens + SMOOTHING * (types + FIRST_WORD))
-        prior = masses.select(
-            "symbol", "mass", *((training.prior * share).alias(name) for name in training.columns)
+        blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
+        vocabulary, seen = measured(
+            blocks.words.groupBy("word").agg(F.sum("occurrences").alias("occurrences")),
+            tokens=F.zeroifnull(F.sum("occurrences")),
+            types=F.count("*"),
+            own=F.count_if(F.col("occurrences") >= training.min_count),
         )
-
-        encoded = scratch.keep(encode_shards(docs, frequent).drop("doc_id"))
-        joined = unbounded(vocabulary.where(F.col("symbol") >= common).drop("occurrences"))
-        wanted = scratch.keep(lookup(rare_words(encoded), joined, "word").drop("word"))
-
-        fit, history = _Fit.of(_first_counts(masses, training), common, training, scratch), []
+        vocabulary = scratch.result(vocabulary)
+        tokens, types = seen.get["tokens"], seen.get["types"]
+        parts = 1 + (seen.get["own"] + CLASSES) // training.part_symbols
+        routes = scratch.keep(_routes(blocks, vocabulary, training, parts).drop("occurrences"))
+        prior = training.prior / (tokens + SMOOTHING * (types + CLASSES + 1))
+
+        counts, history = _first_counts(vocabulary, training, parts), []
+        estimate = Estimate.of(counts, training.states, scratch.keep)
         for passes in count(1) if tokens else ():
-            entries = lookup(wanted, unbounded(fit.emissions.drop("mass")), "symbol")
-            counts = _expected_counts(encoded, entries, fit.chain, training)
-            previous, fit = fit, _Fit.of(stack([prior, counts]), common, training, scratch)
+            counts = _summed(estimate, _expected(blocks, routes, estimate, training), prior)
+            previous, estimate = estimate, Estimate.of(counts, training.states, scratch.keep)
             scratch.release(previous.counts)
-            history.append(fit.log10_probability / tokens)
+            history.append(estimate.log10_probability / tokens)
             if passes > training.warm_up and history[-1] - history[-2] < training.tolerance:
                 break
-        emissions = scratch.result(fit.emissions)
-    sizes = texts, tokens, types + (texts > 0)
-    return HiddenMarkovModel(
-        training, fit.chain, emissions, vocabulary, frequent, fit.masses, *sizes, tuple(history)
-    )
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """The maximisation step: a stored table of summed ``counts``, read as probabilities.
-
-    The rows of :meth:`Chain.expected_counts` that follow the emissions have negative symbols.
-    """
+        estimate = Estimate.of(estimate.counts, training.states, scratch.result)
+    return HiddenMarkovModel(training, estimate, parts, vocabulary, tokens, types, tuple(history))
 
-    counts: DataFrame
-    emissions: DataFrame
-    chain: Chain
-    masses: np.ndarray
-    log10_probability: float
-
-    @classmethod
-    def of(cls, partial: DataFrame, common: int, training: Training, scratch: Scratch) -> _Fit:
-        names, symbol = training.columns, F.col("symbol")
-        summed = partial.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in ["mass", *names]))
-        emitted = {name: F.sum(F.when(symbol >= 0, F.col(name))) for name in names}
-        summed, totals = measured(summed, **emitted)
-        counts = scratch.keep(summed)
-        emissions = counts.where(symbol >= 0).withColumns(
-            {name: F.col(name) / totals.get[name] for name in names}
-        )
-
-        rows = counts.where(symbol < common).toArrow().sort_by("symbol")
-        *transition, initial, fit = _matrix(rows[:-common], training)
-        transition, initial = np.array(transition) + SMOOTHING, initial + SMOOTHING
-        chain = Chain(
-            initial / initial.sum(),
-            transition / transition.sum(axis=1, keepdims=True),
-            _matrix(rows[-common:], training) / [totals.get[name] for name in names],
-        )
-        return cls(counts, emissions, chain, rows["mass"][-common:].to_numpy(), fit[0])
-
-
-def _with_symbols(counted: DataFrame, frequent: pa.Table, min_count: int) -> DataFrame:
-    """``counted`` words with their ``symbol``, which counts only once it is written."""
-    shared = counted.sparkSession.sparkContext.broadcast(frequent.select(["word"]))
-
-    def classify(words: pa.Array) -> dict:
-        return {"place": places(words, shared.value), "kind": word_classes(words)}
-
-    found = tx.text_function(classify, "place long, kind long")("word")
-    rows = counted.withColumns({"found": found, "serial": F.monotonically_increasing_id()})
-    symbol = (
-        F.when(F.col("occurrences") < min_count, F.col("found.kind"))
-        .when(F.col("found.place") < len(frequent), FIRST_WORD + F.col("found.place"))
-        .otherwise(FIRST_WORD + len(frequent) + F.col("serial"))
-    )
-    return rows.select("word", "occurrences", symbol.alias("symbol"))
 
+def _routes(blocks: WordBlocks, vocabulary: DataFrame, training: Training, parts: int) -> DataFrame:
+    words = lookup(blocks.words.drop("occurrences"), unbounded(vocabulary), "word", "left")
+    return route_symbols(words.fillna(0, ["occurrences"]), training.symbol(), parts)
 
-def _symbol_masses(vocabulary: DataFrame, texts: int) -> DataFrame:
-    """Each ``symbol`` with its ``mass``, and a ``seed`` that does not depend on the numbering."""
-    symbol = F.col("symbol")
-    seed = F.when(symbol < FIRST_WORD, symbol).otherwise(F.xxhash64("word"))
-    words = vocabulary.select(symbol, seed, F.col("occurrences") + SMOOTHING)
-    fixed = vocabulary.sparkSession.range(FIRST_WORD, numPartitions=1).toDF("symbol")
-    fixed = fixed.select(symbol, symbol, F.when(symbol == END, texts).otherwise(0) + SMOOTHING)
-    shares = words.union(fixed).toDF("symbol", "seed", "mass")
-    return shares.groupBy("symbol", "seed").agg(F.sum("mass").alias("mass"))
 
-
-def _first_counts(masses: DataFrame, training: Training) -> DataFrame:
+def _first_counts(vocabulary: DataFrame, training: Training, parts: int) -> DataFrame:
     """Counts for states that last, and that differ at random around the overall frequencies."""
-
-    def scattered(name: str) -> Column:
-        uniform = F.xxhash64("seed", F.lit(name)) / 2.0**63
-        return (F.col("mass") * F.exp(math.sqrt(3) * uniform)).alias(name)
-
-    size = training.states
-    staying = 1e6 * (0.98 * np.eye(size) + 0.02 / size)
-    rows = _count_rows(np.arange(-size - 2, 0), np.vstack([staying, np.zeros((2, size))]), training)
-    of_states = masses.sparkSession.createDataFrame(pa.Table.from_batches([rows]))
-    return stack([masses.select("symbol", "mass", *map(scattered, training.columns)), of_states])
-
-
-def _expected_counts(
-    encoded: DataFrame, entries: DataFrame, chain: Chain, training: Training
+    states = training.states
+
+    def scatter(batches: Batches) -> Batches:
+        rows = pa.Table.from_batches(batches).sort_by("symbol")
+        part, symbols, masses = (rows[name].to_numpy() for name in ("part", "symbol", "mass"))
+        if part[0] == _OF_STATES:
+            staying = 0.98 * np.eye(states) + 0.02 / states
+            counts = 1e6 * np.vstack([staying, np.zeros((2, states))])
+        else:
+            draws = tx.mixed(symbols.view(np.uint64))[:, None] + np.arange(states, dtype=np.uint64)
+            uniform = tx.mixed(draws).view(np.int64) / 2.0**63
+            counts = masses[:, None] * np.exp(math.sqrt(3) * uniform)
+        yield _counts_row(part[0], symbols, counts, masses)
+
+    spark, symbol = vocabulary.sparkSession, F.col("symbol")
+    unknown = spark.range(CLASSES + 1, numPartitions=1).select("id", F.lit(SMOOTHING))
+    # The end is no class with a share to spare, so that share serves as its smoothing.
+    smoothing = F.when(F.col("word") == END_OF_TEXT, 0).otherwise(SMOOTHING)
+    shares = vocabulary.select(training.symbol(), F.col("occurrences") + smoothing).union(unknown)
+    masses = shares.toDF("symbol", "mass").groupBy(symbol).agg(F.sum("mass").alias("mass"))
+    of_states = spark.range(states + 2, numPartitions=1).select("id", F.lit(0), F.lit(_OF_STATES))
+    rows = masses.withColumn("part", F.pmod(symbol, F.lit(parts))).union(of_states)
+    return map_groups(rows, "part", "part", scatter, _COUNTS)
+
+
+def _expected(
+    blocks: WordBlocks, routes: DataFrame, estimate: Estimate, training: Training
 ) -> DataFrame:
-    """The expectation step. Each task adds up the counts of the common symbols by itself."""
-    shared, common = encoded.sparkSession.sparkContext.broadcast(vars(chain)), len(chain.emission)
-
-    def expect(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-        lines = np.append(np.arange(common), np.arange(-training.states - 2, 0))
-        total = np.zeros((len(lines), training.states))
-        for shard in shards:
-            own = _extended(Chain(**shared.value), shard, training)
-            counts = own.expected_counts(*shard.sequences(common), training.passage)
-            total += counts[lines]
-            joined = shard.entries["symbol"].to_numpy()
-            yield _count_rows(joined, counts[common : common + len(joined)], training)
-        used = total.any(axis=1)
-        yield _count_rows(lines[used], total[used], training)
-
-    schema = ", ".join(["symbol long", *(f"{name} double" for name in training.columns)])
-    return map_shards(encoded, entries, expect, schema)
-
-
-def _extended(chain: Chain, shard: Shard, training: Training) -> Chain:
-    """``chain`` with the emissions of the shard's entries after those of the common symbols."""
-    emission = np.vstack([chain.emission, _matrix(shard.entries, training)])
-    return Chain(chain.initial, chain.transition, emission)
-
-
-def _matrix(rows: pa.Table, training: Training) -> np.ndarray:
-    return np.stack([rows[name].to_numpy() for name in training.columns], axis=1)
-
-
-def _count_rows(symbols: np.ndarray, counts: np.ndarray, training: Training) -> pa.RecordBatch:
-    return pa.record_batch({"symbol": symbols} | dict(zip(training.columns, counts.T)))
+    """The expectation step: each block's counts, as messages to the parts."""
+    moves, totals = (estimate.initial, estimate.transition), estimate.totals
+
+    def expect(served: Served, texts: Iterator[Sequences]) -> Batches:
+        chain = Chain(*moves, np.divide(served.values, totals, out=served.values))
+        counts = chain.no_counts()
+        for some in texts:
+            chain.expected_counts(served.rows[some.slots], some.bounds, training.passage, counts)
+        emitted, others = np.split(counts, [len(served.values)])
+        yield from served.replies(emitted)
+        yield packed_row(part=_OF_STATES, symbols=np.arange(len(others)), values=others)
+
+    return blocks.map(routes, estimate.counts, expect, MESSAGE)
+
+
+def _summed(estimate: Estimate, messages: DataFrame, prior: float) -> DataFrame:
+    """The parts of ``estimate`` with new counts: ``prior`` times their mass, plus the messages."""
+    states = len(estimate.totals)
+
+    def add(batches: Batches) -> Batches:
+        rows = unpacked_rows(batches)
+        part = next(rows)
+        counts = np.repeat(prior * part["masses"][:, None], states, axis=1)
+        for message in rows:
+            own = np.searchsorted(part["symbols"], message["symbols"])
+            counts[own] += message["values"].reshape(-1, states)
+        yield _counts_row(part["part"], part["symbols"], counts, part["masses"])
+
+    rows = stack([estimate.counts.select("part", "symbols", "masses"), messages])
+    return map_groups(rows, "part", "masses", add, _COUNTS)
+
+
+def _counts_row(
+    part: int, symbols: np.ndarray, counts: np.ndarray, masses: np.ndarray
+) -> pa.RecordBatch:
+    totals = counts.sum(axis=0).tolist()
+    return packed_row(part=part, symbols=symbols, values=counts, masses=masses, totals=totals)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,8 +18,9 @@ from orderlake.llm import texts as tx
 
 PASSAGE = 512
 
-_TOKENS_AT_ONCE = 1 << 19
-_STEPS_WITHOUT_UNDERFLOW = 8
+_TOKENS_AT_ONCE = 1 << 18
+_TRANSFERS_IN_CACHE = 512
+_STEPS_WITHOUT_UNDERFLOW = 4
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,27 @@ class Passages:
             yield Passages(*(column[order[rows]] for column in vars(self).values()))
 
 
+@dataclass(frozen=True)
+class _Trellis:
+    """The forward recursion over some passages, with a row for each token, step by step.
+
+    Attributes:
+        steps: the rows of each step. They are those of the first so many passages.
+        emitted: the probability of each token's symbol in each state.
+        states: in proportion, that of each state together with the symbols up to the token.
+        scales: what the states have been divided by, for the steps at which they were.
+        last: the ``states`` of each passage's last token.
+    """
+
+    steps: list[slice]
+    symbols: np.ndarray
+    emitted: np.ndarray
+    states: np.ndarray
+    scales: dict[int, np.ndarray]
+    last: np.ndarray
+    log10_probabilities: np.ndarray
+
+
 @dataclass(frozen=True)
 class Chain:
     """A hidden Markov chain. ``emission`` has a row for each symbol and a column for each state.
@@ -61,57 +84,73 @@ class Chain:
         self, symbols: np.ndarray, bounds: np.ndarray, passage: int = PASSAGE
     ) -> np.ndarray:
         """The log probability of each sequence."""
-        each = np.ones(len(symbols))
+        logs = np.zeros(len(bounds) - 1)
         for passages in self._passages(symbols, bounds, passage).portions():
-            for at, _, scales in self._forward(symbols, passages):
-                each[at] = scales
-        return np.add.reduceat(np.log10(each), bounds[:-1])
+            owners = np.searchsorted(bounds, passages.starts, "right") - 1
+            np.add.at(logs, owners, self._forward(symbols, passages).log10_probabilities)
+        return logs
+
+    def no_counts(self) -> np.ndarray:
+        """Zeros in the shape of :meth:`expected_counts`."""
+        return np.zeros((len(self.emission) + len(self.initial) + 2, len(self.initial)))
 
     def expected_counts(
-        self, symbols: np.ndarray, bounds: np.ndarray, passage: int = PASSAGE
+        self,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        passage: int = PASSAGE,
+        counts: np.ndarray | None = None,
     ) -> np.ndarray:
-        """The expectation step, as one matrix with a column for each state.
+        """The expectation step, as one matrix with a column for each state, added to ``counts``.
 
         Its rows are the emissions of each symbol, the transitions from each state, the starts, and
         a last one that begins with the log probability of the sequences.
         """
-        portions = self._passages(symbols, bounds, passage).portions()
-        return sum(self._counts(symbols, passages) for passages in portions)
-
-    def _forward(self, symbols: np.ndarray, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
-        """The scaled forward recursion over ``passages``, which come longest first.
-
-        Each step gives the positions it reached, their state probabilities given the symbols so
-        far, and the scales: the probability of each symbol given those before it.
-        """
+        counts, size = self.no_counts() if counts is None else counts, len(self.initial)
+        for passages in self._passages(symbols, bounds, passage).portions():
+            trellis = self._forward(symbols, passages)
+            counts[-size - 2 : -2] += self._backward(trellis, passages)
+            cells = (trellis.symbols.astype(np.int64) * size)[:, None] + np.arange(size)
+            np.add.at(counts.reshape(-1), cells.reshape(-1), trellis.states.reshape(-1))
+            counts[-2] += trellis.states[trellis.steps[0]][passages.opens].sum(axis=0)
+            counts[-1, 0] += trellis.log10_probabilities.sum()
+        return counts
+
+    def _forward(self, symbols: np.ndarray, passages: Passages) -> _Trellis:
+        """The forward recursion over ``passages``, longest first, scaled every few steps."""
+        positions = list(_in_step(passages.starts, passages.lengths))
+        edges = np.cumsum([0, *map(len, positions)])
+        steps = [slice(*ends) for ends in pairwise(edges.tolist())]
+        symbols = symbols[np.concatenate(positions)]
+        emitted = self.emission.take(symbols, axis=0)
+        states, scales, logs = np.empty_like(emitted), {}, np.zeros(len(passages.starts))
         expected, ones = passages.entering, np.ones(len(self.initial))
-        for at in _in_step(passages.starts, passages.lengths):
-            states = expected[: len(at)] * self.emission.take(symbols[at], axis=0)
-            scales = states @ ones
-            states /= scales[:, None]
-            yield at, states, scales
-            expected = states @ self.transition
-
-    def _counts(self, symbols: np.ndarray, passages: Passages) -> np.ndarray:
-        size, steps = len(self.initial), list(self._forward(symbols, passages))
-        transitions, ahead = np.zeros((size, size)), np.zeros((0, size))
-        for at, states, scales in reversed(steps):
-            transitions += states[: len(ahead)].T @ ahead
-            if len(at) > len(ahead):
-                ending = slice(len(ahead), len(at))
-                last, future = states[ending], passages.future[ending]
-                future = future / ((last @ self.transition) * future).sum(axis=1, keepdims=True)
-                transitions += (last * ~passages.closes[ending, None]).T @ future
-                ahead = np.concatenate([ahead, future])
-            backward = ahead @ self.transition.T
+        for number, step in enumerate(steps):
+            now = np.multiply(expected[: step.stop - step.start], emitted[step], out=states[step])
+            if number % _STEPS_WITHOUT_UNDERFLOW == 0:
+                scales[number] = now @ ones
+                now /= scales[number][:, None]
+                logs[: len(now)] += np.log10(scales[number])
+            expected = now @ self.transition
+        last = states[edges[passages.lengths - 1] + np.arange(len(logs))]
+        return _Trellis(steps, symbols, emitted, states, scales, last, logs + np.log10(last @ ones))
+
+    def _backward(self, trellis: _Trellis, passages: Passages) -> np.ndarray:
+        """Turn the trellis's ``states`` into posteriors, and return the expected transitions."""
+        onward = (trellis.last @ self.transition * passages.future).sum(axis=1, keepdims=True)
+        ahead, reverse = passages.future / onward, self.transition.T.copy()
+        # The loop counts a move after every token, but none follows the last of a sequence.
+        moves = -(trellis.last[passages.closes].T @ ahead[passages.closes])
+        for number, step in reversed(list(enumerate(trellis.steps))):
+            states = trellis.states[step]
+            own = ahead[: len(states)]
+            moves += states.T @ own
+            backward = own @ reverse
             states *= backward
-            ahead = backward * self.emission.take(symbols[at], axis=0) / scales[:, None]
-        at, posteriors, scales = (np.concatenate(part) for part in zip(*steps))
-        emitted = symbols[at].astype(np.int64)
-        emissions = [np.bincount(emitted, column, len(self.emission)) for column in posteriors.T]
-        fit = np.eye(1, size) * np.log10(scales).sum()
-        starts = steps[0][1][passages.opens].sum(axis=0)
-        return np.vstack([np.stack(emissions, axis=1), transitions * self.transition, starts, fit])
+            np.multiply(backward, trellis.emitted[step], out=own)
+            if number in trellis.scales:
+                own /= trellis.scales[number][:, None]
+        return moves * self.transition
 
     def _passages(self, symbols: np.ndarray, bounds: np.ndarray, length: int) -> Passages:
         counts = -(-np.diff(bounds) // length)
@@ -124,7 +163,8 @@ class Chain:
         linked = np.flatnonzero(counts[owners] > 1)
         linked = linked[np.argsort(-lengths[linked], kind="stable")]
         transfers = np.zeros((len(starts), *self.transition.shape))
-        transfers[linked] = self._transfers(symbols, starts[linked], lengths[linked])
+        for some in np.array_split(linked, 1 + len(linked) // _TRANSFERS_IN_CACHE):
+            transfers[some] = self._transfers(symbols, starts[some], lengths[some])
         by_length = np.argsort(-counts, kind="stable")
         borders = list(_in_step((counts.cumsum() - counts)[by_length], counts[by_length] - 1))
         for at in borders:
@@ -139,14 +179,18 @@ class Chain:
     ) -> np.ndarray:
         """For each passage, longest first: the chance of it and each next state, by first state."""
         size = len(self.initial)
-        transfers = np.tile(np.eye(size), (len(starts), 1, 1))
-        for step, at in enumerate(_in_step(starts, lengths), 1):
-            running = transfers[: len(at)]
-            emitted = running * self.emission.take(symbols[at], axis=0)[:, None, :]
-            np.matmul(emitted.reshape(-1, size), self.transition, out=running.reshape(-1, size))
-            if step % _STEPS_WITHOUT_UNDERFLOW == 0:
-                running /= running.max(axis=(1, 2), keepdims=True)
-        return transfers
+        # Passages lie along the last axis while they run, which makes each product a long one.
+        done = np.tile(np.eye(size)[:, :, None], len(starts))
+        running, reverse = done, self.transition.T.copy()
+        for number, at in enumerate(_in_step(starts, lengths)):
+            done[:, :, len(at) : running.shape[2]] = running[:, :, len(at) :]
+            emitted = self.emission.take(symbols[at], axis=0).T.copy()
+            if number % _STEPS_WITHOUT_UNDERFLOW == 0:
+                emitted /= running.sum(axis=(0, 1))[: len(at)]
+            running = running[:, :, : len(at)] * emitted[:, None, :]
+            running = (reverse @ running.reshape(size, -1)).reshape(running.shape)
+        done[:, :, : running.shape[2]] = running
+        return done.transpose()
 
 
 def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:

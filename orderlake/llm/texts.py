@@ -158,6 +158,19 @@ def lists(owners: np.ndarray, length: int, /, **fields) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, records)
 
 
+def sparse_rows(schema: pa.Schema, length: int, /, **given) -> pa.RecordBatch:
+    """``length`` rows with the ``given`` columns or whole numbers, and null in the others."""
+
+    def column(field: pa.Field) -> pa.Array:
+        values = given.get(field.name)
+        if values is None:
+            return pa.nulls(length, field.type)
+        values = np.full(length, values) if isinstance(values, int) else values
+        return pa.array(values).cast(field.type)
+
+    return pa.record_batch(list(map(column, schema)), schema.names)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items whose ``sizes`` add up to ``limit`` plus one item at most."""
     before = np.cumsum(sizes) - sizes

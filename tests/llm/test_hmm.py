@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from orderlake.llm import queries
-from orderlake.llm.hmm import Training, train_hmm
+from orderlake.llm.hmm import CLASSES, Training, train_hmm
 from orderlake.llm.markov import Chain
-from orderlake.llm.symbols import END, FIRST_WORD, word_classes
+from orderlake.llm.word_blocks import unpacked_rows
 from tests.comparing import assert_rows
 from tests.llm import brute
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
@@ -66,8 +66,8 @@ def test_expected_counts_weigh_all_paths(chain, passage):
     assert chain.expected_counts(SYMBOLS, BOUNDS, passage)[:-1] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("frequent_limit", [30, 1 << 21])
-def test_states_learn_topics_and_counts_match_with_odd_rows(spark, frequent_limit):
+@pytest.mark.parametrize("block_bytes", [30_000, 1 << 21])
+def test_states_learn_topics_and_counts_match_with_odd_rows(spark, block_bytes):
     rng, topics = random.Random(1), [[f"{name}{n}" for n in range(8)] for name in ("up", "down")]
     training = [(n, " ".join(rng.choices(topics[n % 2], k=200))) for n in range(200)]
     training += [row for row in odd_rows() if row[0] != 9008]
@@ -75,7 +75,7 @@ def test_states_learn_topics_and_counts_match_with_odd_rows(spark, frequent_limi
     mixed = [word for pair in zip(*topics) for word in pair] * 4
     rows = [(1, " ".join(pure)), (2, " ".join(mixed)), *odd_rows()]
 
-    settings = Training(states=2, prior=10, frequent_limit=frequent_limit)
+    settings = Training(states=2, prior=10, block_bytes=block_bytes)
     model = train_hmm(documents(spark, training), settings)
     scored = model.score(documents(spark, rows))
     assert_rows(scored.drop("score"), brute.unigram_scores(rows, training))
@@ -85,29 +85,38 @@ def test_states_learn_topics_and_counts_match_with_odd_rows(spark, frequent_limi
     assert all(later > earlier - 1e-3 for earlier, later in pairwise(model.history))
 
 
-def test_scores_are_a_plain_forward_pass_whatever_is_broadcast_or_cut_into_passages(spark):
+def test_scores_are_a_plain_forward_pass_however_texts_and_symbols_are_dealt(spark):
     long_word = "unusually" * 4
     training = [(n, f"{prose(n, 20 * n, 'a bo ki lu me'.split())} {long_word}") for n in range(20)]
     rows = [*training, (20, None), (21, f"unseen {prose(21, 9)} abo")]
     shared = {"states": 3, "warm_up": 2, "tolerance": math.inf}
     model = train_hmm(documents(spark, training), Training(**shared))
-    other = train_hmm(documents(spark, training), Training(**shared, passage=7, frequent_limit=70))
-    assert 0 < len(other.frequent) < len(model.frequent) / 4
-
-    vocabulary = {bytes(word).decode(): found for word, *found in model.vocabulary.collect()}
-    assert all((symbol >= FIRST_WORD) == (count >= 5) for count, symbol in vocabulary.values())
-    emissions = {symbol: np.array(rest) / mass for symbol, mass, *rest in model.emissions.collect()}
+    in_small_bits = Training(**shared, passage=7, block_bytes=2000, part_symbols=100)
+    other = train_hmm(documents(spark, training), in_small_bits)
+    assert model.parts == 1 and other.parts > 10
+
+    counts = Counter(word for _, text in training for word in [*brute.words(text), ""])
+    spelled = {word for _, text in rows for word in [*brute.words(text), ""]}
+    table = [(word.encode(), counts[word]) for word in spelled]
+    table = spark.createDataFrame(table, "word binary, occurrences long")
+    symbols = dict(table.select(table.word.cast("string"), Training().symbol()).collect())
+    own = {word for word in spelled if not 0 <= symbols[word] <= CLASSES}
+    assert own == {word for word in spelled if word and counts[word] >= 5} and long_word in own
+    shares = {
+        symbol: values
+        for part in unpacked_rows(model.estimate.shares().toArrow().to_batches())
+        for symbol, values in zip(part["symbols"], part["values"].reshape(-1, 3))
+    }
+    unknown = sum(0.1 * shares[symbol] for symbol in range(1, CLASSES + 1))
+    known = sum((counts[word] + 0.1) * shares[symbols[word]] for word in counts)
+    assert known + unknown == pytest.approx(np.ones(3))
 
     def probability(text: str | None) -> float:
-        tokens = [
-            vocabulary.get(word) or (0, word_classes(pa.array([word]))[0])
-            for word in brute.words(text)
-        ]
-        states, total = model.chain.initial, 0.0
-        for count, symbol in [*tokens, (len(training), END)]:
-            states = states * emissions[symbol] * (count + 0.1)
+        states, total = model.estimate.initial, 0.0
+        for word in [*brute.words(text), ""]:
+            states = states * shares[symbols[word]] * (counts[word] + 0.1)
             total += math.log10(states.sum())
-            states = states / states.sum() @ model.chain.transition
+            states = states / states.sum() @ model.estimate.transition
         return total
 
     expected = [(doc_id, probability(text)) for doc_id, text in rows]
