@@ -25,6 +25,7 @@ from orderlake.sources.csv_files import (
     listing_digest,
     load_by_position,
     read_openings,
+    require_files,
     with_load_time,
 )
 from orderlake.sources.framing import Framing, require_sound
@@ -91,12 +92,14 @@ def load_bronze(
             without its key columns to ``lake.refused_files()``.
     """
     spark = lake.spark
+    if strict:
+        require_files(spark, raw)
+        require_matching_headers(read_openings(spark, raw))
     with Scratch(spark) as scratch:
         read = partial(load_by_name if by_name else load_by_position, framing=framing)
         jobs = [partial(read, spark, raw, scratch), partial(listing_digest, spark, raw)]
         load, origin = run_together(spark, jobs)
         if strict:
-            require_matching_headers(read_openings(spark, raw))
             require_sound(load.malformed)
         stamped = {entity: with_load_time(rows, load_time) for entity, rows in load.records.items()}
         tables = _without_erased(stamped, lake)

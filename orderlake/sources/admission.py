@@ -7,19 +7,17 @@ from under its name in that file's own header.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.entities import ENTITIES, SOURCE_FILE, Entity
 from orderlake.functions.csv_text import header_names, is_well_quoted
 from orderlake.operators.joins import lookup
-from orderlake.sources.csv_files import Load, open_csv
+from orderlake.sources.csv_files import Load, require_files
 from orderlake.sources.framing import Framing, damaged_lines, frame_records
 from orderlake.sources.landing import belongs_to, by_entity
 from orderlake.sources.text_files import TextFiles, scan_text
-from orderlake.workspace import Scratch, run_together
+from orderlake.workspace import Scratch
 
 
 def open_landing(spark: SparkSession, folder: str, scratch: Scratch) -> TextFiles:
@@ -28,7 +26,7 @@ def open_landing(spark: SparkSession, folder: str, scratch: Scratch) -> TextFile
     Raises:
         FileNotFoundError: if no file matches an entity's pattern.
     """
-    run_together(spark, [partial(open_csv, spark, folder, entity) for entity in ENTITIES])
+    require_files(spark, folder)
     return TextFiles.number(scan_text(spark, folder), scratch)
 
 

@@ -116,6 +116,11 @@ def open_csv(
         raise
 
 
+def require_files(spark: SparkSession, folder: str) -> None:
+    """Raise :class:`FileNotFoundError` unless every entity has a file in ``folder``."""
+    run_together(spark, [partial(open_csv, spark, folder, entity) for entity in ENTITIES])
+
+
 def with_load_time(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Put the load time, one value for the whole load, before the ``source_file``."""
     loaded = F.current_timestamp() if load_time is None else F.lit(load_time)
