@@ -1,7 +1,7 @@
 """Preparation of text corpora for training language models.
 
-Operators take a DataFrame of documents with the columns ``doc_id`` and ``text``, and share these
-rules for odd input:
+Operators on texts take a DataFrame of documents with the columns ``doc_id`` and ``text``, and share
+these rules for odd input:
 
 * A null text counts as an empty one, and texts are processed whole however long they are.
 * Every input row is a document. A repeated row is a copy like any other, and ids may be null or

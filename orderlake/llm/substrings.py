@@ -105,7 +105,7 @@ def repeated_spans(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
             offset, previous = min(known, doubling.length - known), pairs
             pairs, tied = scratch.keep_counted(_rank_pairs(runs, offset, stride))
             scratch.release(previous)
-            runs = _pair_ranks(pairs, stride)
+            runs = _pair_ranks(pairs, stride, scratch)
             known = known + offset if tied else doubling.length
 
         start = F.col("position") % stride
@@ -138,9 +138,7 @@ def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes of ``text`` outside its sorted ``spans``, which may be null, cut in one pass."""
 
     def cut(rows: pa.StructArray) -> dict:
-        texts = tx.as_binary(rows.field("text")).to_numpy(zero_copy_only=False)
-        pairs = zip(texts, rows.field("spans").to_pylist())
-        left = [_outside(data, spans or [], whole_characters) for data, spans in pairs]
+        left = [_outside(data, spans, whole_characters) for data, spans in _texts_and_spans(rows)]
         return {"left": pa.array(left, pa.binary())}
 
     touched = F.struct(F.when(spans.isNotNull(), text).alias("text"), spans.alias("spans"))
@@ -149,17 +147,22 @@ def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
     return F.when(spans.isNull(), text.cast("binary")).otherwise(left)
 
 
-def _outside(data: bytes, spans: list[dict], whole_characters: bool) -> bytes:
+def _texts_and_spans(rows: pa.StructArray) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
+    texts = tx.as_binary(rows.field("text")).to_numpy(zero_copy_only=False)
+    for data, spans in zip(texts, rows.field("spans").to_pylist()):
+        yield data, [(span["start"], span["end"]) for span in spans or ()]
+
+
+def _outside(data: bytes, spans: list[tuple[int, int]], whole_characters: bool) -> bytes:
     def splits_a_character(offset: int) -> bool:
         return whole_characters and 0 < offset < len(data) and data[offset] & 0xC0 == 0x80
 
     parts, done = [], 0
-    for span in spans:
-        start = span["start"]
+    for start, end in spans:
         while splits_a_character(start):
             start -= 1
         parts.append(data[done:start])
-        done = span["end"]
+        done = end
         while splits_a_character(done):
             done += 1
     return b"".join([*parts, data[done:]])
@@ -186,15 +189,21 @@ def _suspect_segments(docs: DataFrame, doubling: Doubling, scratch: Scratch) ->
     stretches = scratch.keep(_united_by_document(suspects, F.struct("start", "end")))
     scratch.release(stored)
 
-    begins = F.sequence("start", F.col("end") - 1, F.lit(doubling.segment_windows))
-    size = F.least(F.col("end") - F.col("begin"), F.lit(doubling.segment_windows)) + length - 1
-    texts = docs.select(document_key(), F.col("text").cast("binary").alias("data"))
-    segments = (
-        lookup(texts, unbounded(stretches), "doc_key")
-        .select("doc_key", "data", F.inline("spans"))
-        .withColumn("begin", F.explode(begins))
-        .select("doc_key", "begin", F.substring("data", F.col("begin") + 1, size).alias("content"))
-    )
+    def cut(rows: pa.StructArray) -> dict:
+        step = doubling.segment_windows
+        segments = [
+            [
+                {"begin": begin, "content": data[begin : min(begin + step, end) + length - 1]}
+                for start, end in spans
+                for begin in range(start, end, step)
+            ]
+            for data, spans in _texts_and_spans(rows)
+        ]
+        return {"segments": segments}
+
+    in_segments = tx.text_function(cut, "segments array<struct<begin: int, content: binary>>")
+    texts = lookup(docs.select(document_key(), "text"), unbounded(stretches), "doc_key")
+    segments = texts.select("doc_key", F.inline(in_segments(F.struct("text", "spans")).segments))
     return scratch.keep(segments.withColumn("digest", F.unhex(F.sha2("content", 256))))
 
 
@@ -320,13 +329,13 @@ def _paired(runs: pa.Table, offset: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["position", "size", "head", "tail", "copies"]).filter(both)
 
 
-def _pair_ranks(pairs: DataFrame, stride: int) -> DataFrame:
+def _pair_ranks(pairs: DataFrame, stride: int, scratch: Scratch) -> DataFrame:
     """Sort the runs of rank ``pairs``, and give new ranks to the positions that are still tied.
 
     Along a run both ranks rise by one, so its pairs lie on a *line* of constant tail minus head.
     Once a line's runs are sorted by their first pair, a pair is tied where a run begins before the
-    earlier ones have ended. The line is named by one of its positions, and a pair's new rank is its
-    place on that line. Equal runs are merged first, so however often a passage occurs, a line has
+    earlier ones have ended. The lines are numbered like segments, and a pair's new rank is its
+    place on its line. Equal runs are merged first, so however often a passage occurs, a line has
     no more runs than a segment has intervals.
     """
     line, start, end = ["origin", "diagonal"], F.col("start"), F.col("end")
@@ -342,14 +351,14 @@ def _pair_ranks(pairs: DataFrame, stride: int) -> DataFrame:
     earlier = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     tied_to = F.when(F.col("copies") > 1, end).otherwise(F.least(end, F.zeroifnull(earlier)))
     furthest = F.max("tied_to").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    ties = (
+    ties = scratch.keep(
         _distinct(runs)
         .withColumn("tied_to", tied_to)
         .withColumn("tie", _span(start, furthest))
         .where(F.col("tied_to") > start)
         .groupBy(*line)
-        .agg(F.min("position").alias("name"), F.sort_array(F.collect_set("tie")).alias("ties"))
-        .withColumn("ties", united(F.col("ties")))
+        .agg(F.sort_array(F.collect_set("tie")).alias("ties"))
+        .withColumns({"ties": united(F.col("ties")), "name": F.monotonically_increasing_id()})
     )
 
     first, last = F.greatest(start, "tie.start"), F.least(end, "tie.end")

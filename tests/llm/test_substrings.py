@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from orderlake.llm import queries, substrings
 from orderlake.llm.anchors import anchored_runs
 from orderlake.llm.substrings import Doubling, remove_repeats, strip_repeats
+from orderlake.workspace import Scratch
 from tests.comparing import assert_rows
 from tests.llm import brute
 from tests.llm.corpora import assert_own_columns, documents, odd_rows, prose, stored_rows
@@ -79,7 +80,8 @@ def test_nothing_is_removed_but_by_the_final_ranks(spark, monkeypatch):
 
 def test_sorted_runs_give_equal_ranks_to_exactly_the_equal_pairs(spark):
     rng, stride, runs = random.Random(3), 100, []
-    for position in range(0, 6000, 20):
+    # Positions are as great as those of a job with half a million partitions.
+    for position in range(1 << 62, (1 << 62) + 6000, 20):
         head = stride * rng.randrange(3) + rng.randrange(80)
         tail, copies = head + rng.randrange(-9, 9), rng.choice([1] * 9 + [2])
         runs.append((position, rng.randint(1, 15), head, tail, copies))
@@ -91,7 +93,8 @@ def test_sorted_runs_give_equal_ranks_to_exactly_the_equal_pairs(spark):
     times = Counter(pair for pair, copies in pairs.values() for _ in range(copies))
 
     table = spark.createDataFrame(runs, ["position", "size", "head", "tail", "copies"])
-    ranked = substrings._pair_ranks(table, stride).collect()
+    with Scratch(spark) as scratch:
+        ranked = substrings._pair_ranks(table, stride, scratch).collect()
     ranks = [(run.position + step, run.rank + step) for run in ranked for step in range(run.size)]
     assert sorted(at for at, _ in ranks) == [at for at in pairs if times[pairs[at][0]] > 1]
     names = {(pairs[at][0], rank) for at, rank in ranks}
