@@ -71,7 +71,8 @@ def complete_erasures(lake: Lake, spec: FeatureSpec = STANDARD) -> None:
     """Rewrite each layer that was built before the suppression list last grew."""
     lake.finish_rewrite()
     origin, suppression = lake.less_erasures(lake.origin("bronze")), lake.suppression
-    if not lake.was_built_from("bronze", origin):
+    # The copy that a killed run has staged may hold customers who have been erased since.
+    if lake.has_staged_copy() or not lake.was_built_from("bronze", origin):
         kept = {one.name: suppression.leave_out(lake.read(one.name), one) for one in PERSONAL}
         if lake.has_quarantine():
             kept[QUARANTINE] = suppression.leave_out_lines(lake.quarantine())

@@ -22,6 +22,8 @@ from orderlake.operators.modelling import calendar
 from orderlake.quality.values import require_readable
 from orderlake.sources.admission import load_by_name
 from orderlake.sources.csv_files import (
+    MALFORMED_LINES,
+    REFUSALS,
     listing_digest,
     load_by_position,
     read_openings,
@@ -32,7 +34,7 @@ from orderlake.sources.framing import Framing, require_sound
 from orderlake.sources.lake import LAYER_OF, QUARANTINE, REFUSED, Lake
 from orderlake.sources.landing import require_matching_headers
 from orderlake.sources.silver import Deliveries
-from orderlake.workspace import Scratch, run_together
+from orderlake.workspace import Scratch, no_rows, run_together
 
 
 def refresh(
@@ -113,6 +115,9 @@ def restore_bronze(archive: Deliveries, lake: Lake) -> None:
     """Store archived deliveries as Bronze, for when their CSV files are no longer there."""
     stamped = {one: archive.records(one).withColumn(LOAD_TIME, F.now()) for one in ENTITIES}
     tables = _without_erased(stamped, lake)
+    if lake.has_quarantine():
+        spark = lake.spark
+        tables |= {QUARANTINE: no_rows(spark, MALFORMED_LINES), REFUSED: no_rows(spark, REFUSALS)}
     with lake.rebuilding("bronze", lake.less_erasures()):
         lake.replace_bronze(tables)
 

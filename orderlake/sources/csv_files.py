@@ -18,12 +18,13 @@ from orderlake.sources.landing import HeaderMismatchError, belongs_to
 from orderlake.sources.text_files import TextFiles, file_name, file_pattern, scan_text
 from orderlake.workspace import Scratch, distinct_values, no_rows, run_together
 
-_NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
-_MALFORMED = "file_name string, line_no long, reason string, line_text string"
-_REFUSED = (
+MALFORMED_LINES = "file_name string, line_no long, reason string, line_text string"
+REFUSALS = (
     "file_name string, entity string, reason string, missing_columns string, record_count long"
 )
 
+_NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -84,7 +85,7 @@ def load_by_position(
         for entity, rows in zip(entities, opened)
     }
     if not irregular:
-        return Load(records, no_rows(spark, _MALFORMED), no_rows(spark, _REFUSED))
+        return Load(records, no_rows(spark, MALFORMED_LINES), no_rows(spark, REFUSALS))
 
     text = scan_text(spark, folder, entities).where(F.col("file").isin(irregular))
     text = TextFiles.number(text, scratch)
@@ -93,7 +94,7 @@ def load_by_position(
     for entity, rows in zip(entities, opened):
         own = _in_columns(framed.where(belongs_to(entity)), len(rows.columns))
         records[entity] = records[entity].union(own)
-    return Load(records, damaged_lines(framed), no_rows(spark, _REFUSED))
+    return Load(records, damaged_lines(framed), no_rows(spark, REFUSALS))
 
 
 def open_csv(

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.entities import ENTITIES
-from orderlake.sources.files import exists, hadoop_path, read_note, write_note
+from orderlake.sources.files import exists, file_sizes, hadoop_path, read_note, write_note
 from orderlake.sources.silver import Deliveries, StoredSilver
 from orderlake.sources.suppression import Suppression
 from orderlake.workspace import replace_table, run_together
@@ -137,6 +137,10 @@ class Lake:
             self.replace_bronze({one: read(f"{self._staging}/{one}") for one in rewrite["tables"]})
             write_note(self.spark, self._note_path("bronze"), rewrite["origin"])
 
+    def has_staged_copy(self) -> bool:
+        """Whether a killed :meth:`rewrite_bronze` has left rows beside the tables."""
+        return bool(file_sizes(self.spark, f"{self._staging}/*"))
+
     @property
     def _staging(self) -> str:
         return f"{self.root}/bronze/_staged"
