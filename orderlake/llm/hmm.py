@@ -18,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from orderlake.llm import texts as tx
 from orderlake.llm.markov import PASSAGE, Chain
+from orderlake.llm.vocabulary import small_batches
 from orderlake.llm.word_blocks import (
     END_OF_TEXT,
-    MESSAGE,
+    REPLY,
     Batches,
     Sequences,
     Served,
@@ -42,7 +44,8 @@ CLASSES = 1 << 10
 
 # The part that holds the rows of Chain.expected_counts which follow the emissions.
 _OF_STATES = -1
-_COUNTS = f"{MESSAGE}, masses binary, totals array<double>"
+_PART = "part long, symbols binary, values binary"
+_COUNTS = f"{_PART}, masses binary, totals array<double>"
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,7 @@ class Estimate:
                 values = one["values"].reshape(-1, len(totals)) / totals / one["masses"][:, None]
                 yield packed_row(part=one["part"], symbols=one["symbols"], values=values)
 
-        return self.counts.where(F.col("part") != _OF_STATES).mapInArrow(divide, MESSAGE)
+        return self.counts.where(F.col("part") != _OF_STATES).mapInArrow(divide, _PART)
 
 
 @dataclass(frozen=True)
@@ -164,7 +167,7 @@ class HiddenMarkovModel:
                 per_mass = chain.log10_probabilities(served.rows[slots], bounds, training.passage)
                 yield pa.record_batch(
                     {
-                        "doc_id": some.doc_ids,
+                        "doc_id": pa.array(some.doc_ids, id_type),
                         "n_tokens": sizes,
                         "n_known": tx.sums(occurrences[slots] > 0, bounds),
                         "base_score": masses - sizes * math.log10(smoothed_total),
@@ -172,9 +175,10 @@ class HiddenMarkovModel:
                     }
                 )
 
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
-        with Scratch(docs.sparkSession) as scratch:
+        id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+        schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+        schema += "n_tokens long, n_known long, base_score double, score double"
+        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
             blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
             routes = scratch.keep(_routes(blocks, self.vocabulary, training, self.parts))
             return scratch.result(blocks.map(routes, self.estimate.shares(), measure, schema))
@@ -182,7 +186,7 @@ class HiddenMarkovModel:
 
 def train_hmm(docs: DataFrame, training: Training = Training()) -> HiddenMarkovModel:
     """Train on every text of ``docs``. Null texts are empty; without rows all symbols are alike."""
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
         vocabulary, seen = measured(
             blocks.words.groupBy("word").agg(F.sum("occurrences").alias("occurrences")),
@@ -254,9 +258,9 @@ def _expected(
             chain.expected_counts(served.rows[some.slots], some.bounds, training.passage, counts)
         emitted, others = np.split(counts, [len(served.values)])
         yield from served.replies(emitted)
-        yield packed_row(part=_OF_STATES, symbols=np.arange(len(others)), values=others)
+        yield packed_row(part=_OF_STATES, places=np.arange(len(others)), values=others)
 
-    return blocks.map(routes, estimate.counts, expect, MESSAGE)
+    return blocks.map(routes, estimate.counts, expect, REPLY, single_precision=True)
 
 
 def _summed(estimate: Estimate, messages: DataFrame, prior: float) -> DataFrame:
@@ -268,8 +272,7 @@ def _summed(estimate: Estimate, messages: DataFrame, prior: float) -> DataFrame:
         part = next(rows)
         counts = np.repeat(prior * part["masses"][:, None], states, axis=1)
         for message in rows:
-            own = np.searchsorted(part["symbols"], message["symbols"])
-            counts[own] += message["values"].reshape(-1, states)
+            counts[message["places"]] += message["values"].reshape(-1, states)
         yield _counts_row(part["part"], part["symbols"], counts, part["masses"])
 
     rows = stack([estimate.counts.select("part", "symbols", "masses"), messages])

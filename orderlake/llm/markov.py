@@ -19,7 +19,9 @@ from orderlake.llm import texts as tx
 PASSAGE = 512
 
 _TOKENS_AT_ONCE = 1 << 18
+_SIDE_BY_SIDE = 80
 _TRANSFERS_IN_CACHE = 512
+_ROWS_IN_CACHE = 1024
 _STEPS_WITHOUT_UNDERFLOW = 4
 
 
@@ -43,7 +45,9 @@ class Passages:
     def portions(self) -> Iterator[Passages]:
         """The passages, longest first, in groups of bounded size."""
         order = np.argsort(-self.lengths, kind="stable")
-        for rows in tx.portions(self.lengths[order], _TOKENS_AT_ONCE):
+        total = int(self.lengths.sum())
+        even_share = -(-total // max(1, round(total / _TOKENS_AT_ONCE)))
+        for rows in tx.portions(self.lengths[order], even_share):
             yield Passages(*(column[order[rows]] for column in vars(self).values()))
 
 
@@ -110,8 +114,7 @@ class Chain:
         for passages in self._passages(symbols, bounds, passage).portions():
             trellis = self._forward(symbols, passages)
             counts[-size - 2 : -2] += self._backward(trellis, passages)
-            cells = (trellis.symbols.astype(np.int64) * size)[:, None] + np.arange(size)
-            np.add.at(counts.reshape(-1), cells.reshape(-1), trellis.states.reshape(-1))
+            _add_rows(counts, trellis.symbols, trellis.states)
             counts[-2] += trellis.states[trellis.steps[0]][passages.opens].sum(axis=0)
             counts[-1, 0] += trellis.log10_probabilities.sum()
         return counts
@@ -153,7 +156,11 @@ class Chain:
         return moves * self.transition
 
     def _passages(self, symbols: np.ndarray, bounds: np.ndarray, length: int) -> Passages:
-        counts = -(-np.diff(bounds) // length)
+        sizes = np.diff(bounds)
+        # Sequences that keep enough company to their very end are not worth cutting.
+        if sizes.max() * _SIDE_BY_SIDE <= min(len(symbols), _TOKENS_AT_ONCE):
+            length = sizes.max()
+        counts = -(-sizes // length)
         owners, places = tx.spread(counts)
         starts = bounds[owners] + places * length
         lengths = np.minimum(bounds[owners + 1] - starts, length)
@@ -199,5 +206,14 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     return (starts[:active] + step for step, active in enumerate(running.tolist()))
 
 
+def _add_rows(counts: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to the given ``rows``, which may repeat. Single cells are much the fastest."""
+    width = counts.shape[1]
+    columns = np.tile(np.arange(width), _ROWS_IN_CACHE)
+    for some in (slice(at, at + _ROWS_IN_CACHE) for at in range(0, len(rows), _ROWS_IN_CACHE)):
+        cells = np.repeat(rows[some].astype(np.int64) * width, width)
+        np.add.at(counts.reshape(-1), cells + columns[: len(cells)], values[some].reshape(-1))
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

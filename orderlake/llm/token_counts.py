@@ -11,17 +11,14 @@ from orderlake.llm.tokenizer import BpeTokenizer
 from orderlake.llm.vocabulary import (
     FREQUENT_LIMIT,
     RARE_FIELD,
-    WORD_BLOCK_BYTES,
     add_rare_sums,
     frequent_sums,
     frequent_words,
     row_number,
+    small_batches,
     word_counts,
 )
-from orderlake.workspace import Scratch, setting
-
-# Workers also hold the tokenizer, so texts reach them in smaller batches than usual.
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from orderlake.workspace import Scratch
 
 
 def count_tokens(
@@ -46,7 +43,7 @@ def count_tokens(
     def split_pre_tokens(texts: pa.Array) -> tx.Words:
         return own().pre_tokens(texts)
 
-    with Scratch(spark) as scratch, setting(spark, _BATCH_BYTES, str(WORD_BLOCK_BYTES)):
+    with Scratch(spark) as scratch, small_batches(spark):
         counted = tx.text_function(pieces, "count long")("word")["count"]
         vocabulary = scratch.keep(
             word_counts(docs, split_pre_tokens).withColumn("n_tokens", counted)

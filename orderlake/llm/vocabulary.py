@@ -8,15 +8,17 @@ The rare ones are joined by a shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
 from orderlake.operators.joins import lookup, unbounded
+from orderlake.workspace import setting
 
 WORD_BLOCK_BYTES = 4 << 20
 FREQUENT_LIMIT = 1 << 21
@@ -24,6 +26,11 @@ FREQUENT_BYTES = 24
 RARE_FIELD = "rare array<struct<word: binary, frequency: int>>"
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand rows to the workers a block at a time, for jobs whose workers hold much besides."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(WORD_BLOCK_BYTES))
+
+
 def word_counts(docs: DataFrame, split: Callable[[pa.Array], tx.Words]) -> DataFrame:
     """Each distinct ``word`` that ``split`` finds in the texts, with its ``occurrences``."""
 

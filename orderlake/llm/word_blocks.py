@@ -16,7 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,17 @@ from orderlake.llm.vocabulary import WORD_BLOCK_BYTES
 from orderlake.operators.joins import stack
 
 END_OF_TEXT = b""
-MESSAGE = "part long, symbols binary, values binary"
+REPLY = "part long, places binary, values binary"
 
 _ROUTE = "block long, part long, symbols binary, slots binary, rows binary, occurrences binary"
-_TYPES = {"symbols": "<i8", "values": "<f8", "masses": "<f8", "occurrences": "<i8"}
-_TYPES |= dict.fromkeys(("slots", "rows", "sequence"), "<i4")
+_TYPES = {
+    **dict.fromkeys(("slots", "rows", "places", "lengths"), "<i4"),
+    **dict.fromkeys(("symbols", "occurrences"), "<i8"),
+    **dict.fromkeys(("values", "masses"), "<f8"),
+    "singles": "<f4",
+}
+_TOKENS_IN_A_ROW = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,7 +85,7 @@ class WordBlocks:
     """A corpus whose words are numbered by *slots*, anew in each ``block``.
 
     Attributes:
-        texts: each row's ``doc_id`` and ``sequence`` of slots, closed by that of ``END_OF_TEXT``.
+        texts: rows of :class:`Sequences`, in which each text is closed by ``END_OF_TEXT``.
         words: each ``slot`` with its ``word`` and its ``occurrences`` in the block.
     """
 
@@ -108,11 +114,11 @@ class WordBlocks:
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         tasks = max(-(-total // block_bytes), min(cores, 1 + total // WORD_BLOCK_BYTES))
-        schema = f"block long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-        schema += "sequence binary, slot long, word binary, occurrences long"
+        schema = f"block long, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, "
+        schema += "lengths binary, planes binary, slot long, word binary, occurrences long"
         rows = keep(docs.select("doc_id", "text").coalesce(tasks).mapInArrow(number, schema))
         return cls(
-            rows.dropna(subset=["sequence"]).select("block", "doc_id", "sequence"),
+            rows.dropna(subset=["planes"]).select("block", "doc_ids", "lengths", "planes"),
             rows.dropna(subset=["word"]).select("block", "slot", "word", "occurrences"),
         )
 
@@ -122,34 +128,38 @@ class WordBlocks:
         parts: DataFrame,
         work: Callable[[Served, Iterator[Sequences]], Batches],
         schema: str,
+        single_precision: bool = False,
     ) -> DataFrame:
         """Give ``work`` each block's figures and then its texts, a few megabytes at a time.
 
         Args:
             parts: a row for each ``part``, with its sorted ``symbols`` and their ``values``.
+            single_precision: round the values, which halves the messages.
         """
+        sent = "singles" if single_precision else "values"
 
         def serve(batches: Batches) -> Batches:
             rows = unpacked_rows(batches)
             part = next(rows)
             values = part["values"].reshape(len(part["symbols"]), -1)
             for route in rows:
-                own = values[np.searchsorted(part["symbols"], route["symbols"])]
-                yield packed_row(**{name: route[name] for name in route_columns}, values=own)
+                places = np.searchsorted(part["symbols"], route.pop("symbols"))
+                yield packed_row(**route, places=places, **{sent: values[places]})
 
         def receive(batches: Batches) -> Batches:
-            messages = []
-            for batch in batches:
-                is_text = pc.is_valid(batch["sequence"])
-                messages += unpacked_rows([batch.filter(pc.invert(is_text))])
-                if is_text.true_count:
-                    texts = chain([batch[len(batch) - is_text.true_count :]], batches)
-                    yield from work(Served.by(messages), _sequences(texts))
+            rows, by_part = unpacked_rows(batches), {}
+            for row in rows:
+                if "part" in row:
+                    by_part.setdefault(row["part"], {}).update(row)
+                else:
+                    served = Served.by(list(by_part.values()), sent)
+                    yield from work(served, map(Sequences.unpacked, chain([row], rows)))
 
-        route_columns, served = routes.columns, f"{routes.schema.toDDL()}, values binary"
-        asked = stack([parts.select("part", "symbols", "values"), routes])
-        messages = map_groups(asked, "part", "values", serve, served)
-        return map_groups(stack([messages, self.texts]), "block", "values", receive, schema)
+        asked = stack([routes["block", "part", "symbols"], parts["part", "symbols", "values"]])
+        message = f"block long, part long, places binary, {sent} binary"
+        messages = map_groups(asked, "part", "values", serve, message)
+        arriving = stack([messages, routes.drop("symbols"), self.texts])
+        return map_groups(arriving, "block", "part", receive, schema)
 
 
 def route_symbols(words: DataFrame, symbol: Column, parts: int) -> DataFrame:
@@ -181,12 +191,12 @@ class Served:
     rows: np.ndarray
 
     @classmethod
-    def by(cls, messages: list[dict]) -> Served:
+    def by(cls, messages: list[dict], sent: str) -> Served:
         rows, first = np.empty(sum(len(one["slots"]) for one in messages), np.int32), 0
         for one in messages:
             rows[one["slots"]] = first + one["rows"]
-            first += len(one["symbols"])
-        values = np.concatenate([one.pop("values") for one in messages])
+            first += len(one["places"])
+        values = np.concatenate([one.pop(sent) for one in messages], dtype=np.float64)
         return cls(messages, values.reshape(first, -1), rows)
 
     def occurrences(self) -> np.ndarray:
@@ -198,42 +208,60 @@ class Served:
 
     def replies(self, values: np.ndarray) -> Batches:
         """Messages that take new ``values`` for the same symbols back to their parts."""
-        ends = np.cumsum([len(route["symbols"]) for route in self.routes])
+        ends = np.cumsum([len(route["places"]) for route in self.routes])
         for route, own in zip(self.routes, np.split(values, ends)):
-            yield packed_row(part=route["part"], symbols=route["symbols"], values=own)
+            yield packed_row(part=route["part"], places=route["places"], values=own)
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Some texts of a block. The slots of text ``i`` are ``slots[bounds[i]:bounds[i + 1]]``."""
 
-    doc_ids: pa.Array
+    doc_ids: list
     slots: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def unpacked(cls, row: dict) -> Sequences:
+        planes = np.frombuffer(zstandard.decompress(row["planes"]), np.uint8).reshape(4, -1)
+        slots = np.stack(list(planes), axis=1).view("<i4").ravel()
+        return cls(row["doc_ids"], slots, np.append(0, row["lengths"].cumsum()))
 
-def _sequences(batches: Batches) -> Iterator[Sequences]:
-    kind = np.dtype(_TYPES["sequence"])
-    for piece in tx.blocks(batches, "sequence", WORD_BLOCK_BYTES):
-        data, bounds = tx.laid_out(piece["sequence"])
-        yield Sequences(piece["doc_id"], data.view(kind), bounds // kind.itemsize)
+    def packed(self) -> dict:
+        """The slots' first bytes, their second ones and so on compress better than the slots."""
+        planes = zstandard.compress(self.slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        lengths = np.diff(self.bounds).astype(_TYPES["lengths"]).tobytes()
+        return {"doc_ids": self.doc_ids, "lengths": lengths, "planes": planes}
 
 
 def _block_rows(block: int, pieces: list[tuple]) -> Batches:
-    """One block's rows, from the ids, word bounds, numbers and distinct words of its pieces."""
-    kind, id_type = np.dtype(_TYPES["sequence"]), pieces[0][0].type
+    """One block's rows, from the ids, word bounds, numbers and distinct words of its pieces.
+
+    Texts of like length share a row, so that they can be stepped through side by side.
+    """
+    doc_ids = pa.concat_arrays([piece[0] for piece in pieces])
     schema = pa.schema(
-        {"block": "int64", "doc_id": id_type, "sequence": "binary"}
-        | {"slot": "int64", "word": "binary", "occurrences": "int64"}
+        {"block": "int64", "doc_ids": pa.list_(doc_ids.type), "lengths": "binary"}
+        | {"planes": "binary", "slot": "int64", "word": "binary", "occurrences": "int64"}
     )
     listed = [pa.array([END_OF_TEXT], pa.large_binary()), *(piece[-1] for piece in pieces)]
     united = pa.concat_arrays(listed).dictionary_encode()
-    _, *slots_of = np.split(united.indices.to_numpy(), np.cumsum(list(map(len, listed))))
-    occurrences = np.zeros(len(united.dictionary), np.int64)
-    for (doc_ids, bounds, numbers, _), slots in zip(pieces, slots_of):
-        sequence = np.insert(slots[numbers], bounds[1:], 0).astype(kind)
-        occurrences += np.bincount(sequence, minlength=len(occurrences))
-        packed = tx.cut_at(sequence, kind.itemsize * (bounds + np.arange(len(bounds))))
-        yield tx.sparse_rows(schema, len(packed), block=block, doc_id=doc_ids, sequence=packed)
-    words = {"slot": np.arange(len(occurrences)), "word": united.dictionary}
-    yield tx.sparse_rows(schema, len(occurrences), block=block, occurrences=occurrences, **words)
+    _, *slots_of = np.split(united.indices.to_numpy(), np.cumsum(list(map(len, listed)))[:-1])
+    words, texts = united.dictionary, []
+    for slots in slots_of:
+        _, bounds, numbers, _ = pieces.pop(0)
+        sequence = np.insert(slots[numbers], bounds[1:], 0).astype("<i4")
+        texts += np.split(sequence, bounds[1:-1] + np.arange(1, len(bounds) - 1))
+
+    lengths, occurrences = np.array(list(map(len, texts))), np.zeros(len(words), np.int64)
+    order = np.argsort(lengths, kind="stable")
+    for rows in (order[some] for some in tx.portions(lengths[order], _TOKENS_IN_A_ROW)):
+        slots = np.concatenate([texts[row] for row in rows])
+        np.add.at(occurrences, slots, 1)
+        bounds = np.append(0, lengths[rows].cumsum())
+        some = Sequences(doc_ids.take(rows).to_pylist(), slots, bounds)
+        yield pa.RecordBatch.from_pylist([{"block": block} | some.packed()], schema)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        slots = np.arange(first, min(first + _WORDS_AT_ONCE, len(words)))
+        columns = {"slot": slots, "word": words.take(slots), "occurrences": occurrences[slots]}
+        yield tx.sparse_rows(schema, len(slots), block=block, **columns)
