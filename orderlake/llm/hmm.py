@@ -264,13 +264,18 @@ def _expected(
 
 
 def _summed(estimate: Estimate, messages: DataFrame, prior: float) -> DataFrame:
-    """The parts of ``estimate`` with new counts: ``prior`` times their mass, plus the messages."""
+    """The parts of ``estimate`` with new counts: ``prior`` times their mass, plus the messages.
+
+    Every emission is smoothed as well, or a word that has been seen a few times would be all but
+    impossible in the other states.
+    """
     states = len(estimate.totals)
 
     def add(batches: Batches) -> Batches:
         rows = unpacked_rows(batches)
         part = next(rows)
-        counts = np.repeat(prior * part["masses"][:, None], states, axis=1)
+        smoothing = 0 if part["part"] == _OF_STATES else SMOOTHING
+        counts = np.repeat(prior * part["masses"][:, None] + smoothing, states, axis=1)
         for message in rows:
             counts[message["places"]] += message["values"].reshape(-1, states)
         yield _counts_row(part["part"], part["symbols"], counts, part["masses"])
