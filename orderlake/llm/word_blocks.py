@@ -75,6 +75,7 @@ def map_groups(
     def apply(batches: Iterable[pa.RecordBatch]) -> Batches:
         for _, group in groupby(runs(batches), itemgetter(0)):
             yield from work(batch for _, batch in group)
+        _release_memory()
 
     ordered = rows.repartition(key).sortWithinPartitions(key, F.col(leading).isNull())
     return ordered.mapInArrow(apply, schema)
@@ -109,6 +110,7 @@ class WordBlocks:
                     yield from _block_rows(block, pieces)
                     block, pieces, size = block + 1, [], 0
             yield from _block_rows(block, pieces) if pieces else ()
+            _release_memory()
 
         # Small splits would make small blocks, each of which needs its own copy of the figures.
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -234,6 +236,11 @@ class Sequences:
         return {"doc_ids": self.doc_ids, "lengths": lengths, "planes": planes}
 
 
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, where the arrays of a worker's next task cannot use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _block_rows(block: int, pieces: list[tuple]) -> Batches:
     """One block's rows, from the ids, word bounds, numbers and distinct words of its pieces.
 
@@ -245,7 +252,9 @@ def _block_rows(block: int, pieces: list[tuple]) -> Batches:
         | {"planes": "binary", "slot": "int64", "word": "binary", "occurrences": "int64"}
     )
     listed = [pa.array([END_OF_TEXT], pa.large_binary()), *(piece[-1] for piece in pieces)]
+    _release_memory()
     united = pa.concat_arrays(listed).dictionary_encode()
+    _release_memory()
     _, *slots_of = np.split(united.indices.to_numpy(), np.cumsum(list(map(len, listed)))[:-1])
     words, texts = united.dictionary, []
     for slots in slots_of:
