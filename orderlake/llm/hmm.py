@@ -255,7 +255,8 @@ def _expected(
         chain = Chain(*moves, np.divide(served.values, totals, out=served.values))
         counts = chain.no_counts()
         for some in texts:
-            chain.expected_counts(served.rows[some.slots], some.bounds, training.passage, counts)
+            symbols = served.rows.take(some.slots)
+            chain.expected_counts(symbols, some.bounds, training.passage, counts)
         emitted, others = np.split(counts, [len(served.values)])
         yield from served.replies(emitted)
         yield packed_row(part=_OF_STATES, places=np.arange(len(others)), values=others)

@@ -8,7 +8,7 @@ backward vectors at every border, and with those checkpoints each passage can be
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,11 +18,11 @@ from orderlake.llm import texts as tx
 
 PASSAGE = 512
 
-_TOKENS_AT_ONCE = 1 << 18
+_TOKENS_AT_ONCE = 1 << 19
 _SIDE_BY_SIDE = 80
 _TRANSFERS_IN_CACHE = 512
-_ROWS_IN_CACHE = 1024
-_STEPS_WITHOUT_UNDERFLOW = 4
+# Enough for emissions down to 1e-35, far less than smoothing leaves in a corpus of any size.
+_STEPS_WITHOUT_UNDERFLOW = 8
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,13 @@ class _Trellis:
 
     Attributes:
         steps: the rows of each step. They are those of the first so many passages.
-        emitted: the probability of each token's symbol in each state.
         states: in proportion, that of each state together with the symbols up to the token.
-        scales: what the states have been divided by, for the steps at which they were.
         last: the ``states`` of each passage's last token.
     """
 
     steps: list[slice]
     symbols: np.ndarray
-    emitted: np.ndarray
     states: np.ndarray
-    scales: dict[int, np.ndarray]
     last: np.ndarray
     log10_probabilities: np.ndarray
 
@@ -77,7 +73,7 @@ class Chain:
     """A hidden Markov chain. ``emission`` has a row for each symbol and a column for each state.
 
     Sequence ``i`` is ``symbols[bounds[i]:bounds[i + 1]]`` and must not be empty. The length of a
-    ``passage`` affects time and memory only.
+    ``passage`` affects time and memory only. Every transition must be possible.
     """
 
     initial: np.ndarray
@@ -96,7 +92,7 @@ class Chain:
 
     def no_counts(self) -> np.ndarray:
         """Zeros in the shape of :meth:`expected_counts`."""
-        return np.zeros((len(self.emission) + len(self.initial) + 2, len(self.initial)))
+        return tx.aligned_zeros(len(self.emission) + len(self.initial) + 2, len(self.initial))
 
     def expected_counts(
         self,
@@ -110,13 +106,9 @@ class Chain:
         Its rows are the emissions of each symbol, the transitions from each state, the starts, and
         a last one that begins with the log probability of the sequences.
         """
-        counts, size = self.no_counts() if counts is None else counts, len(self.initial)
+        counts = self.no_counts() if counts is None else counts
         for passages in self._passages(symbols, bounds, passage).portions():
-            trellis = self._forward(symbols, passages)
-            counts[-size - 2 : -2] += self._backward(trellis, passages)
-            _add_rows(counts, trellis.symbols, trellis.states)
-            counts[-2] += trellis.states[trellis.steps[0]][passages.opens].sum(axis=0)
-            counts[-1, 0] += trellis.log10_probabilities.sum()
+            self._backward(self._forward(symbols, passages), passages, counts)
         return counts
 
     def _forward(self, symbols: np.ndarray, passages: Passages) -> _Trellis:
@@ -124,36 +116,43 @@ class Chain:
         positions = list(_in_step(passages.starts, passages.lengths))
         edges = np.cumsum([0, *map(len, positions)])
         steps = [slice(*ends) for ends in pairwise(edges.tolist())]
-        symbols = symbols[np.concatenate(positions)]
-        emitted = self.emission.take(symbols, axis=0)
-        states, scales, logs = np.empty_like(emitted), {}, np.zeros(len(passages.starts))
+        symbols = symbols.take(np.concatenate(positions)).astype(np.intp)
+        states, logs = np.empty((len(symbols), len(self.initial))), np.zeros(len(passages.starts))
         expected, ones = passages.entering, np.ones(len(self.initial))
         for number, step in enumerate(steps):
-            now = np.multiply(expected[: step.stop - step.start], emitted[step], out=states[step])
+            emitted = self.emission.take(symbols[step], axis=0)
+            now = np.multiply(expected[: len(emitted)], emitted, out=states[step])
             if number % _STEPS_WITHOUT_UNDERFLOW == 0:
-                scales[number] = now @ ones
-                now /= scales[number][:, None]
-                logs[: len(now)] += np.log10(scales[number])
+                scales = now @ ones
+                now /= scales[:, None]
+                logs[: len(now)] += np.log10(scales)
             expected = now @ self.transition
         last = states[edges[passages.lengths - 1] + np.arange(len(logs))]
-        return _Trellis(steps, symbols, emitted, states, scales, last, logs + np.log10(last @ ones))
+        return _Trellis(steps, symbols, states, last, logs + np.log10(last @ ones))
 
-    def _backward(self, trellis: _Trellis, passages: Passages) -> np.ndarray:
-        """Turn the trellis's ``states`` into posteriors, and return the expected transitions."""
+    def _backward(self, trellis: _Trellis, passages: Passages, counts: np.ndarray) -> None:
+        """Add what is expected of the trellis's tokens to ``counts``.
+
+        The backward vector of a token is the next one's posterior over its prediction. So neither
+        emissions nor scales are kept, and a posterior is counted while it is still in the cache.
+        """
+        size, add = len(self.initial), _row_adder(counts, len(passages.starts))
         onward = (trellis.last @ self.transition * passages.future).sum(axis=1, keepdims=True)
         ahead, reverse = passages.future / onward, self.transition.T.copy()
         # The loop counts a move after every token, but none follows the last of a sequence.
         moves = -(trellis.last[passages.closes].T @ ahead[passages.closes])
-        for number, step in reversed(list(enumerate(trellis.steps))):
-            states = trellis.states[step]
+        posterior = np.empty((0, size))
+        for step in reversed(trellis.steps):
+            states, followed = trellis.states[step], slice(len(posterior))
+            np.divide(posterior, states[followed] @ self.transition, out=ahead[followed])
             own = ahead[: len(states)]
             moves += states.T @ own
-            backward = own @ reverse
-            states *= backward
-            np.multiply(backward, trellis.emitted[step], out=own)
-            if number in trellis.scales:
-                own /= trellis.scales[number][:, None]
-        return moves * self.transition
+            posterior = own @ reverse
+            posterior *= states
+            add(trellis.symbols[step], posterior)
+        counts[-size - 2 : -2] += moves * self.transition
+        counts[-2] += posterior[passages.opens].sum(axis=0)
+        counts[-1, 0] += trellis.log10_probabilities.sum()
 
     def _passages(self, symbols: np.ndarray, bounds: np.ndarray, length: int) -> Passages:
         sizes = np.diff(bounds)
@@ -206,13 +205,21 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     return (starts[:active] + step for step, active in enumerate(running.tolist()))
 
 
-def _add_rows(counts: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add ``values`` to the given ``rows``, which may repeat. Single cells are much the fastest."""
-    width = counts.shape[1]
-    columns = np.tile(np.arange(width), _ROWS_IN_CACHE)
-    for some in (slice(at, at + _ROWS_IN_CACHE) for at in range(0, len(rows), _ROWS_IN_CACHE)):
-        cells = np.repeat(rows[some].astype(np.int64) * width, width)
-        np.add.at(counts.reshape(-1), cells + columns[: len(cells)], values[some].reshape(-1))
+def _row_adder(counts: np.ndarray, most: int) -> Callable[[np.ndarray, np.ndarray], None]:
+    """A function that adds values to at ``most`` so many rows of ``counts``, which may repeat.
+
+    Single cells are much the fastest, and a complex one adds two columns at once.
+    """
+    kind = np.float64 if counts.shape[1] % 2 else np.complex128
+    width, cells = counts.view(kind).shape[1], counts.view(kind).reshape(-1)
+    columns = np.tile(np.arange(width), most)
+
+    def add(rows: np.ndarray, values: np.ndarray) -> None:
+        places = (rows * width).repeat(width)
+        places += columns[: len(places)]
+        np.add.at(cells, places, values.view(kind).reshape(-1))
+
+    return add
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ BLOCK_ROWS = 4096
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+CACHE_LINE = 64
 
 
 def folding(separators: bytes, lower: bool) -> bytes:
@@ -124,6 +125,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def aligned_zeros(rows: int, columns: int) -> np.ndarray:
+    """A matrix that begins on a cache line, so that a row taken at random touches the fewest."""
+    memory = np.zeros(rows * columns + CACHE_LINE)
+    skipped = -memory.ctypes.data % CACHE_LINE // memory.itemsize
+    return memory[skipped : skipped + rows * columns].reshape(rows, columns)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks each element that differs from the one before it in any of ``columns``."""
     starts = np.zeros(len(columns[0]), bool)

@@ -42,13 +42,15 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def packed_row(**fields) -> pa.RecordBatch:
-    """One row, in which each array is held as its bytes."""
-    return pa.record_batch(
-        {
-            name: [value.astype(_TYPES[name]).tobytes() if name in _TYPES else value]
-            for name, value in fields.items()
-        }
-    )
+    """One row, in which each array is held as its bytes. These are shared, not copied."""
+
+    def column(name: str, value) -> pa.Array:
+        if name not in _TYPES:
+            return pa.array([value])
+        data = np.ascontiguousarray(value, _TYPES[name]).reshape(-1)
+        return tx.cut_at(data, np.array([0, data.nbytes])).cast(pa.binary())
+
+    return pa.record_batch({name: column(name, value) for name, value in fields.items()})
 
 
 def unpacked_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -143,10 +145,10 @@ class WordBlocks:
         def serve(batches: Batches) -> Batches:
             rows = unpacked_rows(batches)
             part = next(rows)
-            values = part["values"].reshape(len(part["symbols"]), -1)
+            values = part["values"].astype(_TYPES[sent]).reshape(len(part["symbols"]), -1)
             for route in rows:
                 places = np.searchsorted(part["symbols"], route.pop("symbols"))
-                yield packed_row(**route, places=places, **{sent: values[places]})
+                yield packed_row(**route, places=places, **{sent: values.take(places, axis=0)})
 
         def receive(batches: Batches) -> Batches:
             rows, by_part = unpacked_rows(batches), {}
@@ -198,8 +200,9 @@ class Served:
         for one in messages:
             rows[one["slots"]] = first + one["rows"]
             first += len(one["places"])
-        values = np.concatenate([one.pop(sent) for one in messages], dtype=np.float64)
-        return cls(messages, values.reshape(first, -1), rows)
+        values = tx.aligned_zeros(first, sum(len(one[sent]) for one in messages) // first)
+        np.concatenate([one.pop(sent) for one in messages], out=values.reshape(-1))
+        return cls(messages, values, rows)
 
     def occurrences(self) -> np.ndarray:
         """What the routes have noted for each slot."""
