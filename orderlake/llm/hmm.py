@@ -155,6 +155,13 @@ class HiddenMarkovModel:
         that under additively smoothed word counts alone, for comparison. Repeated rows are all
         returned, ids may be null, other columns are ignored, and an empty table stays empty.
         """
+        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+            blocks = WordBlocks.of(docs, self.training.block_bytes, scratch.keep)
+            routes = scratch.keep(_routes(blocks, self.vocabulary, self.training, self.parts))
+            return scratch.result(self.score_blocks(blocks, routes))
+
+    def score_blocks(self, blocks: WordBlocks, routes: DataFrame) -> DataFrame:
+        """Like :meth:`score`, for texts that are numbered and routed to this model already."""
         training, moves = self.training, (self.estimate.initial, self.estimate.transition)
         smoothed_total = self.train_tokens + SMOOTHING * (self.train_types + 1)
 
@@ -167,7 +174,7 @@ class HiddenMarkovModel:
                 per_mass = chain.log10_probabilities(served.rows[slots], bounds, training.passage)
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array(some.doc_ids, id_type),
+                        "doc_id": pa.array(some.doc_ids, to_arrow_type(id_type)),
                         "n_tokens": sizes,
                         "n_known": tx.sums(occurrences[slots] > 0, bounds),
                         "base_score": masses - sizes * math.log10(smoothed_total),
@@ -175,42 +182,65 @@ class HiddenMarkovModel:
                     }
                 )
 
-        id_type = to_arrow_type(docs.schema["doc_id"].dataType)
-        schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+        id_type = blocks.texts.schema["doc_ids"].dataType.elementType
+        schema = f"doc_id {id_type.simpleString()}, "
         schema += "n_tokens long, n_known long, base_score double, score double"
-        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
-            blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
-            routes = scratch.keep(_routes(blocks, self.vocabulary, training, self.parts))
-            return scratch.result(blocks.map(routes, self.estimate.shares(), measure, schema))
+        return blocks.map(routes, self.estimate.shares(), measure, schema)
 
 
 def train_hmm(docs: DataFrame, training: Training = Training()) -> HiddenMarkovModel:
     """Train on every text of ``docs``. Null texts are empty; without rows all symbols are alike."""
     with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
-        vocabulary, seen = measured(
-            blocks.words.groupBy("word").agg(F.sum("occurrences").alias("occurrences")),
-            tokens=F.zeroifnull(F.sum("occurrences")),
-            types=F.count("*"),
-            own=F.count_if(F.col("occurrences") >= training.min_count),
-        )
-        vocabulary = scratch.result(vocabulary)
-        tokens, types = seen.get["tokens"], seen.get["types"]
-        parts = 1 + (seen.get["own"] + CLASSES) // training.part_symbols
-        routes = scratch.keep(_routes(blocks, vocabulary, training, parts).drop("occurrences"))
-        prior = training.prior / (tokens + SMOOTHING * (types + CLASSES + 1))
-
-        counts, history = _first_counts(vocabulary, training, parts), []
-        estimate = Estimate.of(counts, training.states, scratch.keep)
-        for passes in count(1) if tokens else ():
-            counts = _summed(estimate, _expected(blocks, routes, estimate, training), prior)
-            previous, estimate = estimate, Estimate.of(counts, training.states, scratch.keep)
-            scratch.release(previous.counts)
-            history.append(estimate.log10_probability / tokens)
-            if passes > training.warm_up and history[-1] - history[-2] < training.tolerance:
-                break
-        estimate = Estimate.of(estimate.counts, training.states, scratch.result)
-    return HiddenMarkovModel(training, estimate, parts, vocabulary, tokens, types, tuple(history))
+        return _trained(blocks, training, scratch)[0]
+
+
+def train_and_score(
+    docs: DataFrame, learned: Column, training: Training = Training()
+) -> tuple[HiddenMarkovModel, DataFrame]:
+    """A model of the rows of ``docs`` for which ``learned`` is true, and its scores of all rows.
+
+    The result is that of :func:`train_hmm` and :meth:`HiddenMarkovModel.score`, but the training
+    texts are split into words and joined to the vocabulary only once. A row for which ``learned``
+    is null is scored and not learned from.
+    """
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+        blocks = WordBlocks.of(docs.where(learned), training.block_bytes, scratch.keep)
+        model, routes = _trained(blocks, training, scratch)
+        scores = scratch.result(model.score_blocks(blocks, routes))
+    return model, scores.union(model.score(docs.where(~learned.eqNullSafe(True))))
+
+
+def _trained(
+    blocks: WordBlocks, training: Training, scratch: Scratch
+) -> tuple[HiddenMarkovModel, DataFrame]:
+    """The model of ``blocks``, and their routes to it, which last as long as ``scratch``."""
+    vocabulary, seen = measured(
+        blocks.words.groupBy("word").agg(F.sum("occurrences").alias("occurrences")),
+        tokens=F.zeroifnull(F.sum("occurrences")),
+        types=F.count("*"),
+        own=F.count_if(F.col("occurrences") >= training.min_count),
+    )
+    vocabulary = scratch.result(vocabulary)
+    tokens, types = seen.get["tokens"], seen.get["types"]
+    parts = 1 + (seen.get["own"] + CLASSES) // training.part_symbols
+    routes = scratch.keep(_routes(blocks, vocabulary, training, parts))
+    prior = training.prior / (tokens + SMOOTHING * (types + CLASSES + 1))
+
+    counts, history = _first_counts(vocabulary, training, parts), []
+    estimate = Estimate.of(counts, training.states, scratch.keep)
+    for passes in count(1) if tokens else ():
+        expected = _expected(blocks, routes.drop("occurrences"), estimate, training)
+        counts = _summed(estimate, expected, prior)
+        previous, estimate = estimate, Estimate.of(counts, training.states, scratch.keep)
+        scratch.release(previous.counts)
+        history.append(estimate.log10_probability / tokens)
+        if passes > training.warm_up and history[-1] - history[-2] < training.tolerance:
+            break
+    lasting = Estimate.of(estimate.counts, training.states, scratch.result)
+    scratch.release(estimate.counts)
+    model = HiddenMarkovModel(training, lasting, parts, vocabulary, tokens, types, tuple(history))
+    return model, routes
 
 
 def _routes(blocks: WordBlocks, vocabulary: DataFrame, training: Training, parts: int) -> DataFrame:

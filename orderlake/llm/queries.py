@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import encode_documents
 from orderlake.llm.decontamination import PhraseSearch, contamination
-from orderlake.llm.hmm import train_hmm
+from orderlake.llm.hmm import train_and_score
 from orderlake.llm.language import fit_language_model
 from orderlake.llm.minhash import near_duplicate_classes
 from orderlake.llm.packing import Packing, cut_pieces, pack_pieces
@@ -82,8 +82,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability, under a model that never saw a tenth of them."""
     docs, fold = read_table(spark, folder, "documents"), _fold(10)
-    model = train_hmm(docs.where(fold != 0))
-    return model.score(docs).select(
+    model, scores = train_and_score(docs, fold != 0)
+    return scores.select(
         "doc_id",
         _held_out(fold, 0),
         "n_tokens",

@@ -10,9 +10,10 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.hmm import CLASSES, Training, train_hmm
+from orderlake.llm.hmm import CLASSES, Training, train_and_score, train_hmm
 from orderlake.llm.markov import Chain
 from orderlake.llm.word_blocks import unpacked_rows
 from tests.comparing import assert_rows
@@ -66,6 +67,45 @@ def test_expected_counts_weigh_all_paths(chain, passage):
     assert chain.expected_counts(SYMBOLS, BOUNDS, passage)[:-1] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("states", [3, 8])
+@pytest.mark.parametrize("passage", [11, 512])
+def test_counts_of_long_sequences_of_rare_symbols_equal_plain_recursions(states, passage):
+    rng = np.random.default_rng(states)
+    initial, *transition = rng.dirichlet(np.ones(states), states + 1)
+    chain = Chain(initial, np.array(transition), 10.0 ** rng.uniform(-33, -30, (5, states)))
+    sequences = [rng.integers(0, 5, length) for length in (1, 8, 9, 70, 70, 600)]
+
+    emissions, moves, starts = np.zeros((5, states)), np.zeros((states, states)), np.zeros(states)
+    for sequence in sequences:
+        emitted = chain.emission[sequence]
+        forward, backward = [initial * emitted[0]], np.ones(states)
+        for row in emitted[1:]:
+            forward.append(forward[-1] / forward[-1].sum() @ chain.transition * row)
+        for at in reversed(range(len(sequence))):
+            posterior = forward[at] * backward / (forward[at] @ backward)
+            emissions[sequence[at]] += posterior
+            onward = chain.transition * emitted[at] * backward
+            if at:
+                moves += forward[at - 1][:, None] * onward / (forward[at - 1] @ onward).sum()
+            backward = onward.sum(axis=1) / onward.sum()
+        starts += posterior
+
+    bounds = np.cumsum([0, *map(len, sequences)])
+    found = chain.expected_counts(np.concatenate(sequences), bounds, passage)
+    assert found[:-1] == pytest.approx(np.vstack([emissions, moves, starts]), rel=1e-9)
+
+
+def test_scoring_along_with_training_equals_scoring_afterwards(spark):
+    rows = [(n, prose(n, 10 * n, "a bo ki lu me".split())) for n in range(12)]
+    docs = documents(spark, [*rows, rows[4], rows[6], (None, "ki unseen"), (13, None), (15, "")])
+    learned, settings = F.col("doc_id") % 3 != 0, Training(warm_up=1, tolerance=math.inf)
+    model, scores = train_and_score(docs, learned, settings)
+    assert model.train_tokens == sum(
+        len(brute.words(row.text)) + 1 for row in docs.where(learned).collect()
+    )
+    assert_rows(scores, [tuple(row) for row in model.score(docs).collect()])
+
+
 @pytest.mark.parametrize("block_bytes", [30_000, 1 << 21])
 def test_states_learn_topics_and_counts_match_with_odd_rows(spark, block_bytes):
     rng, topics = random.Random(1), [[f"{name}{n}" for n in range(8)] for name in ("up", "down")]
