@@ -93,7 +93,7 @@ def strip_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFrame
 def repeated_spans(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFrame:
     """The ``doc_key`` and ``spans`` of the documents that hold a repeated window."""
     stride = doubling.stride
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, small_splits=True) as scratch:
         uses = _suspect_segments(docs, doubling, scratch)
         segments = scratch.keep(
             uses.groupBy("digest", "content")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The columns of Spark's binaryFile source, which lists files without opening them.
 LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+SPLIT_BYTES = 16 << 20
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as an object of that file system."""
@@ -26,6 +33,39 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in found}
 
 
+def read_in_small_splits(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame:
+    """The Parquet table at ``path``, of which a task reads about ``SPLIT_BYTES`` at most.
+
+    Spark sizes splits by stored bytes. Short, repetitive text takes twenty times as much in memory,
+    so a task that sorts or aggregates a split of the default size needs gigabytes, and spills.
+    A scan takes its split size from the session that opened it. A large table is therefore opened
+    in a session of its own with the caller's other settings, and the caller's stays as it is.
+    """
+
+    def opened_in(session: SparkSession) -> DataFrame:
+        return (session.read.schema(schema) if schema else session.read).parquet(path)
+
+    file_system, location = hadoop_path(spark, path)
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SPLIT_BYTES or (
+        file_system.exists(location)
+        and file_system.getContentSummary(location).getLength() <= SPLIT_BYTES
+    ):
+        return opened_in(spark)
+
+    scanning = spark.newSession()
+    for name, value in spark.conf.getAll.items() - scanning.conf.getAll.items():
+        # The settings of the whole application cannot be set on a session, and hold for both.
+        with suppress(AnalysisException):
+            scanning.conf.set(name, value)
+    scanning.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+    rows = opened_in(scanning)
+    # A union belongs to the session of its first part, and Spark drops that part if it is empty.
+    nulls = (F.lit(None).cast(one.dataType).alias(one.name) for one in rows.schema)
+    return spark.range(0).select(*nulls).limit(0).union(rows)
+
+
 def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
     """Move each file that matches a glob ``pattern`` into ``folder``, under its own name."""
     file_system, location = hadoop_path(spark, pattern)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from orderlake.sources.files import hadoop_path
+from orderlake.sources.files import hadoop_path, read_in_small_splits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SCRATCH_VARIABLE = "ORDERLAKE_SCRATCH_DIR"
@@ -148,10 +148,14 @@ class Scratch:
     Each table is written to a new folder of its own in the shared folder, so it survives lost
     executors. The shuffle files that led to it are dropped as soon as it is complete. Leaving the
     ``with`` block removes the remaining tables, so a job's disk use is that of its largest step.
+
+    Args:
+        small_splits: read the kept tables in small splits, for steps that aggregate them.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, small_splits: bool = False):
         self._spark = spark
+        self._small_splits = small_splits
         self._tables: dict[str, DataFrame | None] = {}
         # Writes change a session setting, which two threads would restore in the wrong order.
         self._writing = threading.Lock()
@@ -167,6 +171,8 @@ class Scratch:
         path = new_folder(self._spark, "scratch")
         self._tables[path] = None
         self._tables[path] = self._store(rows, path)
+        if self._small_splits:
+            self._tables[path] = read_in_small_splits(rows.sparkSession, path, rows.schema)
         return self._tables[path]
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from orderlake.llm import queries, substrings
 from orderlake.llm.anchors import anchored_runs
 from orderlake.llm.substrings import Doubling, remove_repeats, strip_repeats
+from orderlake.sources import files
 from orderlake.workspace import Scratch
 from tests.comparing import assert_rows
 from tests.llm import brute
@@ -128,3 +129,17 @@ def test_the_query_matches_every_window(spark, small):
     ]
     assert any(removed for _, _, removed, _, _ in expected)
     assert_rows(queries.repeated_substrings(spark, small), expected)
+
+
+def test_intermediate_tables_are_aggregated_in_small_splits(spark, monkeypatch):
+    monkeypatch.setattr(files, "SPLIT_BYTES", 2048)
+    seed_ranks, splits = substrings._seed_ranks, []
+
+    def count_splits(segments, *given):
+        splits.append(segments.rdd.getNumPartitions() / len(segments.inputFiles()))
+        return seed_ranks(segments, *given)
+
+    monkeypatch.setattr(substrings, "_seed_ranks", count_splits)
+    rows = [(n, f"{n} {prose(n // 2, 1500)}") for n in range(6)]
+    assert_matches_every_window(spark, rows, Doubling(seed=100))
+    assert splits[0] > 2
