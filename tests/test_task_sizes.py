@@ -56,3 +56,16 @@ def test_small_splits_give_the_same_table_in_the_callers_session(
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
     assert "GreaterThan(id,4997)" in plan_of(rows.where("id > 4997"))
     assert_rows(rows.where("id > 4997"), [(4998,), (4999,)])
+
+
+@pytest.mark.parametrize("job", LIVE_FACTS)
+def test_a_batch_gives_each_folder_one_file_whatever_its_session(spark, extracts, tmp_path, job):
+    orders = [f"N{n:05}" for n in range(40)]
+    folder = extracts(orders_header=map(header, orders), orders_detail=map(line, orders))
+    of_stream = spark.newSession()
+    of_stream.conf.set("spark.sql.adaptive.enabled", "false")
+    deliveries, live = Deliveries.from_extracts(of_stream, folder), job(spark, str(tmp_path / "t"))
+    live.apply(live.changes(deliveries.raw(ORDERS), deliveries.raw(LINES)).repartition(4), 0)
+    for journal in live.store.journals:
+        assert list(map(len, files_by_folder(journal.table.path).values())) == [1]
+    assert live.store.read().count() == len(orders)
