@@ -26,6 +26,7 @@ CLEAN_ALL_LINES = (
 )
 LIVE_FACTS = (
     LiveFact,
+    LiveFeatures,
 )
 
 
