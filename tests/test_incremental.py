@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.entities import CUSTOMERS
+from orderlake.plans import fact_store
 from orderlake.plans.dimensions import DimensionStore
 from orderlake.plans.fact_store import FactStore, JournalLayout, backfill_months
 from orderlake.sources.partitioned import PartitionedTable
@@ -123,6 +124,25 @@ def test_a_batch_with_stray_ids_reads_few_files_and_its_replay_adds_none(spark,
     assert fact.table.read([date(2024, 12, 1)]).count() == 13
 
 
+def test_only_a_file_that_came_before_is_compared_with_the_journal(
+    spark, deliver, tmp_path, monkeypatch
+):
+    fact, lookup, joins = FactStore(spark, str(tmp_path / "fact")), fact_store.lookup, []
+
+    def note_join(rows, table, on, how, **options):
+        joins.append(how)
+        return lookup(rows, table, on, how, **options)
+
+    monkeypatch.setattr(fact_store, "lookup", note_join)
+    fact.merge(deliver(orders_header=[header("O1")], orders_detail=[line("O1")]))
+    later = deliver(orders_detail=[line("O1", 2, on="2024-06-01")])
+    fact.merge(later)
+    assert "anti" not in joins
+    fact.merge(later)
+    assert "anti" in joins and fact.journals[1].table.read().count() == 2
+    assert_rows(fact.read().select("order_id", "line_id"), [("O1", "1"), ("O1", "2")])
+
+
 def test_correcting_one_order_writes_a_small_share_of_its_month(spark, deliver, tmp_path):
     rng, fact = random.Random(1), FactStore(spark, str(tmp_path / "fact"))
     orders = [header(f"N{n:05}", f"C{rng.random()}", amount=rng.random()) for n in range(20_000)]
