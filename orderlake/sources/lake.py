@@ -11,7 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.entities import ENTITIES
-from orderlake.sources.files import exists, file_sizes, hadoop_path, read_note, write_note
+from orderlake.sources.files import (
+    exists,
+    file_sizes,
+    hadoop_path,
+    read_in_small_splits,
+    read_note,
+    write_note,
+)
 from orderlake.sources.silver import Deliveries, StoredSilver
 from orderlake.sources.suppression import Suppression
 from orderlake.workspace import replace_table, run_together
@@ -51,7 +58,7 @@ class Lake:
         return f"{self.root}/{LAYER_OF[table]}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return read_in_small_splits(self.spark, self.path(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, and return what was stored."""

@@ -70,3 +70,13 @@ def test_a_batch_gives_each_folder_one_file_whatever_its_session(spark, extracts
     for journal in live.store.journals:
         assert list(map(len, files_by_folder(journal.table.path).values())) == [1]
     assert live.store.read().count() == len(orders)
+
+
+def test_silver_is_built_from_small_splits_of_bronze(spark, small, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    medallion.restore_bronze(Deliveries.from_extracts(spark, small), lake)
+    monkeypatch.setattr(files, "SPLIT_BYTES", SPLIT)
+    stored = sum(file.stat().st_size for file in Path(lake.path(LINES.name)).glob("*.parquet"))
+    assert most_tasks(spark, lambda: medallion.build_silver(lake)) >= stored // SPLIT > 8
+    built = lake.read("fact_order_line").drop("ingestion_timestamp")
+    assert_rows(built, Deliveries.from_extracts(spark, small).fact.collect())
