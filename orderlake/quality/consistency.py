@@ -40,27 +40,41 @@ def duplicate_conflicts(deliveries: Deliveries) -> DataFrame:
 
 
 def missing_references(deliveries: Deliveries) -> DataFrame:
-    """The ids that point nowhere after cleaning, per ``check_name``. A null id always does."""
-    orders = deliveries.orders
-    lines = deliveries.line_values("product_id")
-    # Every delivered key is in its dimension, so those need no deduplication.
-    customers = typed(deliveries.raw(CUSTOMERS), CUSTOMERS)
-    products = typed(deliveries.raw(PRODUCTS), PRODUCTS)
+    """The ids that point nowhere after cleaning, per ``check_name``. A null id always does.
+
+    One aggregation counts each id's rows in every table, and all four checks read those counts.
+    """
+    tables = {
+        "orders": (deliveries.orders, ["order_id", "customer_id"]),
+        "lines": (deliveries.line_values("product_id"), ["order_id", "product_id"]),
+        # Every delivered key is in its dimension, so those need no deduplication.
+        "customers": (typed(deliveries.raw(CUSTOMERS), CUSTOMERS), ["customer_id"]),
+        "products": (typed(deliveries.raw(PRODUCTS), PRODUCTS), ["product_id"]),
+    }
     checks = {
-        "order_without_lines": (orders, lines, "order_id"),
-        "line_without_order": (lines, orders, "order_id"),
-        "unknown_customer": (orders, customers, "customer_id"),
-        "unknown_product": (lines, products, "product_id"),
+        "order_without_lines": ("orders", "lines", "order_id"),
+        "line_without_order": ("lines", "orders", "order_id"),
+        "unknown_customer": ("orders", "customers", "customer_id"),
+        "unknown_product": ("lines", "products", "product_id"),
     }
 
-    def counted(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    def ids(table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        named = (F.struct(F.lit(key).alias("key"), F.col(key).alias("key_value")) for key in keys)
+        return rows.select(F.lit(table).alias("table"), F.inline(F.array(*named)))
 
-    return stack(
-        counted(rows, key)
-        .join(unbounded(target.select(key).distinct()), key, "anti")
-        .select(F.lit(name).alias("check_name"), F.col(key).alias("key_value"), "row_count")
-        for name, (rows, target, key) in checks.items()
+    def outcome(name: str, table: str, target: str, key: str) -> Column:
+        fails = (F.col("key") == key) & (F.col("key_value").isNull() | (F.col(target) == 0))
+        row_count = F.when(fails, F.col(table)).otherwise(0)
+        return F.struct(F.lit(name).alias("check_name"), row_count.alias("row_count"))
+
+    outcomes = F.array(*(outcome(name, *check) for name, check in checks.items()))
+    return (
+        stack(ids(table, *content) for table, content in tables.items())
+        .groupBy("key", "key_value")
+        .agg(*(F.count_if(F.col("table") == table).alias(table) for table in tables))
+        .select("key_value", F.inline(outcomes))
+        .where(F.col("row_count") > 0)
+        .select("check_name", "key_value", "row_count")
     )
 
 

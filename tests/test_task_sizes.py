@@ -80,3 +80,7 @@ def test_silver_is_built_from_small_splits_of_bronze(spark, small, tmp_path, mon
     assert most_tasks(spark, lambda: medallion.build_silver(lake)) >= stored // SPLIT > 8
     built = lake.read("fact_order_line").drop("ingestion_timestamp")
     assert_rows(built, Deliveries.from_extracts(spark, small).fact.collect())
+
+
+def test_references_are_checked_without_joins_that_share_a_task(spark, small):
+    assert "Join" not in plan_of(QUERIES["missing_references"](spark, small))
