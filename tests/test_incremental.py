@@ -239,6 +239,19 @@ def test_a_backfill_leaves_unchanged_months_alone_and_drops_emptied_ones(spark,
     assert after["order_month=2024-01-01"] == before["order_month=2024-01-01"]
 
 
+def test_a_backfill_computes_the_new_rows_once(spark, tmp_path):
+    table = PartitionedTable.by_order_month(spark, str(tmp_path / "dated"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def day_of(number: int) -> date:
+        computed.add(1)
+        return date(2024, 1 + number % 3, 1)
+
+    order_date = F.udf(day_of, "date", useArrow=False).asNondeterministic()("id")
+    backfill_months(table, spark.range(6, numPartitions=1).withColumn("order_date", order_date))
+    assert computed.value == table.read().count() == 6
+
+
 def test_dimension_batches_in_any_order_give_the_rebuilt_dimension(spark, awkward, tmp_path):
     dimension = DimensionStore(spark, str(tmp_path), CUSTOMERS)
     for batch in slices(spark, awkward, 3):
