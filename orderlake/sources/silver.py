@@ -26,6 +26,7 @@ from orderlake.entities import (
 from orderlake.operators.cleaning import clean, deciding_columns, latest_copy, valid_copies
 from orderlake.operators.joins import lookup, unbounded
 from orderlake.operators.modelling import build_fact, date_bounds, lines_with_orders
+from orderlake.sources.files import read_in_small_splits
 
 
 class Silver(ABC):
@@ -72,8 +73,8 @@ class Deliveries(Silver):
         """Deliveries that were archived as one ``<entity>.parquet`` table each."""
 
         def read(entity: Entity) -> DataFrame:
-            reader = spark.read.schema(extract_schema(entity))
-            extract = reader.parquet(f"{folder}/{entity.name}.parquet")
+            path = f"{folder}/{entity.name}.parquet"
+            extract = read_in_small_splits(spark, path, extract_schema(entity))
             return extract.withColumnRenamed("file_name", SOURCE_FILE)
 
         return cls(read)

@@ -84,3 +84,10 @@ def test_silver_is_built_from_small_splits_of_bronze(spark, small, tmp_path, mon
 
 def test_references_are_checked_without_joins_that_share_a_task(spark, small):
     assert "Join" not in plan_of(QUERIES["missing_references"](spark, small))
+
+
+@pytest.mark.parametrize("name", CLEAN_ALL_LINES)
+def test_lines_are_cleaned_in_small_splits(spark, small, monkeypatch, name):
+    monkeypatch.setattr(files, "SPLIT_BYTES", SPLIT)
+    query, stored = (QUERIES | STEPS)[name], Path(small, f"{LINES.name}.parquet").stat().st_size
+    assert most_tasks(spark, lambda: query(spark, small).collect()) >= stored // SPLIT > 8
