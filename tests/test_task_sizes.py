@@ -23,6 +23,7 @@ from tests.test_scaling import plan_of
 SPLIT = 2048
 CLEAN_ALL_LINES = (
     "fact_data_skipping",
+    "clean_lines",
 )
 LIVE_FACTS = (
     LiveFact,
