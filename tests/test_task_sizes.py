@@ -24,6 +24,7 @@ SPLIT = 2048
 CLEAN_ALL_LINES = (
     "fact_data_skipping",
     "clean_lines",
+    "dedupe_by_composite_key",
 )
 LIVE_FACTS = (
     LiveFact,
