@@ -25,6 +25,7 @@ CLEAN_ALL_LINES = (
     "fact_data_skipping",
     "clean_lines",
     "dedupe_by_composite_key",
+    "drop_columns",
 )
 LIVE_FACTS = (
     LiveFact,
