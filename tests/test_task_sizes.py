@@ -26,6 +26,7 @@ CLEAN_ALL_LINES = (
     "clean_lines",
     "dedupe_by_composite_key",
     "drop_columns",
+    "customer_lifetime_value",
 )
 LIVE_FACTS = (
     LiveFact,
