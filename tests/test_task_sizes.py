@@ -27,6 +27,7 @@ CLEAN_ALL_LINES = (
     "dedupe_by_composite_key",
     "drop_columns",
     "customer_lifetime_value",
+    "promo_uplift",
 )
 LIVE_FACTS = (
     LiveFact,
