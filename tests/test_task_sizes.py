@@ -28,6 +28,7 @@ CLEAN_ALL_LINES = (
     "drop_columns",
     "customer_lifetime_value",
     "promo_uplift",
+    "features_at_order",
 )
 LIVE_FACTS = (
     LiveFact,
