@@ -29,6 +29,7 @@ CLEAN_ALL_LINES = (
     "customer_lifetime_value",
     "promo_uplift",
     "features_at_order",
+    "order_amount_reconciliation",
 )
 LIVE_FACTS = (
     LiveFact,
