@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,11 +52,13 @@ def similar_customers(
     matches = (
         lookup(blocks, sets, "customer_id", "left")
         .groupBy("lineup", "block")
-        .applyInPandas(_block_matcher(neighbours), _MATCH)
+        .applyInArrow(_block_matcher(neighbours), _MATCH)
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("jaccard"), "similar_customer_id")
+    # One shuffle serves both steps, and no customer has more than a few matches per lineup.
     return (
-        matches.distinct()
+        matches.repartition("customer_id")
+        .distinct()
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= neighbours)
         .drop("place")
@@ -73,16 +75,15 @@ def _signature() -> Column:
     return F.array(*map(min_hash, range(_SIGNATURE_LENGTH)))
 
 
-def _block_matcher(neighbours: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _block_matcher(neighbours: int) -> Callable[[pa.Table], pa.Table]:
     """A task function that is complete in itself, so executors need not install this package."""
 
-    def best_matches(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("customer_id")
-        ids, products = block["customer_id"].to_numpy(), block["products"].to_numpy()
-        sizes = np.array([len(own) for own in products])
-        _, column, buyers = np.unique(
-            np.concatenate(products), return_inverse=True, return_counts=True
-        )
+    def best_matches(block: pa.Table) -> pa.Table:
+        block = block.sort_by("customer_id")
+        ids, products = block["customer_id"], block["products"].combine_chunks()
+        sizes = products.value_lengths().to_numpy()
+        column = products.flatten().dictionary_encode().indices.to_numpy()
+        buyers = np.bincount(column)
         # Only a product with two buyers in the block can be shared, so only those get a column.
         shareable = buyers > 1
         owner, kept = np.repeat(np.arange(len(ids)), sizes), shareable[column]
@@ -93,13 +94,14 @@ def _block_matcher(neighbours: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         jaccard = shared / (sizes[:, None] + sizes - shared)
 
         best = np.argsort(-jaccard, axis=1, kind="stable")[:, :neighbours]
-        matches = pd.DataFrame(
+        scores = np.take_along_axis(jaccard, best, axis=1)
+        rows, places = np.nonzero(scores > 0)
+        return pa.table(
             {
-                "customer_id": np.repeat(ids, best.shape[1]),
-                "similar_customer_id": ids[best.ravel()],
-                "jaccard": np.take_along_axis(jaccard, best, axis=1).ravel(),
+                "customer_id": ids.take(rows),
+                "similar_customer_id": ids.take(best[rows, places]),
+                "jaccard": scores[rows, places],
             }
         )
-        return matches[matches["jaccard"] > 0]
 
     return best_matches

@@ -98,3 +98,8 @@ def test_lines_are_cleaned_in_small_splits(spark, small, monkeypatch, name):
     monkeypatch.setattr(files, "SPLIT_BYTES", SPLIT)
     query, stored = (QUERIES | STEPS)[name], Path(small, f"{LINES.name}.parquet").stat().st_size
     assert most_tasks(spark, lambda: query(spark, small).collect()) >= stored // SPLIT > 8
+
+
+def test_the_matches_of_look_alikes_are_shuffled_once(spark, small):
+    after_matching, _ = plan_of(QUERIES["similar_customers"](spark, small)).split("FlatMapGroups")
+    assert after_matching.count("Exchange") == 1
