@@ -25,7 +25,7 @@ CLEAN_ALL_LINES = (
     "fact_data_skipping",
     "clean_lines",
     "dedupe_by_composite_key",
-    "drop_columns",
+    "joinable_lines",
     "customer_lifetime_value",
     "promo_uplift",
     "features_at_order",
