@@ -24,7 +24,7 @@ SPLIT = 2048
 CLEAN_ALL_LINES = (
     "fact_data_skipping",
     "clean_lines",
-    "dedupe_by_composite_key",
+    "counted_lines",
     "joinable_lines",
     "customer_lifetime_value",
     "promo_uplift",
