@@ -64,7 +64,11 @@ def deciding_columns(entity: Entity, wanted: Iterable[str]) -> list[str]:
 
 
 def latest_copy(
-    copies: DataFrame, entity: Entity, *summaries: Column, per: Sequence[str] = ()
+    copies: DataFrame,
+    entity: Entity,
+    *summaries: Column,
+    per: Sequence[str] = (),
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """Keep the latest row of each key, whole, next to any aggregate ``summaries`` of its copies.
 
@@ -74,11 +78,14 @@ def latest_copy(
 
     Args:
         per: further columns, such as a day, for each value of which a key has a row of its own.
+        dealt_by: a column of the key that has no hot value. The copies are shuffled by it alone,
+            as they are, and the result stays partitioned and sorted for a join on it.
     """
     group = [*entity.key, *per]
+    copies = copies.repartition(dealt_by) if dealt_by else copies
     winner = F.max(precedence(entity, copies.columns)).alias("_winner")
     grouped = copies.groupBy(group).agg(winner, *summaries)
-    kept = (f"_winner.{_quoted(name)}" for name in copies.columns)
+    kept = (name if name == dealt_by else f"_winner.{_quoted(name)}" for name in copies.columns)
     return grouped.select(*kept, *grouped.columns[len(group) + 1 :])
 
 

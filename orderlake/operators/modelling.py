@@ -11,9 +11,12 @@ from orderlake.operators.cleaning import latest_copy
 from orderlake.operators.joins import lookup, stack, unbounded
 
 FACT_KEY = ("order_id", "line_id")
+HOT_LINES = 100_000
 
+_ORDER_BUCKETS = 4096
 
-def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
+
+def build_fact(orders: DataFrame, line_copies: DataFrame, hot_orders: bool = True) -> DataFrame:
     """Pair each clean order with the latest copy of each of its valid lines, or else with nulls.
 
     Lines without an order are dropped, and lineage is the order's. This is a left join, written
@@ -21,18 +24,38 @@ def build_fact(orders: DataFrame, line_copies: DataFrame) -> DataFrame:
     side of an outer join, and here the many rows of an order are on the other side. Both halves
     read the one shuffle that deduplicates the lines.
 
+    Args:
+        hot_orders: whether an order may have too many lines for one task. If none has, a single
+            shuffle of the lines serves both deduplication and join. It changes only the plan.
+
     Raises:
         ValueError: if orders and lines share a column other than the key and lineage.
     """
-    lines = latest_copy(line_copies.drop(LOAD_TIME), LINES).drop(SOURCE_FILE)
+    dealt_by = None if hot_orders else "order_id"
+    copies = line_copies if hot_orders else line_copies.dropna(subset=["order_id"])
+    lines = latest_copy(copies.drop(LOAD_TIME), LINES, dealt_by=dealt_by).drop(SOURCE_FILE)
     order_columns = {name.lower() for name in orders.columns} - {"order_id"}
     shared = [name for name in lines.columns if name.lower() in order_columns]
     if shared:
         raise ValueError(f"Orders and lines both have the column(s): {', '.join(shared)}")
+    if not hot_orders:
+        lines = unbounded(lines.withColumnRenamed("order_id", "_order"))
+        return orders.join(lines, F.col("order_id") == F.col("_order"), "left").drop("_order")
     with_lines = unbounded(lines.select("order_id").distinct())
     return stack([lookup(orders, with_lines, "order_id", "anti"), lines_with_orders(lines, orders)])
 
 
+def has_hot_orders(lines: DataFrame) -> bool:
+    """Whether dealing ``lines`` by their order would give some task ``HOT_LINES`` too many.
+
+    Only the ids are read, and they are counted in buckets, so next to nothing is shuffled.
+    """
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(_ORDER_BUCKETS))
+    sizes = lines.where(F.col("order_id") != "").groupBy(bucket).count()
+    (excess,) = sizes.agg(F.max("count") - F.sum("count") / _ORDER_BUCKETS).first()
+    return (excess or 0) > HOT_LINES
+
+
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line that has an order, with that order's columns."""
     return lookup(lines, unbounded(orders), "order_id")

@@ -138,7 +138,7 @@ def build_silver(lake: Lake, *, strict: bool = False) -> DataFrame:
     bronze = lake.bronze()
     if strict:
         require_readable(bronze)
-    fact = bronze.fact
+    fact = bronze.planned_fact()
 
     def store_fact_and_calendar() -> DataFrame:
         stored = lake.replace("fact_order_line", fact)

@@ -25,7 +25,7 @@ from orderlake.entities import (
 )
 from orderlake.operators.cleaning import clean, deciding_columns, latest_copy, valid_copies
 from orderlake.operators.joins import lookup, unbounded
-from orderlake.operators.modelling import build_fact, date_bounds, lines_with_orders
+from orderlake.operators.modelling import build_fact, date_bounds, has_hot_orders, lines_with_orders
 from orderlake.sources.files import read_in_small_splits
 
 
@@ -108,6 +108,11 @@ class Deliveries(Silver):
             raw = lookup(raw, unbounded(of.select("order_id")), "order_id", "semi")
         return latest_copy(valid_copies(raw, LINES).select(deciding_columns(LINES, columns)), LINES)
 
+    def planned_fact(self) -> DataFrame:
+        """The rows of ``fact``, by a plan that is chosen after a first job has counted the lines."""
+        raw = self.records(LINES)
+        return build_fact(self.orders, valid_copies(raw, LINES), has_hot_orders(raw))
+
     @cached_property
     def orders(self) -> DataFrame:
         return self.clean(ORDERS)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from orderlake.entities import LINES, ORDERS
+from orderlake.operators import modelling
 from orderlake.plans import medallion
 from orderlake.sources import files
 from orderlake.sources.lake import Lake
@@ -18,7 +19,7 @@ from tests.catalogue import QUERIES, STEPS
 from tests.comparing import assert_rows
 from tests.samples import header, line
 from tests.test_incremental import files_by_folder
-from tests.test_scaling import plan_of
+from tests.test_scaling import TINY_CLUSTER, final_plan_of, generated, plan_of
 
 SPLIT = 2048
 CLEAN_ALL_LINES = (
@@ -89,6 +90,32 @@ def test_silver_is_built_from_small_splits_of_bronze(spark, small, tmp_path, mon
     assert_rows(built, Deliveries.from_extracts(spark, small).fact.collect())
 
 
+def test_silver_shuffles_the_lines_once(spark, awkward, tmp_path, monkeypatch):
+    lake, replace, plans = Lake(spark, str(tmp_path)), Lake.replace, {}
+
+    def note_plan(self, table: str, rows):
+        plans[table] = plan_of(rows)
+        return replace(self, table, rows)
+
+    medallion.restore_bronze(Deliveries.from_extracts(spark, awkward), lake)
+    monkeypatch.setattr(Lake, "replace", note_plan)
+    built, expected = medallion.build_silver(lake), lake.bronze().fact
+    # A plan marks the steps of a join's first side, here the orders, with a colon.
+    steps = plans["fact_order_line"].splitlines()
+    assert sum("Exchange" in step for step in steps if not step.lstrip().startswith(":")) == 1
+    assert plans["fact_order_line"].count("Join") == 1
+    assert built.dtypes == expected.dtypes
+    assert_rows(built, expected.collect())
+
+
+def test_the_planned_fact_still_splits_a_hot_order(spark, settings, monkeypatch):
+    settings(TINY_CLUSTER)
+    monkeypatch.setattr(modelling, "HOT_LINES", 1000)
+    deliveries = generated(spark, order_id="if(hot, 0, id)")
+    assert "SortMergeJoin(skew=true)" in final_plan_of(deliveries.planned_fact())
+    assert not modelling.has_hot_orders(generated(spark, order_id="if(hot, NULL, id)").raw(LINES))
+
+
 def test_references_are_checked_without_joins_that_share_a_task(spark, small):
     assert "Join" not in plan_of(QUERIES["missing_references"](spark, small))
 
