@@ -15,6 +15,7 @@ from orderlake.sources.files import (
     exists,
     file_sizes,
     hadoop_path,
+    move_files,
     read_in_small_splits,
     read_note,
     write_note,
@@ -129,20 +130,29 @@ class Lake:
         copy of a killed run stays until the next rewrite of those tables takes its place.
         """
         self._replace_all(self._staging, tables)
-        rewrite = json.dumps({"origin": origin, "tables": list(tables)})
-        write_note(self.spark, self._note_path("bronze"), f"{_UNFINISHED} {rewrite}")
+        self._note_rewrite({"origin": origin, "tables": list(tables)})
         self.finish_rewrite()
         for table in tables:
             file_system, staged = hadoop_path(self.spark, f"{self._staging}/{table}")
             file_system.delete(staged, True)
 
     def finish_rewrite(self) -> None:
-        """Put the staged tables in place, if :meth:`rewrite_bronze` has begun to."""
+        """Put the staged tables in place, if :meth:`rewrite_bronze` has begun to.
+
+        The tables are replaced by empty ones, into which the staged files move, so that no row is
+        written twice. The note tells a later run not to empty a table that has some of them.
+        """
         state, _, rest = (read_note(self.spark, self._note_path("bronze")) or "").partition(" ")
-        if state == _UNFINISHED and rest:
-            rewrite, read = json.loads(rest), self.spark.read.parquet
-            self.replace_bronze({one: read(f"{self._staging}/{one}") for one in rewrite["tables"]})
-            write_note(self.spark, self._note_path("bronze"), rewrite["origin"])
+        if state != _UNFINISHED or not rest:
+            return
+        rewrite, read = json.loads(rest), self.spark.read.parquet
+        staged = {table: f"{self._staging}/{table}" for table in rewrite["tables"]}
+        if not rewrite.get("emptied"):
+            self.replace_bronze({table: read(path).limit(0) for table, path in staged.items()})
+            self._note_rewrite(rewrite | {"emptied": True})
+        for table, path in staged.items():
+            move_files(self.spark, f"{path}/*.parquet", f"{self.root}/bronze/{table}")
+        write_note(self.spark, self._note_path("bronze"), rewrite["origin"])
 
     def has_staged_copy(self) -> bool:
         """Whether a killed :meth:`rewrite_bronze` has left rows beside the tables."""
@@ -156,6 +166,9 @@ class Lake:
         writes = [partial(replace_table, self.spark, folder, *table) for table in tables.items()]
         run_together(self.spark, writes)
 
+    def _note_rewrite(self, rewrite: dict) -> None:
+        write_note(self.spark, self._note_path("bronze"), f"{_UNFINISHED} {json.dumps(rewrite)}")
+
     def _note(self, layer: str) -> str:
         note = read_note(self.spark, self._note_path(layer))
         if note is None:

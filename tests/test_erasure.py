@@ -10,6 +10,7 @@ import pytest
 
 from orderlake.entities import LINES, LOAD_TIME, ORDERS
 from orderlake.plans import erasure, medallion
+from orderlake.sources.files import move_files
 from orderlake.sources.lake import LAYER_OF, Lake, UnfinishedLayerError
 from orderlake.statements import statement
 from orderlake.streaming.bronze import start_bronze_ingest
@@ -124,3 +125,26 @@ def test_a_killed_erasure_is_completed_and_its_copy_purged(spark, lake, tmp_path
     assert_no_file_holds_an_erased_row(lake)
     left = [(row["customer_id"],) for row in STAYING["orders_header"] if row["order_id"] != "O3"]
     assert_rows(lake.read(ORDERS.name).select("customer_id"), left)
+
+
+def test_staged_files_move_in_unchanged_even_after_a_kill(lake, monkeypatch):
+    def move_and_die(*arguments) -> None:
+        move_files(*arguments)
+        raise RuntimeError("killed")
+
+    def names(folder: str) -> set[str]:
+        return {file.name for file in Path(lake.root, "bronze", folder).glob("*.parquet")}
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="killed"):
+        patched.setattr("orderlake.sources.lake.move_files", move_and_die)
+        erasure.erase_expired(lake)
+    staged = names(f"_staged/{LINES.name}")
+    assert staged and not lake.is_consistent()
+
+    lake.finish_rewrite()
+    assert staged <= names(LINES.name)
+    erasure.complete_erasures(lake)
+    assert_no_file_holds_an_erased_row(lake)
+    for name, rows in STAYING.items():
+        cut_short = name == LINES.name
+        assert lake.read(name).count() == len(rows) + cut_short
