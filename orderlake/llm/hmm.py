@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from orderlake.llm import texts as tx
 from orderlake.llm.markov import PASSAGE, Chain
-from orderlake.llm.vocabulary import small_batches
 from orderlake.llm.word_blocks import (
     END_OF_TEXT,
     REPLY,
@@ -30,6 +29,7 @@ from orderlake.llm.word_blocks import (
     Sequences,
     Served,
     WordBlocks,
+    few_rows_at_once,
     map_groups,
     packed_row,
     route_symbols,
@@ -155,7 +155,7 @@ class HiddenMarkovModel:
         that under additively smoothed word counts alone, for comparison. Repeated rows are all
         returned, ids may be null, other columns are ignored, and an empty table stays empty.
         """
-        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+        with Scratch(docs.sparkSession) as scratch, few_rows_at_once(docs.sparkSession):
             blocks = WordBlocks.of(docs, self.training.block_bytes, scratch.keep)
             routes = scratch.keep(_routes(blocks, self.vocabulary, self.training, self.parts))
             return scratch.result(self.score_blocks(blocks, routes))
@@ -190,7 +190,7 @@ class HiddenMarkovModel:
 
 def train_hmm(docs: DataFrame, training: Training = Training()) -> HiddenMarkovModel:
     """Train on every text of ``docs``. Null texts are empty; without rows all symbols are alike."""
-    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+    with Scratch(docs.sparkSession) as scratch, few_rows_at_once(docs.sparkSession):
         blocks = WordBlocks.of(docs, training.block_bytes, scratch.keep)
         return _trained(blocks, training, scratch)[0]
 
@@ -204,7 +204,7 @@ def train_and_score(
     texts are split into words and joined to the vocabulary only once. A row for which ``learned``
     is null is scored and not learned from.
     """
-    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+    with Scratch(docs.sparkSession) as scratch, few_rows_at_once(docs.sparkSession):
         blocks = WordBlocks.of(docs.where(learned), training.block_bytes, scratch.keep)
         model, routes = _trained(blocks, training, scratch)
         scores = scratch.result(model.score_blocks(blocks, routes))

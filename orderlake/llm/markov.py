@@ -8,7 +8,7 @@ backward vectors at every border, and with those checkpoints each passage can be
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +21,7 @@ PASSAGE = 512
 _TOKENS_AT_ONCE = 1 << 19
 _SIDE_BY_SIDE = 80
 _TRANSFERS_IN_CACHE = 512
+_ROWS_IN_CACHE = 2048
 # Enough for emissions down to 1e-35, far less than smoothing leaves in a corpus of any size.
 _STEPS_WITHOUT_UNDERFLOW = 8
 
@@ -126,7 +127,7 @@ class Chain:
                 scales = now @ ones
                 now /= scales[:, None]
                 logs[: len(now)] += np.log10(scales)
-            expected = now @ self.transition
+            expected = now.dot(self.transition)
         last = states[edges[passages.lengths - 1] + np.arange(len(logs))]
         return _Trellis(steps, symbols, states, last, logs + np.log10(last @ ones))
 
@@ -134,9 +135,9 @@ class Chain:
         """Add what is expected of the trellis's tokens to ``counts``.
 
         The backward vector of a token is the next one's posterior over its prediction. So neither
-        emissions nor scales are kept, and a posterior is counted while it is still in the cache.
+        emissions nor scales are kept, and each posterior takes the place of its trellis row.
         """
-        size, add = len(self.initial), _row_adder(counts, len(passages.starts))
+        size = len(self.initial)
         onward = (trellis.last @ self.transition * passages.future).sum(axis=1, keepdims=True)
         ahead, reverse = passages.future / onward, self.transition.T.copy()
         # The loop counts a move after every token, but none follows the last of a sequence.
@@ -144,12 +145,11 @@ class Chain:
         posterior = np.empty((0, size))
         for step in reversed(trellis.steps):
             states, followed = trellis.states[step], slice(len(posterior))
-            np.divide(posterior, states[followed] @ self.transition, out=ahead[followed])
+            np.divide(posterior, states[followed].dot(self.transition), out=ahead[followed])
             own = ahead[: len(states)]
-            moves += states.T @ own
-            posterior = own @ reverse
-            posterior *= states
-            add(trellis.symbols[step], posterior)
+            moves += states.T.dot(own)
+            posterior = np.multiply(states, own.dot(reverse), out=states)
+        _add_rows(counts, trellis.symbols, trellis.states)
         counts[-size - 2 : -2] += moves * self.transition
         counts[-2] += posterior[passages.opens].sum(axis=0)
         counts[-1, 0] += trellis.log10_probabilities.sum()
@@ -205,21 +205,19 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     return (starts[:active] + step for step, active in enumerate(running.tolist()))
 
 
-def _row_adder(counts: np.ndarray, most: int) -> Callable[[np.ndarray, np.ndarray], None]:
-    """A function that adds values to at ``most`` so many rows of ``counts``, which may repeat.
+def _add_rows(counts: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``rows`` of ``counts``, which may repeat.
 
-    Single cells are much the fastest, and a complex one adds two columns at once.
+    Single cells are much the fastest, and a complex one adds two columns at once. The first column
+    fetches many rows from memory side by side, and the others find them in the cache.
     """
     kind = np.float64 if counts.shape[1] % 2 else np.complex128
-    width, cells = counts.view(kind).shape[1], counts.view(kind).reshape(-1)
-    columns = np.tile(np.arange(width), most)
-
-    def add(rows: np.ndarray, values: np.ndarray) -> None:
-        places = (rows * width).repeat(width)
-        places += columns[: len(places)]
-        np.add.at(cells, places, values.view(kind).reshape(-1))
-
-    return add
+    cells, values = counts.view(kind).reshape(-1), values.view(kind)
+    for first in range(0, len(rows), _ROWS_IN_CACHE):
+        some = slice(first, first + _ROWS_IN_CACHE)
+        places = rows[some] * values.shape[1]
+        for column, added in enumerate(values[some].T):
+            np.add.at(cells[column:], places, added)
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

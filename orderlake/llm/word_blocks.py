@@ -9,7 +9,10 @@ frequent word is on one route per block, no key is hot.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -18,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import texts as tx
-from orderlake.llm.vocabulary import WORD_BLOCK_BYTES
+from orderlake.llm.vocabulary import WORD_BLOCK_BYTES, small_batches
 from orderlake.operators.joins import stack
+from orderlake.workspace import setting
 
 END_OF_TEXT = b""
 REPLY = "part long, places binary, values binary"
@@ -37,6 +41,7 @@ _TYPES = {
 }
 _TOKENS_IN_A_ROW = 1 << 19
 _WORDS_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,6 +68,22 @@ def unpacked_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         }
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Write, read and hand over rows a few at a time, as a packed one can take a megabyte.
+
+    Parquet would put a hundred rows or more into a page, and its codecs keep buffers of that size
+    outside the heap. The vectorised reader would copy thousands of rows into a single array.
+    """
+    with (
+        small_batches(spark),
+        setting(spark, "parquet.page.size.row.check.min", "1"),
+        setting(spark, "parquet.block.size", str(2 * WORD_BLOCK_BYTES)),
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_ROWS_AT_ONCE)),
+    ):
+        yield
+
+
 def map_groups(
     rows: DataFrame, key: str, leading: str, work: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
@@ -157,6 +178,7 @@ class WordBlocks:
                     by_part.setdefault(row["part"], {}).update(row)
                 else:
                     served = Served.by(list(by_part.values()), sent)
+                    _release_memory()
                     yield from work(served, map(Sequences.unpacked, chain([row], rows)))
 
         asked = stack([routes["block", "part", "symbols"], parts["part", "symbols", "values"]])
@@ -240,8 +262,10 @@ class Sequences:
 
 
 def _release_memory() -> None:
-    """Arrow keeps what it has freed, where the arrays of a worker's next task cannot use it."""
+    """Arrow and the C library each keep what they have freed, where the other cannot use it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _block_rows(block: int, pieces: list[tuple]) -> Batches:
@@ -256,7 +280,7 @@ def _block_rows(block: int, pieces: list[tuple]) -> Batches:
     )
     listed = [pa.array([END_OF_TEXT], pa.large_binary()), *(piece[-1] for piece in pieces)]
     _release_memory()
-    united = pa.concat_arrays(listed).dictionary_encode()
+    united = pa.chunked_array(listed).dictionary_encode().combine_chunks()
     _release_memory()
     _, *slots_of = np.split(united.indices.to_numpy(), np.cumsum(list(map(len, listed)))[:-1])
     words, texts = united.dictionary, []

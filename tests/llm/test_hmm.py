@@ -9,9 +9,11 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import workspace
 from orderlake.llm import queries
 from orderlake.llm.hmm import CLASSES, Training, train_and_score, train_hmm
 from orderlake.llm.markov import Chain
@@ -164,6 +166,24 @@ def test_scores_are_a_plain_forward_pass_however_texts_and_symbols_are_dealt(spa
         assert_rows(trained.score(documents(spark, rows))["doc_id", "score"], expected)
 
 
+def test_training_buffers_only_a_few_large_rows(spark, tmp_path, monkeypatch):
+    store, settings, rng = workspace.store, spark.conf.getAll, random.Random(1)
+    large = spark.createDataFrame([(rng.randbytes(1 << 20),) for _ in range(24)], "values binary")
+
+    def store_large_rows(*_) -> None:
+        assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 16
+        store(large.coalesce(1), str(tmp_path / "table"))
+        raise InterruptedError
+
+    monkeypatch.setattr(workspace, "store", store_large_rows)
+    with pytest.raises(InterruptedError):
+        train_and_score(documents(spark, [(1, "a b")]), F.lit(True))
+    (written,) = map(pq.read_metadata, tmp_path.glob("table/*.parquet"))
+    sizes = [written.row_group(at).num_rows for at in range(written.num_row_groups)]
+    assert sum(sizes) == 24 and max(sizes) <= 9
+    assert spark.conf.getAll == settings
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model, rows = train_hmm(documents(spark, [])), [(1, "a b"), (2, None)]
     assert model.score(documents(spark, [])).collect() == []
