@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,14 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in found}
 
 
+def split_count(spark: SparkSession, path: str) -> int:
+    """How many splits of ``SPLIT_BYTES`` the file or folder at ``path`` fills."""
+    file_system, location = hadoop_path(spark, path)
+    matches = file_system.globStatus(location) or ()
+    stored = sum(file_system.getContentSummary(one.getPath()).getLength() for one in matches)
+    return math.ceil(stored / SPLIT_BYTES)
+
+
 def read_in_small_splits(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:

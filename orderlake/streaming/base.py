@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.entities import SOURCE_FILE, Entity
+from orderlake.sources.files import split_count
 from orderlake.sources.silver import extract_schema
 from orderlake.workspace import replace_table, setting
 
@@ -33,6 +34,18 @@ def extract_stream(spark: SparkSession, folder: str, entity: Entity, **options)
     return reader.parquet(folder).withColumnRenamed("file_name", SOURCE_FILE)
 
 
+def state_partitions(spark: SparkSession, *extracts: str) -> int:
+    """The shuffle partitions to start a stream with that is to take in as much as ``extracts``.
+
+    A stream keeps the number it first starts with, and adaptive execution does not correct it.
+    Every partition commits a state store each batch, so a small stream gets at most one per core.
+    A large one gets one per split of its input, so that a task's share of the keys stays the same.
+    """
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = sum(split_count(spark, path) for path in extracts)
+    return max(min(allowed, spark.sparkContext.defaultParallelism), needed)
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often, like "5 minutes"; with None, catch up and then stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -14,6 +14,7 @@ from orderlake.plans import medallion
 from orderlake.sources import files
 from orderlake.sources.lake import Lake
 from orderlake.sources.silver import Deliveries
+from orderlake.streaming.base import state_partitions
 from orderlake.streaming.facts import LiveFact, LiveFeatures
 from tests.catalogue import QUERIES, STEPS
 from tests.comparing import assert_rows
@@ -130,3 +131,18 @@ def test_lines_are_cleaned_in_small_splits(spark, small, monkeypatch, name):
 def test_the_matches_of_look_alikes_are_shuffled_once(spark, small):
     after_matching, _ = plan_of(QUERIES["similar_customers"](spark, small)).split("FlatMapGroups")
     assert after_matching.count("Exchange") == 1
+
+
+def test_state_partitions_grow_with_the_input(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "SPLIT_BYTES", SPLIT)
+    settings({"spark.sql.shuffle.partitions": "1000"})
+    cores, few, many = spark.sparkContext.defaultParallelism, tmp_path / "few", tmp_path / "many"
+    few.write_bytes(bytes(10))
+    many.mkdir()
+    for name in ("a", "b"):
+        (many / name).write_bytes(bytes(SPLIT * cores))
+    assert state_partitions(spark, str(few)) == cores
+    assert state_partitions(spark, str(few), str(many)) == 2 * cores + 1
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert state_partitions(spark, str(few)) == 1
+    assert state_partitions(spark, str(many)) == 2 * cores
